@@ -12,6 +12,7 @@ from siltline.functions.file_names import register_sql_functions
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.run_log import FAILED, utc_now
 from siltline.plans.runner import run_folder, run_task
+from siltline.session import RECOMMENDED_SETTINGS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,9 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siltline").setLevel(logging.INFO)
     # Tables are found through the catalog, so it has to outlive the session.
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("siltline").enableHiveSupport().getOrCreate()
-    )
+    builder = SparkSession.builder.appName("siltline").enableHiveSupport()
+    spark = SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
     register_sql_functions(spark)
     lake = Lakehouse(spark, options.root, options.namespace)
     for step in options.steps:

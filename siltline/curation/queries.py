@@ -185,14 +185,13 @@ def curate_review_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the review tables; return each review with its lead and its items and changes counted."""
     reports = dataset.read_table(spark, data_dir, "form_reports")
     tables = store_review_tables(Lakehouse.scratch(spark), reports)
-    reviews = tables["scale_reviews"].join(tables["leads"], ["protocol_number", "site_number"], "left")
+    reviews = tables["scale_reviews"]
     for name in ("review_items", "score_changes"):
         counts = tables[name].groupBy("review_id").agg(F.count("*").alias(name))
         reviews = reviews.join(counts, "review_id", "left").fillna({name: 0})
-    return reviews.drop("lead_reviews")
+    led = reviews.join(tables["leads"], ["protocol_number", "site_number"], "left")
+    return led.select(*reviews.columns, "lead_email_address")
 
 
 def _mmse_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = responses_of(spark, data_dir)
-    headers = scales.scale_headers(responses, ["MMSE"])
-    return scales.listed_results(headers, responses, "MMSE", scales.MMSE_QUESTIONS)
+    return scales.listed_results(responses_of(spark, data_dir), "MMSE", scales.MMSE_QUESTIONS)

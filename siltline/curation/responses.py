@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from siltline.curation.studies import STUDY_ATTRIBUTES, StudyDirectory
 from siltline.functions.times import parse_any_time
 from siltline.functions.values import blank_to_null, composite_key, is_complete, row_uuid
-from siltline.lake.merging import merge_into
 from siltline.lake.tables import Table
 from siltline.lineage import RAW_ROW_ID, ROW_ID
 from siltline.operators.changes import pair_rows
-from siltline.operators.merge import MergeRules
 from siltline.operators.ranking import keep_answered
 
 RESPONSE_ID = "qs_pk"
@@ -51,10 +49,12 @@ def current_responses(stack: DataFrame, directory: StudyDirectory) -> DataFrame:
 
 def store_responses(table: Table, responses: DataFrame) -> DataFrame:
     """Make the table equal to these responses. A question that it already had keeps its id."""
-    if not table.exists():
-        return table.replace(responses.withColumn(RESPONSE_ID, row_uuid()))
-    merge_into(table, responses, MergeRules(RESPONSE_KEY, delete_missing=True), row_id=RESPONSE_ID)
-    return table.read()
+    response_id = row_uuid()
+    if table.exists():
+        known_ids = table.read().select(*RESPONSE_KEY, RESPONSE_ID)
+        responses = responses.join(known_ids, list(RESPONSE_KEY), "left")
+        response_id = F.coalesce(RESPONSE_ID, response_id)
+    return table.replace(responses.withColumn(RESPONSE_ID, response_id))
 
 
 def answer_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from siltline.functions.values import (
     row_uuid,
 )
 from siltline.lake.lakehouse import Lakehouse
-from siltline.operators.lookup import join_on
 from siltline.operators.pivot import discover_labels, pivot_latest
-from siltline.session import run_concurrently
+from siltline.session import checkpoint, run_concurrently
 
 # What the name of a form holds if it is a rating scale, and the scales that get a result table.
 SCALE_TERMS = ("ADAS", "ADCS", "CDR", "MMSE", "WAIS", "Mini-Mental")
@@ -58,25 +57,33 @@ def store_scale_headers(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     return lake.table("curated.scale_base").replace(headers)
 
 
-def listed_results(
-    headers: DataFrame, responses: DataFrame, scale: str, questions: Sequence[str]
-) -> DataFrame:
+def listed_results(responses: DataFrame, scale: str, questions: Sequence[str]) -> DataFrame:
     """One scale's forms, with a column for each of the given question labels."""
     columns = {question: clean_name(question.lower()) for question in questions}
-    return _wide_results(headers, _items(responses, scale), F.col("qstest"), columns)
+    return _wide_results(responses, scale, F.col("qstest"), columns)
 
 
-def discovered_results(headers: DataFrame, responses: DataFrame, scale: str) -> DataFrame:
-    """One scale's forms, with a column for every question that occurs in them.
+def discovered_results(responses: DataFrame, scales: Sequence[str]) -> dict[str, DataFrame]:
+    """Each scale's forms, with a column for every question that occurs in them.
 
-    Labels that differ only in case or punctuation share a column.
+    Labels that differ only in case or punctuation share a column. One scan finds the questions
+    of all scales.
     """
-    items = _items(responses, scale)
     label = blank_to_null(cleaned(F.lower("qstest")))
-    labels = discover_labels(items, label)
-    taken = [*headers.columns, *ANSWERED_FORM_KEY]
-    columns = {name: unused_name(name, taken + labels) if name in taken else name for name in labels}
-    return _wide_results(headers, items, label, columns)
+    asked = checkpoint(responses.select("formnm", "qstest").distinct())
+    reserved = [*FORM_KEY, *ANSWERED_FORM_KEY, *STUDY_ATTRIBUTES, HEADER_ID]
+    results = {}
+    for scale in scales:
+        labels = discover_labels(_items(asked, scale), label)
+        columns = {name: name for name in labels}
+        columns |= {name: unused_name(name, reserved + labels) for name in labels if name in reserved}
+        results[scale] = _wide_results(responses, scale, label, columns)
+    return results
+
+
+def with_header_ids(results: DataFrame, headers: DataFrame) -> DataFrame:
+    """The results that have a stored header, with its id."""
+    return results.join(headers.select(*FORM_KEY, HEADER_ID), list(FORM_KEY))
 
 
 def store_result_tables(
@@ -84,11 +91,12 @@ def store_result_tables(
 ) -> dict[str, DataFrame]:
     """Write ``curated.result_<scale>`` for each scale. A new question adds a column."""
 
-    def store(scale: str) -> DataFrame:
+    def store(scale: str, results: DataFrame) -> DataFrame:
         table = lake.table(f"curated.result_{clean_name(scale)}")
-        return table.replace(discovered_results(headers, responses, scale))
+        return table.replace(with_header_ids(results, headers))
 
-    return dict(zip(scales, run_concurrently(lake.spark, [partial(store, s) for s in scales])))
+    jobs = [partial(store, *found) for found in discovered_results(responses, scales).items()]
+    return dict(zip(scales, run_concurrently(lake.spark, jobs)))
 
 
 def total_scores(results: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -111,8 +119,9 @@ def _items(responses: DataFrame, scale: str) -> DataFrame:
 
 
 def _wide_results(
-    headers: DataFrame, items: DataFrame, label: Column, columns: Mapping[str, str]
+    responses: DataFrame, scale: str, label: Column, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Pivot first and join afterwards, so that headers meet one row per form, not one per answer."""
-    answers = pivot_latest(items, ANSWERED_FORM_KEY, label, "qsorres", "qstestcd", columns)
-    return join_on(headers.drop("response_count"), answers, dict(zip(FORM_KEY, ANSWERED_FORM_KEY)))
+    """A row per form. Of several questions under one label, that with the greatest code counts."""
+    form = [*ANSWERED_FORM_KEY, *STUDY_ATTRIBUTES]
+    wide = pivot_latest(_items(responses, scale), form, label, "qsorres", "qstestcd", columns)
+    return wide.withColumnsRenamed(dict(zip(ANSWERED_FORM_KEY, FORM_KEY)))

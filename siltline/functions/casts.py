@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
-_NUMBER = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+_INTEGER = r"\A\s*[+-]?\d+\s*\z"
+_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _MAX_DECIMAL_DIGITS = 38
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
@@ -18,23 +18,17 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     rounded half away from zero.
     """
     if isinstance(data_type, T.IntegralType):
-        return _matched(text, _INTEGER).try_cast(data_type)
+        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
     if isinstance(data_type, T.DecimalType):
         # An extreme exponent would make the decimal parser build a number of as many digits.
-        number = _matched(text, _NUMBER)
-        magnitude = F.abs(number.try_cast("double"))
-        return F.when(magnitude < 1e-40, F.lit(0).cast(data_type)).when(
-            magnitude < 1e40, number.try_cast(data_type)
-        )
+        is_zero = F.abs(text.try_cast("double")) < 1e-40
+        number = F.when(is_zero, F.lit(0).cast(data_type)).otherwise(text.try_cast(data_type))
+        return F.when(text.rlike(_NUMBER), number)
     if isinstance(data_type, T.FractionalType):
-        return _matched(text, _NUMBER).try_cast(data_type)
+        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 
-def _matched(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def common_type(left: T.DataType, right: T.DataType) -> T.DataType:
     """A type that holds the values of both: the wider number, the united struct, or else text."""
     if left == right or isinstance(right, T.NullType):

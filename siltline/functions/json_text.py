@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spark accepts single quotes and NaN by default, which are not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -15,7 +15,7 @@ def is_json_object(text: Column) -> Column:
     trails an object. As the first of two array elements, the text has to be whole.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.array_size(F.from_json(wrapped, "array<struct<>>", STRICT_JSON))
+    elements = F.array_size(F.from_json(wrapped, "array<struct<>>", _STRICT))
     return F.coalesce(text.rlike(r"\A\s*\{") & (elements == 2), F.lit(False))
 
 
@@ -25,4 +25,4 @@ def parse_members(text: Column, schema: T.StructType, **options: str) -> Column:
     Names are case-sensitive. A member that is missing or does not fit its type is null and leaves
     the others intact; any value fits a string, objects and arrays as compact JSON.
     """
-    return F.from_json(text, schema, STRICT_JSON | options)
+    return F.from_json(text, schema, _STRICT | options)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from siltline.functions.names import named
 from siltline.functions.values import row_uuid
 from siltline.lake.tables import SEGMENT, Table, segments_of
+from siltline.operators.broadcast import checked_side
 from siltline.operators.merge import (
     ACTION,
     DELETED,
+    KEPT,
     MergeRules,
     action_counts,
     mark_missing_keys,
@@ -42,8 +44,9 @@ def merge_into(
 ) -> MergeCounts:
     """Merge a batch into a table, which is created if it is absent.
 
-    Of a segmented table only the key columns are scanned in full; just the segments that hold
-    one of the batch's keys are then joined and rewritten.
+    Of a segmented table only the key columns are scanned in full, and just the segments that hold
+    one of the batch's keys are rewritten. If those keys fit a broadcast, as an increment's do, the
+    other rows of these segments are copied without being shuffled.
 
     Args:
         row_id: A column that gets a random UUID on insert and keeps it through updates.
@@ -56,16 +59,23 @@ def merge_into(
 
     if rules.add_missing:
         table.evolve(batch.drop(*table.read().columns, *rules.ignored).schema)
-    stored = table.read_with_segments()
-    batch_keys = batch.select(*map(named, rules.keys)).distinct()
-    affected = stored.join(batch_keys, list(rules.keys), "left_semi").select(SEGMENT)
+    stored, keys = table.read_with_segments(), list(rules.keys)
+    batch_keys, few_keys = checked_side(batch.select(*map(named, keys)).distinct())
+    affected = stored.join(batch_keys, keys, "left_semi").select(SEGMENT)
     if discard is not None:
         affected = affected.union(stored.where(discard).select(SEGMENT))
     touched = segments_of(affected)
 
-    merged = merge(_without(stored.where(F.col(SEGMENT).isin(touched)), discard), batch, rules)
-    if touched:
-        merged = merged.hint("rebalance", SEGMENT)
+    target = _without(stored.where(F.col(SEGMENT).isin(touched)), discard)
+    if touched and few_keys:
+        matched = target.join(batch_keys, keys, "left_semi")
+        bystanders = target.join(batch_keys, keys, "left_anti").withColumn(ACTION, F.lit(KEPT))
+        merged = merge(matched, batch, rules).hint("rebalance", SEGMENT)
+        merged = merged.unionByName(bystanders, allowMissingColumns=True)
+    elif touched:
+        merged = merge(target, batch, rules).hint("rebalance", SEGMENT)
+    else:
+        merged = merge(target, batch, rules)
     rows, counts = _surviving_rows(merged, row_id)
     table.evolve(rows.drop(SEGMENT).schema)
     table.append(rows, replacing=touched)

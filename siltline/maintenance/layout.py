@@ -18,9 +18,12 @@ _SAMPLES_PER_RANGE = 8
 
 
 def compact(table: Table, max_file_rows: int = ROWS_PER_FILE) -> None:
-    """Rewrite a table as the fewest evenly filled files that hold no more than the given rows."""
+    """Rewrite a table as few large files: at most twice as many as the row limit calls for.
+
+    Neighbouring files are joined without a shuffle, so rows that lay together stay together.
+    """
     rows = table.read()
-    table.replace(rows.repartition(_files_needed(rows, max_file_rows)), max_file_rows)
+    table.replace(rows.coalesce(_files_needed(rows, max_file_rows)), max_file_rows)
 
 
 def cluster(

@@ -1,22 +1,45 @@
 """Broadcasting behind a check of the real size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+from siltline.functions.names import named
+from siltline.functions.values import row_sum_ignoring_nulls
+from siltline.session import checkpoint
 
+# The session setting that limits every broadcast asked for here, and its default.
+MAX_BYTES_SETTING = "spark.siltline.maxBroadcastBytes"
+DEFAULT_MAX_BYTES = 32 * 2**20
 
-def broadcast_if_small(
-    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Evaluate a join side now and mark it for broadcast if it is within both limits.
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Evaluate a join side now, and mark it for broadcast if it proves small enough.
 
     Spark estimates an aggregate by its input, so it would shuffle a large table to meet a
-    handful of groups. Beyond the limits the rows come back as they were, and the join becomes a
-    shuffle join whose hot keys adaptive execution splits.
+    handful of groups. Beyond the limit the join is left to shuffle, and adaptive execution splits
+    its hot keys.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return checked_side(rows)[0]
+
+
+def checked_side(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Like :func:`broadcast_if_small`, but also tell whether the side will be broadcast."""
+    limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    measured = Observation()
+    stored = checkpoint(rows.observe(measured, F.sum(_row_bytes(rows.schema)).alias("bytes")))
+    is_small = (measured.get["bytes"] or 0) <= limit
+    return F.broadcast(stored) if is_small else stored, is_small
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    sizes = [F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("long")]
+    for field in schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.octet_length(named(field.name)))
+        elif not isinstance(field.dataType, T.AtomicType):
+            sizes.append(F.octet_length(named(field.name).cast("string")))
+    return row_sum_ignoring_nulls(sizes)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from siltline.functions.names import lowered, named
 from siltline.functions.values import is_complete
 from siltline.operators.changes import rows_differ
+from siltline.operators.lookup import join_on
 from siltline.operators.ranking import keep_latest, top_per_group
 from siltline.operators.schema import pad_columns, widen_to
 
@@ -103,8 +104,8 @@ def mark_missing_keys(target: DataFrame, source: DataFrame, keys: Mapping[str, s
     ``keys`` pairs target and source columns. Keys may repeat on both sides; a null matches
     nothing. Adaptive execution splits the rows of a hot target key.
     """
-    known = source.select(*(named(theirs).alias(ours) for ours, theirs in keys.items())).distinct()
-    return target.join(known.withColumn(ACTION, F.lit(KEPT)), list(keys), "left").select(
+    known = source.select(*map(named, keys.values())).distinct().withColumn(ACTION, F.lit(KEPT))
+    return join_on(target, known, keys, "left").select(
         *map(named, target.columns), F.coalesce(ACTION, F.lit(DELETED)).alias(ACTION)
     )
 

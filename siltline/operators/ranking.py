@@ -44,9 +44,9 @@ def number_rows(
     """Number the rows of each group from 1, ascending with nulls first; no keys make one group.
 
     This is ``row_number`` without sorting a large group in one task. Evenly drawn rows serve as
-    cut points, so a group is cut into slices in proportion to its size. Rows are numbered within
-    their slice and shifted by the sizes of the slices before it. The cut points only spread the
-    work; the numbers are exact whichever are drawn.
+    cut points, so a large group is cut into slices in proportion to its size. Rows are numbered
+    within their slice and shifted by the sizes of the slices before it. The cut points only spread
+    the work; the numbers are exact whichever are drawn.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = rows.withColumns(
@@ -62,16 +62,13 @@ def number_rows(
         .limit(min(4 * partitions, MAX_SLICES))
         .groupBy("_group")
         .agg(F.collect_list("_order").alias("_cuts"))
+        .where(F.array_size("_cuts") > 1)
     )
     cuts_below = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("_order")))
-    sliced = (
-        tagged.join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_slice", cuts_below)
-        .drop("_cuts")
-    )
+    sliced = tagged.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", cuts_below)
     earlier = Window.partitionBy("_group").orderBy("_slice")
     offsets = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(F.col("_cuts").isNotNull())
         .groupBy("_group", "_slice")
         .agg(F.count("*").alias("_rows"))
         .select(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltline.functions.names import quoted
 
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def sql_text(value: str) -> str:
-    """The value as a string literal of Spark SQL."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The value as a string literal of Spark SQL, safe from the expansion of ``${variables}``."""
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def run_sql(

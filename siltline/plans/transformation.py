@@ -127,8 +127,8 @@ class _Stages:
     def _scale_results(self) -> None:
         responses = self._stored("transformed.responses")
         headers = scales.store_scale_headers(self.lake, responses)
-        results = scales.listed_results(headers, responses, "MMSE", scales.MMSE_QUESTIONS)
-        self.lake.table("curated.result_mmse").replace(results)
+        results = scales.listed_results(responses, "MMSE", scales.MMSE_QUESTIONS)
+        self.lake.table("curated.result_mmse").replace(scales.with_header_ids(results, headers))
 
     def _test_results(self) -> None:
         tests = assessments.current_tests(self._raw("assessment_tests"))

@@ -17,6 +17,15 @@ from siltline import storage
 
 MAX_CONCURRENT_JOBS = 8
 
+# Settings for a session of the library's own. No result depends on them, except that times with a
+# zone become zoneless in the session's. The others cut the fixed cost of a flow's many small jobs.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark would use for a path, so that tasks use it too."""
@@ -40,8 +49,16 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in shared storage, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them from shared storage, where they outlive any executor."""
+    """Like :func:`checkpoint`, but as Parquet: Spark then knows the size and can skip columns."""
     folder = f"{shared_folder(rows.sparkSession)}/siltline_work/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

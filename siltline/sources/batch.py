@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from siltline import storage
-from siltline.functions.file_names import folder_path, scanned
 from siltline.functions.names import cleaned
 from siltline.lineage import LINEAGE_COLUMNS, ROW_ORDER
+from siltline.session import local_rows
 from siltline.sources.per_file import map_files, spread
 
 # A file's place in its batch. Rows carry this number instead of a long path.
@@ -29,6 +29,7 @@ MAX_BATCH_FILES = 20_000
 
 # Given more paths than this, Spark starts a task per path merely to find the files.
 _MAX_LISTED_PATHS = 32
+_BYTES_PER_TASK = 64 * 2**20
 
 
 class FaultyFileError(ValueError):
@@ -97,21 +98,27 @@ class FileBatch:
     def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
         """Read columns from exactly these files, and tag each row with its file's number."""
         rows = self.load(reader)
-        self._require_visible(rows)
-        path = _without_scheme(scanned("file_path"))
-        if self.files[0]["parts"]:
-            path = folder_path(path)
-        numbers = self.frame.select(FILE_NO, _without_scheme(F.col("path")).alias("_path"))
-        tagged = rows.select(*columns, path.alias("_path"))
-        return tagged.join(F.broadcast(numbers), "_path").drop("_path")
-
-    def _require_visible(self, rows: DataFrame) -> None:
-        """Spark passes over names that start with ``_`` or ``.``; never lose their rows silently."""
-        seen = {storage.split_uri(unquote(path))[2] for path in rows.inputFiles()}
-        seen |= {posixpath.dirname(path) for path in seen}
-        for file in self.files:
-            if storage.split_uri(file["path"])[2] not in seen:
-                raise FileNotFoundError(f"Spark cannot read {file['path']}")
+        numbers = local_rows(self.spark, self._number_uris(rows), f"_uri string, {FILE_NO} int")
+        tagged = rows.select(*columns, F.col("_metadata.file_path").alias("_uri"))
+        # Spark would give a task no more than a few dozen small files, and each writes a file.
+        full_tasks = sum(file["size_bytes"] for file in self.files) // _BYTES_PER_TASK
+        tasks = max(full_tasks, self.spark.sparkContext.defaultParallelism)
+        return tagged.join(F.broadcast(numbers), "_uri").drop("_uri").coalesce(tasks)
+
+    def _number_uris(self, rows: DataFrame) -> list[tuple[str, int]]:
+        """Match the scan's percent-encoded URIs to the files once, instead of decoding per row."""
+        by_path = {storage.split_uri(file["path"])[2]: file for file in self.files}
+        numbered = {}
+        for uri in rows.inputFiles():
+            path = storage.split_uri(unquote(uri))[2]
+            if file := by_path.get(path) or by_path.get(posixpath.dirname(path)):
+                # Spark writes an empty authority with three slashes in places and one in others.
+                numbered[uri] = numbered[uri.replace(":///", ":/", 1)] = file[FILE_NO]
+        # Spark passes over names that start with "_" or "."; their rows must not vanish unnoticed.
+        found = set(numbered.values())
+        if unseen := [file["path"] for file in self.files if file[FILE_NO] not in found]:
+            raise FaultyFileError(f"{unseen[0]}: hidden from Spark")
+        return list(numbered.items())
 
 
 class FileFormat(ABC):
@@ -175,17 +182,19 @@ class TextGridFormat(FileFormat):
     def stored_name(self, name: Column) -> Column:
         return F.upper(cleaned(name))
 
+    def cell_value(self, cell: Column) -> Column:
+        """The value to store for a cell."""
+        return cell
+
     def read(self, batch: FileBatch) -> DataFrame:
         """Pick each column from where its own file has it, so one scan serves all headers."""
         names = list(dict.fromkeys(name for file in batch.files for name in file["columns"]))
         places = F.transform(
             F.lit(names), lambda name: (F.array_position("columns", name) - 1).cast("int")
         )
-        return batch.attach(self.read_cells(batch), places.alias("places")).select(
-            *(F.get("cells", F.col("places")[i]).alias(name) for i, name in enumerate(names)),
-            FILE_NO,
-            ROW_ORDER,
-        )
+        values = [self.cell_value(F.get("cells", F.col("places")[i])) for i in range(len(names))]
+        rows = batch.attach(self.read_cells(batch), places.alias("places"))
+        return rows.select(*values, FILE_NO, ROW_ORDER).toDF(*names, FILE_NO, ROW_ORDER)
 
 
 class DecodedGridFormat(TextGridFormat):
@@ -226,7 +235,3 @@ def in_batches(
 
 def _literal_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
-
-
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, storage.URI_PREFIX, "")

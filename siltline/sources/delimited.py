@@ -1,6 +1,7 @@
 """Delimited text files, each with its own delimiter and header."""
 
 import io
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,26 +25,23 @@ def first_line(path: str) -> str | None:
         return next((line.rstrip("\n") for line in lines if line != "\n"), None)
 
 
-def split_fields(line: Column, delimiter: Column) -> Column:
+def split_fields(line: Column, delimiter: str) -> Column:
     """Split a line into untrimmed fields.
 
     Double quotes around a field protect delimiters and are removed; inside them ``""`` stands
     for one quote. Most lines have no quote and take a plain split.
     """
-    separator = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
-    field = F.concat(F.lit(f"(?s)({_QUOTED_FIELD}|.*?)"), separator)
-    fields = F.regexp_extract_all(F.concat(line, delimiter), field, 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(line, separator)
-    )
+    separator = re.escape(delimiter)
+    field = F.lit(f"(?s)({_QUOTED_FIELD}|.*?){separator}")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), field, 1)
+    has_quotes = line.contains('"')
+    return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(line, separator))
 
 
 def detect_delimiter(header: Column, delimiters: Sequence[str]) -> Column:
-    """The first delimiter that splits the header into several fields, or else the last."""
-    splitting = [
-        F.when(F.array_size(split_fields(header, F.lit(delimiter))) > 1, delimiter)
-        for delimiter in delimiters[:-1]
-    ]
+    """The first delimiter that occurs in the header outside double quotes, or else the last."""
+    unquoted = F.regexp_replace(header, '"[^"]*"', "")
+    splitting = [F.when(unquoted.contains(delimiter), delimiter) for delimiter in delimiters[:-1]]
     return F.when(header.isNotNull(), F.coalesce(*splitting, F.lit(delimiters[-1])))
 
 
@@ -68,9 +66,8 @@ class DelimitedFormat(TextGridFormat):
 
     def interpret(self, probed: DataFrame) -> DataFrame:
         line = F.col("layout")
-        return probed.withColumn("delimiter", detect_delimiter(line, self.delimiters)).withColumn(
-            "header", split_fields(line, F.col("delimiter"))
-        )
+        detected = probed.withColumn("delimiter", detect_delimiter(line, self.delimiters))
+        return detected.withColumn("header", self._split(line))
 
     def read_lines(self, batch: FileBatch) -> DataFrame:
         """Every ``line`` that is not empty, headers included, with its place in its block."""
@@ -88,5 +85,13 @@ class DelimitedFormat(TextGridFormat):
         in_block = Window.partitionBy(FILE_NO, "block").orderBy("arrival")
         order = F.col("block") + F.row_number().over(in_block) - 1
         lines = self.read_lines(batch).withColumn(ROW_ORDER, order).where(F.col(ROW_ORDER) > 0)
-        cells = F.transform(split_fields(F.col("line"), F.col("delimiter")), blank_to_null)
-        return batch.attach(lines, "delimiter").select(FILE_NO, ROW_ORDER, cells.alias("cells"))
+        cells = self._split(F.col("line")).alias("cells")
+        return batch.attach(lines, "delimiter").select(FILE_NO, ROW_ORDER, cells)
+
+    def cell_value(self, cell: Column) -> Column:
+        return blank_to_null(cell)
+
+    def _split(self, line: Column) -> Column:
+        """Split at the row's own ``delimiter``. Each candidate's pattern is compiled only once."""
+        own = F.col("delimiter")
+        return F.coalesce(*(F.when(own == one, split_fields(line, one)) for one in self.delimiters))

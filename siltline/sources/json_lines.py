@@ -1,12 +1,13 @@
 """Files with one JSON object per line."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siltline.functions.json_text import STRICT_JSON, is_json_object, parse_members
+from siltline.functions.json_text import is_json_object, parse_members
 from siltline.functions.names import clean_name, require_distinct
 from siltline.lineage import LINEAGE_COLUMNS, ROW_ORDER
 from siltline.sources.batch import FileBatch, FileFormat
@@ -14,8 +15,9 @@ from siltline.sources.delimited import first_line
 
 CORRUPT_RECORD = "corrupt_record"
 
-# The column under which Spark's inference reports that it met broken lines.
-_INFERRED_CORRUPT = "_unparsed_line"
+# Spark describes JSON in the types of its variant values; these are stored as other ones.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
+_NAME_OR_TYPE = r"`[^`]*`|\w+:|(\w+)(?:\(\d+,\d+\))?"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class JsonLinesFormat(FileFormat):
     def read(self, batch: FileBatch) -> DataFrame:
         order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
         lines = batch.scan(batch.spark.read.format("text"), "value", order.alias(ROW_ORDER))
-        return self.parse(lines, self.declared_schema() if self.schema else self._infer(batch))
+        return self.parse(lines, self.declared_schema() if self.schema else infer_schema(lines))
 
     def declared_schema(self) -> T.StructType:
         """The declared schema. Its times carry no zone, like all times in the lakehouse."""
@@ -63,8 +65,14 @@ class JsonLinesFormat(FileFormat):
             .select(*columns, *lines.drop("value").columns)
         )
 
-    def _infer(self, batch: FileBatch) -> T.StructType:
-        reader = batch.spark.read.format("json").options(
-            columnNameOfCorruptRecord=_INFERRED_CORRUPT, **STRICT_JSON
-        )
-        return batch.load(reader).drop(_INFERRED_CORRUPT).schema
+
+def infer_schema(lines: DataFrame) -> T.StructType:
+    """The members of all JSON objects in the text column ``value``, found in one aggregation.
+
+    Whole numbers mixed with fractions become double, and any other mix becomes text.
+    """
+    line = F.col("value")
+    objects = lines.where(is_json_object(line))
+    (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(line))).first()
+    ddl = re.sub(_NAME_OR_TYPE, lambda word: _COLUMN_TYPES.get(word[1], word[0]), found)
+    return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType()

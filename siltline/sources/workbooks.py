@@ -14,6 +14,7 @@ from siltline.sources.batch import DecodedGridFormat
 # The standard's built-in number formats that show a date or a time.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -35,18 +36,21 @@ class _FirstSheet:
         by_id = {link.get("Id"): link.get("Target") for link in links}
         by_kind = {posixpath.basename(link.get("Type")): link.get("Target") for link in links}
 
+        # Plain tags are looked up far faster than patterns, which matters once per cell.
+        self.namespace = workbook.tag.removesuffix("workbook")
         sheet = workbook.find("{*}sheets/{*}sheet")
         self.sheet = by_id[next(value for key, value in sheet.items() if key.endswith("}id"))]
-        self.strings = [_text(item) for item in self._part(by_kind.get("sharedStrings"))]
+        self.strings = [self._text(item) for item in self._part(by_kind.get("sharedStrings"))]
         self.date_styles = _date_styles(self._part(by_kind.get("styles")))
         from_1904 = any(element.get("date1904") in ("1", "true") for element in workbook)
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     def rows(self) -> Iterator[list[str | None]]:
         """The rows that have a value, streamed."""
+        row_tag = f"{self.namespace}row"
         with self.package.open(_member_name(self.sheet)) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith("}row"):
+                if element.tag == row_tag:
                     cells = self._cells(element)
                     element.clear()
                     if cells:
@@ -54,16 +58,16 @@ class _FirstSheet:
 
     def _cells(self, row: ElementTree.Element) -> dict[int, str]:
         cells, place = {}, -1
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{self.namespace}c"):
             place = _column_place(cell.get("r")) if cell.get("r") else place + 1
             if (value := self._value(cell)) is not None:
                 cells[place] = value
         return cells
 
     def _value(self, cell: ElementTree.Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{self.namespace}v")
         if kind == "inlineStr":
-            return next(map(_text, cell.iterfind("{*}is")), None)
+            return next(map(self._text, cell.findall(f"{self.namespace}is")), None)
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -80,6 +84,12 @@ class _FirstSheet:
             return str(int(stored))
         return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
 
+    def _text(self, item: ElementTree.Element) -> str:
+        """A plain or formatted string, with its ``_x000D_`` escapes undone."""
+        runs = [item, *item.findall(f"{self.namespace}r")]
+        escaped = "".join(run.findtext(f"{self.namespace}t", "") for run in runs)
+        return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), escaped)
+
     def _part(self, target: str | None) -> ElementTree.Element:
         if target is None:
             return ElementTree.Element("absent")
@@ -98,13 +108,6 @@ def _column_place(address: str) -> int:
     return place - 1
 
 
-def _text(item: ElementTree.Element) -> str:
-    """A plain or formatted string, with its ``_x000D_`` escapes undone."""
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    escaped = "".join(run.text or "" for run in runs)
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), escaped)
-
-
 def _date_styles(styles: ElementTree.Element) -> set[int]:
     """The numbers of the cell styles that show a number as a date."""
     custom = {

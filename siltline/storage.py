@@ -14,7 +14,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
-URI_PREFIX = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/)))?"
+_URI_PREFIX = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/)))?"
 
 # Hadoop's names for the stores that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -24,7 +24,7 @@ _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 def split_uri(path: str) -> tuple[str, str, str]:
     """A path's scheme, authority and the rest; absent parts are ``''``."""
-    prefix = re.match(URI_PREFIX, path)
+    prefix = re.match(_URI_PREFIX, path)
     return prefix[1] or "", prefix[2] or "", path[prefix.end() :]
 
 
