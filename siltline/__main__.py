@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from siltline.functions.file_names import register_sql_functions
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.run_log import FAILED, utc_now
 from siltline.plans.runner import run_folder, run_task
@@ -32,9 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siltline").setLevel(logging.INFO)
     # Tables are found through the catalog, so it has to outlive the session.
-    builder = SparkSession.builder.appName("siltline").enableHiveSupport()
-    spark = SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
-    register_sql_functions(spark)
+    builder = SparkSession.builder.appName("siltline").config(map=RECOMMENDED_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.enableHiveSupport().getOrCreate()
     lake = Lakehouse(spark, options.root, options.namespace)
     for step in options.steps:
         if step.endswith((".yml", ".yaml")):

@@ -9,7 +9,9 @@ from siltline.lake.lakehouse import Lakehouse
 from siltline.lineage import LINEAGE_COLUMNS, ROW_ORDER
 from siltline.session import local_rows
 
-_ORIGINS = "column_name string, column_no int, first_file string, file_count bigint, null_rows bigint"
+_ORIGINS = (
+    "column_name string, column_no int, first_file string, file_count bigint, null_rows bigint"
+)
 
 
 def column_origins(lake: Lakehouse, table_name: str) -> DataFrame:

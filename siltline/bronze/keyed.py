@@ -40,10 +40,10 @@ _REVISED = "_revised"
 def upsert_files(
     table: Table,
     rows: DataFrame,
+    files_with_rows: int,
     task: BronzeTask,
     redelivered: Column,
     clock: datetime,
-    several_files: bool = True,
 ) -> MergeCounts:
     """Merge the rows of many files at once, with the result of merging them one after another.
 
@@ -51,6 +51,8 @@ def upsert_files(
     the stored ones that match ``redelivered``, so that loading a file twice doubles nothing.
     """
     schema = table.evolve(add_row_lineage(rows.drop(FILE_NO, ROW_ORDER), clock).schema)
+    if not files_with_rows:
+        return MergeCounts()
     data = [field for field in schema if field.name not in LINEAGE_COLUMNS]
     uncompared = lowered([*task.keys, *task.uncompared])
     compared = [field for field in data if field.name.lower() not in uncompared]
@@ -61,7 +63,7 @@ def upsert_files(
     rules = MergeRules(
         task.keys,
         latest_by=in_file_order,
-        collapse=last_change if several_files else None,
+        collapse=last_change if files_with_rows > 1 else None,
         on_insert={
             INGESTED_AT: now,
             UPDATED_AT: F.when(revised, now),

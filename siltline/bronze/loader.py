@@ -1,6 +1,8 @@
 """The bronze load: from a landing folder to a table with lineage."""
 
 import logging
+from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
 
@@ -13,6 +15,7 @@ from siltline.bronze.task import FULL, BronzeTask
 from siltline.functions.file_names import stamped_name
 from siltline.functions.values import is_complete
 from siltline.lake.lakehouse import Lakehouse
+from siltline.lake.merging import MergeCounts
 from siltline.lineage import FILE_DATE, FILE_NAME, ROW_ORDER, file_lineage
 from siltline.operators.sql import sql_text
 from siltline.session import materialize
@@ -23,30 +26,39 @@ from siltline.sources.parquet import ParquetFormat
 log = logging.getLogger(__name__)
 
 _LOADING_ORDER = (FILE_DATE, FILE_NAME, "path")
+_MAX_RESCANNED_FILES = 32
 
 
-def load_bronze(lake: Lakehouse, task: BronzeTask, clock: datetime) -> int:
-    """Load a task's unprocessed files in the order of their dates, and return how many there were.
+@dataclass(frozen=True)
+class LoadReport:
+    """How many files a run processed, and what became of their rows."""
+
+    files: int
+    rows: MergeCounts
+
+
+def load_bronze(lake: Lakehouse, task: BronzeTask, clock: datetime) -> LoadReport:
+    """Load a task's unprocessed files in the order of their dates.
 
     Files are marked processed only after their rows are stored, and loading one again doubles
     nothing, so a stopped run is simply started again. A faulty file fails the run once the files
     before it are loaded: later ones may build on it.
     """
     with lake.run_log.run(task.task_path, clock):
-        processed = 0
+        files, rows = 0, MergeCounts()
         while True:
             waiting = unprocessed_files(lake, task, clock)
             batch = FileBatch.first_of(
                 waiting, task.file_format(), _LOADING_ORDER, task.max_batch_files
             )
-            sound = list(takewhile(lambda file: file["error"] is None, batch.files))
-            if sound:
-                _load_batch(lake, task, batch.only(sound), clock)
-                processed += len(sound)
+            sound = batch.only(takewhile(lambda file: file["error"] is None, batch.files))
+            if sound.files:
+                rows += _load_batch(lake, task, sound, clock)
+                files += len(sound.files)
             batch.require_sound()
-            if len(sound) < task.max_batch_files:
-                log.info("%s: %d files processed", task.task_path, processed)
-                return processed
+            if len(batch.files) < task.max_batch_files:
+                log.info("%s: %d files, %s", task.task_path, files, rows)
+                return LoadReport(files, rows)
 
 
 def unprocessed_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -> DataFrame:
@@ -66,47 +78,49 @@ def set_aside_faulty_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -
     lake.ledger.set_aside(task.table_name, task.folder, faulty, clock)
 
 
-def _load_batch(lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime) -> None:
-    with_data = batch.with_data()
-    files = batch.frame.withColumn("row_count", F.lit(0))
+def _load_batch(
+    lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
+) -> MergeCounts:
+    with_data, rows_per_file, counts = batch.with_data(), Counter(), MergeCounts()
     if with_data.files:
         store = _store_snapshots if task.load_type == FULL else _store_increments
-        counts = store(lake, task, with_data, clock).groupBy(FILE_NO).count()
-        files = files.join(counts, FILE_NO, "left").withColumn(
-            "row_count", F.coalesce("count", "row_count")
-        )
-    lake.ledger.mark_processed(task.table_name, task.folder, files, clock)
+        rows_per_file, counts = store(lake, task, with_data, clock)
+    lake.ledger.mark_processed(task.table_name, task.folder, batch.counted(rows_per_file), clock)
+    return counts
 
 
 def _store_snapshots(
     lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
-) -> DataFrame:
-    """Store a full load, and return the file number of each stored row."""
+) -> tuple[Counter[int], MergeCounts]:
     last_of_each_name = {file[FILE_NAME]: file for file in batch.files}
     batch = batch.only(last_of_each_name.values())
     rows = _read(task, batch).drop(FILE_NO)
     if not task.keep_row_order:
         rows = rows.drop(ROW_ORDER)
     written = replace_files(lake.table(task.table_name), rows, _came_from(batch), clock)
-    return written.join(F.broadcast(batch.frame.select(FILE_NAME, FILE_NO)), FILE_NAME)
+    numbers = F.broadcast(batch.frame.select(FILE_NAME, FILE_NO))
+    rows_per_file = _count_per_file(written.join(numbers, FILE_NAME))
+    return rows_per_file, MergeCounts(inserted=rows_per_file.total())
 
 
 def _store_increments(
     lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
-) -> DataFrame:
-    """Store an incremental load, and return the file number of each row that was read."""
-    rows, redelivered = _read(task, batch), _came_from(batch)
-    if not isinstance(task.file_format(), ParquetFormat):
-        # A merge also scans the keys alone, which only a columnar format makes cheap.
+) -> tuple[Counter[int], MergeCounts]:
+    rows, redelivered, table = _read(task, batch), _came_from(batch), lake.table(task.table_name)
+    if not isinstance(task.file_format(), ParquetFormat) or len(batch.files) > _MAX_RESCANNED_FILES:
+        # A merge also scans the keys alone, which is cheap only in a few columnar files.
         rows = materialize(rows)
-    accepted = rows
+    rows_per_file = _count_per_file(rows)
     if task.reject_table:
-        accepted = rows.where(is_complete(task.keys))
-        rejected = rows.where(~is_complete(task.keys)).drop(FILE_NO, ROW_ORDER)
+        has_key = is_complete(task.keys)
+        rejected, rows = rows.where(~has_key).drop(FILE_NO, ROW_ORDER), rows.where(has_key)
         replace_files(lake.table(task.reject_table), rejected, redelivered, clock)
-    table = lake.table(task.table_name)
-    upsert_files(table, accepted, task, redelivered, clock, several_files=len(batch.files) > 1)
-    return rows
+    return rows_per_file, upsert_files(table, rows, len(rows_per_file), task, redelivered, clock)
+
+
+def _count_per_file(rows: DataFrame) -> Counter[int]:
+    """The rows by file number. The batch's limit bounds what is collected."""
+    return Counter(dict(rows.groupBy(FILE_NO).count().collect()))
 
 
 def _read(task: BronzeTask, batch: FileBatch) -> DataFrame:

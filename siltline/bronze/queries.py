@@ -38,14 +38,18 @@ CUSTOMERS = BronzeTask(
     prefix="shop.customer_",
     keys=["CustomerID"],
 )
-SCORES = BronzeTask("bronze/scores", "raw/scores/unprocessed", "csv", "bronze.scores", prefix="scores_")
+SCORES = BronzeTask(
+    "bronze/scores", "raw/scores/unprocessed", "csv", "bronze.scores", prefix="scores_"
+)
 SCORE_SHEETS = BronzeTask(
     "bronze/score_sheets", SCORES.folder, "txt", "bronze.score_sheets", stamp_names=True
 )
 INTAKE = BronzeTask("bronze/intake", "raw/intake/unprocessed", "csv", "bronze.intake")
 DEVICES = BronzeTask("bronze/devices", "raw/devices/unprocessed", "json", "bronze.devices")
 FORMS = BronzeTask("bronze/forms", "raw/forms/unprocessed", "xlsx", "bronze.forms")
-RESPONSES = BronzeTask("bronze/responses", "raw/responses/unprocessed", "sas7bdat", "bronze.responses")
+RESPONSES = BronzeTask(
+    "bronze/responses", "raw/responses/unprocessed", "sas7bdat", "bronze.responses"
+)
 
 FILE_LINEAGE = "raw_filename string, raw_fileloaddate string"
 SCORE_COLUMNS = (
@@ -66,7 +70,8 @@ def load_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         f"loyaltytier string, {FILE_LINEAGE}, raw_changestatus string"
     )
     customers = _load(spark, data_dir, CUSTOMERS, columns)
-    return customers.withColumn("address", F.col("address.City")).withColumnRenamed("address", "city")
+    with_city = customers.withColumn("address", F.col("address.City"))
+    return with_city.withColumnRenamed("address", "city")
 
 
 def load_bronze_delimited(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class BronzeTask:
         prefix: What the names of the files start with.
         recursive: Whether subfolders are entered.
         delimiters: The delimiters that a text file may use, in order of preference.
-        schema: The members to read from JSON files, as DDL. Without it they are inferred.
+        schema: The columns to read from JSON or Parquet files, as DDL. By default all.
         stamp_names: Whether files are loaded under a name that carries the run's date.
         keep_row_order: Whether a full load stores each row's order within its file.
         keys: The key columns of an incremental load.
@@ -74,7 +74,7 @@ class BronzeTask:
             case "json":
                 return JsonLinesFormat(self.schema)
             case "parquet":
-                return ParquetFormat()
+                return ParquetFormat(self.schema)
             case "xlsx":
                 return WorkbookFormat()
             case "sas7bdat":

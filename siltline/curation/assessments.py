@@ -72,7 +72,8 @@ def with_measures(tests: DataFrame, outcomes: DataFrame, columns: Mapping[str, s
 
 def wide_results(tests: DataFrame, outcomes: DataFrame, test_name: str) -> DataFrame:
     """One test's results, with a column for each standard measure and every other one found."""
-    chosen = tests.where(F.col("test_name") == test_name).select(*TEST_KEY, RAW_ROW_ID)
+    of_this_test = tests.where(F.col("test_name") == test_name)
+    chosen = broadcast_if_small(of_this_test.select(*TEST_KEY, RAW_ROW_ID))
     found = discover_labels(outcomes.join(chosen, TEST_KEY, "left_semi"), F.col("description"))
     columns = dict(STANDARD_COLUMNS)
     for description in found:

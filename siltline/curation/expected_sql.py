@@ -61,7 +61,8 @@ def _answer_to(label: str) -> str:
 
 
 def _score(item: str) -> str:
-    return rf"try_cast(regexp_extract({item}, '^ *(-?\d{{1,6}}(\.\d\d?)?) *$', 1) AS DECIMAL(12, 2))"
+    plain_number = r"^ *(-?\d{1,6}(\.\d\d?)?) *$"
+    return f"try_cast(regexp_extract({item}, '{plain_number}', 1) AS DECIMAL(12, 2))"
 
 
 def _measure(description: str) -> str:
@@ -79,6 +80,7 @@ ANSWERS_BY_FORM = f"""(
            visitnm AS visit_name, formnm AS form_name
     FROM ({CURRENT_RESPONSES})
 )"""
+SCALES = "(VALUES ('ADAS'), ('ADL'), ('CDR'), ('MMSE'), ('WAIS')) scales(scale)"
 IS_SCALE = "regexp_matches(formnm, 'ADAS|ADCS|CDR|MMSE|WAIS|Mini-Mental')"
 
 ANSWER_CHANGES = f"""
@@ -100,7 +102,8 @@ CURRENT_FORMS = f"""
            coalesce(visit_form_id, md5(
                protocol_number || site_number || screening_number || visit_name || form_name
                || row_number() OVER (
-                   PARTITION BY protocol_number, site_number, screening_number, visit_name, form_name
+                   PARTITION BY protocol_number, site_number, screening_number, visit_name,
+                                form_name
                    ORDER BY first_completed_edited_date NULLS FIRST, raw_pk))) AS visit_form_id,
            {FORM_KEY}, form_status, rater_name, rater_email_address, first_completed_edited_date,
            {STUDY_ATTRIBUTES}
@@ -130,6 +133,13 @@ SCALE_HEADERS = f"""
     FROM {ANSWERS_BY_FORM} WHERE {IS_SCALE} GROUP BY ALL
 """
 
+STUDY_SCALES = f"""
+    SELECT internal_study_name, scale, count(DISTINCT form_name) AS form_names,
+           count(*) AS administrations
+    FROM ({SCALE_HEADERS}) JOIN {SCALES} ON contains(form_name, scale)
+    WHERE internal_study_name IS NOT NULL GROUP BY 1, 2
+"""
+
 MMSE_RESULTS = f"""
     SELECT {FORM_KEY}, {STUDY_ATTRIBUTES},
            {_answer_to("Place (Town)")} AS place_town,
@@ -143,7 +153,8 @@ MMSE_RESULTS = f"""
 
 MMSE_TOTALS = f"""
     SELECT {FORM_KEY},
-           CASE WHEN list_count(scores) = 5 THEN list_sum(scores)::DECIMAL(12, 2) END AS strict_total,
+           CASE WHEN list_count(scores) = 5 THEN list_sum(scores)::DECIMAL(12, 2) END
+               AS strict_total,
            coalesce(list_sum(scores), 0)::DECIMAL(12, 2) AS lenient_total
     FROM (
         SELECT *, [{_score("place_town")}, {_score("wordrecall")}, {_score("count_back")},
@@ -154,11 +165,11 @@ MMSE_TOTALS = f"""
 
 SCALE_RESULT_CELLS = rf"""
     WITH cells AS (
-        SELECT *, regexp_replace(regexp_replace(lower(qstest), '[\n\t\[\]{{}}(),;=+''.?-]', '', 'g'),
-                                 '[/ ]', '_', 'g') AS column_name
+        SELECT *,
+               regexp_replace(regexp_replace(lower(qstest), '[\n\t\[\]{{}}(),;=+''.?-]', '', 'g'),
+                              '[/ ]', '_', 'g') AS column_name
         FROM {ANSWERS_BY_FORM}
-        JOIN (VALUES ('ADAS'), ('ADL'), ('CDR'), ('MMSE'), ('WAIS')) scales(scale)
-          ON contains(formnm, scale)
+        JOIN {SCALES} ON contains(formnm, scale)
         WHERE {IS_SCALE}
     )
     SELECT scale, {FORM_KEY}, column_name, last(qsorres ORDER BY qstestcd) AS answer
@@ -190,8 +201,8 @@ CARD_MATCH_RESULTS = f"""
 
 MOVE_RATES = f"""
     SELECT source_table, subject_id,
-           sum(epoch(date_trunc('second', ended_at)) - epoch(date_trunc('second', started_at)))::BIGINT
-               AS total_seconds,
+           sum(epoch(date_trunc('second', ended_at))
+               - epoch(date_trunc('second', started_at)))::BIGINT AS total_seconds,
            sum(move_count)::BIGINT AS total_moves,
            total_moves / nullif(total_seconds, 0) AS moves_per_second
     FROM {LATEST_EXTRACTS} GROUP BY 1, 2
@@ -235,7 +246,8 @@ REVIEW_SUMMARIES = """
         SELECT [protocol_number, site_number, screening_number, visit_name, form_name] AS form,
                raw_fileloaddate AS reported_on,
                [nullif(nullif(value, ''), 'nan')
-                FOR value IN [form_status, first_completed_edited_date, rater_email_address]] AS state,
+                FOR value IN [form_status, first_completed_edited_date, rater_email_address]
+               ] AS state,
                nullif(nullif(reason_for_review, ''), 'nan') AS reason
         FROM form_reports WHERE list_count(form) = 5
         QUALIFY row_number() OVER (
@@ -256,7 +268,8 @@ REVIEW_SUMMARIES = """
         GROUP BY form HAVING raised_on IS NOT NULL OR signed_off_on IS NOT NULL
     ), leads AS (
         SELECT protocol_number, site_number,
-               first(rater_email_address ORDER BY forms DESC, rater_email_address) AS lead_email_address
+               first(rater_email_address ORDER BY forms DESC, rater_email_address)
+                   AS lead_email_address
         FROM (SELECT protocol_number, site_number, rater_email_address, count(*) AS forms
               FROM reviews WHERE rater_email_address IS NOT NULL GROUP BY ALL)
         GROUP BY ALL

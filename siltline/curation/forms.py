@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from siltline.curation.studies import STUDY_ATTRIBUTES, StudyDirectory
 from siltline.lineage import RAW_ROW_ID, ROW_ID
 from siltline.operators.ranking import fill_surrogate_key
-from siltline.operators.schema import pad_columns, rename_columns
+from siltline.operators.schema import with_text_columns
 
 FORM_KEY = ("study_name", "site_number", "screening_number", "visit_name", "form_name")
 REPORTED_FORM_KEY = ("protocol_number", *FORM_KEY[1:])
@@ -31,10 +30,7 @@ def current_forms(
     therefore changes no id. Columns that no report has brought yet are null; ``keep`` names
     further ones to pass through.
     """
-    reported = ("visit_form_id", *REPORTED_FORM_KEY, *_DETAILS)
-    reports = pad_columns(
-        rename_columns(stack, str.lower), [T.StructField(name, T.StringType()) for name in reported]
-    )
+    reports = with_text_columns(stack, ["visit_form_id", *REPORTED_FORM_KEY, *_DETAILS])
     latest = directory.latest_deliveries(reports, F.col("protocol_number"))
     forms = fill_surrogate_key(latest, "visit_form_id", REPORTED_FORM_KEY, [EDITED_ON, *tiebreak])
     return directory.describe(forms).select(

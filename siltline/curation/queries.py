@@ -103,6 +103,12 @@ def curate_scale_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.drop(scales.HEADER_ID)
 
 
+def curate_study_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of the rating scales that each listed study uses."""
+    usage = scales.study_scales(scales.scale_headers(responses_of(spark, data_dir)))
+    return Lakehouse.scratch(spark).table("curated.study_scales").replace(usage)
+
+
 def pivot_scale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the MMSE result table, with a column for each of its six standard questions."""
     table = Lakehouse.scratch(spark).table("curated.result_mmse")
@@ -170,19 +176,20 @@ def load_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, directory = Lakehouse.scratch(spark), dataset.study_directory(spark, data_dir)
     answers = current_responses(dataset.read_table(spark, data_dir, "scale_responses"), directory)
     forms = current_forms(dataset.read_table(spark, data_dir, "form_reports"), directory)
+    tests, outcomes = tests_and_outcomes(spark, data_dir)
     responses = store_responses(lake.table("transformed.responses"), answers)
     jobs = [
         lambda: lake.table("transformed.forms").replace(forms),
         lambda: store_master_tables(lake, responses),
         lambda: scales.store_scale_headers(lake, responses),
-        lambda: assessments.store_test_scores(lake, *tests_and_outcomes(spark, data_dir), directory),
+        lambda: assessments.store_test_scores(lake, tests, outcomes, directory),
     ]
     run_concurrently(spark, jobs)
     return publish_study_reports(lake, directory)["study_progress"]
 
 
 def curate_review_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the review tables; return each review with its lead and its items and changes counted."""
+    """Build the review tables; return each review with its lead, items and changes."""
     reports = dataset.read_table(spark, data_dir, "form_reports")
     tables = store_review_tables(Lakehouse.scratch(spark), reports)
     reviews = tables["scale_reviews"]

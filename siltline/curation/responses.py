@@ -10,11 +10,15 @@ from siltline.lake.tables import Table
 from siltline.lineage import RAW_ROW_ID, ROW_ID
 from siltline.operators.changes import pair_rows
 from siltline.operators.ranking import keep_answered
+from siltline.operators.schema import with_text_columns
 
 RESPONSE_ID = "qs_pk"
 RESPONSE_KEY = ("stdynm", "sitenum", "scrnum", "visitnm", "formnm", "qstestcd")
 KEY_WITHIN_STUDY = RESPONSE_KEY[1:]
 
+_DETAILS = ("country", "visitnum", "qslang", "form_version", "qsdtc", "qstest")
+_ANSWER_PARTS = ("qsorres", "qsnd", "qsreasnd", "qsrater")
+
 
 def delivered_study_name() -> Column:
     """The study as a delivery names it, under the newer header or else the older one."""
@@ -28,21 +32,23 @@ def current_responses(stack: DataFrame, directory: StudyDirectory) -> DataFrame:
     Superseded deliveries are dropped where they are read; the rest is shuffled once, on the whole
     key, so a large study spreads evenly.
     """
-    latest = directory.latest_deliveries(stack, delivered_study_name())
+    delivered = with_text_columns(stack, ["studynm", *RESPONSE_KEY, *_DETAILS, *_ANSWER_PARTS])
+    latest = directory.latest_deliveries(delivered, delivered_study_name())
     complete = latest.where(is_complete(KEY_WITHIN_STUDY))
     answers = keep_answered(complete, ["study_name", *KEY_WITHIN_STUDY], "qsorres", ROW_ID)
-    return directory.describe(answers).select(
-        F.col("study_name").alias("stdynm"),
-        *KEY_WITHIN_STUDY,
-        "country",
-        "visitnum",
-        _without_blank("qslang"),
-        "form_version",
-        parse_any_time(F.col("qsdtc")).alias("qsdtc"),
-        "qstest",
-        *map(_without_blank, ("qsorres", "qsnd", "qsreasnd", "qsrater")),
+    cleaned = answers.withColumns(
+        {
+            "stdynm": F.col("study_name"),
+            "qsdtc": parse_any_time(F.col("qsdtc")),
+            **{name: blank_to_null(F.col(name)) for name in ("qslang", *_ANSWER_PARTS)},
+        }
+    )
+    return directory.describe(cleaned).select(
+        *RESPONSE_KEY,
+        *_DETAILS,
+        *_ANSWER_PARTS,
         F.col(ROW_ID).alias(RAW_ROW_ID),
-        composite_key([F.col(part) for part in ("study_name", *KEY_WITHIN_STUDY)]).alias("ck"),
+        composite_key([F.col(part) for part in RESPONSE_KEY]).alias("ck"),
         *STUDY_ATTRIBUTES,
     )
 
@@ -76,7 +82,3 @@ def answer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .where(F.col("change_kind").isNotNull())
     )
-
-
-def _without_blank(name: str) -> Column:
-    return blank_to_null(F.col(name)).alias(name)

@@ -4,6 +4,8 @@ The review system shows only through the form reports, so its history is read fr
 reports of the same form. Ids are digests of natural keys and stay the same from run to run.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def store_review_tables(lake: Lakehouse, reports: DataFrame) -> dict[str, DataFr
         "review_items": review_items(history),
         "score_changes": score_changes(history.join(reviews, "review_id", "left_semi")),
     }
-    jobs = [lambda name=name: lake.table(f"curated.{name}").replace(derived[name]) for name in derived]
+    jobs = [partial(lake.table(f"curated.{name}").replace, rows) for name, rows in derived.items()]
     return {"scale_reviews": reviews, **dict(zip(derived, run_concurrently(lake.spark, jobs)))}
 
 
@@ -68,7 +70,7 @@ def review_items(history: DataFrame) -> DataFrame:
     return (
         history.where(F.col("reason_for_review").isNotNull())
         .groupBy("review_id", "reason_for_review")
-        .agg(F.min("reported_on").alias("first_seen_on"), F.max("reported_on").alias("last_seen_on"))
+        .agg(F.min("reported_on").alias("first_seen"), F.max("reported_on").alias("last_seen"))
         .withColumn("item_id", _digest("review_id", "reason_for_review"))
     )
 

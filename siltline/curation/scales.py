@@ -57,6 +57,17 @@ def store_scale_headers(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     return lake.table("curated.scale_base").replace(headers)
 
 
+def study_scales(headers: DataFrame, scales: Sequence[str] = RESULT_SCALES) -> DataFrame:
+    """Which scales each listed study uses, under how many form names and how often."""
+    per_form = headers.groupBy("internal_study_name", "form_name").count().dropna()
+    named_in_form = F.filter(F.lit(list(scales)), lambda scale: F.col("form_name").contains(scale))
+    return (
+        per_form.withColumn("scale", F.explode(named_in_form))
+        .groupBy("internal_study_name", "scale")
+        .agg(F.count("*").alias("form_names"), F.sum("count").alias("administrations"))
+    )
+
+
 def listed_results(responses: DataFrame, scale: str, questions: Sequence[str]) -> DataFrame:
     """One scale's forms, with a column for each of the given question labels."""
     columns = {question: clean_name(question.lower()) for question in questions}
@@ -75,8 +86,8 @@ def discovered_results(responses: DataFrame, scales: Sequence[str]) -> dict[str,
     results = {}
     for scale in scales:
         labels = discover_labels(_items(asked, scale), label)
-        columns = {name: name for name in labels}
-        columns |= {name: unused_name(name, reserved + labels) for name in labels if name in reserved}
+        taken = reserved + labels
+        columns = {name: unused_name(name, taken) if name in reserved else name for name in labels}
         results[scale] = _wide_results(responses, scale, label, columns)
     return results
 

@@ -30,7 +30,7 @@ class StudyNames:
         return standardise(rows, name, self.mapping, output)
 
     def latest_deliveries(self, stack: DataFrame, name: Column) -> DataFrame:
-        """The rows of each study's latest delivery under any spelling, with their ``study_name``."""
+        """The rows of each study's latest delivery, however spelled, with their ``study_name``."""
         return latest_snapshot_per_group(self.standardise(stack, name), ["study_name"])
 
 

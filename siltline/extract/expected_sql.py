@@ -2,7 +2,9 @@
 
 SHOWN_LINE_COLUMNS = """order_detail_id, order_id, product_id, order_qty, unit_price,
     unit_price_discount, is_gift, line_note, modified_date"""
-EVENT_COLUMNS = "event_type_name, created_human_time, stream_name, payload, source_system_identifier"
+EVENT_COLUMNS = (
+    "event_type_name, created_human_time, stream_name, payload, source_system_identifier"
+)
 RUN_DAYS = ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01", "2025-01-02")
 
 
@@ -21,7 +23,7 @@ def lines_at(day: str) -> str:
 
 
 def landings(source_at, mark_column: str, object_name: str) -> str:
-    """The rows that five incremental runs land, with ``run_time``, ``landed_name`` and ``mark_used``."""
+    """What five incremental runs land, with ``run_time``, ``landed_name`` and ``mark_used``."""
     steps = ["mark0 AS (SELECT NULL::TIMESTAMP AS mark)"]
     for run, day in enumerate(RUN_DAYS, 1):
         mark = f"(SELECT mark FROM mark{run - 1})"
@@ -75,14 +77,18 @@ FULL_LINE_LANDING = f"""
     FROM {lines_at("2025-01-01")}
 """
 
-INCREMENTAL_LINE_LANDINGS = f"SELECT landed_name, mark_used, {SHOWN_LINE_COLUMNS} FROM {LANDED_LINES}"
+INCREMENTAL_LINE_LANDINGS = (
+    f"SELECT landed_name, mark_used, {SHOWN_LINE_COLUMNS} FROM {LANDED_LINES}"
+)
 
 FULL_MOVE_LANDING = f"""
     SELECT {EVENT_COLUMNS}, id, doc_rid, doc_self, doc_etag, doc_ts
     FROM {FLAT_DOCUMENTS} WHERE event_type_name = 'AssessmentMoveCompleted'
 """
 
-INCREMENTAL_MOVE_LANDINGS = f"SELECT landed_name, mark_used, {EVENT_COLUMNS}, id FROM {LANDED_MOVES}"
+INCREMENTAL_MOVE_LANDINGS = (
+    f"SELECT landed_name, mark_used, {EVENT_COLUMNS}, id FROM {LANDED_MOVES}"
+)
 
 FETCHED_FILES = """
     WITH library AS (
@@ -99,12 +105,14 @@ FETCHED_FILES = """
 
 CURRENT_MARKS = r"""
     SELECT source_system, object_name, incremental_column,
-           coalesce(strftime(max(as_time), '%Y-%m-%d %H:%M:%S.%f'), max(as_number)::VARCHAR, '') AS mark,
+           coalesce(strftime(max(as_time), '%Y-%m-%d %H:%M:%S.%f'), max(as_number)::VARCHAR, '')
+               AS mark,
            count(as_time) + count(as_number) AS valid_marks
     FROM (
         SELECT *, incremental_column IN ('ModifiedDate', 'CreatedHumanTime') AS is_time,
                CASE WHEN is_time AND regexp_full_match(
-                             incremental_value, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+                             incremental_value,
+                             '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                     THEN try_cast(incremental_value AS TIMESTAMP) END AS as_time,
                CASE WHEN NOT is_time AND regexp_full_match(incremental_value, '[+-]?\d+')
                     THEN try_cast(incremental_value AS BIGINT) END AS as_number

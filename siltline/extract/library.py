@@ -44,7 +44,7 @@ class ArchiveTask:
 
 @dataclass(frozen=True)
 class Expansion:
-    """The members that a run found, how many it had to write, and the archives it could not read."""
+    """The members that a run found, how many it wrote, and the archives it could not read."""
 
     members: DataFrame
     files_written: int

@@ -65,29 +65,29 @@ NEW_MOVES = replace(ALL_MOVES, incremental_column="created_human_time")
 NEW_REPORTS = LibraryTask("extract/library/reports", "library/reports", "raw/forms/unprocessed")
 
 
-def extract_order_lines(
-    lake: Lakehouse, data_dir: str, task: ExtractTask, clock: datetime
-) -> Landing:
-    """Run an extract against the shop as it stood at the run's time."""
-    source = dataset.order_lines(lake.spark, data_dir, clock)
-    return extract(lake, task, clock, {"orderdetail": source})
+def shop_at(spark: SparkSession, data_dir: str, clock: datetime) -> dict[str, DataFrame]:
+    """The shop's tables as an extract at this time sees them."""
+    return {"orderdetail": dataset.order_lines(spark, data_dir, clock)}
 
 
-def extract_events(lake: Lakehouse, data_dir: str, task: ExtractTask, clock: datetime) -> Landing:
-    """Run an extract against the documents that the hub had stored by the run's time."""
-    return extract(lake, task, clock, {"events": dataset.hub_events(lake.spark, data_dir, clock)})
+def hub_at(spark: SparkSession, data_dir: str, clock: datetime) -> dict[str, DataFrame]:
+    """The hub's collections as an extract at this time sees them."""
+    return {"events": dataset.hub_events(spark, data_dir, clock)}
 
 
 def extract_table_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all order lines at the year's end, and return the landing."""
-    landing = extract_order_lines(Lakehouse.scratch(spark), data_dir, ALL_ORDER_LINES, YEAR_END)
+    shop = shop_at(spark, data_dir, YEAR_END)
+    landing = extract(Lakehouse.scratch(spark), ALL_ORDER_LINES, YEAR_END, shop)
     return _landed_rows(spark, [landing]).select(*ORDER_LINE_COLUMNS, "landed_name")
 
 
 def extract_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order lines past the mark in five runs, and return what each run landed."""
     lake = Lakehouse.scratch(spark)
-    landings = [extract_order_lines(lake, data_dir, NEW_ORDER_LINES, run) for run in EXTRACT_RUNS]
+    landings = [
+        extract(lake, NEW_ORDER_LINES, run, shop_at(spark, data_dir, run)) for run in EXTRACT_RUNS
+    ]
     return _landed_rows(spark, landings).select("landed_name", "mark_used", *ORDER_LINE_COLUMNS)
 
 
@@ -101,7 +101,7 @@ def extract_documents_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_documents_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the completed moves past the mark in five runs, and return what each run landed."""
     lake = Lakehouse.scratch(spark)
-    landings = [extract_events(lake, data_dir, NEW_MOVES, run) for run in EXTRACT_RUNS]
+    landings = [extract(lake, NEW_MOVES, run, hub_at(spark, data_dir, run)) for run in EXTRACT_RUNS]
     return _landed_rows(spark, landings).select("landed_name", "mark_used", *EVENT_COLUMNS)
 
 

@@ -51,7 +51,7 @@ def require_distinct(names: Iterable[str]) -> list[str]:
 
 
 def unused_name(name: str, taken: Iterable[str]) -> str:
-    """The name itself if it is free, or else the first free one of ``name_2``, ``name_3`` and on."""
+    """The first of ``name``, ``name_2``, ``name_3`` and so on that is not taken."""
     taken = lowered(taken)
     candidates = chain([name], (f"{name}_{number}" for number in count(2)))
     return next(candidate for candidate in candidates if candidate.lower() not in taken)

@@ -58,7 +58,7 @@ class FileLedger:
 
     def set_aside(self, table_name: str, folder: str, files: DataFrame, clock: datetime) -> None:
         """Let later loads pass over these deliveries. A corrected file is picked up again."""
-        self._record(table_name, folder, files, SET_ASIDE, clock)
+        self._record(table_name, folder, files.hint("rebalance"), SET_ASIDE, clock)
 
     def reopen(self, condition: Column) -> None:
         """Forget the entries that match, so that the next load takes their files again."""
@@ -78,4 +78,4 @@ class FileLedger:
                 "run_time": time_literal(clock),
             }
         )
-        self.table.append(widen_to(entries, self.schema).hint("rebalance"))
+        self.table.append(widen_to(entries, self.schema))

@@ -4,6 +4,7 @@ Marks are stored as text, since one log serves columns of all types. They are al
 values of their column's type, so 10 beats 9.
 """
 
+import threading
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -78,6 +79,9 @@ def current_marks(entries: DataFrame, is_time: Column) -> DataFrame:
 class MarkLog:
     """The stored log."""
 
+    # Extracts that run side by side take turns to number their entries.
+    _numbering = threading.Lock()
+
     def __init__(self, table: Table) -> None:
         self.table = table
         table.create(T.StructType.fromDDL(MARK_LOG_SCHEMA), segmented=True)
@@ -103,7 +107,7 @@ class MarkLog:
         self._append(column, local_rows(self.table.spark, [(1, file_name, mark)], ddl), clock)
 
     def append_per_file(self, column: MarkedColumn, landed: DataFrame, clock: datetime) -> None:
-        """Log a mark for each ``file_name`` among the landed rows that has a value in the column."""
+        """Log a mark for each ``file_name`` of the landed rows that has a value in the column."""
         marks = (
             landed.groupBy("file_name")
             .agg(column.greatest(landed[column.incremental_column]).alias("incremental_value"))
@@ -112,8 +116,8 @@ class MarkLog:
         self._append(column, number_rows(marks, [], ["file_name"], "place"), clock)
 
     def _append(self, column: MarkedColumn, marks: DataFrame, clock: datetime) -> None:
-        last = self.read().agg(F.coalesce(F.max("log_pk"), F.lit(0))).scalar()
-        entries = marks.withColumns(
-            {"log_pk": last + F.col("place"), "ingestion_dtc": time_literal(clock), **column.key()}
-        )
-        self.table.append(entries.select(self.read().columns))
+        entries = marks.withColumns({"ingestion_dtc": time_literal(clock), **column.key()})
+        with self._numbering:
+            stored = self.read()
+            log_pk = stored.agg(F.coalesce(F.max("log_pk"), F.lit(0))).scalar() + F.col("place")
+            self.table.append(entries.withColumn("log_pk", log_pk).select(stored.columns))

@@ -1,8 +1,13 @@
-"""Storing the outcome of a merge."""
+"""Merging into stored tables, rewriting as little of them as possible.
+
+Of a table with several segments only the key columns are scanned in full, and just the segments
+that the change concerns are rewritten. A smaller table has nothing to spare and is replaced.
+"""
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,11 +33,14 @@ log = logging.getLogger(__name__)
 class MergeCounts:
     """What a merge did. Rows of segments that it did not have to read are not among the kept."""
 
-    inserted: int
-    updated: int
-    unchanged: int
-    kept: int
-    deleted: int
+    inserted: int = 0
+    updated: int = 0
+    unchanged: int = 0
+    kept: int = 0
+    deleted: int = 0
+
+    def __add__(self, other: Self) -> Self:
+        return type(self)(*map(sum, zip(astuple(self), astuple(other))))
 
 
 def merge_into(
@@ -44,72 +52,69 @@ def merge_into(
 ) -> MergeCounts:
     """Merge a batch into a table, which is created if it is absent.
 
-    Of a segmented table only the key columns are scanned in full, and just the segments that hold
-    one of the batch's keys are rewritten. If those keys fit a broadcast, as an increment's do, the
-    other rows of these segments are copied without being shuffled.
-
     Args:
         row_id: A column that gets a random UUID on insert and keeps it through updates.
         discard: Picks stored rows that are dropped before the merge.
     """
-    if not table.exists():
-        return store_merged(table, merge(batch.limit(0), batch, rules), row_id)
-    if rules.delete_missing or not table.is_segmented():
-        return store_merged(table, merge(_without(table.read(), discard), batch, rules), row_id)
-
-    if rules.add_missing:
-        table.evolve(batch.drop(*table.read().columns, *rules.ignored).schema)
-    stored, keys = table.read_with_segments(), list(rules.keys)
-    batch_keys, few_keys = checked_side(batch.select(*map(named, keys)).distinct())
-    affected = stored.join(batch_keys, keys, "left_semi").select(SEGMENT)
-    if discard is not None:
-        affected = affected.union(stored.where(discard).select(SEGMENT))
-    touched = segments_of(affected)
-
-    target = _without(stored.where(F.col(SEGMENT).isin(touched)), discard)
-    if touched and few_keys:
-        matched = target.join(batch_keys, keys, "left_semi")
-        bystanders = target.join(batch_keys, keys, "left_anti").withColumn(ACTION, F.lit(KEPT))
-        merged = merge(matched, batch, rules).hint("rebalance", SEGMENT)
-        merged = merged.unionByName(bystanders, allowMissingColumns=True)
-    elif touched:
-        merged = merge(target, batch, rules).hint("rebalance", SEGMENT)
-    else:
-        merged = merge(target, batch, rules)
-    rows, counts = _surviving_rows(merged, row_id)
-    table.evolve(rows.drop(SEGMENT).schema)
-    table.append(rows, replacing=touched)
-    return _report(table, counts)
+    discard = F.lit(False) if discard is None else discard.eqNullSafe(True)
+    if len(table.segments()) > 1 and not rules.delete_missing:
+        return _merge_into_segments(table, batch, rules, row_id, discard)
+    target = table.read().where(~discard) if table.exists() else batch.limit(0)
+    return store_merged(table, merge(target, batch, rules), row_id)
 
 
 def delete_missing_keys(table: Table, source: DataFrame, keys: Mapping[str, str]) -> MergeCounts:
     """Delete the rows whose key is not in the source. ``keys`` pairs table and source columns."""
-    return store_merged(table, mark_missing_keys(table.read(), source, keys))
-
-
-def store_merged(table: Table, merged: DataFrame, row_id: str | None = None) -> MergeCounts:
-    """Make the rows that survive a merge the table's whole content."""
-    rows, counts = _surviving_rows(merged, row_id)
-    table.replace(rows)
-    return _report(table, counts)
-
-
-def _without(rows: DataFrame, condition: Column | None) -> DataFrame:
-    return rows if condition is None else rows.where(~condition.eqNullSafe(True))
+    marked = mark_missing_keys(table.read_with_segments(), source, keys)
+    if len(table.segments()) <= 1:
+        return store_merged(table, marked)
+    touched = segments_of(marked.where(F.col(ACTION) == DELETED))
+    concerned = marked.where(F.col(SEGMENT).isin(touched)).hint("rebalance", SEGMENT)
+    return store_merged(table, concerned, segments=touched)
 
 
-def _surviving_rows(merged: DataFrame, row_id: str | None) -> tuple[DataFrame, Observation]:
-    """The rows to store, and counts that are taken while they are written."""
-    counts = Observation()
-    rows = merged.observe(counts, *action_counts()).where(F.col(ACTION) != DELETED).drop(ACTION)
-    if row_id in rows.columns:
-        rows = rows.withColumn(row_id, F.coalesce(row_id, row_uuid()))
-    elif row_id:
-        rows = rows.withColumn(row_id, row_uuid())
-    return rows, counts
-
+def store_merged(
+    table: Table, merged: DataFrame, row_id: str | None = None, segments: list[str] | None = None
+) -> MergeCounts:
+    """Store the rows that survive a merge, in place of the whole table or of some segments.
 
-def _report(table: Table, observed: Observation) -> MergeCounts:
+    The actions are counted while the rows are written, so the report costs no second pass.
+    """
+    observed = Observation()
+    rows = merged.observe(observed, *action_counts()).where(F.col(ACTION) != DELETED).drop(ACTION)
+    if row_id:
+        known_id = F.col(row_id) if row_id in rows.columns else F.lit(None)
+        rows = rows.withColumn(row_id, F.coalesce(known_id, row_uuid()))
+    if segments is None:
+        table.replace(rows)
+    else:
+        table.evolve(rows.drop(SEGMENT).schema)
+        table.append(rows, replacing=segments)
     counts = MergeCounts(**observed.get)
     log.info("%s: %s", table.name, counts)
     return counts
+
+
+def _merge_into_segments(
+    table: Table, batch: DataFrame, rules: MergeRules, row_id: str | None, discard: Column
+) -> MergeCounts:
+    """Merge into the segments that hold one of the batch's keys; inserts form new segments.
+
+    If the keys fit a broadcast, as an increment's do, the segments' other rows are copied without
+    being shuffled.
+    """
+    stored, keys = table.read_with_segments(), list(rules.keys)
+    batch_keys, few_keys = checked_side(batch.select(*map(named, keys)).distinct())
+    matching = stored.join(batch_keys, keys, "left_semi")
+    touched = segments_of(matching.select(SEGMENT).union(stored.where(discard).select(SEGMENT)))
+
+    concerned = F.col(SEGMENT).isin(touched) & ~discard
+    merged = merge((matching if few_keys else stored).where(concerned), batch, rules)
+    if touched:
+        merged = merged.hint("rebalance", SEGMENT)
+    if few_keys:
+        bystanders = stored.where(concerned).join(batch_keys, keys, "left_anti")
+        merged = merged.unionByName(
+            bystanders.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True
+        )
+    return store_merged(table, merged, row_id, touched)

@@ -107,7 +107,7 @@ class Table:
         after: str | None = None,
         first: bool = False,
     ) -> bool:
-        """Add a column that is null throughout, unless the name is taken; tell whether it was added.
+        """Add a column of nulls unless its name is taken, and tell whether it was added.
 
         It goes last unless a place is given. Parquet is read by name, so no data is rewritten.
         """
@@ -127,7 +127,9 @@ class Table:
         return True
 
     def segments(self) -> list[str]:
-        """The names of the table's segments, from the catalog."""
+        """The names of the table's segments, from the catalog; none if it is absent or plain."""
+        if not self.is_segmented():
+            return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [row.partition.removeprefix(f"{SEGMENT}=") for row in listed]
 

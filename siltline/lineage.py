@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.file_names import file_date
+from siltline.functions.names import named
 from siltline.functions.times import time_literal
 from siltline.functions.values import row_uuid
 
@@ -42,5 +43,5 @@ def add_row_lineage(rows: DataFrame, clock: datetime) -> DataFrame:
             CHANGE_STATUS: F.lit(STATUS_INSERTED),
         }
     )
-    data = [stamped[place] for place, name in enumerate(rows.columns) if name not in LINEAGE_COLUMNS]
+    data = [named(name) for name in rows.columns if name not in LINEAGE_COLUMNS]
     return stamped.select(*data, *LINEAGE_COLUMNS)

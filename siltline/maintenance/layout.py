@@ -12,6 +12,7 @@ from siltline.lake.tables import Table
 
 ROWS_PER_FILE = 1_000_000
 
+_RUNS_PER_FILE = 1000
 # Each clustering column is divided into at most 2**10 ranges of about equal size.
 _RANK_BITS = 10
 _SAMPLES_PER_RANGE = 8
@@ -20,10 +21,14 @@ _SAMPLES_PER_RANGE = 8
 def compact(table: Table, max_file_rows: int = ROWS_PER_FILE) -> None:
     """Rewrite a table as few large files: at most twice as many as the row limit calls for.
 
-    Neighbouring files are joined without a shuffle, so rows that lay together stay together.
+    Runs of neighbouring rows are dealt out by a hash of their place. That fills the files evenly
+    whatever the old ones' sizes, keeps similar rows together and is the same on a retry.
     """
     rows = table.read()
-    table.replace(rows.coalesce(_files_needed(rows, max_file_rows)), max_file_rows)
+    run = F.floor(F.col("_metadata.row_index") / math.ceil(max_file_rows / _RUNS_PER_FILE))
+    placed = rows.withColumn("_run", F.xxhash64("_metadata.file_path", run))
+    dealt = placed.repartition(_files_needed(rows, max_file_rows), "_run").drop("_run")
+    table.replace(dealt, max_file_rows)
 
 
 def cluster(
@@ -60,7 +65,8 @@ def overlapping_files(rows: DataFrame, column: str) -> Column:
     files' ranges and are never formed.
     """
     value = named(column)
-    ranges = rows.groupBy(F.input_file_name()).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    per_file = rows.groupBy("_metadata.file_path")
+    ranges = per_file.agg(F.min(value).alias("low"), F.max(value).alias("high"))
     is_wide = F.col("low") < F.col("high")
     ends = ranges.dropna().select(is_wide.alias("wide"), F.posexplode(F.array("low", "high")))
     wide, is_low = F.col("wide"), F.col("pos") == 0

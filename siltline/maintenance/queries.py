@@ -33,7 +33,8 @@ def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(upkeep: Upkeep) -> DataFrame:
         statuses = {name: done.status for name, done in report.outcomes[upkeep.table_name].items()}
-        row = (split_table_name(upkeep.table_name)[1], statuses["statistics"], statuses["clustering"])
+        _, short_name = split_table_name(upkeep.table_name)
+        row = (short_name, statuses["statistics"], statuses["clustering"])
         ddl = "table_name string, statistics_status string, clustering_status string"
         described, table = local_rows(spark, [row], ddl), lake.table(upkeep.table_name)
         measures = dict.fromkeys(("row_count", "row_ids", "overlapping_files"), F.lit(None))

@@ -13,7 +13,7 @@ _NESTED = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
 
 def analyze(table: Table) -> None:
-    """Store statistics in the catalog for every column that Spark can analyse: all but nested ones."""
+    """Store statistics in the catalog for all columns but nested ones, which have none."""
     schema = table.read().schema
     columns = [quoted(field.name) for field in schema if not isinstance(field.dataType, _NESTED)]
     scope = f"FOR COLUMNS {', '.join(columns)}" if columns else ""
@@ -25,7 +25,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     The table is scanned once, and each task sends on a single summary.
     """
-    return rows.agg(F.array(*map(_profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+    summary = rows.agg(F.array(*map(_profile, rows.schema)).alias("columns"))
+    return summary.select(F.inline("columns"))
 
 
 def _profile(field: T.StructField) -> Column:

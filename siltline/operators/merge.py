@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from siltline.functions.names import lowered, named
 from siltline.functions.values import is_complete
+from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.changes import rows_differ
 from siltline.operators.lookup import join_on
 from siltline.operators.ranking import keep_latest, top_per_group
@@ -102,10 +103,10 @@ def mark_missing_keys(target: DataFrame, source: DataFrame, keys: Mapping[str, s
     """The target's rows, each ``kept`` if the source has its key and ``deleted`` if not.
 
     ``keys`` pairs target and source columns. Keys may repeat on both sides; a null matches
-    nothing. Adaptive execution splits the rows of a hot target key.
+    nothing.
     """
-    known = source.select(*map(named, keys.values())).distinct().withColumn(ACTION, F.lit(KEPT))
-    return join_on(target, known, keys, "left").select(
+    known = broadcast_if_small(source.select(*map(named, keys.values())).distinct())
+    return join_on(target, known.withColumn(ACTION, F.lit(KEPT)), keys, "left").select(
         *map(named, target.columns), F.coalesce(ACTION, F.lit(DELETED)).alias(ACTION)
     )
 
@@ -159,23 +160,26 @@ def _action(target: DataFrame, offered: set[str], rules: MergeRules) -> Column:
 
 
 def _merged_columns(target: DataFrame, offered: set[str], rules: MergeRules) -> list[Column]:
+    """The target's columns after the merge, followed by the audit columns that it still lacks."""
     old, new, null = F.col("target"), F.col("batch"), F.lit(None)
     is_insert, is_update = F.col(ACTION) == INSERTED, F.col(ACTION) == UPDATED
-    inserted = {name: new[name] for name in offered}
-    updated = {name: inserted[name] for name in offered - lowered(rules.ignored)}
-    inserted |= {name.lower(): value for name, value in rules.on_insert.items()}
-    updated |= {name.lower(): value for name, value in rules.on_update.items()}
-
-    def outcome(name: str, current: Column) -> Column:
-        return (
-            F.when(is_insert, inserted.get(name.lower(), null))
-            .when(is_update, updated.get(name.lower(), current))
-            .otherwise(current)
-        )
+    is_change, ignored = is_insert | is_update, lowered(rules.ignored)
+    on_insert = {name.lower(): value for name, value in rules.on_insert.items()}
+    on_update = {name.lower(): value for name, value in rules.on_update.items()}
+    audit_names = {name.lower(): name for name in [*rules.on_insert, *rules.on_update]}
+
+    def audited(name: str, current: Column) -> Column:
+        inserted, updated = on_insert.get(name, null), on_update.get(name, current)
+        return F.when(is_insert, inserted).when(is_update, updated).otherwise(current)
+
+    def merged(column: T.StructField) -> Column:
+        name, value = column.name.lower(), old[column.name]
+        if name in audit_names:
+            value = audited(name, value).cast(column.dataType)
+        elif name in offered:
+            value = F.when(is_insert if name in ignored else is_change, new[name]).otherwise(value)
+        return value.alias(column.name, metadata=column.metadata or None)
 
     stored = lowered(target.columns)
-    audit = {name.lower(): name for name in [*rules.on_insert, *rules.on_update]}
-    return [
-        outcome(c.name, old[c.name]).cast(c.dataType).alias(c.name, metadata=c.metadata or None)
-        for c in target.schema.toNullable()
-    ] + [outcome(name, null).alias(name) for key, name in audit.items() if key not in stored]
+    added = [audited(key, null).alias(audit_names[key]) for key in audit_names if key not in stored]
+    return [*map(merged, target.schema.toNullable()), *added]

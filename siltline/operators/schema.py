@@ -36,6 +36,12 @@ def pad_columns(rows: DataFrame, schema: Iterable[T.StructField]) -> DataFrame:
     return rows.select("*", *map(_typed_null, missing_fields(rows, schema)))
 
 
+def with_text_columns(stack: DataFrame, names: Iterable[str]) -> DataFrame:
+    """A loaded table in lower-case names, with null text for those that no file has brought yet."""
+    expected = [T.StructField(name, T.StringType()) for name in names]
+    return pad_columns(rename_columns(stack, str.lower), expected)
+
+
 def sync_columns(
     rows: DataFrame, target: T.StructType, audit_columns: Collection[str] = ()
 ) -> SyncedRows:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from siltline import dataset
 from siltline.bronze.loader import load_bronze
-from siltline.bronze.queries import FORMS, SCORE_COLUMNS
+from siltline.bronze.queries import FORMS, RESPONSES, SCORE_COLUMNS
 from siltline.bronze.task import INCREMENTAL, BronzeTask
 from siltline.curation.forms import EDITED_ON, FORM_KEY, current_forms
+from siltline.curation.responses import RESPONSE_KEY, current_responses, store_responses
 from siltline.dataset import DAY_AFTER, LOAD_DAY, ORDER_LINE_COLUMNS, ORDER_LINE_KEY, YEAR_END
 from siltline.extract import queries as extracts
+from siltline.extract.job import extract
 from siltline.extract.library import ArchiveTask, expand_library, fetch_library
 from siltline.functions.values import is_uuid
 from siltline.lake.lakehouse import Lakehouse
-from siltline.lake.merging import delete_missing_keys
 from siltline.lake.run_log import latest_status
 from siltline.lineage import (
     CHANGE_STATUS,
@@ -30,6 +31,7 @@ from siltline.lineage import (
 )
 from siltline.operators.schema import union_sources
 from siltline.plans.dependencies import blockers, enabled_tasks
+from siltline.plans.flows import extract_and_load, repair_from_full_extract
 from siltline.plans.runner import TaskRun, run_folder
 from siltline.plans.transformation import StoppedError, TransformationTask, run_transformation
 from siltline.quality.audits import load_gaps
@@ -51,7 +53,7 @@ NEW_ASSESSMENT_EVENTS = replace(
     object_name="AssessmentEvents",
     query="""
         SELECT * FROM c
-        WHERE c.event_type_name = 'AssessmentMoveCompleted' OR c.event_type_name = 'AssessmentFinished'
+        WHERE c.event_type_name IN ('AssessmentMoveCompleted', 'AssessmentFinished')
     """,
     collection=replace(extracts.HUB_EVENTS, kept_columns=["doc_seq"]),
 )
@@ -107,29 +109,34 @@ def source_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the five incremental cycles missed: late rows, unstamped changes and deletes."""
-    bronze = _run_order_cycles(spark, data_dir).table(ORDER_LINES.table_name).read()
+    """What five incremental extracts missed: late rows, unstamped changes and deletes.
+
+    The landings are loaded in one run, which gives the same values as a load after each.
+    """
+    lake = Lakehouse.scratch(spark)
+    for clock in extracts.EXTRACT_RUNS:
+        extract(lake, extracts.NEW_ORDER_LINES, clock, extracts.shop_at(spark, data_dir, clock))
+    load_bronze(lake, ORDER_LINES, DAY_AFTER)
     source = dataset.order_lines(spark, data_dir, DAY_AFTER)
+    bronze = lake.table(ORDER_LINES.table_name).read()
     return load_gaps(source, bronze, ORDER_LINE_KEY, "modified_date")
 
 
 def full_refresh_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close those gaps with a full extract. Rows that were right keep their lineage."""
+    """Close the gaps of five cycles with a full extract, touching only the rows that are wrong."""
     lake, clock = _run_order_cycles(spark, data_dir), DAY_AFTER + timedelta(days=1)
-    landing = extracts.extract_order_lines(lake, data_dir, extracts.ALL_ORDER_LINES, clock)
-    load_bronze(lake, ORDER_LINES, clock)
-    table = lake.table(ORDER_LINES.table_name)
-    delete_missing_keys(table, spark.read.parquet(landing.path), {k: k for k in ORDER_LINE_KEY})
+    shop = extracts.shop_at(spark, data_dir, clock)
+    repair_from_full_extract(lake, extracts.NEW_ORDER_LINES, ORDER_LINES, clock, shop)
     lineage = (FILE_NAME, INGESTED_AT, UPDATED_AT, CHANGE_STATUS)
-    return table.read().select(*ORDER_LINE_COLUMNS, *lineage)
+    return lake.table(ORDER_LINES.table_name).read().select(*ORDER_LINE_COLUMNS, *lineage)
 
 
 def documents_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a bronze table of move and finish events, by id, through five cycles."""
     lake = Lakehouse.scratch(spark)
     for clock in extracts.EXTRACT_RUNS:
-        extracts.extract_events(lake, data_dir, NEW_ASSESSMENT_EVENTS, clock)
-        load_bronze(lake, ASSESSMENT_EVENTS, clock)
+        hub = extracts.hub_at(spark, data_dir, clock)
+        extract_and_load(lake, NEW_ASSESSMENT_EVENTS, ASSESSMENT_EVENTS, clock, hub)
     events = lake.table(ASSESSMENT_EVENTS.table_name).read()
     others = [name for name in extracts.EVENT_COLUMNS if name != "id"]
     return events.select("id", *others, CHANGE_STATUS, INGESTED_AT, UPDATED_AT)
@@ -151,15 +158,21 @@ def library_to_curated_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = dataset.lake_with_folders(spark, data_dir, "library/reports", "raw/forms/processed")
     fetch_library(lake, extracts.NEW_REPORTS, LOAD_DAY)
     load_bronze(lake, replace(FORMS, keep_row_order=True), LOAD_DAY)
+    reports, directory = _stack_of(lake, FORMS), dataset.study_directory(spark, data_dir)
+    forms = current_forms(reports, directory, tiebreak=[FILE_NAME, ROW_ORDER], keep=[FILE_NAME])
+    stored = lake.table("transformed.forms").replace(forms)
+    details = (EDITED_ON, "rater_email_address", "internal_study_name", FILE_NAME)
+    return stored.select("visit_form_id", *FORM_KEY, *details)
 
-    bronze = lake.table(FORMS.table_name)
-    lineage = f"{ROW_ID} string, {FILE_NAME} string, {FILE_DATE} string, {ROW_ORDER} bigint"
-    reports = bronze.read() if bronze.exists() else local_rows(spark, [], lineage)
+
+def deliveries_to_curated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed SAS deliveries and curate them; return each question's answer."""
+    lake = dataset.lake_with_folders(spark, data_dir, RESPONSES.folder)
+    load_bronze(lake, RESPONSES, LOAD_DAY)
     directory = dataset.study_directory(spark, data_dir)
-    forms = current_forms(reports, directory, tiebreak=[FILE_NAME, ROW_ORDER], keep=[FILE_NAME])
-    return lake.table("transformed.forms").replace(forms).select(
-        "visit_form_id", *FORM_KEY, EDITED_ON, "rater_email_address", "internal_study_name", FILE_NAME
-    )
+    responses = current_responses(_stack_of(lake, RESPONSES), directory)
+    stored = store_responses(lake.table("transformed.responses"), responses)
+    return stored.select(*RESPONSE_KEY, "qsorres", "internal_study_name")
 
 
 def run_bronze_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +193,8 @@ def run_bronze_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = local_rows(
         spark,
         [(run.task_path, run.status, 0, 0, 0) for run in runs],
-        "task_path string, status string, files_processed bigint, table_rows bigint, row_ids bigint",
+        "task_path string, status string, files_processed bigint, table_rows bigint, "
+        "row_ids bigint",
     )
     counts = [count for run in runs if run.task for count in stored_by(run)]
     return (
@@ -192,7 +206,8 @@ def run_bronze_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transformation with a pause after the master stage, and count what it stored."""
-    lake, task = Lakehouse.scratch(spark), TransformationTask("transformation/studies")
+    stages = [*STAGE_TABLES, "maintenance", "checks"]
+    lake, task = Lakehouse.scratch(spark), TransformationTask("transformation/studies", stages)
     dataset.attach_raw_tables(lake, data_dir, *RAW_TABLES)
     with suppress(StoppedError):
         run_transformation(lake, task, YEAR_END, stop_after="master")
@@ -223,11 +238,18 @@ def blocked_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_order_cycles(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     for clock in extracts.EXTRACT_RUNS:
-        extracts.extract_order_lines(lake, data_dir, extracts.NEW_ORDER_LINES, clock)
-        load_bronze(lake, ORDER_LINES, clock)
+        shop = extracts.shop_at(spark, data_dir, clock)
+        extract_and_load(lake, extracts.NEW_ORDER_LINES, ORDER_LINES, clock, shop)
     return lake
 
 
+def _stack_of(lake: Lakehouse, task: BronzeTask) -> DataFrame:
+    """What a task has loaded. Until a file brings data that is no rows and only lineage."""
+    table = lake.table(task.table_name)
+    lineage = f"{ROW_ID} string, {FILE_NAME} string, {FILE_DATE} string, {ROW_ORDER} bigint"
+    return table.read() if table.exists() else local_rows(lake.spark, [], lineage)
+
+
 def _task_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.col("file_path")
     files = dataset.read_table(spark, data_dir, "lake_files")

@@ -16,6 +16,14 @@ from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.run_log import COMPLETED, FAILED, RUNNING
 from siltline.maintenance.job import MaintenanceReport, MaintenanceTask, maintain
 from siltline.plans.settings import Task, parse_task
+from siltline.plans.table_tasks import (
+    CheckTask,
+    MirrorTask,
+    ReportTask,
+    run_checks,
+    run_mirror,
+    run_reports,
+)
 from siltline.plans.transformation import TransformationTask, run_transformation
 from siltline.session import run_concurrently
 
@@ -24,9 +32,12 @@ DISABLED = "Disabled"
 _JOBS = {
     ArchiveTask: expand_library,
     BronzeTask: load_bronze,
+    CheckTask: run_checks,
     ExtractTask: extract,
     LibraryTask: fetch_library,
     MaintenanceTask: maintain,
+    MirrorTask: run_mirror,
+    ReportTask: run_reports,
     TransformationTask: run_transformation,
 }
 
@@ -58,8 +69,9 @@ def run_task(lake: Lakehouse, task_path: str, clock: datetime) -> TaskRun:
         result = _JOBS[type(task)](lake, task, clock)
     except Exception as error:
         return TaskRun(task_path, FAILED, task, error=str(error))
-    errors = result.errors() if isinstance(result, MaintenanceReport) else []
-    return TaskRun(task_path, FAILED if errors else COMPLETED, task, result, "\n".join(errors) or None)
+    if isinstance(result, MaintenanceReport) and result.errors():
+        return TaskRun(task_path, FAILED, task, result, "\n".join(result.errors()))
+    return TaskRun(task_path, COMPLETED, task, result)
 
 
 def run_folder(lake: Lakehouse, folder: str, clock: datetime) -> list[TaskRun]:

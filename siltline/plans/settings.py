@@ -15,14 +15,24 @@ from siltline.extract.job import Collection, ExtractTask
 from siltline.extract.library import ALL_FILES, NEW_FILES, ArchiveTask, LibraryTask
 from siltline.lake.mark_log import DATETIME
 from siltline.maintenance.job import MaintenanceTask, Upkeep
+from siltline.plans.table_tasks import CheckTask, MirrorTask, ReportTask, TableQuery
 from siltline.plans.transformation import TransformationTask
 from siltline.sources.delimited import DEFAULT_DELIMITERS
 from siltline.sources.documents import PathMapping
 from siltline.sources.jdbc import JdbcSource
+from siltline.transform.mirror import Mirror
 
 type Settings = Mapping[str, Any]
 type Task = (
-    ArchiveTask | BronzeTask | ExtractTask | LibraryTask | MaintenanceTask | TransformationTask
+    ArchiveTask
+    | BronzeTask
+    | CheckTask
+    | ExtractTask
+    | LibraryTask
+    | MaintenanceTask
+    | MirrorTask
+    | ReportTask
+    | TransformationTask
 )
 
 
@@ -32,7 +42,14 @@ def parse_task(task_path: str, settings: Settings) -> Task:
         if "tables" in settings:
             return MaintenanceTask(task_path, [_upkeep(table) for table in settings["tables"]])
         if "stages" in settings:
-            return TransformationTask(task_path, settings["stages"], settings.get("raw_layer", "raw"))
+            raw_layer = settings.get("raw_layer", TransformationTask.raw_layer)
+            return TransformationTask(task_path, settings["stages"], raw_layer)
+        if "mirror" in settings:
+            return _mirror_task(task_path, settings["mirror"])
+        if "reports" in settings:
+            return ReportTask(task_path, [_table_query(entry) for entry in settings["reports"]])
+        if "checks" in settings:
+            return CheckTask(task_path, [_table_query(entry) for entry in settings["checks"]])
         source, target = settings["source"], settings["target"]
         if "file_format" in source:
             return _bronze_task(task_path, source, target)
@@ -66,7 +83,9 @@ def _bronze_task(task_path: str, source: Settings, target: Settings) -> BronzeTa
     )
 
 
-def _extract_task(task_path: str, source: Settings, target: Settings, load_type: str) -> ExtractTask:
+def _extract_task(
+    task_path: str, source: Settings, target: Settings, load_type: str
+) -> ExtractTask:
     if load_type not in (FULL, INCREMENTAL):
         raise ValueError(f"unknown load type {load_type!r}")
     if target.get("file_type", "parquet").lower() != "parquet":
@@ -98,10 +117,8 @@ def _database(connection: Settings) -> JdbcSource:
 
 
 def _collection(source: Settings) -> Collection:
-    mappings = [
-        PathMapping(pair["source"]["path"], pair["sink"]["name"], pair["sink"].get("type", "string"))
-        for pair in source["translator"]["mappings"]
-    ]
+    pairs = [(pair["source"]["path"], pair["sink"]) for pair in source["translator"]["mappings"]]
+    mappings = [PathMapping(path, sink["name"], sink.get("type", "string")) for path, sink in pairs]
     return Collection(
         source["collection_name"],
         mappings,
@@ -111,6 +128,27 @@ def _collection(source: Settings) -> Collection:
     )
 
 
+def _mirror_task(task_path: str, settings: Settings) -> MirrorTask:
+    mirror = Mirror(
+        settings["table_name"],
+        schema=settings.get("schema"),
+        keys=_names(settings.get("key_column_list")) or Mirror.keys,
+        renames=settings.get("renames", {}),
+        drop_temporal=settings.get("drop_temporal", True),
+    )
+    return MirrorTask(
+        task_path,
+        _names(settings["source_tables"]),
+        mirror,
+        by_product=bool(settings.get("by_product")),
+        latest_only=bool(settings.get("latest_only")),
+    )
+
+
+def _table_query(entry: Settings) -> TableQuery:
+    return TableQuery(entry["table_name"], entry["sql_query"], _names(entry.get("inputs")))
+
+
 def _upkeep(table: Settings) -> Upkeep:
     return Upkeep(
         table["table_name"],
@@ -122,7 +160,7 @@ def _upkeep(table: Settings) -> Upkeep:
 
 
 def _names(listed: str | Sequence[str] | None) -> tuple[str, ...]:
-    """Column names, given as a list or as text with commas."""
+    """Names, given as a list or as text with commas."""
     names = listed.split(",") if isinstance(listed, str) else listed or ()
     return tuple(name.strip() for name in names if name.strip())
 

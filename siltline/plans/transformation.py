@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from siltline.curation import assessments, scales
 from siltline.curation.forms import current_forms
 from siltline.curation.masters import raters, store_master_tables
-from siltline.curation.reporting import PRODUCT_SALES_SQL, publish_report
+from siltline.curation.reporting import PRODUCT_SALES_SQL, publish_report, publish_study_reports
 from siltline.curation.responses import current_responses, store_responses
+from siltline.curation.reviews import store_review_tables
 from siltline.curation.studies import StudyDirectory, publish_latest_upload
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.run_log import COMPLETED
@@ -23,7 +24,17 @@ from siltline.quality.study_checks import scale_result_check, study_checks
 from siltline.session import run_concurrently
 from siltline.transform.mirror import mirror_products
 
-STAGES = ("transformed", "master", "result", "reporting", "maintenance", "checks")
+STAGES = (
+    "transformed",
+    "master",
+    "result",
+    "scale_results",
+    "reviews",
+    "reporting",
+    "study_reports",
+    "maintenance",
+    "checks",
+)
 
 
 class StoppedError(RuntimeError):
@@ -77,6 +88,7 @@ class _Stages:
     clock: datetime
 
     def transformed(self) -> None:
+        """The current responses, forms and computer tests."""
         lake, directory = self.lake, self._directory
         responses = current_responses(self._raw("scale_responses"), directory)
         forms = current_forms(self._raw("form_reports"), directory)
@@ -90,6 +102,7 @@ class _Stages:
         )
 
     def master(self) -> None:
+        """The studies, sites, subjects, visits and raters."""
         lake, study_list = self.lake, self._raw("study_list")
         self._together(
             lambda: publish_latest_upload(lake.table("curated.studies"), study_list, "study_pk"),
@@ -98,13 +111,31 @@ class _Stages:
         )
 
     def result(self) -> None:
-        self._together(self._scale_results, self._test_results)
+        """The scale headers, the standard MMSE questions and the Card Match measures."""
+        self._together(self._mmse_results, self._test_results)
+
+    def scale_results(self) -> None:
+        """A table per rating scale with all the questions found, and each study's scales."""
+        headers = self._stored("curated.scale_base")
+        scales.store_result_tables(self.lake, headers, self._stored("transformed.responses"))
+        self.lake.table("curated.study_scales").replace(scales.study_scales(headers))
+
+    def reviews(self) -> None:
+        """The review tables."""
+        store_review_tables(self.lake, self._raw("form_reports"))
 
     def reporting(self) -> None:
+        """The sales report."""
         lines = state_at(self._raw("order_details"), ["order_detail_id"], self.clock)
         publish_report(self.lake, "product_sales", PRODUCT_SALES_SQL, {"order_lines": lines})
 
+    def study_reports(self) -> None:
+        """The reports on the studies' progress, completeness, scales and tests."""
+        assessments.store_test_scores(self.lake, *self._tests_and_outcomes(), self._directory)
+        publish_study_reports(self.lake, self._directory)
+
     def maintenance(self) -> None:
+        """Statistics for everything stored. The tables are freshly written and need no rewrite."""
         tables = [
             Upkeep(f"{layer}.{name}", statistics=True)
             for layer in ("transformed", "curated", "reporting")
@@ -115,6 +146,7 @@ class _Stages:
             raise RuntimeError("\n".join(errors))
 
     def checks(self) -> None:
+        """The row counts between the layers; a mismatch fails the run."""
         raw_responses, raw_forms = self._raw("scale_responses"), self._raw("form_reports")
         tests = assessments.current_tests(self._tests())
         checks = [
@@ -124,20 +156,21 @@ class _Stages:
         ]
         require_reconciled(self.lake, checks)
 
-    def _scale_results(self) -> None:
+    def _mmse_results(self) -> None:
         responses = self._stored("transformed.responses")
         headers = scales.store_scale_headers(self.lake, responses)
         results = scales.listed_results(responses, "MMSE", scales.MMSE_QUESTIONS)
         self.lake.table("curated.result_mmse").replace(scales.with_header_ids(results, headers))
 
     def _test_results(self) -> None:
-        tests = assessments.current_tests(self._raw("assessment_tests"))
-        outcomes = assessments.labelled_outcomes(
-            self._raw("test_outcomes"), self._raw("outcome_labels")
-        )
-        results = assessments.wide_results(tests, outcomes, "Card Match")
+        results = assessments.wide_results(*self._tests_and_outcomes(), "Card Match")
         self.lake.table("curated.result_card_match").replace(results)
 
+    def _tests_and_outcomes(self) -> tuple[DataFrame, DataFrame]:
+        outcomes, labels = self._raw("test_outcomes"), self._raw("outcome_labels")
+        tests = assessments.current_tests(self._raw("assessment_tests"))
+        return tests, assessments.labelled_outcomes(outcomes, labels)
+
     @cached_property
     def _directory(self) -> StudyDirectory:
         return StudyDirectory(self._raw("study_mapping"), self._raw("study_list"))

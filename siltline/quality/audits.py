@@ -14,11 +14,12 @@ from siltline.curation.responses import KEY_WITHIN_STUDY, delivered_study_name
 from siltline.curation.scales import ANSWERED_FORM_KEY
 from siltline.curation.studies import StudyDirectory, StudyNames
 from siltline.functions.values import composite_key, is_complete, is_present
-from siltline.lineage import FILE_DATE, FILE_NAME
+from siltline.lineage import FILE_DATE, FILE_NAME, INGESTED_AT
 from siltline.operators.aggregates import count_keys
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.changes import pair_rows, rows_differ
 from siltline.operators.graph import follow_chains
+from siltline.session import materialize
 
 
 def delivery_sizes(rows_per_date: DataFrame) -> DataFrame:
@@ -31,6 +32,27 @@ def delivery_sizes(rows_per_date: DataFrame) -> DataFrame:
     )
 
 
+def unseen_deliveries(stack: DataFrame, name: Column, names: StudyNames) -> DataFrame:
+    """The files that were loaded after their study's current delivery, but are dated before it.
+
+    Curation goes by file date and never shows them. Whoever sent one, often a correction with no
+    date in its name, probably believes that it is in force.
+    """
+    files = (
+        names.standardise(stack, name)
+        .where("study_name IS NOT NULL")
+        .groupBy("study_name", FILE_NAME, FILE_DATE)
+        .agg(F.max(INGESTED_AT).alias("loaded_at"), F.count("*").alias("row_count"))
+    )
+    newest = F.max(F.struct(FILE_DATE, "loaded_at")).alias("current")
+    current = F.col("current")
+    return (
+        files.join(broadcast_if_small(files.groupBy("study_name").agg(newest)), "study_name")
+        .where((F.col(FILE_DATE) < current[FILE_DATE]) & (F.col("loaded_at") > current.loaded_at))
+        .select(*files.columns, current[FILE_DATE].alias("latest_date"))
+    )
+
+
 def explain_response_counts(stack: DataFrame, names: StudyNames) -> DataFrame:
     """Per study, split the raw responses into superseded, null-key, duplicate and curated rows."""
     rows = names.standardise(stack, delivered_study_name()).where("study_name IS NOT NULL")
@@ -106,7 +128,7 @@ def name_chains(names: StudyNames, stack: DataFrame) -> DataFrame:
 
 
 def audit_merge_key(stack: DataFrame, key: str) -> DataFrame:
-    """Per value of a candidate key, whether it is ``missing``, ``repeated`` in a file, or ``ok``."""
+    """Whether each value of a candidate key is ``missing``, ``repeated`` in a file, or ``ok``."""
     value = F.col(key)
     verdict = (
         F.when(~is_present(value) | (value == ""), "missing")
@@ -129,7 +151,7 @@ def audit_merge_key(stack: DataFrame, key: str) -> DataFrame:
 def key_collisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of rows with distinct keys, those whose key reads like another once it is concatenated."""
     parts = [F.col(key) for key in keys]
-    joined = rows.select(*keys, composite_key(parts).alias("ck"))
+    joined = materialize(rows.select(*keys)).withColumn("ck", composite_key(parts))
     shared = joined.groupBy("ck").agg(F.count("*").alias("keys_sharing")).where("keys_sharing > 1")
     return joined.join(broadcast_if_small(shared), "ck").select(
         *keys, "ck", "keys_sharing", composite_key(parts, "|").alias("separated_key")

@@ -35,7 +35,8 @@ COUNT_CHECKS = f"""
         SELECT *, CASE table_name
                       WHEN 'responses' THEN (SELECT count(*) FROM ({CURRENT_RESPONSES}))
                       WHEN 'result_adl'
-                          THEN (SELECT count(DISTINCT form) FROM stale WHERE contains(formnm, 'ADL'))
+                          THEN (SELECT count(DISTINCT form) FROM stale
+                                WHERE contains(formnm, 'ADL'))
                       ELSE actual_count END AS expected_count
         FROM counts
     )
@@ -59,8 +60,8 @@ RESPONSE_COUNT_BREAKDOWN = f"""
                count(*) FILTER (raw_fileloaddate < latest_date) AS superseded_rows,
                count(*) FILTER (raw_fileloaddate = latest_date AND list_count(parts) < 5)
                    AS null_key_rows,
-               count(DISTINCT parts) FILTER (raw_fileloaddate = latest_date AND list_count(parts) = 5)
-                   AS curated_rows
+               count(DISTINCT parts) FILTER (raw_fileloaddate = latest_date
+                                             AND list_count(parts) = 5) AS curated_rows
         FROM (SELECT *, [sitenum, scrnum, visitnm, formnm, qstestcd] AS parts,
                      max(raw_fileloaddate) OVER (PARTITION BY study_name) AS latest_date
               FROM {NAMED_RESPONSES} WHERE study_name IS NOT NULL)
@@ -68,6 +69,15 @@ RESPONSE_COUNT_BREAKDOWN = f"""
     )
 """
 
+UNSEEN_DELIVERIES = f"""
+    SELECT study_name, raw_filename, raw_fileloaddate, max(raw_ingestiondtc) AS loaded_at,
+           count(*) AS row_count, first(raw_fileloaddate) OVER newest_first AS latest_date
+    FROM {NAMED_RESPONSES} WHERE study_name IS NOT NULL
+    GROUP BY 1, 2, 3
+    WINDOW newest_first AS (PARTITION BY study_name ORDER BY raw_fileloaddate DESC, loaded_at DESC)
+    QUALIFY raw_fileloaddate < latest_date AND loaded_at > first(loaded_at) OVER newest_first
+"""
+
 ONE_SIDED_FORMS = f"""
     SELECT {FORM_KEY}, if(answers IS NULL, 'no_responses', 'no_report') AS finding,
            coalesce(answers, reports) AS row_count

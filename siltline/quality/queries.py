@@ -98,6 +98,13 @@ def reconcile_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.explain_response_counts(stack, names)
 
 
+def unseen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response files that arrived last, but that an older or missing date keeps unused."""
+    names = StudyNames(dataset.read_table(spark, data_dir, "study_mapping"))
+    stack = dataset.read_table(spark, data_dir, "scale_responses")
+    return audits.unseen_deliveries(stack, delivered_study_name(), names)
+
+
 def forms_responses_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that only one of the two feeds knows."""
     directory = dataset.study_directory(spark, data_dir)

@@ -20,13 +20,14 @@ from siltline.quality.reconcile import (
 def study_checks(
     lake: Lakehouse, raw_responses: DataFrame, raw_forms: DataFrame, directory: StudyDirectory
 ) -> list[CountCheck]:
-    """Check the transformed tables against the raw ones, and the curated against the transformed."""
+    """Check each layer's study tables against the layer that they were built from."""
     responses = lake.table("transformed.responses").read()
     forms = lake.table("transformed.forms").read()
     delivered = directory.latest_deliveries(raw_responses, delivered_study_name())
     reported = directory.latest_deliveries(raw_forms, F.col("protocol_number"))
+    question = ["study_name", *KEY_WITHIN_STUDY]
     return [
-        matches_distinct_keys("transformed.responses", delivered, ["study_name", *KEY_WITHIN_STUDY]),
+        matches_distinct_keys("transformed.responses", delivered, question),
         CountCheck("transformed.forms", reported),
         matches_latest_snapshot("curated.studies", directory.list_stack),
         *(

@@ -119,8 +119,8 @@ def _describe_members(path: str) -> list[dict]:
             if "/" not in name:
                 with archive.open(name) as content:
                     digest = sha256_of(content)
-                size = archive.getinfo(name).file_size
-                described.append({"member_name": name, "size_bytes": size, "content_sha256": digest})
+                member = {"member_name": name, "size_bytes": archive.getinfo(name).file_size}
+                described.append(member | {"content_sha256": digest})
     return described
 
 

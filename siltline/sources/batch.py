@@ -8,6 +8,7 @@ the rows themselves never leave the executors.
 import posixpath
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import Self
@@ -30,6 +31,7 @@ MAX_BATCH_FILES = 20_000
 # Given more paths than this, Spark starts a task per path merely to find the files.
 _MAX_LISTED_PATHS = 32
 _BYTES_PER_TASK = 64 * 2**20
+_PROBED_COLUMNS = "header array<string>, layout string, error string"
 
 
 class FaultyFileError(ValueError):
@@ -81,6 +83,12 @@ class FileBatch:
         """A row per file."""
         return self.spark.createDataFrame(pa.Table.from_pylist(self.files, self._schema))
 
+    def counted(self, rows_per_file: Counter[int]) -> DataFrame:
+        """A row per file with its ``row_count``, in a single partition."""
+        files = [file | {"row_count": rows_per_file[file[FILE_NO]]} for file in self.files]
+        schema = self._schema.append(pa.field("row_count", pa.int64()))
+        return FileBatch(self.spark, files, schema).frame.coalesce(1)
+
     def attach(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """Join columns worked out per file to its rows. The batch's limit bounds the broadcast."""
         return rows.join(F.broadcast(self.frame.select(FILE_NO, *columns)), FILE_NO)
@@ -114,16 +122,17 @@ class FileBatch:
             if file := by_path.get(path) or by_path.get(posixpath.dirname(path)):
                 # Spark writes an empty authority with three slashes in places and one in others.
                 numbered[uri] = numbered[uri.replace(":///", ":/", 1)] = file[FILE_NO]
-        # Spark passes over names that start with "_" or "."; their rows must not vanish unnoticed.
         found = set(numbered.values())
         if unseen := [file["path"] for file in self.files if file[FILE_NO] not in found]:
-            raise FaultyFileError(f"{unseen[0]}: hidden from Spark")
+            raise FileNotFoundError(f"Spark does not find {unseen[0]}")
         return list(numbered.items())
 
 
 class FileFormat(ABC):
     """How the files of one format are inspected and read."""
 
+    read_by_spark = True
+
     @abstractmethod
     def probe(self, path: str) -> dict:
         """Read the start of one file, inside a task.
@@ -159,7 +168,9 @@ class FileFormat(ABC):
             unnamed = F.concat(F.lit("_c"), place.cast("string"))
             return self.stored_name(F.when(cleaned(name) != "", name).otherwise(unnamed))
 
-        probed = map_files(spread(files), probe, "header array<string>, layout string, error string")
+        probed = map_files(spread(files), probe, _PROBED_COLUMNS)
+        is_hidden = F.lit(self.read_by_spark) & F.col("path").rlike(r"/[_.][^/]*\z")
+        hidden = F.when(is_hidden, "Spark passes over names that start with _ or a dot")
         names = F.concat(F.transform("columns", F.lower), F.lit(list(LINEAGE_COLUMNS)))
         collision = F.when(
             F.array_size(F.array_distinct(names)) < F.array_size(names),
@@ -168,7 +179,7 @@ class FileFormat(ABC):
         return (
             self.interpret(probed)
             .withColumn("columns", F.transform("header", column_name))
-            .withColumn("error", F.coalesce("error", collision))
+            .withColumn("error", F.coalesce("error", hidden, collision))
         )
 
 
@@ -200,6 +211,8 @@ class TextGridFormat(FileFormat):
 class DecodedGridFormat(TextGridFormat):
     """A grid format that Spark has no reader for. Its files are decoded in Python tasks."""
 
+    read_by_spark = False
+
     @abstractmethod
     def decode(self, path: str) -> Iterator[list[str | None]]:
         """Yield one file's header and then its rows; nothing if it holds no data."""

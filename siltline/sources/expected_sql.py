@@ -34,5 +34,6 @@ FILE_DATES = f"""
            CASE WHEN len(pieces) = 1 THEN ''
                 ELSE coalesce([p FOR p IN pieces IF length(p) >= 7 AND starts_with(p, '20')][1], '')
            END AS file_date
-    FROM (SELECT *, regexp_split_to_array(replace(file_name, ' ', ''), '[-._]') AS pieces FROM {FILES})
+    FROM (SELECT *, regexp_split_to_array(replace(file_name, ' ', ''), '[-._]') AS pieces
+          FROM {FILES})
 """

@@ -35,8 +35,9 @@ class JsonLinesFormat(FileFormat):
         return {"header": None if first_line(path) is None else []}
 
     def read(self, batch: FileBatch) -> DataFrame:
-        order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-        lines = batch.scan(batch.spark.read.format("text"), "value", order.alias(ROW_ORDER))
+        arrival = F.monotonically_increasing_id().alias("arrival")
+        order = F.struct("_metadata.file_block_start", arrival).alias(ROW_ORDER)
+        lines = batch.scan(batch.spark.read.format("text"), "value", order)
         return self.parse(lines, self.declared_schema() if self.schema else infer_schema(lines))
 
     def declared_schema(self) -> T.StructType:
@@ -50,7 +51,7 @@ class JsonLinesFormat(FileFormat):
         )
 
     def parse(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
-        """Replace the text column ``value`` by a cleanly named column per member. Streams work too."""
+        """Replace the text column ``value`` by a cleanly named column per member."""
         line = F.col("value")
         names = [clean_name(name) for name in schema.names]
         kept_text = [] if self.schema else [CORRUPT_RECORD]
@@ -75,4 +76,6 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     objects = lines.where(is_json_object(line))
     (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(line))).first()
     ddl = re.sub(_NAME_OR_TYPE, lambda word: _COLUMN_TYPES.get(word[1], word[0]), found)
+    # Parquet cannot store an object without members.
+    ddl = ddl.replace("STRUCT<>", "STRING")
     return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType()

@@ -17,7 +17,9 @@ OTHER_EXTENSION = "other_extension"
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_LISTING = "path string, file_name string, size_bytes bigint, modified_ns bigint, parts array<string>"
+_LISTING = (
+    "path string, file_name string, size_bytes bigint, modified_ns bigint, parts array<string>"
+)
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet files, and the folders of Parquet parts that extracts land."""
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -13,8 +14,14 @@ from siltline.operators.schema import rename_columns, union_sources
 from siltline.sources.batch import FileBatch, FileFormat
 
 
+@dataclass(frozen=True)
 class ParquetFormat(FileFormat):
-    """Columns keep their types and their case, and are matched across files by clean name."""
+    """Columns keep their types and their case, and are matched across files by clean name.
+
+    With a declared ``schema`` exactly its columns are read, as null where a file lacks them.
+    """
+
+    schema: str | None = None
 
     def probe(self, path: str) -> dict:
         with storage.open_file(path) as source:
@@ -32,5 +39,7 @@ class ParquetFormat(FileFormat):
     def _read_alike(self, batch: FileBatch) -> DataFrame:
         part = F.col("_metadata.file_name") if batch.files[0]["parts"] else F.lit("")
         order = F.struct(part.alias("part"), "_metadata.row_index")
-        rows = batch.scan(batch.spark.read.format("parquet"), "*", order.alias(ROW_ORDER))
-        return rename_columns(rows, clean_name)
+        reader = batch.spark.read.format("parquet")
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return rename_columns(batch.scan(reader, "*", order.alias(ROW_ORDER)), clean_name)

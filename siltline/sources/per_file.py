@@ -38,5 +38,5 @@ def map_files(
 
 
 def spread(files: DataFrame, by: str = "path") -> DataFrame:
-    """Deal files out to all cores. A listing is small, but each of its rows stands for much work."""
+    """Deal files out to all cores. A listing is small, but each row stands for much work."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, by)

@@ -19,6 +19,9 @@ _URI_PREFIX = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/)))?"
 # Hadoop's names for the stores that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Marks a file that is still being written, or that a lost task left behind.
+_DRAFT_SUFFIX = ".siltline-draft"
+
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -47,7 +50,8 @@ def list_folder(folder: str, recursive: bool = False) -> Iterator[tuple[str, fs.
     store, inner = _resolve(folder)
     selector = fs.FileSelector(inner, allow_not_found=True, recursive=recursive)
     for info in store.get_file_info(selector):
-        yield posixpath.join(folder, info.path[len(inner) :].lstrip("/")), info
+        if not info.base_name.endswith(_DRAFT_SUFFIX):
+            yield posixpath.join(folder, info.path[len(inner) :].lstrip("/")), info
 
 
 def open_file(path: str) -> pa.NativeFile:
@@ -65,7 +69,7 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     """
     store, inner = _resolve(path)
     folder = posixpath.dirname(inner)
-    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}{_DRAFT_SUFFIX}")
     store.create_dir(folder)
     with store.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -78,14 +82,19 @@ def create_folder(path: str) -> None:
     store.create_dir(inner)
 
 
-def move_folder(source: str, target: str) -> None:
-    """Give a folder a new place. Nothing at the target is ever replaced."""
+def move_files(source: str, target: str) -> None:
+    """Move the files below a folder into a new folder; one by one, as object stores need it.
+
+    Markers such as ``_SUCCESS`` go first, so that what is left never looks complete.
+    """
     if exists(target):
         raise FileExistsError(target)
-    store, old = _resolve(source)
-    _, new = _resolve(target)
-    store.create_dir(posixpath.dirname(new))
-    store.move(old, new)
+    files = [path for path, info in list_folder(source, recursive=True) if info.is_file]
+    for path in sorted(files, key=lambda file: not posixpath.basename(file).startswith("_")):
+        store, old = _resolve(path)
+        _, new = _resolve(target + path.removeprefix(source))
+        store.create_dir(posixpath.dirname(new))
+        store.move(old, new)
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:

@@ -59,7 +59,8 @@ def stream_json_lines(
 ) -> None:
     """Append each new JSON-lines file to a bronze table exactly once, with lineage."""
     reader = JsonLinesFormat(schema)
-    lines = landing.read(lake, "json", "value string").withColumns(file_lineage(scanned("file_name")))
+    origin = file_lineage(scanned("file_name"))
+    lines = landing.read(lake, "json", "value string").withColumns(origin)
 
     def store(batch: DataFrame, label: str) -> None:
         append_once(lake.table(landing.table_name), add_row_lineage(batch, clock()), label)
@@ -101,7 +102,8 @@ def stream_documents(
 
     def store(batch: DataFrame, label: str) -> None:
         flat = flatten_documents(batch, text_column, mappings).where(wanted)
+        unreadable = unreadable_documents(batch, text_column)
         append_once(lake.table(landing.table_name), flat, label)
-        append_once(lake.table(landing.reject_table), unreadable_documents(batch, text_column), label)
+        append_once(lake.table(landing.reject_table), unreadable, label)
 
     drain(lake, landing.table_name, landing.read(lake, "parquet", schema), store)

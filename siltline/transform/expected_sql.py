@@ -17,7 +17,8 @@ THIRD_QUARTER_PAIRS = f"""
 
 def merge_action(differs: str) -> str:
     """The action on one of the ``THIRD_QUARTER_PAIRS``, given the test for a difference."""
-    return f"""CASE WHEN t.row_version IS NULL THEN 'inserted' WHEN b.row_version IS NULL THEN 'kept'
+    return f"""CASE WHEN t.row_version IS NULL THEN 'inserted'
+                    WHEN b.row_version IS NULL THEN 'kept'
                     WHEN {differs} THEN 'updated' ELSE 'unchanged' END"""
 
 
@@ -118,12 +119,15 @@ UPSERTED_LINES = f"""
     FROM actions JOIN order_details ON row_version = version
 """
 
-AMOUNTS_DIFFER = "t.order_qty IS DISTINCT FROM b.order_qty OR t.unit_price IS DISTINCT FROM b.unit_price"
+AMOUNTS_DIFFER = (
+    "t.order_qty IS DISTINCT FROM b.order_qty OR t.unit_price IS DISTINCT FROM b.unit_price"
+)
 MERGED_AMOUNTS = """if(b.row_version IS NULL, t.order_qty, b.order_qty) AS order_qty,
     if(b.row_version IS NULL, t.unit_price, b.unit_price) AS unit_price"""
 
 MERGED_LINE_TOTALS = f"""
-    SELECT * EXCLUDE (merge_action), (order_qty * unit_price)::DECIMAL(25, 4) AS line_total, merge_action
+    SELECT * EXCLUDE (merge_action),
+           (order_qty * unit_price)::DECIMAL(25, 4) AS line_total, merge_action
     FROM (
         SELECT order_detail_id, {MERGED_AMOUNTS},
                if(t.row_version IS NULL, b.line_note, t.line_note) AS line_note,
@@ -201,7 +205,8 @@ WIDENED_FORM_COLUMNS = """
            total - filled[column_no] AS null_rows
     FROM (
         SELECT *, (SELECT count(*) FROM form_reports) AS total,
-               (SELECT [count(raw_pk), count(visit_form_id), 0, count(form_name), count(form_status), 0]
+               (SELECT [count(raw_pk), count(visit_form_id), 0,
+                        count(form_name), count(form_status), 0]
                 FROM form_reports) AS filled
         FROM (VALUES ('raw_pk', 1, 'string', NULL), ('visit_form_id', 2, 'string', NULL),
                      ('review_score', 3, 'int', 'central review'), ('form_name', 4, 'string', NULL),
@@ -219,9 +224,11 @@ SYNCED_FORM_REPORTS = """
 TYPED_RESPONSES = r"""
     SELECT raw_pk,
            try_cast(regexp_extract(sitenum, '^\s*([+-]?\d+)\s*$', 1) AS INT) AS sitenum,
-           try_cast(regexp_extract(visitnum, '^\s*([-+.\deE]+)\s*$', 1) AS DECIMAL(6, 1)) AS visitnum,
+           try_cast(regexp_extract(visitnum, '^\s*([-+.\deE]+)\s*$', 1) AS DECIMAL(6, 1))
+               AS visitnum,
            try_cast(regexp_extract(form_version, '^\s*([+-]?\d+)\s*$', 1) AS INT) AS form_version,
-           try_cast(regexp_extract(qsorres, '^\s*([-+.\deE]+)\s*$', 1) AS DECIMAL(10, 2)) AS qsorres,
+           try_cast(regexp_extract(qsorres, '^\s*([-+.\deE]+)\s*$', 1) AS DECIMAL(10, 2))
+               AS qsorres,
            qstestcd, NULL::DATE AS scored_on
     FROM scale_responses
 """

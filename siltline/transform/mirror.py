@@ -49,7 +49,9 @@ def audited(keys: Sequence[str], clock: datetime, **rules) -> MergeRules:
     )
 
 
-def mirror_raw_table(lake: Lakehouse, mirror: Mirror, raw: DataFrame, clock: datetime) -> MergeCounts:
+def mirror_raw_table(
+    lake: Lakehouse, mirror: Mirror, raw: DataFrame, clock: datetime
+) -> MergeCounts:
     """Insert, update and delete in one join, so that the target equals the raw rows."""
     rows = conform(raw, mirror.renames, mirror.drop_temporal)
     return _bring_in_step(lake, mirror, rows, mirror.keys, clock)

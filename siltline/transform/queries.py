@@ -49,7 +49,8 @@ CLINIC_TESTS = Mirror(
 def customer_order_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how one incremental load, that of 1996, changes the customers' latest order states."""
     ordered_on = F.col("o_orderdate")
-    state, recency = ["o_custkey", "o_orderstatus", "o_orderpriority"], ["o_orderdate", "o_orderkey"]
+    state = ["o_custkey", "o_orderstatus", "o_orderpriority"]
+    recency = ["o_orderdate", "o_orderkey"]
     orders = dataset.read_table(spark, data_dir, "orders").where("o_custkey IS NOT NULL")
     loaded = orders.where(ordered_on < "1996-01-01")
     mark = loaded.agg(F.max(ordered_on)).scalar()
@@ -121,7 +122,7 @@ def merge_excluded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the form reports in two batches on their five-column key, repeats and nulls included."""
+    """Merge the form reports in two batches on a five-column key that has repeats and nulls."""
     table = Lakehouse.scratch(spark).table("transformed.form_states")
     columns = [ROW_ID, *REPORTED_FORM_KEY, "visit_form_id", "form_status", "rater_email_address"]
     reports = dataset.read_table(spark, data_dir, "form_reports").select(*columns, INGESTED_AT)

@@ -172,3 +172,15 @@ def current_lookup(data_dir: str, name: str, key: str, value: str) -> dict:
     rows = sorted(table(data_dir, name), key=lambda row: row["raw_pk"])
     latest = max(row["raw_fileloaddate"] for row in rows)
     return {row[key]: row[value] for row in rows if row["raw_fileloaddate"] == latest}
+
+
+def latest_deliveries(data_dir: str, rows: list[dict], *name_columns: str) -> list[dict]:
+    mapping = current_lookup(data_dir, "study_mapping", "source_name", "standardised_name")
+    studies = current_lookup(data_dir, "study_list", "protocol_number", "internal_study_name")
+    named, latest = [], {}
+    for row in rows:
+        for name in [row[column] for column in name_columns if row.get(column) is not None][:1]:
+            study = name if mapping.get(name) is None else mapping[name]
+            named.append(row | {"study_name": study, "internal_study_name": studies.get(study)})
+            latest[study] = max(latest.get(study, ""), row["raw_fileloaddate"])
+    return [row for row in named if row["raw_fileloaddate"] == latest[row["study_name"]]]

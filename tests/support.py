@@ -28,7 +28,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     got, wanted = _bag(actual.collect()), _bag(expected)
     missing, surplus = list((wanted - got).elements()), list((got - wanted).elements())
     assert not missing and not surplus, (
-        f"{len(missing)} missing, such as {missing[:3]}; {len(surplus)} surplus, such as {surplus[:3]}"
+        f"{len(missing)} missing, such as {missing[:3]}; "
+        f"{len(surplus)} surplus, such as {surplus[:3]}"
     )
 
 

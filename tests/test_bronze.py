@@ -36,13 +36,16 @@ def test_a_load_stores_lineage_and_takes_each_file_once(lake, put):
     for name in ("s_empty.csv", "other.csv", "s_1.csv.bak"):
         put(f"raw/unprocessed/{name}", "")
     task = replace(STACK, prefix="s_")
-    assert [load_bronze(lake, task, day) for day in (MONDAY, TUESDAY)] == [2, 0]
+    assert [load_bronze(lake, task, day).files for day in (MONDAY, TUESDAY)] == [2, 0]
 
     rows = stored(lake, "*")
     assert rows.columns == ["A_B", *LINEAGE_COLUMNS]
     assert_rows(rows.drop("raw_pk"), [("1", landed.name, "20240301", MONDAY, None, "I")] * 2)
     assert rows.select("raw_pk").distinct().count() == 2
-    filed = [(f"raw/processed/2025/01/13/{landed.name}", 2), ("raw/processed/2025/01/13/s_empty.csv", 0)]
+    filed = [
+        (f"raw/processed/2025/01/13/{landed.name}", 2),
+        ("raw/processed/2025/01/13/s_empty.csv", 0),
+    ]
     assert_rows(lake.ledger.entries().select("processed_path", "row_count"), filed)
     assert landed.exists() and statuses(lake, "stack") == ["Running", "Completed"] * 2
 
@@ -54,7 +57,7 @@ def test_redelivery_replaces_only_its_own_rows(lake, put):
     before = stored(lake, "a", "raw_pk").where("a IN ('blank', 'untouched')").collect()
     for name, content in {"corrected's": "b\nnew", "cleared": "a\n", "blank": ""}.items():
         put(f"raw/unprocessed/{name}.csv", content)
-    assert load_bronze(lake, STACK, TUESDAY) == 3
+    assert load_bronze(lake, STACK, TUESDAY).files == 3
     expected = [("blank", None, MONDAY), ("untouched", None, MONDAY), (None, "new", TUESDAY)]
     assert_rows(stored(lake, "a", "b", "raw_ingestiondtc"), expected)
     assert_rows(stored(lake, "a", "raw_pk").where("a IS NOT NULL"), before)
@@ -87,20 +90,26 @@ def test_a_faulty_file_stops_the_load_until_it_is_set_aside(lake, put, header):
         load_bronze(lake, STACK, MONDAY)
     assert_rows(stored(lake, "a"), [("1",)])
     set_aside_faulty_files(lake, STACK, TUESDAY)
-    assert load_bronze(lake, STACK, TUESDAY) == 1
+    assert load_bronze(lake, STACK, TUESDAY).files == 1
     assert_rows(stored(lake, "a"), [("1",), ("3",)])
     assert lake.ledger.entries().count() == 2
     assert statuses(lake, "stack") == ["Running", "Failed", "Running", "Completed"]
 
 
-@pytest.mark.parametrize("load_type", ["full", "incremental"])
-def test_a_stop_before_marking_doubles_nothing(lake, put, load_type):
+@pytest.mark.parametrize(
+    ("load_type", "segments"), [("full", 0), ("incremental", 0), ("incremental", 2)]
+)
+def test_a_stop_before_marking_doubles_nothing(lake, put, load_type, segments):
     task = replace(KEYED, load_type=load_type)
+    for earlier in range(segments):
+        put(f"raw/unprocessed/0{earlier}.parquet", parquet(id=[-earlier], v=["earlier"]))
+        load_bronze(lake, replace(task, load_type="full"), MONDAY)
     put("raw/unprocessed/1.parquet", parquet(id=[1, None, None], v=["a", "b", "b"]))
     with patch.object(FileLedger, "mark_processed", side_effect=OSError), pytest.raises(OSError):
         load_bronze(lake, task, MONDAY)
-    assert load_bronze(lake, task, TUESDAY) == 1
-    assert_rows(stored(lake, "id", "v"), [(1, "a"), (None, "b"), (None, "b")])
+    assert load_bronze(lake, task, TUESDAY).files == 1
+    earlier_rows = [(-earlier, "earlier") for earlier in range(segments)]
+    assert_rows(stored(lake, "id", "v"), [*earlier_rows, (1, "a"), (None, "b"), (None, "b")])
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 10])
@@ -108,7 +117,10 @@ def test_merging_files_together_equals_merging_them_singly(lake, put, files_per_
     put("raw/unprocessed/0.parquet", parquet(id=[1, 2, 3], v=["a", "a", "a"], w=[None, None, 7]))
     load_bronze(lake, KEYED, MONDAY)
     ids = stored(lake, "id", "raw_pk").collect()
-    put("raw/unprocessed/1.parquet", parquet(V=["b", "x", "a", "a", "a", "a"], ID=[1, 2, 2, 3, 4, 5]))
+    put(
+        "raw/unprocessed/1.parquet",
+        parquet(V=["b", "x", "a", "a", "a", "a"], ID=[1, 2, 2, 3, 4, 5]),
+    )
     put("raw/unprocessed/2.parquet", parquet(id=[1, 2, 3, 4, 5], v=["a", "a", "a", "a", "b"]))
     load_bronze(lake, replace(KEYED, max_batch_files=files_per_batch), TUESDAY)
     expected = [
@@ -127,18 +139,26 @@ def test_text_files_merge_by_an_order_column_and_reject_null_keys(lake, put):
     task = replace(KEYED, extension="csv", latest_by=["seq"], reject_table="bronze.rejects")
     load_bronze(lake, task, MONDAY)
     assert_rows(stored(lake, "v"), [("late",)])
-    assert_rows(lake.table("bronze.rejects").read().select("v", "raw_filename"), [("keyless", "1.csv")])
+    assert_rows(
+        lake.table("bronze.rejects").read().select("v", "raw_filename"), [("keyless", "1.csv")]
+    )
     assert lake.ledger.entries().first().row_count == 3
 
 
 def test_a_missing_folder_is_no_error(lake):
-    assert load_bronze(lake, STACK, MONDAY) == 0
+    assert load_bronze(lake, STACK, MONDAY).files == 0
     assert not lake.table("bronze.rows").exists()
 
 
 @pytest.mark.parametrize(
     "fault",
-    [{"load_type": "append"}, {"keys": []}, {"extension": "pdf"}, {"table_name": "rows"}, {"delimiters": [""]}],
+    [
+        {"load_type": "append"},
+        {"keys": []},
+        {"extension": "pdf"},
+        {"table_name": "rows"},
+        {"delimiters": [""]},
+    ],
 )
 def test_a_senseless_task_cannot_be_built(fault):
     with pytest.raises(ValueError):

@@ -38,7 +38,9 @@ def test_a_mirror_follows_its_source(lake, frame):
     second = frame(RAW, (1, "a", "p4", "g"), (2, "lost", "p5", "g"), (2, None, "p6", "g"))
     second = second.withColumn("NewColumn", F.lit(1))
     assert mirror_raw_table(lake, mirror, second, TUESDAY) == MergeCounts(0, 1, 1, 0, 1)
-    assert mirror_raw_table(lake, mirror, second, datetime(2026, 1, 1)) == MergeCounts(0, 0, 2, 0, 0)
+    assert mirror_raw_table(lake, mirror, second, datetime(2026, 1, 1)) == MergeCounts(
+        0, 0, 2, 0, 0
+    )
     expected = [(1, "a", "p1", "I", MONDAY, None), (2, None, "p6", "U", MONDAY, TUESDAY)]
     assert_rows(lake.table(mirror.table_name).read(), expected)
 
@@ -78,7 +80,7 @@ def test_a_new_question_adds_a_result_column(lake, answers):
 
 def test_totals_take_only_plain_numbers(answers):
     given = {"both": (" 3 ", "-0.5"), "one": ("2", "1e3"), "none": ("1.234", "\t1")}
-    rows = [(form, item, item, answer) for form, pair in given.items() for item, answer in zip("ab", pair)]
+    rows = [(form, item, item, text) for form in given for item, text in zip("ab", given[form])]
     totals = scales.total_scores(scales.listed_results(answers(*rows), "", ["a", "b"]), ["a", "b"])
     expected = [("both", 2.5, 2.5), ("one", None, 2), ("none", None, 0)]
     assert_rows(totals.select("form_name", "strict_total", "lenient_total"), expected)
@@ -122,21 +124,29 @@ def test_review_tables(lake, frame):
         ("plain", "2", "Complete", None),
     ).withColumns({name: F.lit("x") for name in fixed})
     tables = reviews.store_review_tables(lake, reports)
-    reviewed = tables["scale_reviews"].select("form_name", "form_status", "raised_on", "signed_off_on")
+    reviewed = tables["scale_reviews"].select(
+        "form_name", "form_status", "raised_on", "signed_off_on"
+    )
     assert_rows(reviewed, [("queried", "Reviewed", "1", "2")])
     assert_rows(tables["review_items"].drop("review_id", "item_id"), [("odd score", "1", "2")])
-    assert_rows(tables["score_changes"].drop("review_id"), [("2", "form_status", "Complete", "Reviewed")])
+    assert_rows(
+        tables["score_changes"].drop("review_id"), [("2", "form_status", "Complete", "Reviewed")]
+    )
     assert_rows(tables["leads"], [("x", "x", "x", 1)])
 
 
 def test_a_report_is_redefined_from_sql_over_the_catalog(lake):
     publish_report(lake, "sales", "SELECT 1 AS old")
-    report = publish_report(lake, "sales", f"SELECT old + 1 AS new FROM {lake.namespace}reporting.sales")
+    report = publish_report(
+        lake, "sales", f"SELECT old + 1 AS new FROM {lake.namespace}reporting.sales"
+    )
     assert [row.asDict() for row in report.collect()] == [{"new": 2}]
 
 
 def test_checks_report_every_outcome_and_gate_on_the_first_failure(lake, frame):
-    source = frame("k string, raw_fileloaddate string", ("a", "1"), ("a", "2"), ("nan", "2"), (None, "1"))
+    source = frame(
+        "k string, raw_fileloaddate string", ("a", "1"), ("a", "2"), ("nan", "2"), (None, "1")
+    )
     lake.table("curated.pair").replace(source.limit(2))
     checks = [
         reconcile.matches_latest_snapshot("curated.pair", source),

@@ -19,7 +19,9 @@ from siltline.sources.jdbc import JdbcSource
 from tests.support import assert_rows, plan_of, statuses, zipped
 
 MONDAY, TUESDAY = datetime(2025, 1, 13), datetime(2025, 1, 14)
-NUMBERS = ExtractTask("numbers", "shop", "shop.n", "SELECT * FROM n", "raw/unprocessed", "id", "int")
+NUMBERS = ExtractTask(
+    "numbers", "shop", "shop.n", "SELECT * FROM n", "raw/unprocessed", "id", "int"
+)
 ORDERS = [(n, datetime(2021, 12, 20 + n, 1, 2, 3, 45000)) for n in range(1, 9)] + [(None, None)]
 
 
@@ -40,7 +42,11 @@ def database_url(spark, tmp_path_factory):
 def test_increments_add_up_and_skip_the_mark_itself(lake, frame):
     first = extract(lake, NUMBERS, MONDAY, {"n": frame("id int", (None,), (9,))})
     second = extract(lake, NUMBERS, TUESDAY, {"n": frame("id int", (None,), (8,), (9,), (10,))})
-    assert (first.name, first.mark_used, second.mark_used) == ("shop.n_20250113T000000.parquet", None, "9")
+    assert (first.name, first.mark_used, second.mark_used) == (
+        "shop.n_20250113T000000.parquet",
+        None,
+        "9",
+    )
     assert_rows(landed(lake), [(None,), (9,), (10,)])
 
 
@@ -64,7 +70,9 @@ def test_repeating_a_run_neither_loses_nor_doubles_rows(lake, frame):
 def test_an_incremental_extract_takes_over_from_full_ones(lake, frame):
     extract(lake, replace(NUMBERS, incremental_column=None), MONDAY, {"n": frame("id int", (1,))})
     for _ in range(2):
-        log_landed_marks(lake, MarkedColumn("shop", "shop.n", "id", "int"), "raw/unprocessed", MONDAY)
+        log_landed_marks(
+            lake, MarkedColumn("shop", "shop.n", "id", "int"), "raw/unprocessed", MONDAY
+        )
     extract(lake, NUMBERS, TUESDAY, {"n": frame("id int", (1,), (2,))})
     assert_rows(landed(lake), [(1,), (2,)])
     assert lake.marks.read().count() == 2
@@ -92,7 +100,9 @@ def test_the_database_applies_the_mark_beside_the_query_s_own_filter(spark, lake
     assert "*GreaterThan(STAMP" in plan_of(after_mark(source.read(spark, query), column, mark))
 
     lake.marks.append(column, "earlier", mark, MONDAY)
-    task = ExtractTask("orders", "shop", "orders", query, "raw/unprocessed", "STAMP", database=source)
+    task = ExtractTask(
+        "orders", "shop", "orders", query, "raw/unprocessed", "STAMP", database=source
+    )
     extract(lake, task, TUESDAY)
     assert_rows(landed(lake), [ORDERS[7]])
     assert lake.marks.position(column, "")[0] == "2021-12-28 01:02:03.045000"

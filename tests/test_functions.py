@@ -109,7 +109,12 @@ def test_hand_entered_times(check):
 
 
 def test_event_times(check):
-    unreadable = ["2024-01-01 07:44:23", "2024-01-01", "2024-02-30T00:00:00", "2024-01-01T07:44:23\n"]
+    unreadable = [
+        "2024-01-01 07:44:23",
+        "2024-01-01",
+        "2024-02-30T00:00:00",
+        "2024-01-01T07:44:23\n",
+    ]
     cases = {"2024-01-01T07:44:23.1234567Z": datetime(2024, 1, 1, 7, 44, 23, 123456)}
     check(times.parse_event_time, cases | dict.fromkeys(unreadable))
 
@@ -177,7 +182,12 @@ def test_value_cleaning(check):
 
 
 def test_camel_words(check):
-    cases = {"TealAnvilII": "Teal Anvil I I", "Teal-AnvilII": "Teal-AnvilII", "aÉ": "aÉ", None: None}
+    cases = {
+        "TealAnvilII": "Teal Anvil I I",
+        "Teal-AnvilII": "Teal-AnvilII",
+        "aÉ": "aÉ",
+        None: None,
+    }
     check(values.split_camel_words, cases)
 
 

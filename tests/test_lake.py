@@ -1,7 +1,6 @@
 """Tables, paths and the control logs."""
 
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -98,7 +97,7 @@ def test_an_interrupted_file_never_appears(tmp_path):
     with pytest.raises(OSError), storage.create_file(f"file://{tmp_path}/a.csv") as stream:
         stream.write(b"half")
         raise OSError("connection lost")
-    assert not Path(tmp_path, "a.csv").exists()
+    assert not list(storage.list_folder(str(tmp_path)))
 
 
 def test_a_cluster_must_name_its_shared_folder():

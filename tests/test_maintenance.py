@@ -54,7 +54,9 @@ def test_overlapping_files_equals_counting_pairs(spark, lake, frame):
     rows = [(file, value) for file, ends in enumerate([*ranges, [None]]) for value in ends]
     frame("file int, v int", *rows).coalesce(1).write.partitionBy("file").parquet(lake.path("t"))
     counted = spark.range(1).select(overlapping_files(spark.read.parquet(lake.path("t")), "v"))
-    assert counted.first()[0] == sum(a[0] < b[1] and b[0] < a[1] for a, b in combinations(ranges, 2))
+    assert counted.first()[0] == sum(
+        a[0] < b[1] and b[0] < a[1] for a, b in combinations(ranges, 2)
+    )
 
 
 def test_profile_of_all_kinds_of_column(frame):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltline.lake.merging import MergeCounts, delete_missing_keys, merge_into
 from siltline.operators.broadcast import MAX_BYTES_SETTING
 from siltline.operators.changes import compare_states
-from siltline.operators.merge import MergeRules, merge
+from siltline.operators.merge import MergeRules, mark_missing_keys, merge
 from tests.support import assert_rows, plan_of, settings
 
 PAIR = "k int, v string"
@@ -47,7 +47,11 @@ def test_carried_ignored_and_generated_columns(frame):
     rules = MergeRules(
         ["k"], carried=["carried"], ignored=["ignored"], generated={"twice": F.col("v") * 2}
     )
-    expected = [(1, 1, 0, 0, 2, "unchanged"), (2, 5, 9, 0, 10, "updated"), (3, 3, 9, 9, 6, "inserted")]
+    expected = [
+        (1, 1, 0, 0, 2, "unchanged"),
+        (2, 5, 9, 0, 10, "updated"),
+        (3, 3, 9, 9, 6, "inserted"),
+    ]
     assert_rows(merge(target, batch, rules), expected)
 
 
@@ -55,7 +59,9 @@ def test_schema_drift(frame):
     target, batch = frame("k int, lost int", (1, 7)), frame("k int, gained int", (1, 8), (2, 9))
     widened = merge(target, batch, MergeRules(["k"], add_missing=True))
     assert_rows(widened, [(1, 7, 8, "updated"), (2, None, 9, "inserted")])
-    assert_rows(merge(target, batch, MergeRules(["k"])), [(1, 7, "unchanged"), (2, None, "inserted")])
+    assert_rows(
+        merge(target, batch, MergeRules(["k"])), [(1, 7, "unchanged"), (2, None, "inserted")]
+    )
 
 
 def test_repeated_keys_need_an_order(frame):
@@ -71,7 +77,10 @@ def test_a_merge_needs_keys():
 
 
 def test_changes_in_awkward_values(frame):
-    ddl = "k int, n bigint, f double, b binary, t boolean, l array<int>, s struct<m: map<string, int>>"
+    ddl = (
+        "k int, n bigint, f double, b binary, t boolean, l array<int>, "
+        "s struct<m: map<string, int>>"
+    )
     nan, nested = float("nan"), {"m": [("a", 1), ("b", None)]}
     old = frame(ddl, *((k, None, nan, None, None, [1, 2], nested) for k in range(4)))
     new = frame(
@@ -81,13 +90,20 @@ def test_changes_in_awkward_values(frame):
         (2, None, nan, None, None, [2, 1], nested),
         (3, None, nan, None, None, [1, 2], {"m": [("a", 1), ("b", 0)]}),
     )
-    expected = [(0, False, False, ""), (1, True, False, "n,b,t"), (2, True, True, "l"), (3, True, True, "s")]
+    expected = [
+        (0, False, False, ""),
+        (1, True, False, "n,b,t"),
+        (2, True, True, "l"),
+        (3, True, True, "s"),
+    ]
     assert_rows(compare_states(old, new, ["k"]), expected)
 
 
 def test_nulls_can_count_as_defaults(frame):
     rules = MergeRules(["k"], nulls_as_defaults=True)
-    assert_rows(merge(frame(PAIR, (1, None)), frame(PAIR, (1, "")), rules), [(1, None, "unchanged")])
+    assert_rows(
+        merge(frame(PAIR, (1, None)), frame(PAIR, (1, "")), rules), [(1, None, "unchanged")]
+    )
 
 
 def test_each_side_is_shuffled_once(lake, frame):
@@ -120,13 +136,14 @@ def test_only_segments_with_a_matching_key_are_rewritten(lake, frame):
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
 def test_segmented_merges_equal_a_dictionary(spark, lake, frame, broadcast_limit):
     generator, table, expected = random.Random(1), lake.table("test.keyed"), {}
-    table.append(frame(PAIR, (None, "keyless")))
+    for _ in range(2):
+        table.append(frame(PAIR, (None, "keyless")))
     with settings(spark, {MAX_BYTES_SETTING: broadcast_limit}):
         for _ in range(3):
             batch = {generator.randrange(40): generator.choice(["a", "", None]) for _ in range(20)}
             merge_into(table, frame(PAIR, *batch.items()), MergeRules(["k"]))
             expected |= batch
-    assert_rows(table.read(), [(None, "keyless"), *expected.items()])
+    assert_rows(table.read(), [*[(None, "keyless")] * 2, *expected.items()])
 
 
 def test_deleting_missing_keys(lake, frame):
@@ -137,3 +154,28 @@ def test_deleting_missing_keys(lake, frame):
     assert_rows(table.read(), [(1, "a"), (1, "a")])
     assert delete_missing_keys(table, source.limit(0), {"k": "id"}).deleted == 2
     assert table.read().isEmpty()
+
+
+def test_deleting_spares_segments_that_lose_nothing(lake, frame):
+    table = lake.table("test.rows")
+    spared = table.append(frame(PAIR, (1, "a"))).inputFiles()
+    table.append(frame(PAIR, (2, "b"), (3, "c")))
+    table.append(frame(PAIR, (4, "d")))
+    for deleted in (2, 0):
+        assert delete_missing_keys(table, frame("k int", (1,), (2,)), {"k": "k"}).deleted == deleted
+    assert set(spared) < set(table.read().inputFiles()) and len(table.segments()) == 2
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_a_hot_key_is_split_when_the_source_is_too_large_to_broadcast(spark):
+    target = spark.range(60_000, numPartitions=8).withColumn("k", F.greatest("id", F.lit(30_000)))
+    as_if_large = {
+        MAX_BYTES_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, as_if_large):
+        marked = mark_missing_keys(target, spark.range(50_000), {"k": "id"})
+        assert len(marked.collect()) == 60_000 and "skew=true" in plan_of(marked)

@@ -19,7 +19,12 @@ from tests.support import assert_rows, plan_of, settings
 
 def test_an_answer_beats_blanks(frame):
     rows = frame(
-        "k int, answer string, id int", (1, "", 3), (1, "10", 2), (1, "9", 1), (2, "", 4), (2, None, 5)
+        "k int, answer string, id int",
+        (1, "", 3),
+        (1, "10", 2),
+        (1, "9", 1),
+        (2, "", 4),
+        (2, None, 5),
     )
     assert_rows(ranking.keep_answered(rows, ["k"], "answer", "id"), [(1, "9", 1), (2, None, 5)])
 
@@ -36,7 +41,9 @@ def test_numbering_equals_row_number(frame, keys):
 
 
 def test_numbering_spreads_a_hot_group(spark):
-    rows = spark.range(30_000).select(F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("k"), "id")
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("k"), "id"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = ranking.number_rows(rows, ["k"], ["id"], "n")
         tasks = Counter(row[0] for row in numbered.select(F.spark_partition_id(), "n").collect())
@@ -52,7 +59,7 @@ def test_surrogate_keys_count_rows_that_have_an_id(frame):
 def test_a_side_is_broadcast_only_within_the_limit(spark, frame):
     rows = frame("text string, list array<int>", ("x" * 600, None), (None, list(range(200))))
     with settings(spark, {MAX_BYTES_SETTING: 1000}):
-        assert [checked_side(side)[1] for side in (rows.limit(0), rows.limit(1), rows)] == [True, True, False]
+        assert [checked_side(rows.limit(count))[1] for count in range(3)] == [True, True, False]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
@@ -145,7 +152,9 @@ def test_pivots(frame):
     label, columns = F.col("label"), {"a.b": "ab", "c": "c"}
     latest = pivot.pivot_latest(rows, ["k"], label, "value", "version", columns)
     assert_rows(latest, [(1, None, "x"), (2, None, None)])
-    assert_rows(pivot.pivot_max(rows, ["k"], label, "value", columns), [(1, "old", "x"), (2, None, None)])
+    assert_rows(
+        pivot.pivot_max(rows, ["k"], label, "value", columns), [(1, "old", "x"), (2, None, None)]
+    )
     assert_rows(pivot.pivot_latest(rows, ["k"], label, "value", "version", {}), [(1,), (2,)])
     assert pivot.discover_labels(rows, label) == ["a.b", "c"]
     with pytest.raises(ValueError, match="more than 1"):
@@ -153,14 +162,18 @@ def test_pivots(frame):
 
 
 def test_keys_are_counted_with_and_without_nulls(frame):
-    rows = frame("a string, b string", ("1", "23"), ("12", "3"), ("1", "23"), ("1", None), (None, None))
+    rows = frame(
+        "a string, b string", ("1", "23"), ("12", "3"), ("1", "23"), ("1", None), (None, None)
+    )
     counts = aggregates.count_keys(rows, [], {"a": ["a"], "ab": ["a", "b"]}, {"all": ["a", "b"]})
     assert_rows(counts, [(5, 2, 2, 4)])
     assert_rows(rows.agg(aggregates.estimate_distinct(F.col("a"), F.col("b"))), [(2,)])
 
 
 def test_rates(frame):
-    rows = frame("pump int, seconds int, litres int", (1, 300, 30), (1, 500, 50), (2, 0, 5), (3, None, 1))
+    rows = frame(
+        "pump int, seconds int, litres int", (1, 300, 30), (1, 500, 50), (2, 0, 5), (3, None, 1)
+    )
     rates = aggregates.rate_per_group(rows, ["pump"], F.col("seconds"), F.col("litres"), "litres")
     assert_rows(rates, [(1, 800, 80, 0.1), (2, 0, 5, None), (3, None, 1, None)])
 
@@ -173,7 +186,12 @@ def test_chains_and_circles(frame):
     chain = [(f"n{i}", f"n{i + 1}") for i in range(21)]
     circle = [("a", "b"), ("b", "c"), ("c", "a"), ("into", "a"), ("x", "y"), ("y", "x")]
     links = frame(
-        "node string, successor string", *chain, *circle, ("own", "own"), ("nil", None), ("to", "nil")
+        "node string, successor string",
+        *chain,
+        *circle,
+        ("own", "own"),
+        ("nil", None),
+        ("to", "nil"),
     )
     expected = [
         *((f"n{i}", "n21", 21 - i) for i in range(21)),

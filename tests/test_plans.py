@@ -7,10 +7,12 @@ from unittest.mock import DEFAULT, patch
 import pytest
 import yaml
 
+from siltline import dataset
 from siltline.__main__ import main
 from siltline.plans import transformation
 from siltline.plans.dependencies import enabled_tasks
-from siltline.plans.runner import run_folder
+from siltline.plans.queries import RAW_TABLES
+from siltline.plans.runner import run_folder, run_task
 from siltline.plans.settings import parse_task
 from tests.support import assert_rows, statuses, zipped
 
@@ -59,6 +61,25 @@ def test_the_command_line_runs_steps_in_order_and_stops_at_a_failure(lake, put,
     assert_rows(rows, [("2", "box_20240101_site.csv", NOON)])
 
 
+def test_task_files_take_a_table_from_landing_to_a_checked_report(lake, put, frame):
+    def run(*names):
+        for name in names:
+            put(name, (EXAMPLES / name).read_text())
+        return [run_task(lake, name, NOON).error for name in names]
+
+    def deliver(day, *rows):
+        landing = lake.path(f"raw/shop/unprocessed/shop.customer_{day}.parquet")
+        frame("CustomerID int, Name string", *rows).write.parquet(landing)
+
+    deliver("20240101", (1, "a"))
+    assert run("bronze/customers.yml", "mirror.yml") == [None] * 2
+    deliver("20240102", (1, "b"), (2, "c"))
+    mismatch = "transformed.customers has 1 rows instead of 2"
+    assert run("bronze/customers.yml", "checks.yml") == [None, mismatch]
+    assert run("mirror.yml", "reports.yml", "checks.yml") == [None] * 3
+    assert_rows(lake.table("reporting.customer_changes").read(), [("I", 1), ("U", 1)])
+
+
 def test_one_failed_task_stops_no_other(lake, put):
     sound = (EXAMPLES / "bronze/scores.yml").read_text()
     # The broken task files are made up for the test.
@@ -88,3 +109,17 @@ def test_an_attempt_resumes_at_the_stage_that_failed(lake):
         assert transformation.run_transformation(lake, task, NOON) == ["master", "result"]
         assert transformation.run_transformation(lake, task, NOON.replace(hour=18)) == task.stages
     assert statuses(lake, "flow") == ["Running", "Failed", *["Running", "Completed"] * 2]
+
+
+def test_all_stages_build_reports_that_add_up(lake, data_dir):
+    def total(table_name, expression="count(*)"):
+        return lake.table(table_name).read().selectExpr(expression).first()[0]
+
+    dataset.attach_raw_tables(lake, data_dir, *RAW_TABLES)
+    task = example("transformation.yml")
+    assert transformation.run_transformation(lake, task, NOON) == list(transformation.STAGES)
+    assert total("reporting.study_progress", "sum(forms)") == total("transformed.forms")
+    assert total("reporting.site_completeness", "sum(questions)") == total("transformed.responses")
+    assert total("reporting.scale_usage", "sum(administrations)") == total("curated.scale_base")
+    in_earnest = total("curated.test_scores", "count(*) - count_if(is_practice = 1)")
+    assert total("reporting.test_performance", "sum(tests)") == in_earnest

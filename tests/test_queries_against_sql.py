@@ -47,6 +47,7 @@ CASES = [
     (curation.curate_master_tables, curation_sql.MASTER_LEVELS),
     (curation.curate_raters, curation_sql.RATERS),
     (curation.curate_scale_base, curation_sql.SCALE_HEADERS),
+    (curation.curate_study_scales, curation_sql.STUDY_SCALES),
     (curation.pivot_scale_results, curation_sql.MMSE_RESULTS),
     (curation.scale_total_scores, curation_sql.MMSE_TOTALS),
     (curation.curate_scale_result_tables, curation_sql.SCALE_RESULT_CELLS),
@@ -59,6 +60,7 @@ CASES = [
     (quality.reconciliation_report, quality_sql.COUNT_CHECKS),
     (quality.count_distinct_keys, quality_sql.KEY_COUNTS_PER_FILE),
     (quality.reconcile_by_study, quality_sql.RESPONSE_COUNT_BREAKDOWN),
+    (quality.unseen_deliveries, quality_sql.UNSEEN_DELIVERIES),
     (quality.forms_responses_coverage, quality_sql.ONE_SIDED_FORMS),
     (quality.unmapped_study_names, quality_sql.UNLISTED_NAMES),
     (quality.resolve_study_name_chains, quality_sql.NAME_CHAINS),

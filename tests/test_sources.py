@@ -43,17 +43,23 @@ def test_listing_shows_empty_files_and_finished_datasets_only(spark, lake, put):
 def test_batches_cover_every_file_once(spark, lake, put):
     names = [put(f"in/{number}.csv", "a").name for number in range(4)]
     batches = list(in_batches(list_files(spark, lake.path("in")), DelimitedFormat(), limit=3))
-    assert [[file["file_name"] for file in batch.files] for batch in batches] == [names[:3], names[3:]]
+    batched = [[file["file_name"] for file in batch.files] for batch in batches]
+    assert batched == [names[:3], names[3:]]
 
 
 def test_top_files_are_limited_after_sorting(frame):
     paths = [("x/new/a", 1), ("x/new/c", 2), ("x/new/b", 2), ("new/x/d", 9), ("new", 9)]
     top = top_files_per_folder(frame("file_path string, age int", *paths), "new", F.desc("age"), 2)
-    assert_rows(top.select("folder_path", "list_no", "file_name"), [("x/new", 1, "b"), ("x/new", 2, "c")])
+    assert_rows(
+        top.select("folder_path", "list_no", "file_name"), [("x/new", 1, "b"), ("x/new", 2, "c")]
+    )
 
 
 def test_each_delimited_file_has_its_own_delimiter_and_order(put, read):
-    put("in/1.csv", '\ufeff\r\n"Name, full";Score (Total)\r\n"a;""b""";1;surplus\r\n\r\n 5" disk \r\n')
+    put(
+        "in/1.csv",
+        '\ufeff\r\n"Name, full";Score (Total)\r\n"a;""b""";1;surplus\r\n\r\n 5" disk \r\n',
+    )
     put("in/2 [a+b] 100%.csv", 'score total\tNAME FULL\n\t\nscore total\tNAME FULL\n""\t"x" y')
     put("in/3.csv", "Only|\n")
     put("in/4.csv", "\n\n")
@@ -70,7 +76,9 @@ def test_each_delimited_file_has_its_own_delimiter_and_order(put, read):
 
 def test_a_large_delimited_file_is_split_and_keeps_its_order(spark, put, read):
     long_field = 'x""' * 50_000
-    put("in/large.csv", "n,text\n" + "".join(f"{n},\n" for n in range(5000)) + f'end,"{long_field}"')
+    put(
+        "in/large.csv", "n,text\n" + "".join(f"{n},\n" for n in range(5000)) + f'end,"{long_field}"'
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 8192}):
         rows = read(DelimitedFormat()).collect()
     assert [row.N for row in rows] == [*map(str, range(5000)), "end"]
@@ -111,11 +119,22 @@ def test_json_without_any_object_is_all_corrupt(put, read):
 
 
 def test_a_misfit_member_spoils_only_itself(put, read):
-    put("in/1.json", '{"n": "5", "t": "unknown", "s": ""}\n{"n": 1, "t": "2024-03-10T02:30:00"}\n{"n": 2,')
+    put(
+        "in/1.json",
+        '{"n": "5", "t": "unknown", "s": ""}\n{"n": 1, "t": "2024-03-10T02:30:00"}\n{"n": 2,',
+    )
     expected = [(None, None, ""), (1, datetime(2024, 3, 10, 2, 30), None), (None, None, None)]
     assert_rows(read(JsonLinesFormat("n int, t timestamp, s string")), expected)
 
 
+def test_parquet_under_a_declared_schema(lake, frame, read):
+    frame("a int, b string", (1, "x")).write.parquet(lake.path("in/1.parquet"))
+    frame("`c d` string, a bigint", ("y", 2)).write.parquet(lake.path("in/2.parquet"))
+    rows = read(ParquetFormat("a bigint, `c d` string"))
+    assert rows.columns == ["a", "c_d"]
+    assert_rows(rows, [(1, None), (2, "y")])
+
+
 def test_workbook_cells(put, read):
     def part(root, body):
         return f'<{root} xmlns="urn:sheet" xmlns:r="urn:links">{body}</{root}>'
@@ -123,7 +142,8 @@ def test_workbook_cells(put, read):
     links = {"worksheet": "/xl/second.xml", "sharedStrings": "strings.xml", "styles": "styles.xml"}
     header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in "abc")
     cells = f"""<sheetData><row>{header}</row>
-        <row><c r="A2" t="s"><v>0</v></c><c r="C2"><v>1.0E-7</v></c></row><row><c r="A3" s="1"/></row>
+        <row><c r="A2" t="s"><v>0</v></c><c r="C2"><v>1.0E-7</v></c></row>
+        <row><c r="A3" s="1"/></row>
         <row><c s="1"><v>45474.875</v></c><c s="2"><v>3.0</v></c><c t="b"><v>1</v></c></row>
         <row><c t="e"><v>#N/A</v></c><c><v>0.10000000000000001</v></c><c><v>1E+3</v></c></row>
         </sheetData>"""
@@ -134,14 +154,20 @@ def test_workbook_cells(put, read):
         "xl/workbook.xml": part("workbook", '<sheets><sheet r:id="worksheet"/></sheets>'),
         "xl/_rels/workbook.xml.rels": part(
             "Relationships",
-            "".join(f'<Relationship Id="{k}" Type="x/{k}" Target="{v}"/>' for k, v in links.items()),
+            "".join(
+                f'<Relationship Id="{k}" Type="x/{k}" Target="{v}"/>' for k, v in links.items()
+            ),
         ),
         "xl/second.xml": part("worksheet", cells),
         "xl/strings.xml": part("sst", "<si><r><t> Q&amp;</t></r><r><t>A_x000D_</t></r></si>"),
         "xl/styles.xml": part("styleSheet", styles),
     }
     put("in/a.xlsx", zipped(members))
-    expected = [(" Q&A\r", None, "0.0000001"), ("2024-07-01 21:00:00", "3", "True"), (None, "0.1", "1000")]
+    expected = [
+        (" Q&A\r", None, "0.0000001"),
+        ("2024-07-01 21:00:00", "3", "True"),
+        (None, "0.1", "1000"),
+    ]
     assert_rows(read(WorkbookFormat()), expected)
 
 
@@ -165,9 +191,14 @@ def test_archives_are_named_and_unpacked(spark, lake, put):
     def unpacked(naming, extension):
         chosen = archives.name_members(contents.members, naming, extension)
         archives.unpack_members(chosen, lake.path(naming))
-        return {f"{file.parent.name}/{file.name}": file.read_text() for file in root.glob(f"{naming}/*/*")}
+        files = root.glob(f"{naming}/*/*")
+        return {f"{file.parent.name}/{file.name}": file.read_text() for file in files}
 
-    assert unpacked("rename", "csv") == {"box/box.csv": "3", "box/box.CSV": "2", "long/long.csv": "7"}
+    assert unpacked("rename", "csv") == {
+        "box/box.csv": "3",
+        "box/box.CSV": "2",
+        "long/long.csv": "7",
+    }
     assert unpacked("as_is", "note") == {"box/NOTE": "6"}
     assert unpacked("append", "")[f"long/long_{'x' * 242}.csv"] == "7"
 

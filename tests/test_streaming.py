@@ -35,12 +35,16 @@ def test_each_file_is_appended_once_despite_a_replay(lake, put):
     for _ in range(2):
         stream_json_lines(lake, LANDING, "n int")
     rows = lake.table("bronze.rows").read().select("n", "raw_filename", "raw_fileloaddate")
-    assert_rows(rows, [*[(1, "a+b 20240101_20240202.JSON", "20240202")] * 2, (2, "ancient.json", "")])
+    assert_rows(
+        rows, [*[(1, "a+b 20240101_20240202.JSON", "20240202")] * 2, (2, "ancient.json", "")]
+    )
 
 
 def test_an_older_version_never_overwrites_a_newer_one(lake, frame):
     ddl = "k int, version int, v string"
-    newer, older = frame(ddl, (1, 5, None), (2, 1, "a")), frame(ddl, (1, 4, "x"), (2, 2, "a"), (None, 3, "b"))
+    newer, older = frame(ddl, (1, 5, None), (2, 1, "a")), frame(
+        ddl, (1, 4, "x"), (2, 2, "a"), (None, 3, "b")
+    )
     land(newer, lake.path("raw/in/1.parquet"))
     with stop_after_storing(), pytest.raises(StreamingQueryException, match="power cut"):
         stream_row_versions(lake, LANDING, newer.schema, ["k"], "version")
@@ -56,5 +60,7 @@ def test_unreadable_documents_are_set_aside(lake, frame):
     documents = frame("seq int, doc string", (1, move), (2, move[:-1]), (3, None), (4, "{}"))
     land(documents, lake.path("raw/in/1.parquet"))
     stream_moves(lake, LANDING, documents.schema, "doc")
-    assert_rows(lake.table("bronze.rows").read().select("seq", "move_no", "is_correct"), [(1, 3, None)])
+    assert_rows(
+        lake.table("bronze.rows").read().select("seq", "move_no", "is_correct"), [(1, 3, None)]
+    )
     assert_rows(lake.table(LANDING.reject_table).read().select("seq"), [(2,), (3,)])
