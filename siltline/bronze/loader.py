@@ -73,7 +73,7 @@ def unprocessed_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -> Dat
 
 def set_aside_faulty_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -> None:
     """Let the task's next run pass over all files that would fail it. The ledger keeps why."""
-    inspected = task.file_format().inspect(unprocessed_files(lake, task, clock))
+    inspected = task.file_format().inspect(unprocessed_files(lake, task, clock), thoroughly=True)
     faulty = inspected.where(F.col("error").isNotNull())
     lake.ledger.set_aside(task.table_name, task.folder, faulty, clock)
 

@@ -60,7 +60,7 @@ def fetch_library(
     task's own.
     """
     with lake.run_log.run(task.task_path, clock):
-        files = list_files(lake.spark, lake.path(task.library_folder)).where("parts IS NULL")
+        files = list_files(lake.spark, lake.path(task.library_folder)).where("first_part IS NULL")
         if task.load_type == NEW_FILES:
             known = _processed_names(lake, history_of or task.landing_folder)
             files = files.join(known, "file_name", "left_anti")

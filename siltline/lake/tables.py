@@ -74,7 +74,10 @@ class Table:
         self._publish(self.spark.read.parquet(location).schema, location, None)
 
     def replace(self, rows: DataFrame, max_file_rows: int = 0) -> DataFrame:
-        """Create the table, or replace its rows and schema. Returns the stored rows."""
+        """Create the table, or replace its rows and schema. Returns the stored rows.
+
+        For a table without segments they stay readable as they are after a later replacement.
+        """
         location = self._fresh_folder()
         segments = None
         if self.is_segmented():
@@ -146,6 +149,8 @@ class Table:
         """
         schema = rows.drop(SEGMENT).schema
         self.create(schema, segmented=True)
+        if not self.is_segmented():
+            raise ValueError(f"{self.name} has no segments and can only be replaced")
         location = self._fresh_folder()
         written = self._write_segments(rows, location, label=label)
         for segment in replacing:
@@ -194,19 +199,23 @@ class Table:
         if not self.exists():
             self._define(self.name, schema, location, segments)
             return
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is not external; replacing it would delete its files")
+        self._require_external(self.name)
         if segments is None and self.read_with_segments().schema == schema.toNullable():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
             return
         staged, previous = self.name + STAGED_SUFFIX, self.name + PREVIOUS_SUFFIX
         for leftover in filter(self.spark.catalog.tableExists, (staged, previous)):
+            self._require_external(leftover)
             self.spark.sql(f"DROP TABLE {leftover}")
         self._define(staged, schema, location, segments)
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {previous}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name}")
         self.spark.sql(f"DROP TABLE {previous}")
 
+    def _require_external(self, name: str) -> None:
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not external; replacing it would delete its files")
+
     def _define(
         self, name: str, schema: T.StructType, location: str, segments: Mapping[str, str] | None
     ) -> None:

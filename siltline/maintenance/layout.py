@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siltline.functions.names import named
 from siltline.lake.tables import Table
+from siltline.operators.ranking import number_rows
+from siltline.session import checkpoint
 
 ROWS_PER_FILE = 1_000_000
 
@@ -61,24 +63,19 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
 def overlapping_files(rows: DataFrame, column: str) -> Column:
     """The number of pairs of data files whose ranges of a column overlap by more than an end.
 
-    This is 0 for a well-clustered table. Pairs are counted in one sweep over the ends of the
-    files' ranges and are never formed.
+    This is 0 for a well-clustered table. The pairs are never formed: with all starts and ends in
+    order, separate ranges start at places 1, 3, 5 and so on, which add up to the square of their
+    number, and each overlap moves one start a place forward.
     """
     value = named(column)
-    per_file = rows.groupBy("_metadata.file_path")
-    ranges = per_file.agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    is_wide = F.col("low") < F.col("high")
-    ends = ranges.dropna().select(is_wide.alias("wide"), F.posexplode(F.array("low", "high")))
-    wide, is_low = F.col("wide"), F.col("pos") == 0
-    events = ends.groupBy("col").agg(
-        F.count_if(wide & is_low).alias("opening"),
-        F.count_if(wide & ~is_low).alias("closing"),
-        F.count_if(~wide & is_low).alias("points"),
-    )
-    opening = F.col("opening")
-    spanning = F.sum(opening - F.col("closing")).over(Window.orderBy("col")) - opening
-    pairs = spanning * (opening + F.col("points")) + F.shiftright(opening * (opening - 1), 1)
-    return events.select(pairs.alias("pairs")).agg(F.coalesce(F.sum("pairs"), F.lit(0))).scalar()
+    per_file = rows.where(value.isNotNull()).groupBy("_metadata.file_path")
+    ranges = checkpoint(per_file.agg(F.min(value).alias("low"), F.max(value).alias("high")))
+    ends = ranges.select("*", F.posexplode(F.array("low", "high")).alias("is_end", "value"))
+    # At one value, wide ranges end first and start last; the ranges of just that value lie between.
+    turn = F.when(F.col("low") == F.col("high"), 1).otherwise(2 - 2 * F.col("is_end"))
+    order = ["value", "turn", "file_path", "is_end"]
+    starts = number_rows(ends.withColumn("turn", turn), [], order, "place").where("is_end = 0")
+    return starts.agg(F.count("*") * F.count("*") - F.coalesce(F.sum("place"), F.lit(0))).scalar()
 
 
 def _files_needed(rows: DataFrame, rows_per_file: int) -> int:

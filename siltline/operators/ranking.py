@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from siltline.functions.names import named
 from siltline.functions.values import blank_to_null, composite_key
 
-MAX_SLICES = 4096
+_SLICES_PER_PARTITION = 4
+_MAX_SLICES = 4096
 
 
 def top_per_group(
@@ -48,38 +49,21 @@ def number_rows(
     within their slice and shifted by the sizes of the slices before it. The cut points only spread
     the work; the numbers are exact whichever are drawn.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = rows.withColumns(
-        {
-            "_group": F.struct(F.lit(0).alias("_all"), *map(named, keys)),
-            "_order": F.struct(*map(named, order_by)),
-        }
-    )
+    group = F.struct(*map(named, keys)) if keys else F.lit(0)
+    tagged = rows.withColumns({"_group": group, "_order": F.struct(*map(named, order_by))})
+    cuts = _cut_points(tagged)
     # Both broadcasts are bounded by the number of cut points.
-    cuts = (
-        tagged.select("_group", "_order")
-        .orderBy(F.xxhash64("_group", "_order"), "_group", "_order")
-        .limit(min(4 * partitions, MAX_SLICES))
-        .groupBy("_group")
-        .agg(F.collect_list("_order").alias("_cuts"))
-        .where(F.array_size("_cuts") > 1)
-    )
+    if keys:
+        tagged = tagged.join(F.broadcast(cuts), "_group", "left")
+    else:
+        tagged = tagged.withColumn("_cuts", cuts.select("_cuts").scalar())
     cuts_below = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("_order")))
-    sliced = tagged.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", cuts_below)
-    earlier = Window.partitionBy("_group").orderBy("_slice")
-    offsets = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy("_group", "_slice")
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            "_group", "_slice", (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_offset")
-        )
-    )
+    sliced = tagged.withColumn("_slice", cuts_below)
+    shifted = sliced.join(F.broadcast(_slice_offsets(sliced)), ["_group", "_slice"], "left")
+
     in_slice = Window.partitionBy(*map(named, keys), "_slice").orderBy(*map(named, order_by))
     number = F.coalesce("_offset", F.lit(0)) + F.row_number().over(in_slice)
-    return sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left").select(
-        *map(named, rows.columns), number.alias(output)
-    )
+    return shifted.select(*map(named, rows.columns), number.alias(output))
 
 
 def fill_surrogate_key(
@@ -96,3 +80,27 @@ def fill_surrogate_key(
         .withColumn(identifier, F.coalesce(named(identifier), digest))
         .drop("_ordinal")
     )
+
+
+def _cut_points(tagged: DataFrame) -> DataFrame:
+    """Draw a few rows per shuffle partition by their hash. A group drawn once is not large."""
+    partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tagged.select("_group", "_order", F.xxhash64("_group", "_order").alias("_draw"))
+        .orderBy("_draw", "_group", "_order")
+        .limit(min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+        .groupBy("_group")
+        .agg(F.collect_list("_order").alias("_cuts"))
+        .where(F.array_size("_cuts") > 1)
+    )
+
+
+def _slice_offsets(sliced: DataFrame) -> DataFrame:
+    """For each slice of a group that was cut, the number of rows in the slices before it."""
+    sizes = sliced.where(F.col("_cuts").isNotNull()).groupBy("_group", "_slice").count()
+    groups = sizes.groupBy("_group").agg(F.collect_list(F.struct("_slice", "count")).alias("sizes"))
+    earlier = F.filter("sizes", lambda size: size["_slice"] < F.col("_slice"))
+    offset = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, size: total + size["count"])
+    slices = groups.withColumn("_slice", F.explode("sizes._slice"))
+    # Grouping shows Spark that slices are unique, so it drops the join if no one reads the numbers.
+    return slices.groupBy("_group", "_slice").agg(F.max(offset).alias("_offset"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.names import named
@@ -12,6 +12,9 @@ from siltline.lineage import FILE_DATE, INGESTED_AT
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.ranking import keep_latest
 
+# A longer list of versions is not worth handing to the scan; the join filters either way.
+_MAX_PUSHED_VERSIONS = 1000
+
 
 def latest_snapshot(stack: DataFrame, version: str = FILE_DATE) -> DataFrame:
     """All rows that carry the table's greatest version. The filter reaches the Parquet scan."""
@@ -24,10 +27,11 @@ def latest_snapshot_per_group(
     """All rows that carry their group's greatest version; rows of a null group drop out.
 
     Only distinct versions are shuffled. The stack itself is filtered where it is read, so the
-    size of a group does not matter.
+    size of a group does not matter, and files that hold only superseded versions are skipped.
     """
     versions = stack.select(*map(named, groups), named(version)).distinct()
     latest = broadcast_if_small(keep_latest(versions, groups, [version]))
+    stack = stack.where(_among_versions(latest.select(named(version))))
     return stack.join(latest, [*groups, version], "left_semi").select(*map(named, stack.columns))
 
 
@@ -53,3 +57,13 @@ def state_at(
     if changed_since is not None:
         current = current.where(committed_at >= time_literal(changed_since))
     return current.where(~F.col("is_deleted")).drop("row_version", "committed_at", "is_deleted")
+
+
+def _among_versions(versions: DataFrame) -> Column:
+    """A filter for the scan that passes at least these versions; it narrows only a few texts."""
+    ((name, data_type),) = versions.dtypes
+    if data_type == "string":
+        listed = versions.distinct().limit(_MAX_PUSHED_VERSIONS + 1).collect()
+        if len(listed) <= _MAX_PUSHED_VERSIONS:
+            return named(name).isin([row[0] for row in listed])
+    return F.lit(True)

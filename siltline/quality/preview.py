@@ -9,6 +9,7 @@ from siltline.operators.schema import union_sources
 from siltline.session import local_rows
 
 _PREVIEW = f"table_name string, row_no int, {ROW_ID} string, row_json string"
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def preview_layer(lake: Lakehouse, layer: str, rows_per_table: int = 20) -> DataFrame:
@@ -16,7 +17,7 @@ def preview_layer(lake: Lakehouse, layer: str, rows_per_table: int = 20) -> Data
 
     def preview(name: str) -> DataFrame:
         rows = lake.table(f"{layer}.{name}").read().limit(rows_per_table)
-        shown = rows.agg(F.collect_list(F.to_json(F.struct("*"))).alias("rows"))
+        shown = rows.agg(F.collect_list(F.to_json(F.struct("*"), _WHOLE_TIMES)).alias("rows"))
         return shown.select(F.posexplode("rows").alias("place", "row_json")).select(
             F.lit(name).alias("table_name"),
             (F.col("place") + 1).alias("row_no"),

@@ -8,7 +8,7 @@ the rows themselves never leave the executors.
 import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import Self
@@ -93,39 +93,51 @@ class FileBatch:
         """Join columns worked out per file to its rows. The batch's limit bounds the broadcast."""
         return rows.join(F.broadcast(self.frame.select(FILE_NO, *columns)), FILE_NO)
 
-    def load(self, reader: DataFrameReader) -> DataFrame:
-        """Point a Spark reader at the files."""
+    def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
+        """Read columns from exactly these files, and tag each row with its file's number.
+
+        The files must be all ordinary ones or all folders of parts.
+        """
+        rows = self._load(reader)
+        if len(self.files) == 1:
+            tagged = rows.select(*columns, F.lit(self.files[0][FILE_NO]).alias(FILE_NO))
+        else:
+            uri, numbers = self._numbers_by_uri(rows)
+            tagged = rows.select(*columns, uri.alias("_uri")).join(F.broadcast(numbers), "_uri")
+        # Spark would give a task no more than a few dozen small files, and each writes a file.
+        full_tasks = sum(file["size_bytes"] for file in self.files) // _BYTES_PER_TASK
+        tasks = max(full_tasks, self.spark.sparkContext.defaultParallelism)
+        return tagged.drop("_uri").coalesce(tasks)
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
         paths = [file["path"] for file in self.files]
         reader = reader.option("recursiveFileLookup", True)
-        if len(paths) <= _MAX_LISTED_PATHS or any(file["parts"] for file in self.files):
+        if len(paths) <= _MAX_LISTED_PATHS or self.files[0]["first_part"]:
             return reader.load([_literal_glob(path) for path in paths])
         names = sorted({_literal_glob(posixpath.basename(path)) for path in paths})
         folder = posixpath.commonprefix(paths).rpartition("/")[0]
         return reader.option("pathGlobFilter", f"{{{','.join(names)}}}").load(_literal_glob(folder))
 
-    def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
-        """Read columns from exactly these files, and tag each row with its file's number."""
-        rows = self.load(reader)
-        numbers = local_rows(self.spark, self._number_uris(rows), f"_uri string, {FILE_NO} int")
-        tagged = rows.select(*columns, F.col("_metadata.file_path").alias("_uri"))
-        # Spark would give a task no more than a few dozen small files, and each writes a file.
-        full_tasks = sum(file["size_bytes"] for file in self.files) // _BYTES_PER_TASK
-        tasks = max(full_tasks, self.spark.sparkContext.defaultParallelism)
-        return tagged.join(F.broadcast(numbers), "_uri").drop("_uri").coalesce(tasks)
-
-    def _number_uris(self, rows: DataFrame) -> list[tuple[str, int]]:
-        """Match the scan's percent-encoded URIs to the files once, instead of decoding per row."""
-        by_path = {storage.split_uri(file["path"])[2]: file for file in self.files}
-        numbered = {}
-        for uri in rows.inputFiles():
-            path = storage.split_uri(unquote(uri))[2]
-            if file := by_path.get(path) or by_path.get(posixpath.dirname(path)):
-                # Spark writes an empty authority with three slashes in places and one in others.
-                numbered[uri] = numbered[uri.replace(":///", ":/", 1)] = file[FILE_NO]
-        found = set(numbered.values())
-        if unseen := [file["path"] for file in self.files if file[FILE_NO] not in found]:
-            raise FileNotFoundError(f"Spark does not find {unseen[0]}")
-        return list(numbered.items())
+    def _numbers_by_uri(self, rows: DataFrame) -> tuple[Column, DataFrame]:
+        """A scanned row's URI, and the file number of each URI.
+
+        Spark percent-encodes URIs. Matching them to the files once spares decoding them per row.
+        """
+        uri = F.col("_metadata.file_path")
+        if self.files[0]["first_part"]:
+            uri = F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1)
+            parts = self.spark.read.text([_literal_glob(file["first_part"]) for file in self.files])
+            encoded = map(posixpath.dirname, parts.inputFiles())
+        else:
+            encoded = rows.inputFiles()
+        by_path = {storage.split_uri(unquote(text))[2]: text for text in encoded}
+        numbers = set()
+        for file in self.files:
+            if not (text := by_path.get(storage.split_uri(file["path"])[2])):
+                raise FileNotFoundError(f"Spark does not find {file['path']}")
+            # Spark writes an empty authority with three slashes in places and one in others.
+            numbers |= {(text, file[FILE_NO]), (text.replace(":///", ":/", 1), file[FILE_NO])}
+        return uri, local_rows(self.spark, numbers, f"_uri string, {FILE_NO} int")
 
 
 class FileFormat(ABC):
@@ -145,6 +157,10 @@ class FileFormat(ABC):
     def read(self, batch: FileBatch) -> DataFrame:
         """The rows of files that have a header, with their file's number and their order in it."""
 
+    def probe_thoroughly(self, path: str) -> dict:
+        """Like :meth:`probe`, but also raise for damage that only a full read would meet."""
+        return self.probe(path)
+
     def interpret(self, probed: DataFrame) -> DataFrame:
         """Finish in Spark what :meth:`probe` found."""
         return probed
@@ -153,14 +169,13 @@ class FileFormat(ABC):
         """The column name for a header name."""
         return cleaned(name)
 
-    def inspect(self, files: DataFrame) -> DataFrame:
+    def inspect(self, files: DataFrame, thoroughly: bool = False) -> DataFrame:
         """Add each file's ``header``, its clean ``columns``, and the ``error`` that bars it."""
+        look_into = self.probe_thoroughly if thoroughly else self.probe
 
         def probe(file: dict) -> Iterator[dict]:
-            parts = file["parts"]
-            path = posixpath.join(file["path"], parts[0]) if parts else file["path"]
             try:
-                yield self.probe(path) if file["size_bytes"] else {}
+                yield look_into(file["first_part"] or file["path"]) if file["size_bytes"] else {}
             except Exception as error:
                 yield {"error": f"unreadable file: {error}"}
 
@@ -220,6 +235,10 @@ class DecodedGridFormat(TextGridFormat):
     def probe(self, path: str) -> dict:
         return {"header": next(self.decode(path), None)}
 
+    def probe_thoroughly(self, path: str) -> dict:
+        deque(self.decode(path), maxlen=0)
+        return self.probe(path)
+
     def read_cells(self, batch: FileBatch) -> DataFrame:
         def rows(file: dict) -> Iterator[dict]:
             try:

@@ -17,6 +17,7 @@ DELIMITER_NAMES = {",": "comma", ";": "semicolon", "|": "bar", "\t": "tab"}
 DEFAULT_DELIMITERS = tuple(DELIMITER_NAMES)
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_MAX_HEADER_LENGTH = 2**20
 
 
 def first_line(path: str) -> str | None:
@@ -62,7 +63,10 @@ class DelimitedFormat(TextGridFormat):
     delimiters: Sequence[str] = DEFAULT_DELIMITERS
 
     def probe(self, path: str) -> dict:
-        return {"layout": first_line(path)}
+        header = first_line(path)
+        if header and len(header) > _MAX_HEADER_LENGTH:
+            raise ValueError("the first line is too long to be a header")
+        return {"layout": header}
 
     def interpret(self, probed: DataFrame) -> DataFrame:
         line = F.col("layout")

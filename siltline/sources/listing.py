@@ -17,17 +17,15 @@ OTHER_EXTENSION = "other_extension"
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_LISTING = (
-    "path string, file_name string, size_bytes bigint, modified_ns bigint, parts array<string>"
-)
+_LISTING = "path string, file_name string, size_bytes bigint, modified_ns bigint, first_part string"
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The files of a folder, empty ones included. A missing folder has none.
 
     A subfolder ``<name>.parquet`` that a Spark job has finished writing counts as one file;
-    ``parts`` names its data files and is null for ordinary files. The folder is listed in a task
-    each time the result is evaluated.
+    ``first_part`` is one of its data files, and null for ordinary files. The folder is listed in a
+    task each time the result is evaluated.
     """
 
     def entries(row: dict) -> Iterator[dict]:
@@ -77,7 +75,8 @@ def _entry(path: str, name: str, size: int, modified: int) -> dict:
 
 def _finished_dataset(path: str, name: str) -> Iterator[dict]:
     members = {info.base_name: info for _, info in storage.list_folder(path) if info.is_file}
-    if SUCCESS_MARKER in members:
-        parts = sorted(part for part in members if not part.startswith(("_", ".")))
+    parts = [part for part in members if not part.startswith(("_", "."))]
+    if parts and SUCCESS_MARKER in members:
         size = sum(members[part].size for part in parts)
-        yield _entry(path, name, size, members[SUCCESS_MARKER].mtime_ns) | {"parts": parts}
+        entry = _entry(path, name, size, members[SUCCESS_MARKER].mtime_ns)
+        yield entry | {"first_part": f"{path}/{min(parts)}"}

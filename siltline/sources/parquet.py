@@ -33,11 +33,11 @@ class ParquetFormat(FileFormat):
         """One scan per distinct set of typed columns, however many files share it."""
         alike = defaultdict(list)
         for file in batch.files:
-            alike[file["layout"], bool(file["parts"])].append(file)
+            alike[file["layout"], bool(file["first_part"])].append(file)
         return union_sources(self._read_alike(batch.only(files)) for files in alike.values())
 
     def _read_alike(self, batch: FileBatch) -> DataFrame:
-        part = F.col("_metadata.file_name") if batch.files[0]["parts"] else F.lit("")
+        part = F.col("_metadata.file_name") if batch.files[0]["first_part"] else F.lit("")
         order = F.struct(part.alias("part"), "_metadata.row_index")
         reader = batch.spark.read.format("parquet")
         if self.schema:

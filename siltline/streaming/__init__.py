@@ -1 +1 @@
-"""Continuous counterparts of the batch loads, on Structured Streaming."""
+"""Counterparts of the batch loads on Structured Streaming, which resume from saved progress."""

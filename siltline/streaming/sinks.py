@@ -39,7 +39,10 @@ def drain(
 
 
 def append_once(table: Table, rows: DataFrame, label: str) -> None:
-    """Append a batch's rows, in place of what an earlier attempt at the same batch stored."""
+    """Append a batch's rows, in place of what an earlier attempt at the same batch stored.
+
+    The attempt is known by its segments, so resume a stopped stream before compacting its table.
+    """
     rows = widen_to(rows, table.evolve(rows.schema))
     earlier = [segment for segment in table.segments() if segment.startswith(f"{label}-")]
     table.append(rows, replacing=earlier, label=label)

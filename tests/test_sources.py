@@ -135,7 +135,14 @@ def test_parquet_under_a_declared_schema(lake, frame, read):
     assert_rows(rows, [(1, None), (2, "y")])
 
 
-def test_workbook_cells(put, read):
+def test_parquet_folders_of_many_parts_are_told_apart(spark, lake, read):
+    for first, name in ((0, "b 100%"), (3, "a+é")):
+        rows = spark.range(first, first + 3, numPartitions=3)
+        rows.write.parquet(lake.path(f"in/{name}.parquet"))
+    assert [row.id for row in read(ParquetFormat()).collect()] == [3, 4, 5, 0, 1, 2]
+
+
+def test_workbook_cells(spark, lake, put, read):
     def part(root, body):
         return f'<{root} xmlns="urn:sheet" xmlns:r="urn:links">{body}</{root}>'
 
@@ -170,6 +177,12 @@ def test_workbook_cells(put, read):
     ]
     assert_rows(read(WorkbookFormat()), expected)
 
+    put("in/a.xlsx", zipped(members | {"xl/strings.xml": part("sst", "")}))
+    with pytest.raises(Exception, match="unreadable file .*a.xlsx"):
+        read(WorkbookFormat()).collect()
+    inspected = WorkbookFormat().inspect(list_files(spark, lake.path("in")), thoroughly=True)
+    assert "unreadable" in inspected.first().error
+
 
 @pytest.mark.parametrize("file_format", [WorkbookFormat(), SasFormat(), ParquetFormat()])
 def test_an_unreadable_file_is_named(put, read, file_format):
