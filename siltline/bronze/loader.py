@@ -17,7 +17,7 @@ from siltline.functions.values import is_complete
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.merging import MergeCounts
 from siltline.lineage import FILE_DATE, FILE_NAME, ROW_ORDER, file_lineage
-from siltline.operators.sql import sql_text
+from siltline.operators.sql import is_one_of
 from siltline.session import materialize
 from siltline.sources.batch import FILE_NO, FileBatch
 from siltline.sources.listing import list_files, select_files
@@ -129,5 +129,4 @@ def _read(task: BronzeTask, batch: FileBatch) -> DataFrame:
 
 def _came_from(batch: FileBatch) -> Column:
     """True for stored rows with the name of one of these files. Parquet can skip data by it."""
-    names = ", ".join(sql_text(file[FILE_NAME]) for file in batch.files)
-    return F.expr(f"{FILE_NAME} IN ({names})")
+    return is_one_of(FILE_NAME, (file[FILE_NAME] for file in batch.files))

@@ -3,9 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from siltline.lake.tables import SEGMENT, Table, segments_of
+from siltline.lake.tables import Table, in_segments, segments_of
 from siltline.lineage import add_row_lineage
 from siltline.operators.schema import widen_to
 
@@ -24,6 +23,6 @@ def replace_files(table: Table, rows: DataFrame, redelivered: Column, clock: dat
     stored = table.read_with_segments()
     touched = [] if is_new else segments_of(stored.where(redelivered))
     if touched:
-        others = stored.where(F.col(SEGMENT).isin(touched) & ~redelivered)
+        others = stored.where(in_segments(touched) & ~redelivered)
         fresh = fresh.unionByName(others, allowMissingColumns=True)
     return table.append(fresh, replacing=touched)

@@ -5,6 +5,7 @@ job in a lakehouse of their own and return its result.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.tables import Table
 from siltline.operators.schema import widen_to
 from siltline.operators.snapshots import state_at
-from siltline.session import local_rows, qualify
+from siltline.session import local_rows, qualify, run_concurrently
 from siltline.sources.transfer import write_files
 
 ORDER_LINE_KEY = ["order_detail_id"]
@@ -52,8 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def attach_raw_tables(lake: Lakehouse, data_dir: str, *names: str) -> None:
     """Make tables of the data set the lakehouse's raw layer, without copying them."""
     folder = qualify(lake.spark, data_dir)
-    for name in names:
-        lake.table(f"raw.{name}").attach(f"{folder}/{name}.parquet")
+    jobs = [partial(lake.table(f"raw.{name}").attach, f"{folder}/{name}.parquet") for name in names]
+    run_concurrently(lake.spark, jobs)
 
 
 def study_directory(spark: SparkSession, data_dir: str) -> StudyDirectory:

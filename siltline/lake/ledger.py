@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siltline.functions.times import time_literal
-from siltline.lake.tables import SEGMENT, Table, segments_of
+from siltline.lake.tables import Table, in_segments, segments_of
 from siltline.operators.schema import widen_to
 
 PROCESSED = "processed"
@@ -64,7 +64,7 @@ class FileLedger:
         """Forget the entries that match, so that the next load takes their files again."""
         stored = self.table.read_with_segments()
         touched = segments_of(stored.where(condition))
-        others = stored.where(F.col(SEGMENT).isin(touched) & ~condition.eqNullSafe(True))
+        others = stored.where(in_segments(touched) & ~condition.eqNullSafe(True))
         self.table.append(others, replacing=touched)
 
     def _record(

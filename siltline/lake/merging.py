@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from siltline.functions.names import named
 from siltline.functions.values import row_uuid
-from siltline.lake.tables import SEGMENT, Table, segments_of
+from siltline.lake.tables import SEGMENT, Table, in_segments, segments_of
 from siltline.operators.broadcast import checked_side
 from siltline.operators.merge import (
     ACTION,
@@ -69,7 +69,7 @@ def delete_missing_keys(table: Table, source: DataFrame, keys: Mapping[str, str]
     if len(table.segments()) <= 1:
         return store_merged(table, marked)
     touched = segments_of(marked.where(F.col(ACTION) == DELETED))
-    concerned = marked.where(F.col(SEGMENT).isin(touched)).hint("rebalance", SEGMENT)
+    concerned = marked.where(in_segments(touched)).hint("rebalance", SEGMENT)
     return store_merged(table, concerned, segments=touched)
 
 
@@ -108,7 +108,7 @@ def _merge_into_segments(
     matching = stored.join(batch_keys, keys, "left_semi")
     touched = segments_of(matching.select(SEGMENT).union(stored.where(discard).select(SEGMENT)))
 
-    concerned = F.col(SEGMENT).isin(touched) & ~discard
+    concerned = in_segments(touched) & ~discard
     merged = merge((matching if few_keys else stored).where(concerned), batch, rules)
     if touched:
         merged = merged.hint("rebalance", SEGMENT)

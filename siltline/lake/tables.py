@@ -20,7 +20,7 @@ from siltline import storage
 from siltline.functions.casts import common_schema
 from siltline.functions.names import lowered
 from siltline.operators.schema import widen_to
-from siltline.operators.sql import sql_text
+from siltline.operators.sql import is_one_of, sql_text
 
 log = logging.getLogger(__name__)
 
@@ -155,10 +155,10 @@ class Table:
         written = self._write_segments(rows, location, label=label)
         for segment in replacing:
             if segment in written:
-                change = f"{_partition(segment)} SET LOCATION {sql_text(written.pop(segment))}"
+                self._point_segment(segment, written.pop(segment))
             else:
-                change = f"DROP {_partition(segment)}"
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+                self._require_external(self.name)
+                self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition(segment)}")
         self._add_segments(self.name, written)
         return self.spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
 
@@ -195,14 +195,23 @@ class Table:
     def _publish(
         self, schema: T.StructType, location: str, segments: Mapping[str, str] | None
     ) -> None:
-        """Define the table afresh, then give the new definition the table's name."""
+        """Point the table at other data, by a single change of location where that is enough."""
         if not self.exists():
             self._define(self.name, schema, location, segments)
             return
         self._require_external(self.name)
-        if segments is None and self.read_with_segments().schema == schema.toNullable():
+        same_columns = self.read().schema == schema.toNullable()
+        if same_columns and segments is None and not self.is_segmented():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
-            return
+        elif same_columns and segments and len(segments) == len(current := self.segments()) == 1:
+            self._point_segment(*current, *segments.values())
+        else:
+            self._swap_in(schema, location, segments)
+
+    def _swap_in(
+        self, schema: T.StructType, location: str, segments: Mapping[str, str] | None
+    ) -> None:
+        """Define the table afresh under another name, then exchange the two."""
         staged, previous = self.name + STAGED_SUFFIX, self.name + PREVIOUS_SUFFIX
         for leftover in filter(self.spark.catalog.tableExists, (staged, previous)):
             self._require_external(leftover)
@@ -226,6 +235,11 @@ class Table:
         )
         self._add_segments(name, segments or {})
 
+    def _point_segment(self, segment: str, location: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.name} {_partition(segment)} SET LOCATION {sql_text(location)}"
+        )
+
     def _add_segments(self, name: str, segments: Mapping[str, str]) -> None:
         clauses = [f"{_partition(key)} LOCATION {sql_text(path)}" for key, path in segments.items()]
         if clauses:
@@ -237,6 +251,11 @@ def segments_of(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(SEGMENT).distinct().collect()]
 
 
+def in_segments(segments: Collection[str]) -> Column:
+    """True for the rows of these segments. A scan with this filter opens no other."""
+    return is_one_of(SEGMENT, segments)
+
+
 def _new_segment(label: str) -> Column:
     return F.concat(F.lit(f"{label}-"), F.floor(F.spark_partition_id() / TASKS_PER_SEGMENT))
 

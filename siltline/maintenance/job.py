@@ -24,6 +24,7 @@ class Upkeep:
 
     table_name: str
     statistics: bool = False
+    statistics_per_column: bool = True
     cluster_by: Sequence[str] = ()
     compact: bool = False
     cache: bool = False
@@ -86,11 +87,12 @@ def fill_cache(lake: Lakehouse, table_names: Sequence[str]) -> dict[str, Outcome
 
 
 def _maintain(lake: Lakehouse, upkeep: Upkeep) -> dict[str, Outcome]:
+    measure = partial(analyze, per_column=upkeep.statistics_per_column)
     # Statistics come last, as a rewrite resets them.
     actions = {
         "clustering": (upkeep.cluster_by, partial(cluster, columns=upkeep.cluster_by)),
         "compaction": (upkeep.compact and not upkeep.cluster_by, compact),
-        "statistics": (upkeep.statistics, analyze),
+        "statistics": (upkeep.statistics, measure),
     }
     return {
         name: _attempt(lake, upkeep.table_name, action) if wanted else Outcome(SKIPPED)

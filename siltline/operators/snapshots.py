@@ -11,6 +11,7 @@ from siltline.functions.times import time_literal
 from siltline.lineage import FILE_DATE, INGESTED_AT
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.ranking import keep_latest
+from siltline.operators.sql import is_one_of
 
 # A longer list of versions is not worth handing to the scan; the join filters either way.
 _MAX_PUSHED_VERSIONS = 1000
@@ -65,5 +66,5 @@ def _among_versions(versions: DataFrame) -> Column:
     if data_type == "string":
         listed = versions.distinct().limit(_MAX_PUSHED_VERSIONS + 1).collect()
         if len(listed) <= _MAX_PUSHED_VERSIONS:
-            return named(name).isin([row[0] for row in listed])
+            return is_one_of(name, (text for (text,) in listed if text is not None))
     return F.lit(True)

@@ -1,8 +1,9 @@
-"""Running SQL text from task settings."""
+"""Writing values into SQL text, and running the SQL text of task settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltline.functions.names import quoted
 
@@ -14,6 +15,12 @@ def sql_text(value: str) -> str:
     return f"'{value.translate(_ESCAPES)}'"
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """Like ``isin``, but a list of thousands is handed to Spark in one call."""
+    listed = ", ".join(map(sql_text, texts))
+    return F.expr(f"{quoted(column)} IN ({listed})" if listed else "false")
+
+
 def run_sql(
     spark: SparkSession, query: str, tables: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:

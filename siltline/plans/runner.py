@@ -26,6 +26,7 @@ from siltline.plans.table_tasks import (
 )
 from siltline.plans.transformation import TransformationTask, run_transformation
 from siltline.session import run_concurrently
+from siltline.streaming.job import StreamTask, run_stream
 
 DISABLED = "Disabled"
 
@@ -38,6 +39,7 @@ _JOBS = {
     MaintenanceTask: maintain,
     MirrorTask: run_mirror,
     ReportTask: run_reports,
+    StreamTask: run_stream,
     TransformationTask: run_transformation,
 }
 

@@ -20,6 +20,8 @@ from siltline.plans.transformation import TransformationTask
 from siltline.sources.delimited import DEFAULT_DELIMITERS
 from siltline.sources.documents import PathMapping
 from siltline.sources.jdbc import JdbcSource
+from siltline.streaming.job import StreamTask
+from siltline.streaming.loads import LandingStream
 from siltline.transform.mirror import Mirror
 
 type Settings = Mapping[str, Any]
@@ -32,6 +34,7 @@ type Task = (
     | MaintenanceTask
     | MirrorTask
     | ReportTask
+    | StreamTask
     | TransformationTask
 )
 
@@ -44,6 +47,8 @@ def parse_task(task_path: str, settings: Settings) -> Task:
         if "stages" in settings:
             raw_layer = settings.get("raw_layer", TransformationTask.raw_layer)
             return TransformationTask(task_path, settings["stages"], raw_layer)
+        if "stream" in settings:
+            return _stream_task(task_path, settings["stream"])
         if "mirror" in settings:
             return _mirror_task(task_path, settings["mirror"])
         if "reports" in settings:
@@ -128,6 +133,16 @@ def _collection(source: Settings) -> Collection:
     )
 
 
+def _stream_task(task_path: str, settings: Settings) -> StreamTask:
+    return StreamTask(
+        task_path,
+        LandingStream(settings["file_path"], settings["table_name"]),
+        settings["schema"],
+        keys=_names(settings.get("key_column_list")),
+        version=settings.get("version_column"),
+    )
+
+
 def _mirror_task(task_path: str, settings: Settings) -> MirrorTask:
     mirror = Mirror(
         settings["table_name"],

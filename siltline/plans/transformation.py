@@ -135,9 +135,9 @@ class _Stages:
         publish_study_reports(self.lake, self._directory)
 
     def maintenance(self) -> None:
-        """Statistics for everything stored. The tables are freshly written and need no rewrite."""
+        """The sizes that joins are planned by. Freshly written tables need no rewrite."""
         tables = [
-            Upkeep(f"{layer}.{name}", statistics=True)
+            Upkeep(f"{layer}.{name}", statistics=True, statistics_per_column=False)
             for layer in ("transformed", "curated", "reporting")
             for name in self.lake.table_names(layer)
         ]

@@ -4,7 +4,7 @@ A stream has a fixed schema and takes each path once. Drifting columns and redel
 the work of the batch load.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,7 +17,6 @@ from siltline.functions.file_names import scanned
 from siltline.functions.values import is_complete
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.merging import merge_into
-from siltline.lake.run_log import utc_now
 from siltline.lineage import add_row_lineage, file_lineage
 from siltline.operators.merge import MergeRules
 from siltline.sources.documents import PathMapping, flatten_documents, unreadable_documents
@@ -55,7 +54,7 @@ class LandingStream:
 
 
 def stream_json_lines(
-    lake: Lakehouse, landing: LandingStream, schema: str, clock: Callable[[], datetime] = utc_now
+    lake: Lakehouse, landing: LandingStream, schema: str, clock: datetime
 ) -> None:
     """Append each new JSON-lines file to a bronze table exactly once, with lineage."""
     reader = JsonLinesFormat(schema)
@@ -63,7 +62,7 @@ def stream_json_lines(
     lines = landing.read(lake, "json", "value string").withColumns(origin)
 
     def store(batch: DataFrame, label: str) -> None:
-        append_once(lake.table(landing.table_name), add_row_lineage(batch, clock()), label)
+        append_once(lake.table(landing.table_name), add_row_lineage(batch, clock), label)
 
     drain(lake, landing.table_name, reader.parse(lines, reader.declared_schema()), store)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline import dataset
-from siltline.bronze.queries import DEVICE_COLUMNS, DEVICE_MEMBERS, DEVICES
-from siltline.dataset import JULY
+from siltline.bronze.queries import DEVICE_COLUMNS, DEVICE_MEMBERS, DEVICES, NEXT_DAY
+from siltline.dataset import JULY, LOAD_DAY
 from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
 from siltline.streaming.loads import LandingStream, stream_json_lines
@@ -16,9 +16,9 @@ def stream_landing_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     landing = LandingStream(DEVICES.folder, DEVICES.table_name)
     is_early = F.col("modified_at") < time_literal(JULY)
-    for arrived in (is_early, ~is_early):
+    for arrived, clock in ((is_early, JULY), (~is_early, LOAD_DAY)):
         dataset.restore_folders(lake, data_dir, landing.folder, only=arrived)
-        stream_json_lines(lake, landing, DEVICE_MEMBERS)
-    stream_json_lines(lake, landing, DEVICE_MEMBERS)
+        stream_json_lines(lake, landing, DEVICE_MEMBERS, clock)
+    stream_json_lines(lake, landing, DEVICE_MEMBERS, NEXT_DAY)
     columns = f"{DEVICE_COLUMNS}, raw_changestatus string"
     return dataset.read_as(lake.table(landing.table_name), columns)

@@ -41,6 +41,7 @@ def test_the_kind_of_task_follows_from_its_settings():
         "extract/reports.yml": "LibraryTask",
         "extract/bundles.yml": "ArchiveTask",
         "bronze/customers.yml": "BronzeTask",
+        "stream.yml": "StreamTask",
         "maintenance.yml": "MaintenanceTask",
         "transformation.yml": "TransformationTask",
     }

@@ -1,6 +1,7 @@
 """Streams across restarts and replays."""
 
 import os
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -8,32 +9,35 @@ from pyspark.errors import StreamingQueryException
 
 from siltline.extract.landing import land
 from siltline.lake.tables import Table
-from siltline.streaming.loads import LandingStream, stream_json_lines, stream_row_versions
+from siltline.streaming.job import StreamTask, run_stream
+from siltline.streaming.loads import LandingStream
 from siltline.streaming.studies import stream_moves
 from tests.support import assert_rows
 
 LANDING = LandingStream("raw/in", "bronze.rows")
+NOON = datetime(2025, 1, 15, 12)
 
 
-def stop_after_storing():
-    """Ends the stream once a batch is stored but before Spark has recorded that."""
-    append = Table.append
+def stop_after(method: str):
+    """Ends the stream once a table method has stored a batch, before Spark has recorded that."""
+    store = getattr(Table, method)
 
-    def append_and_stop(*args, **options):
-        append(*args, **options)
+    def store_and_stop(*args, **options):
+        store(*args, **options)
         raise OSError("power cut")
 
-    return patch.object(Table, "append", append_and_stop)
+    return patch.object(Table, method, store_and_stop)
 
 
 def test_each_file_is_appended_once_despite_a_replay(lake, put):
+    task = StreamTask("lines", LANDING, "n int")
     put("raw/in/a+b 20240101_20240202.JSON", '{"n": 1}\n{"n": 1}')
     put("raw/in/other.txt", '{"n": 9}')
-    with stop_after_storing(), pytest.raises(StreamingQueryException, match="power cut"):
-        stream_json_lines(lake, LANDING, "n int")
+    with stop_after("append"), pytest.raises(StreamingQueryException, match="power cut"):
+        run_stream(lake, task, NOON)
     os.utime(put("raw/in/ancient.json", '{"n": 2}'), (86_400, 86_400))
     for _ in range(2):
-        stream_json_lines(lake, LANDING, "n int")
+        run_stream(lake, task, NOON)
     rows = lake.table("bronze.rows").read().select("n", "raw_filename", "raw_fileloaddate")
     assert_rows(
         rows, [*[(1, "a+b 20240101_20240202.JSON", "20240202")] * 2, (2, "ancient.json", "")]
@@ -42,14 +46,12 @@ def test_each_file_is_appended_once_despite_a_replay(lake, put):
 
 def test_an_older_version_never_overwrites_a_newer_one(lake, frame):
     ddl = "k int, version int, v string"
-    newer, older = frame(ddl, (1, 5, None), (2, 1, "a")), frame(
-        ddl, (1, 4, "x"), (2, 2, "a"), (None, 3, "b")
-    )
-    land(newer, lake.path("raw/in/1.parquet"))
-    with stop_after_storing(), pytest.raises(StreamingQueryException, match="power cut"):
-        stream_row_versions(lake, LANDING, newer.schema, ["k"], "version")
-    land(older, lake.path("raw/in/2.parquet"))
-    stream_row_versions(lake, LANDING, newer.schema, ["k"], "version")
+    task = StreamTask("versions", LANDING, ddl, ["k"], "version")
+    land(frame(ddl, (1, 5, None), (2, 1, "a")), lake.path("raw/in/1.parquet"))
+    with stop_after("replace"), pytest.raises(StreamingQueryException, match="power cut"):
+        run_stream(lake, task, NOON)
+    land(frame(ddl, (1, 4, "x"), (2, 2, "a"), (None, 3, "b")), lake.path("raw/in/2.parquet"))
+    run_stream(lake, task, NOON)
     assert_rows(lake.table("bronze.rows").read(), [(1, 5, None), (2, 2, "a")])
     assert_rows(lake.table(LANDING.reject_table).read(), [(None, 3, "b")])
 
