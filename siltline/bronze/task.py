@@ -63,6 +63,8 @@ class BronzeTask:
             raise ValueError("an incremental load needs key columns")
         if not self.delimiters or not all(self.delimiters):
             raise ValueError("delimiters must not be empty")
+        if self.max_batch_files < 1:
+            raise ValueError("a batch holds at least one file")
         split_table_name(self.table_name)
         self.file_format()
 

@@ -1,21 +1,26 @@
 """Fetching files and archives from a document library into a landing folder."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.ledger import processed_folder
-from siltline.session import materialize
 from siltline.sources.archives import AS_IS, name_members, read_archives, unpack_members
 from siltline.sources.listing import list_files, select_files
 from siltline.sources.transfer import copy_files, with_content_hash
 
+log = logging.getLogger(__name__)
+
 NEW_FILES = "new_files"
 ALL_FILES = "all_files"
 
+UNREADABLE_ARCHIVES = "control.unreadable_archives"
+
 
 @dataclass(frozen=True)
 class LibraryTask:
@@ -42,15 +47,6 @@ class ArchiveTask:
     member_extension: str = ""
 
 
-@dataclass(frozen=True)
-class Expansion:
-    """The members that a run found, how many it wrote, and the archives it could not read."""
-
-    members: DataFrame
-    files_written: int
-    unreadable: DataFrame
-
-
 def fetch_library(
     lake: Lakehouse, task: LibraryTask, clock: datetime, history_of: str | None = None
 ) -> int:
@@ -67,22 +63,31 @@ def fetch_library(
         return copy_files(files, lake.path(task.landing_folder))
 
 
-def expand_library(lake: Lakehouse, task: ArchiveTask, clock: datetime) -> Expansion:
-    """Unpack a library's archives. A damaged one is reported and stops no other.
+def expand_library(lake: Lakehouse, task: ArchiveTask, clock: datetime) -> int:
+    """Unpack a library's archives, and return how many files were written.
 
     A member that is already in place with the same content is not written again, so a repeated
     run does not look like a redelivery to the load that follows.
     """
     with lake.run_log.run(task.task_path, clock):
         target = lake.path(task.landing_folder)
-        archives = select_files(list_files(lake.spark, lake.path(task.library_folder)), "", "zip")
-        contents = read_archives(archives)
-        members = materialize(name_members(contents.members, task.naming, task.member_extension))
+        members = library_members(lake, task.library_folder, clock)
         in_place = with_content_hash(list_files(lake.spark, target, recursive=True)).select(
             F.substr("path", F.lit(len(target) + 2)).alias("output_path"), "content_sha256"
         )
-        written = unpack_members(members, target, skip=in_place)
-        return Expansion(members, written, contents.unreadable)
+        chosen = name_members(members, task.naming, task.member_extension)
+        return unpack_members(chosen, target, skip=in_place)
+
+
+def library_members(lake: Lakehouse, library_folder: str, clock: datetime) -> DataFrame:
+    """The members of a library's zip files. A damaged one is recorded and stops no other."""
+    listed = list_files(lake.spark, lake.path(library_folder))
+    contents = read_archives(select_files(listed, "", "zip"))
+    if not contents.unreadable.isEmpty():
+        run = {"library_folder": F.lit(library_folder), "run_time": time_literal(clock)}
+        lake.table(UNREADABLE_ARCHIVES).append(contents.unreadable.withColumns(run))
+        log.warning("%s has unreadable archives; see %s", library_folder, UNREADABLE_ARCHIVES)
+    return contents.members
 
 
 def _processed_names(lake: Lakehouse, landing_folder: str) -> DataFrame:

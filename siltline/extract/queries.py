@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from siltline import dataset
 from siltline.dataset import DAY_AFTER, LOAD_DAY, ORDER_LINE_COLUMNS, QUARTER_ENDS, YEAR_END
 from siltline.extract.job import Collection, ExtractTask, Landing, extract
-from siltline.extract.library import ALL_FILES, NEW_FILES, LibraryTask, fetch_library
+from siltline.extract.library import (
+    ALL_FILES,
+    NEW_FILES,
+    LibraryTask,
+    fetch_library,
+    library_members,
+)
 from siltline.extract.marks import log_landed_marks
 from siltline.functions.times import TIMESTAMP
 from siltline.lake.lakehouse import Lakehouse
@@ -19,7 +25,7 @@ from siltline.operators.schema import union_sources
 from siltline.session import run_concurrently
 from siltline.sources import archives
 from siltline.sources.documents import PathMapping
-from siltline.sources.listing import list_files, select_files
+from siltline.sources.listing import list_files
 from siltline.sources.transfer import with_content_hash
 
 EXTRACT_RUNS = (*QUARTER_ENDS, DAY_AFTER)
@@ -122,8 +128,7 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the library's archives under all three namings, and describe the members."""
     lake = dataset.lake_with_folders(spark, data_dir, "library/archives")
-    listed = select_files(list_files(spark, lake.path("library/archives")), "", "zip")
-    members = archives.read_archives(listed).members
+    members = library_members(lake, "library/archives", LOAD_DAY)
 
     def expand(naming: str, member_extension: str) -> DataFrame:
         chosen = archives.name_members(members, naming, member_extension)

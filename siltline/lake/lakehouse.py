@@ -16,6 +16,8 @@ from siltline.lake.tables import PREVIOUS_SUFFIX, STAGED_SUFFIX, Table
 from siltline.operators.sql import sql_text
 from siltline.session import qualify, shared_folder
 
+LAYERS = ("bronze", "transformed", "curated", "reporting")
+
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
 
@@ -64,6 +66,12 @@ class Lakehouse:
         with self._creating:
             return FileLedger(self.table("control.processed_files"))
 
+    def prepare(self) -> list[Table]:
+        """Create the usual layers and the control tables now, and return the latter."""
+        for layer in LAYERS:
+            self._database(layer)
+        return [self.marks.table, self.ledger.table]
+
     def path(self, location: str) -> str:
         """A location from task settings in full: a URI as it is, anything else below the root."""
         if storage.split_uri(location)[0]:

@@ -99,7 +99,7 @@ class Table:
         if wanted[: len(current)].simpleString() != current.simpleString():
             self.replace(widen_to(self.read(), wanted))
         elif added := wanted[len(current) :]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+            self._add_columns(added)
         return wanted
 
     def add_column(
@@ -122,10 +122,14 @@ class Table:
         if after is not None:
             place = [known.lower() for known in schema.names].index(after.lower()) + 1
         metadata = {"comment": comment} if comment else None
-        fields = list(schema)
-        fields.insert(place, T.StructField(name, T.DataType.fromDDL(data_type), True, metadata))
-        segments = _by_segment(self._data_folders()) if self.is_segmented() else None
-        self._publish(T.StructType(fields), self._details()["location"], segments)
+        column = T.StructField(name, T.DataType.fromDDL(data_type), True, metadata)
+        if place == len(schema):
+            self._add_columns(T.StructType([column]))
+        else:
+            # Spark cannot place a column in a Parquet table, so the table is defined afresh.
+            segments = _by_segment(self._data_folders()) if self.is_segmented() else None
+            placed = T.StructType([*schema[:place], column, *schema[place:]])
+            self._publish(placed, self._details()["location"], segments)
         log.info("%s gained the column %s", self.name, name)
         return True
 
@@ -235,6 +239,9 @@ class Table:
         )
         self._add_segments(name, segments or {})
 
+    def _add_columns(self, columns: T.StructType) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns.toDDL()})")
+
     def _point_segment(self, segment: str, location: str) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.name} {_partition(segment)} SET LOCATION {sql_text(location)}"

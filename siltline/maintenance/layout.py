@@ -86,9 +86,12 @@ def _with_z_position(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Interleave the bits of each column's rank. Ranks, unlike values, are evenly spread."""
     bits = min(_RANK_BITS, 63 // len(columns))
     ranks = [f"_rank{place}" for place in range(len(columns))]
+    value_counts = rows.agg(*(F.count(named(column)) for column in columns)).first()
     ranked = rows
-    for column, rank in zip(columns, ranks):
-        ranked = _with_rank(ranked, rows, column, rank, bits)
+    for column, count, rank in zip(columns, value_counts, ranks):
+        share = min(1.0, (_SAMPLES_PER_RANGE << bits) / max(count, 1))
+        starts = _range_starts(rows.select(named(column)).sample(share, seed=0), bits)
+        ranked = _with_rank(ranked, named(column), starts, rank, bits)
     interleaved = " + ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + place})"
         for place, rank in enumerate(ranks)
@@ -97,21 +100,19 @@ def _with_z_position(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.withColumn("_position", F.expr(interleaved)).drop(*ranks)
 
 
-def _with_rank(rows: DataFrame, table: DataFrame, column: str, rank: str, bits: int) -> DataFrame:
-    """Find each value's range by binary search in a sorted sample, which works for any type."""
-    value = named(column)
-    sample = (
-        table.select(value)
-        .where(value.isNotNull())
-        .orderBy(F.rand(seed=0))
-        .limit(_SAMPLES_PER_RANGE << bits)
-        .agg(F.sort_array(F.collect_list(value)).alias("values"))
-    )
+def _range_starts(sample: DataFrame, bits: int) -> Column:
+    """The values that divide a sample of a few thousand into ``2**bits`` equal ranges."""
+    ordered = sample.agg(F.sort_array(F.collect_list(sample[0])).alias("values"))
     places = F.sequence(F.lit(0), F.lit((1 << bits) - 1))
     starts = F.transform(
         places, lambda place: F.get("values", F.shiftright(place * F.array_size("values"), bits))
     )
-    rows = rows.withColumns({"_starts": sample.select(starts).scalar(), rank: F.lit(0)})
+    return ordered.select(starts).scalar()
+
+
+def _with_rank(rows: DataFrame, value: Column, starts: Column, rank: str, bits: int) -> DataFrame:
+    """Find each value's range by binary search, which works for any type. Null is lowest."""
+    rows = rows.withColumns({"_starts": starts, rank: F.lit(0)})
     for bit in reversed(range(bits)):
         candidate = F.col(rank) + (1 << bit)
         reached = F.get("_starts", candidate) <= value

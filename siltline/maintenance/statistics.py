@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from siltline.functions.names import named, quoted
 from siltline.functions.times import format_time
 from siltline.lake.tables import Table
-from siltline.operators.aggregates import estimate_distinct
+from siltline.operators.aggregates import distinct_estimate, distinct_sketch, summarised_in_lots
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
@@ -26,25 +26,38 @@ def analyze(table: Table, per_column: bool = True) -> None:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its nulls, range, longest value and estimated distinct values.
 
-    The table is scanned once, and each task sends on a single summary.
+    The table is scanned once. Nested values are profiled as their JSON text.
     """
-    summary = rows.agg(F.array(*map(_profile, rows.schema)).alias("columns"))
-    return summary.select(F.inline("columns"))
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED)]
+    flat = rows.withColumns({name: F.to_json(named(name)) for name in nested})
+    summaries = summarised_in_lots(flat, [], *map(_summary, flat.schema))
+    profiles = summaries.agg(F.array(*map(_profile, flat.schema)).alias("columns"))
+    return profiles.select(F.inline("columns"))
+
+
+def _summary(field: T.StructField) -> Column:
+    value = named(field.name)
+    has_length = isinstance(field.dataType, (T.StringType, T.BinaryType))
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.count_if(value.isNull()).alias("nulls"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        (F.max(F.length(value)) if has_length else F.lit(None).cast("int")).alias("longest"),
+        distinct_sketch(value).alias("sketch"),
+    ).alias(field.name)
 
 
 def _profile(field: T.StructField) -> Column:
-    value, data_type = named(field.name), field.dataType
-    if isinstance(data_type, _NESTED):
-        value, data_type = F.to_json(value), T.StringType()
-    has_length = isinstance(data_type, (T.StringType, T.BinaryType))
+    summary = named(field.name)
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        _as_text(F.min(value), data_type).alias("min_value"),
-        _as_text(F.max(value), data_type).alias("max_value"),
-        (F.max(F.length(value)) if has_length else F.lit(None).cast("int")).alias("max_length"),
-        estimate_distinct(value).alias("distinct_estimate"),
+        F.coalesce(F.sum(summary["rows"]), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(summary["nulls"]), F.lit(0)).alias("null_count"),
+        _as_text(F.min(summary["least"]), field.dataType).alias("min_value"),
+        _as_text(F.max(summary["greatest"]), field.dataType).alias("max_value"),
+        F.max(summary["longest"]).alias("max_length"),
+        distinct_estimate(summary["sketch"]).alias("distinct_estimate"),
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siltline.functions.names import named
@@ -11,6 +11,9 @@ from siltline.functions.values import all_of
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Quantiles are off by at most a thousandth of the rows, which keeps their sketches small.
+QUANTILE_ACCURACY = 1000
+_LOTS = 256
 
 
 def count_keys(
@@ -43,13 +46,37 @@ def count_keys(
     )
 
 
-def estimate_distinct(*parts: Column) -> Column:
-    """An aggregate that estimates the number of distinct combinations without a null.
+def summarised_in_lots(rows: DataFrame, groups: Sequence[str], *summaries: Column) -> GroupedData:
+    """Summarise per group and lot of tasks, and return the summaries grouped for a last merge.
 
-    Only a sketch of a few kilobytes is shuffled per group and task.
+    A sketch has kilobytes and every task makes one, which on a large table is too much for the
+    one task that finishes a group.
     """
+    lot = F.pmod(F.spark_partition_id(), _LOTS).alias("_lot")
+    per_lot = rows.select("*", lot).groupBy(*map(named, groups), "_lot").agg(*summaries)
+    return per_lot.groupBy(*map(named, groups))
+
+
+def distinct_sketch(*parts: Column) -> Column:
+    """An aggregate that sketches the distinct combinations without a null."""
     fingerprint = F.when(all_of(part.isNotNull() for part in parts), F.xxhash64(*parts))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS))
+    return F.hll_sketch_agg(fingerprint, _SKETCH_BITS)
+
+
+def distinct_estimate(sketches: Column) -> Column:
+    """An aggregate that merges such sketches into an estimated count."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def estimate_keys(
+    rows: DataFrame, groups: Sequence[str], complete: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Like :func:`count_keys`, but from sketches, so that no key is shuffled."""
+    sketches = [distinct_sketch(*map(named, key)).alias(name) for name, key in complete.items()]
+    return summarised_in_lots(rows, groups, F.count("*").alias("_rows"), *sketches).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+        *(distinct_estimate(named(name)).alias(name) for name in complete),
+    )
 
 
 def rate_per_group(
@@ -70,7 +97,7 @@ def cut_points(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """
     shares = [cut / ranges for cut in range(1, ranges)]
     summary = rows.agg(
-        F.percentile_approx(named(column), shares).alias("cuts"),
+        F.percentile_approx(named(column), shares, QUANTILE_ACCURACY).alias("cuts"),
         F.count(named(column)).alias("value_count"),
     )
     return summary.select(F.posexplode("cuts").alias("place", "cut_value"), "value_count").select(

@@ -74,7 +74,7 @@ def merge(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """The target's rows after the merge, each with the ``merge_action`` that it underwent.
 
     Deleted rows are still listed, so that they can be counted. A column that the batch lacks
-    keeps its value on updates and is null on inserts.
+    keeps its value on updates and is null on inserts. The batch is cast to the target's types.
 
     Each side is shuffled once. Repeats of a key are thinned before that shuffle and rows with a
     null key bypass it, so neither can swamp a task.

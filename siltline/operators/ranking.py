@@ -10,6 +10,8 @@ from siltline.functions.values import blank_to_null, composite_key
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 4096
+# Only the lowest sixty-fourth of all hashes competes to become a cut point.
+_CANDIDATE_HASH_LIMIT = -(2**63) + 2**58
 
 
 def top_per_group(
@@ -83,12 +85,17 @@ def fill_surrogate_key(
 
 
 def _cut_points(tagged: DataFrame) -> DataFrame:
-    """Draw a few rows per shuffle partition by their hash. A group drawn once is not large."""
+    """Draw a few rows per shuffle partition. A group that is drawn only once is not large.
+
+    Rows fall into lots by their hash and the least of each lot is drawn. A plain top-n would send
+    n rows from every task to a single one.
+    """
     partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    draw = F.xxhash64("_group", "_order")
+    candidates = tagged.where(draw < _CANDIDATE_HASH_LIMIT).withColumn("_lot", F.pmod(draw, lots))
     return (
-        tagged.select("_group", "_order", F.xxhash64("_group", "_order").alias("_draw"))
-        .orderBy("_draw", "_group", "_order")
-        .limit(min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+        keep_first(candidates, ["_lot"], [draw, F.col("_group"), F.col("_order")])
         .groupBy("_group")
         .agg(F.collect_list("_order").alias("_cuts"))
         .where(F.array_size("_cuts") > 1)

@@ -41,7 +41,8 @@ def repair_from_full_extract(
 
     Increments miss rows that are committed behind the mark, changes that leave the mark column
     alone, and deletes. The whole source is therefore landed and merged like any increment, so
-    that rows which were right keep their lineage, and the keys that it lacks are then deleted.
+    that rows which were right keep their lineage, and the keys that it lacks are then deleted. So
+    are the rows without a key.
     """
     if target.load_type != INCREMENTAL:
         raise ValueError("only a keyed table can be repaired")

@@ -64,6 +64,7 @@ def run_transformation(
     to let someone look at a layer before the next is built on it.
     """
     with lake.run_log.run(task.task_path, clock):
+        lake.prepare()
         paths = {stage: f"{task.task_path}#{stage}" for stage in task.stages}
         completed = lake.run_log.read(clock).where(
             F.col("task_path").isin(*paths.values()) & (F.col("run_status") == COMPLETED)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lineage import ROW_ID
-from siltline.operators.schema import union_sources
 from siltline.session import local_rows
 
 _PREVIEW = f"table_name string, row_no int, {ROW_ID} string, row_json string"
@@ -13,17 +12,15 @@ _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def preview_layer(lake: Lakehouse, layer: str, rows_per_table: int = 20) -> DataFrame:
-    """Some rows of each of a layer's tables as JSON, with their row id where they have one."""
+    """Some rows of each of a layer's tables as JSON, with their row id where they have one.
 
-    def preview(name: str) -> DataFrame:
-        rows = lake.table(f"{layer}.{name}").read().limit(rows_per_table)
-        shown = rows.agg(F.collect_list(F.to_json(F.struct("*"), _WHOLE_TIMES)).alias("rows"))
-        return shown.select(F.posexplode("rows").alias("place", "row_json")).select(
-            F.lit(name).alias("table_name"),
-            (F.col("place") + 1).alias("row_no"),
-            F.get_json_object("row_json", f"$.{ROW_ID}").alias(ROW_ID),
-            "row_json",
-        )
-
-    nothing = local_rows(lake.spark, [], _PREVIEW)
-    return union_sources([nothing, *map(preview, lake.table_names(layer))])
+    The rows are fetched at once: ``take`` stops at the first file that has enough of them, where
+    a limit inside a larger plan would open every file.
+    """
+    shown = []
+    for name in lake.table_names(layer):
+        rows = lake.table(f"{layer}.{name}").read()
+        row_id = F.col(ROW_ID) if ROW_ID in rows.columns else F.lit(None)
+        first = rows.select(row_id, F.to_json(F.struct("*"), _WHOLE_TIMES)).take(rows_per_table)
+        shown += [(name, place, *row) for place, row in enumerate(first, 1)]
+    return local_rows(lake.spark, shown, _PREVIEW)

@@ -22,7 +22,7 @@ from siltline.dataset import OCTOBER
 from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lineage import FILE_NAME
-from siltline.operators.aggregates import count_keys, estimate_distinct
+from siltline.operators.aggregates import count_keys, estimate_keys
 from siltline.operators.snapshots import loaded_before
 from siltline.quality import audits, thresholds
 from siltline.quality.preview import preview_layer
@@ -82,13 +82,9 @@ def count_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered study name, its rows and estimates of its subjects, forms and questions."""
     keys = {"subjects": SUBJECT_KEY, "forms": KEY_WITHIN_STUDY[:4], "questions": KEY_WITHIN_STUDY}
-    estimates = [estimate_distinct(*map(F.col, key)).alias(name) for name, key in keys.items()]
-    return (
-        dataset.read_table(spark, data_dir, "scale_responses")
-        .where(delivered_study_name().isNotNull())
-        .groupBy(delivered_study_name().alias("source_name"))
-        .agg(F.count("*").alias("row_count"), *estimates)
-    )
+    stack = dataset.read_table(spark, data_dir, "scale_responses")
+    with_name = stack.withColumn("source_name", delivered_study_name())
+    return estimate_keys(with_name.where("source_name IS NOT NULL"), ["source_name"], keys)
 
 
 def reconcile_by_study(spark: SparkSession, data_dir: str) -> DataFrame:

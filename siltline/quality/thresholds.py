@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.curation.assessments import SCORE_COLUMNS, TEST_KEY, with_measures
+from siltline.operators.aggregates import QUANTILE_ACCURACY
 from siltline.operators.broadcast import broadcast_if_small
 
 LIMIT_KEY = ["test_name", "measure"]
@@ -28,8 +29,8 @@ def learn_limits(training: DataFrame, tail_share: float = 0.01) -> DataFrame:
     value = F.col("value")
     return training.groupBy(*LIMIT_KEY).agg(
         F.count("*").alias("train_count"),
-        F.percentile_approx(value, tail_share).alias("low_limit"),
-        (0.0 - F.percentile_approx(-value, tail_share)).alias("high_limit"),
+        F.percentile_approx(value, tail_share, QUANTILE_ACCURACY).alias("low_limit"),
+        (0.0 - F.percentile_approx(-value, tail_share, QUANTILE_ACCURACY)).alias("high_limit"),
     )
 
 

@@ -42,8 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = configured or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='siltline-')}")
     return spark.sparkContext.getCheckpointDir()

@@ -4,13 +4,12 @@ Members are listed in tasks, named and chosen in Spark, and then streamed to the
 another set of tasks. Their bytes are never shuffled or held whole.
 """
 
-import logging
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltline import storage
@@ -20,8 +19,6 @@ from siltline.session import materialize
 from siltline.sources.per_file import map_files, spread
 from siltline.sources.transfer import sha256_of, write_stream
 
-log = logging.getLogger(__name__)
-
 AS_IS = "as_is"
 RENAME = "rename"
 APPEND = "append"
@@ -52,11 +49,7 @@ def read_archives(archives: DataFrame) -> ArchiveContents:
 
     listed = spread(archives.select("path", F.col("file_name").alias("archive_name")))
     columns = "member_name string, size_bytes bigint, content_sha256 string, error string"
-    damaged = Observation()
-    found = map_files(listed, members, columns).hint("rebalance")
-    found = materialize(found.observe(damaged, F.count("error").alias("archives")))
-    if damaged.get["archives"]:
-        log.warning("%d archives could not be read", damaged.get["archives"])
+    found = materialize(map_files(listed, members, columns).hint("rebalance"))
     is_sound = F.col("error").isNull()
     return ArchiveContents(
         found.where(is_sound).drop("error"), found.where(~is_sound).select("archive_name", "error")

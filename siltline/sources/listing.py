@@ -69,8 +69,8 @@ def top_files_per_folder(
     return top_per_group(found, ["folder_path"], [order_by, F.col("file_name")], limit, "list_no")
 
 
-def _entry(path: str, name: str, size: int, modified: int) -> dict:
-    return {"path": path, "file_name": name, "size_bytes": size, "modified_ns": modified}
+def _entry(path: str, name: str, size: int, modified: int | None) -> dict:
+    return {"path": path, "file_name": name, "size_bytes": size, "modified_ns": modified or 0}
 
 
 def _finished_dataset(path: str, name: str) -> Iterator[dict]:

@@ -178,6 +178,15 @@ def test_limits_of_small_groups_cut_off_at_most_their_share(spark):
         assert 0.005 * size <= low <= 0.02 * size + 1 and high == size + 1 - low
 
 
+def test_limits_of_large_groups_stay_near_their_share(spark):
+    sizes = spark.range(400, 9000, 173).select(
+        F.col("id").alias("test_name"), F.lit("m").alias("measure")
+    )
+    scores = sizes.withColumn("value", F.explode(F.sequence(F.lit(1), "test_name")))
+    for size, _, _, low, high in thresholds.learn_limits(scores.repartition(40)).collect():
+        assert [low, size + 1 - high] == pytest.approx([0.01 * size] * 2, rel=0.5)
+
+
 def test_preview_of_empty_tables_and_tables_without_row_ids(lake, frame):
     assert preview_layer(lake, "curated").isEmpty()
     lake.table("curated.empty").replace(frame("k int"))

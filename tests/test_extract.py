@@ -136,6 +136,9 @@ def test_a_library_s_processed_files_are_not_fetched_again(lake, put):
 def test_only_changed_members_are_unpacked_again(lake, put):
     task = ArchiveTask("unpack", "library", "raw/unprocessed")
     put("library/a.zip", zipped({"same.csv": "1", "changed.csv": "2"}))
-    assert expand_library(lake, task, MONDAY).files_written == 2
+    assert expand_library(lake, task, MONDAY) == 2
     put("library/a.zip", zipped({"same.csv": "1", "changed.csv": "3"}))
-    assert expand_library(lake, task, TUESDAY).files_written == 1
+    put("library/b.zip", "made up to look like a cut-off archive")
+    assert expand_library(lake, task, TUESDAY) == 1
+    unreadable = lake.table("control.unreadable_archives").read()
+    assert_rows(unreadable.select("archive_name", "run_time"), [("b.zip", TUESDAY)])

@@ -73,6 +73,13 @@ def test_columns_are_added_at_their_place_without_a_rewrite(lake, frame, write):
     assert_rows(table.read(), [(None, 1, None, "x")])
 
 
+def test_preparing_creates_only_what_is_absent(spark, lake):
+    lake.marks.append(MarkedColumn("shop", "orders", "id", "int"), "a", "1", NOON)
+    control_tables = Lakehouse(spark, lake.root, lake.namespace).prepare()
+    assert [table.read().count() for table in control_tables] == [1, 0]
+    assert spark.catalog.databaseExists(f"{lake.namespace}reporting")
+
+
 def test_a_root_may_hold_awkward_characters(spark, frame, tmp_path):
     table = Lakehouse(spark, f"{tmp_path}/it's a  lake 5%/", "awkward_").table("test.rows")
     table.append(frame("k int", (1,)))

@@ -167,7 +167,7 @@ def test_keys_are_counted_with_and_without_nulls(frame):
     )
     counts = aggregates.count_keys(rows, [], {"a": ["a"], "ab": ["a", "b"]}, {"all": ["a", "b"]})
     assert_rows(counts, [(5, 2, 2, 4)])
-    assert_rows(rows.agg(aggregates.estimate_distinct(F.col("a"), F.col("b"))), [(2,)])
+    assert_rows(aggregates.estimate_keys(rows, [], {"ab": ["a", "b"]}), [(5, 2)])
 
 
 def test_rates(frame):

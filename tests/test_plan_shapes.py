@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from siltline import dataset
 from siltline.curation.masters import raters
 from siltline.curation.queries import forms_of, responses_of
@@ -67,3 +69,10 @@ def test_files_with_different_headers_share_one_scan_inside_the_jvm(spark, lake,
 def test_numbering_a_whole_table_needs_no_nested_loop(spark):
     plan = plan_of(number_rows(spark.range(100), [], ["id"], "n"))
     assert not re.search("NestedLoop|Cartesian", plan) and "hashpartitioning(_slice" in plan
+
+
+def test_cut_points_do_not_pass_through_a_single_task(spark):
+    rows = spark.range(100).withColumn("k", F.col("id") > 9)
+    assert not re.search(
+        "TakeOrdered|SinglePartition", plan_of(number_rows(rows, ["k"], ["id"], "n"))
+    )
