@@ -1,5 +1,7 @@
 """What the extract queries must return, stated in DuckDB's SQL over the data set's tables."""
 
+from collections.abc import Callable
+
 SHOWN_LINE_COLUMNS = """order_detail_id, order_id, product_id, order_qty, unit_price,
     unit_price_discount, is_gift, line_note, modified_date"""
 EVENT_COLUMNS = (
@@ -22,7 +24,7 @@ def lines_at(day: str) -> str:
     )"""
 
 
-def landings(source_at, mark_column: str, object_name: str) -> str:
+def landings(source_at: Callable[[str], str], mark_column: str, object_name: str) -> str:
     """What five incremental runs land, with ``run_time``, ``landed_name`` and ``mark_used``."""
     steps = ["mark0 AS (SELECT NULL::TIMESTAMP AS mark)"]
     for run, day in enumerate(RUN_DAYS, 1):

@@ -157,7 +157,7 @@ def watermark_append(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = dataset.read_table(spark, data_dir, "load_marks")
     lake.marks.table.append(earlier.select(lake.marks.read().columns))
     column = MarkedColumn("shop", "shop.customer", "ModifiedDate")
-    log_landed_marks(lake, column, "raw/shop/unprocessed", LOAD_DAY)
+    log_landed_marks(lake, column, "raw/shop/unprocessed", LOAD_DAY, again=True)
     return lake.marks.read()
 
 

@@ -26,3 +26,14 @@ def parse_members(text: Column, schema: T.StructType, **options: str) -> Column:
     the others intact; any value fits a string, objects and arrays as compact JSON.
     """
     return F.from_json(text, schema, _STRICT | options)
+
+
+def with_whole_characters(text: Column) -> Column:
+    """Undo the escapes that Spark gives emoji and the like when it writes out an object or array.
+
+    Every other escape is protected, and the text is then read once as a JSON string.
+    """
+    protected = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c\u005c"))
+    protected = F.regexp_replace(protected, r'("|\\(?!u005c|uD[89A-F][0-9A-F]{2}))', r"\\$1")
+    decoded = F.get_json_object(F.concat(F.lit('"'), protected, F.lit('"')), "$")
+    return F.when(text.contains(r"\uD") & text.rlike(r"\A[\[{]"), decoded).otherwise(text)

@@ -1,7 +1,7 @@
 """Small expressions that clean, combine and test single values."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -26,7 +26,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
-def _balanced(combine, terms: Sequence[Column]) -> Column:
+def _balanced(combine: Callable[[Column, Column], Column], terms: Sequence[Column]) -> Column:
     """Combine as a balanced tree: a chain over a very wide table overflows Spark's analyser."""
     if len(terms) == 1:
         return terms[0]

@@ -151,12 +151,11 @@ class Table:
 
         Returns the rows that were written.
         """
-        schema = rows.drop(SEGMENT).schema
-        self.create(schema, segmented=True)
+        self.create(rows.drop(SEGMENT).schema, segmented=True)
         if not self.is_segmented():
             raise ValueError(f"{self.name} has no segments and can only be replaced")
-        location = self._fresh_folder()
-        written = self._write_segments(rows, location, label=label)
+        written = self._write_segments(rows, self._fresh_folder(), label=label)
+        is_written = in_segments(written)
         for segment in replacing:
             if segment in written:
                 self._point_segment(segment, written.pop(segment))
@@ -164,7 +163,7 @@ class Table:
                 self._require_external(self.name)
                 self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition(segment)}")
         self._add_segments(self.name, written)
-        return self.spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
+        return self.read_with_segments().where(is_written).drop(SEGMENT)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the table no longer reads.

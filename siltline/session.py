@@ -53,7 +53,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Under the columns' old identities, Spark can fail to join the result back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from siltline import storage
 from siltline.functions.file_names import extension, file_name, folder_path
 from siltline.operators.ranking import top_per_group
 from siltline.session import local_rows
-from siltline.sources.per_file import map_files
+from siltline.sources.per_file import map_files, spread
 
 SELECTED = "selected"
 OTHER_PREFIX = "other_prefix"
@@ -24,19 +24,14 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     """The files of a folder, empty ones included. A missing folder has none.
 
     A subfolder ``<name>.parquet`` that a Spark job has finished writing counts as one file;
-    ``first_part`` is one of its data files, and null for ordinary files. The folder is listed in a
-    task each time the result is evaluated.
+    ``first_part`` is one of its data files, and null for ordinary files. Folders are listed in
+    tasks, subfolders side by side, each time the result is evaluated.
     """
-
-    def entries(row: dict) -> Iterator[dict]:
-        for path, info in storage.list_folder(row["folder"], recursive):
-            if info.is_file:
-                yield _entry(path, info.base_name, info.size, info.mtime_ns)
-            elif not recursive and info.base_name.lower().endswith(".parquet"):
-                yield from _finished_dataset(path, info.base_name)
-
-    folders = local_rows(spark, [(folder,)], "folder string")
-    return map_files(folders, entries, _LISTING).drop("folder")
+    folders = local_rows(spark, [(folder, False)], "folder string, deep boolean")
+    if recursive:
+        below = map_files(folders, _subfolders, "subfolder string").select("subfolder", F.lit(True))
+        folders = spread(folders.union(below), "folder")
+    return map_files(folders, _entries, _LISTING).drop(*folders.columns)
 
 
 def verdict(name: Column, prefix: str, file_extension: str) -> Column:
@@ -69,6 +64,27 @@ def top_files_per_folder(
     return top_per_group(found, ["folder_path"], [order_by, F.col("file_name")], limit, "list_no")
 
 
+def _subfolders(parent: dict) -> Iterator[dict]:
+    entries = storage.list_folder(parent["folder"])
+    folders = (path for path, info in entries if not info.is_file)
+    return ({"subfolder": path} for path in folders if not _is_dataset(path))
+
+
+def _entries(listed: dict) -> Iterator[dict]:
+    for path, info in storage.list_folder(listed["folder"], listed["deep"]):
+        between = path.removeprefix(listed["folder"]).split("/")[:-1]
+        if any(map(_is_dataset, between)):
+            continue
+        if info.is_file:
+            yield _entry(path, info.base_name, info.size, info.mtime_ns)
+        elif _is_dataset(path):
+            yield from _finished_dataset(path, info.base_name)
+
+
+def _is_dataset(folder: str) -> bool:
+    return folder.lower().endswith(".parquet")
+
+
 def _entry(path: str, name: str, size: int, modified: int | None) -> dict:
     return {"path": path, "file_name": name, "size_bytes": size, "modified_ns": modified or 0}
 

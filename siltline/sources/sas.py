@@ -3,9 +3,11 @@
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+from pandas.io.sas.sas7bdat import SAS7BDATReader
 
 from siltline import storage
 from siltline.sources.batch import DecodedGridFormat
@@ -31,7 +33,7 @@ class SasFormat(DecodedGridFormat):
                     for values in chunk.itertuples(index=False, name=None):
                         yield [_text(value) for value in values]
 
-    def _reader(self, source):
+    def _reader(self, source: BinaryIO) -> SAS7BDATReader:
         return pd.read_sas(
             io.BufferedReader(source),
             format="sas7bdat",

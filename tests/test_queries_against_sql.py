@@ -16,7 +16,7 @@ from siltline.sources import expected_sql as sources_sql
 from siltline.sources import queries as sources
 from siltline.transform import expected_sql as transform_sql
 from siltline.transform import queries as transform
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 CASES = [
     (extract.extract_table_full, extract_sql.FULL_LINE_LANDING),
@@ -80,3 +80,9 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+def test_results_need_neither_adaptive_execution_nor_ansi_mode(spark, data_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.ansi.enabled": False}):
+        forms = curation.curate_forms(spark, data_dir)
+        assert_matches_sql(forms, curation_sql.CURRENT_FORMS, data_dir)

@@ -1,5 +1,6 @@
 """File formats, archives and documents. All broken content here is made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -37,7 +38,11 @@ def test_listing_shows_empty_files_and_finished_datasets_only(spark, lake, put):
     spark.range(1).write.parquet(lake.path("in/whole.parquet"))
     listed = list_files(spark, lake.path("in")).select("file_name")
     assert_rows(listed, [("empty.csv",), ("whole.parquet",)])
-    assert list_files(spark, lake.path("missing")).isEmpty()
+    assert list_files(spark, lake.path("missing"), recursive=True).isEmpty()
+
+    spark.range(1).write.parquet(lake.path("in/held/deeper/nested.parquet"))
+    listed = list_files(spark, lake.path("in"), recursive=True).select("file_name")
+    assert_rows(listed, [("empty.csv",), ("whole.parquet",), ("a.csv",), ("nested.parquet",)])
 
 
 def test_batches_cover_every_file_once(spark, lake, put):
@@ -240,3 +245,10 @@ def test_documents_are_flattened_by_json_type(frame):
     assert_rows(unreadable_documents(documents, "doc").select("seq"), [(3,), (4,)])
     with pytest.raises(ValueError, match="not a path"):
         PathMapping("id", "id")
+
+
+def test_nested_text_keeps_its_characters(frame):
+    payload = json.dumps(["😀é", '"\\😀\n\x01', r"\uD83D\u005c"], ensure_ascii=False, separators=",:")
+    documents = frame("doc string", (f'{{"p": {payload}}}',), (r'{"p": "\\uD83D😀"}',))
+    flat = flatten_documents(documents, "doc", [PathMapping("$.p", "p")])
+    assert_rows(flat, [(payload,), (r"\uD83D😀",)])
