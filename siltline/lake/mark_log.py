@@ -59,6 +59,15 @@ class MarkedColumn:
         return {name: F.lit(value) for name, value in asdict(self).items() if name in MARK_KEY}
 
 
+@dataclass(frozen=True)
+class Position:
+    """A column's greatest mark, its latest logged landing, and whether a given one is logged."""
+
+    mark: str | None
+    latest_landing: str
+    is_logged: bool
+
+
 def current_marks(entries: DataFrame, is_time: Column) -> DataFrame:
     """The greatest valid mark of every logged column, ``''`` if it has none.
 
@@ -94,12 +103,12 @@ class MarkLog:
         """The entries of one source column."""
         return self.read().where(all_of(F.col(name) == own for name, own in column.key().items()))
 
-    def position(self, column: MarkedColumn, file_name: str) -> tuple[str | None, bool]:
-        """The column's greatest mark, and whether a mark was logged for the given landing."""
+    def position(self, column: MarkedColumn, file_name: str) -> Position:
+        """Where the column's extract stands, as seen by the run that lands this name."""
         greatest = column.greatest(column.parse(F.col("incremental_value")))
-        of_landing = F.count_if(F.col("file_name") == file_name)
-        mark, logged = self.entries_of(column).agg(greatest, of_landing).first()
-        return mark, logged > 0
+        latest_landing = F.coalesce(F.max("file_name"), F.lit(""))
+        is_logged = F.count_if(F.col("file_name") == file_name) > 0
+        return Position(*self.entries_of(column).agg(greatest, latest_landing, is_logged).first())
 
     def append(self, column: MarkedColumn, file_name: str, mark: str, clock: datetime) -> None:
         """Log the mark of one landing."""
@@ -107,10 +116,10 @@ class MarkLog:
         self._append(column, local_rows(self.table.spark, [(1, file_name, mark)], ddl), clock)
 
     def append_per_file(self, column: MarkedColumn, landed: DataFrame, clock: datetime) -> None:
-        """Log a mark for each ``file_name`` of the landed rows that has a value in the column."""
+        """Log a mark for each ``file_name`` of the landed rows that has a ``value``."""
         marks = (
             landed.groupBy("file_name")
-            .agg(column.greatest(landed[column.incremental_column]).alias("incremental_value"))
+            .agg(column.greatest(F.col("value")).alias("incremental_value"))
             .dropna()
         )
         self._append(column, number_rows(marks, [], ["file_name"], "place"), clock)

@@ -1,8 +1,4 @@
-"""Audits that explain differences between sources, feeds and layers.
-
-Each one reduces its input to counts per key before anything is joined, so no group is ever
-gathered in one task.
-"""
+"""Audits that explain differences between sources, feeds and layers."""
 
 from collections.abc import Sequence
 
@@ -19,7 +15,7 @@ from siltline.operators.aggregates import count_keys
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.changes import pair_rows, rows_differ
 from siltline.operators.graph import follow_chains
-from siltline.session import materialize
+from siltline.session import checkpoint, materialize
 
 
 def delivery_sizes(rows_per_date: DataFrame) -> DataFrame:
@@ -38,7 +34,7 @@ def unseen_deliveries(stack: DataFrame, name: Column, names: StudyNames) -> Data
     Curation goes by file date and never shows them. Whoever sent one, often a correction with no
     date in its name, probably believes that it is in force.
     """
-    files = (
+    files = checkpoint(
         names.standardise(stack, name)
         .where("study_name IS NOT NULL")
         .groupBy("study_name", FILE_NAME, FILE_DATE)
@@ -162,16 +158,16 @@ def load_gaps(source: DataFrame, bronze: DataFrame, keys: Sequence[str], stamp:
     """The keys on which an incrementally loaded table disagrees with its source.
 
     A row is ``missing`` if it was committed behind the mark, ``stale`` if it changed without a
-    new ``stamp``, and ``deleted`` if the source has dropped it.
+    new ``stamp``, and ``deleted`` if the source has dropped it. Rows without a key are left out.
     """
-    loaded, actual = F.col("old"), F.col("new")
+    loaded, actual, has_key = F.col("old"), F.col("new"), is_complete(keys)
     finding = (
         F.when(loaded.isNull(), "missing")
         .when(actual.isNull(), "deleted")
         .when(rows_differ(loaded, actual, source.drop(*keys).schema.fields), "stale")
     )
     return (
-        pair_rows(bronze.select(source.columns), source, keys, "full")
+        pair_rows(bronze.where(has_key).select(source.columns), source.where(has_key), keys, "full")
         .select(
             *keys,
             finding.alias("finding"),

@@ -11,7 +11,6 @@ from siltline.bronze.loader import load_bronze
 from siltline.bronze.task import BronzeTask
 from siltline.extract.job import Collection, ExtractTask, after_mark, extract
 from siltline.extract.library import ArchiveTask, LibraryTask, expand_library, fetch_library
-from siltline.extract.marks import log_landed_marks
 from siltline.lake.mark_log import MarkedColumn, MarkLog
 from siltline.session import local_rows
 from siltline.sources.documents import PathMapping
@@ -67,12 +66,16 @@ def test_repeating_a_run_neither_loses_nor_doubles_rows(lake, frame):
     assert statuses(lake, "numbers") == ["Running", "Failed", *["Running", "Completed"] * 2]
 
 
+def test_a_later_run_carries_on_from_a_landing_that_lost_its_mark(lake, frame, put):
+    with patch.object(MarkLog, "append", side_effect=OSError), pytest.raises(OSError):
+        extract(lake, NUMBERS, MONDAY, {"n": frame("id int", (1,))})
+    put("raw/unprocessed/shop.n_20250113T120000.parquet/_temporary/part", "unfinished")
+    assert extract(lake, NUMBERS, TUESDAY, {"n": frame("id int", (1,), (2,))}).mark_used == "1"
+    assert_rows(landed(lake), [(1,), (2,)])
+
+
 def test_an_incremental_extract_takes_over_from_full_ones(lake, frame):
     extract(lake, replace(NUMBERS, incremental_column=None), MONDAY, {"n": frame("id int", (1,))})
-    for _ in range(2):
-        log_landed_marks(
-            lake, MarkedColumn("shop", "shop.n", "id", "int"), "raw/unprocessed", MONDAY
-        )
     extract(lake, NUMBERS, TUESDAY, {"n": frame("id int", (1,), (2,))})
     assert_rows(landed(lake), [(1,), (2,)])
     assert lake.marks.read().count() == 2
@@ -105,7 +108,7 @@ def test_the_database_applies_the_mark_beside_the_query_s_own_filter(spark, lake
     )
     extract(lake, task, TUESDAY)
     assert_rows(landed(lake), [ORDERS[7]])
-    assert lake.marks.position(column, "")[0] == "2021-12-28 01:02:03.045000"
+    assert lake.marks.position(column, "").mark == "2021-12-28 01:02:03.045000"
 
 
 def test_the_mark_binds_to_both_sides_of_an_or(lake, put):

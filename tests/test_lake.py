@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siltline import storage
 from siltline.lake.lakehouse import Lakehouse
-from siltline.lake.mark_log import MarkedColumn, current_marks
+from siltline.lake.mark_log import MarkedColumn, Position, current_marks
 from siltline.lake.run_log import latest_status
 from siltline.session import shared_folder
 from tests.support import assert_rows, statuses
@@ -132,10 +132,10 @@ def test_runs_are_logged_with_their_error(lake, frame):
 def test_marks_are_compared_as_values(lake):
     rows = MarkedColumn("shop", "orders", "RowNumber", "bigint")
     stamp = MarkedColumn("shop", "orders", "Stamp")
-    assert lake.marks.position(rows, "a") == (None, False)
+    assert lake.marks.position(rows, "a") == Position(None, "", False)
     for column, mark in [(rows, "10"), (rows, "9"), (rows, "n/a"), (stamp, "2024-02-30 00:00:00")]:
         lake.marks.append(column, "a", mark, NOON)
-    assert lake.marks.position(rows, "a") == ("10", True)
+    assert lake.marks.position(rows, "a") == Position("10", "a", True)
     assert_rows(lake.marks.read().select("log_pk"), [(1,), (2,), (3,), (4,)])
     marks = current_marks(lake.marks.read(), F.col("incremental_column") == "Stamp")
     assert_rows(marks.select("mark", "valid_marks"), [("10", 2), ("", 0)])
