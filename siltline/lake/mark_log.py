@@ -46,8 +46,10 @@ class MarkedColumn:
         return parse_as(text, T.DataType.fromDDL(self.data_type))
 
     def typed(self, value: Column) -> Column:
-        """A source value in the type that marks are compared in."""
-        return value.cast(TIMESTAMP if self.data_type == DATETIME else self.data_type)
+        """A source value in the type that marks are compared in. An unreadable time is null."""
+        if self.data_type == DATETIME:
+            return value.try_cast(TIMESTAMP)
+        return value.cast(self.data_type)
 
     def greatest(self, value: Column) -> Column:
         """An aggregate that gives the greatest value as the text to log; null without values."""

@@ -49,6 +49,14 @@ def test_increments_add_up_and_skip_the_mark_itself(lake, frame):
     assert_rows(landed(lake), [(None,), (9,), (10,)])
 
 
+def test_times_held_as_text_are_compared_as_times(lake, frame):
+    task = replace(NUMBERS, incremental_type="datetime")
+    times = [("2024-01-01T08:00:00Z",), ("unknown",), ("2024-01-01T08:00:00.5",)]
+    extract(lake, task, MONDAY, {"n": frame("id string", *times[:2])})
+    extract(lake, task, TUESDAY, {"n": frame("id string", *times)})
+    assert_rows(landed(lake), times)
+
+
 def test_a_run_without_values_logs_no_mark(lake, frame):
     extract(lake, NUMBERS, MONDAY, {"n": frame("id int", (None,))})
     extract(lake, NUMBERS, TUESDAY, {"n": frame("id int")})
