@@ -1,7 +1,7 @@
 """Finding the places of a corpus whose fingerprint also occurs somewhere else.
 
-There is a fingerprint for every few words, so they are not shuffled as rows. Each task packs them
-by bucket, and there are enough buckets for one to fit into memory.
+There is a fingerprint for every few words, so they travel as packets, to enough buckets for one to
+fit into memory.
 
 A fingerprint that is frequent within one task's lot is known to be shared already. Its places are
 salted away to another bucket, and only one of them goes to the proper bucket to tell the others.
@@ -10,12 +10,12 @@ So a passage that a third of all documents hold loads no bucket more than the re
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from siltline.llm import packets
 from siltline.llm.arrays import combine, over_runs, run_bounds
 from siltline.llm.corpus import TextBlock, parts_for, text_blocks
 
@@ -29,7 +29,7 @@ _MAX_UNSALTED = 64
 class Places:
     """Fingerprinted places. Equal content must have an equal ``route`` and an equal ``key``.
 
-    The route picks the bucket and only the key is sent there, so a narrow key saves shuffle.
+    Both are 64-bit hashes. The route's upper half picks the bucket, and only the key is sent there.
     """
 
     routes: np.ndarray
@@ -38,50 +38,58 @@ class Places:
     positions: np.ndarray
 
 
-def shared_places(
-    texts: DataFrame,
-    fingerprint: Callable[[TextBlock], Iterable[Places]],
-    expected: float,
-    report: Callable[[np.ndarray], pa.Table],
-    schema: str,
-    places_per_bucket: int = PLACES_PER_BUCKET,
-) -> DataFrame:
-    """Fingerprint the ``texts`` and give each bucket's shared places to ``report``.
-
-    ``expected`` is about the number of places, and only sizes the buckets. ``report`` gets records
-    of ``key``, ``doc_id``, ``position`` and ``partial`` in that order, and returns rows of
-    ``schema``. A key is partial if other buckets report places of it as well.
+@dataclass(frozen=True)
+class Fingerprinting:
+    """What is compared, and what is reported of it.
+
+    Attributes:
+        places: Fingerprints a block of texts.
+        per_byte: About how many places a byte of the corpus gives. It only sizes the buckets.
+        key_bytes: How many of a key's lower bytes are compared; 4 do for a filter.
+        spans: Turns a bucket's shared places into spans. It gets records of ``key``, ``doc_id``,
+            ``position`` and ``partial``, sorted in that order. A key is partial if other buckets
+            have places of it as well.
     """
-    buckets = parts_for(expected, places_per_bucket)
+
+    places: Callable[[TextBlock], Iterable[Places]]
+    per_byte: float
+    key_bytes: int
+    spans: Callable[[np.ndarray], np.ndarray]
+
+
+def shared_spans(
+    texts: DataFrame, method: Fingerprinting, corpus_bytes: int, places_per_bucket: int
+) -> DataFrame:
+    """The spans of the shared places, as :func:`~siltline.llm.packets.spans_per_document`."""
+    buckets = parts_for(corpus_bytes * method.per_byte, places_per_bucket)
     # There are about as many lots as buckets, so one key fills an eighth of a bucket at most.
     unsalted = max(1, min(_MAX_UNSALTED, places_per_bucket // (8 * buckets)))
+    key = ("key", f"<u{method.key_bytes}")
+    kind = np.dtype([key, ("doc_id", "<i8"), ("position", "<i4"), ("partial", "?")])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (part for block in text_blocks(batches, _BLOCK_BYTES) for part in fingerprint(block))
-        for routes, records in _lots(found, places_per_bucket):
-            yield _packed(*_addressed(routes, records, buckets, unsalted))
+        blocks = text_blocks(batches, _BLOCK_BYTES)
+        found = (places for block in blocks for places in method.places(block))
+        for routes, records in _lots(found, kind, places_per_bucket):
+            yield from packets.packed(*_addressed(routes, records, buckets, unsalted)).to_batches()
 
-    def receive(packets: pa.Table) -> pa.Table:
-        return report(_shared(_unpacked(packets)))
+    def compare(received: pa.Table) -> pa.Table:
+        shared = _shared(packets.unpacked(received, kind)[0])
+        return packets.span_packets(method.spans(shared), buckets)
 
     # In a fixed order, a task that is run again salts the same places in the same way.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
-    packets = ordered.mapInArrow(send, "bucket int, key_type string, records binary")
-    return packets.groupBy("bucket").applyInArrow(receive, schema)
-
-
-def _record_type(key_type: np.dtype | str) -> np.dtype:
-    return np.dtype([("key", key_type), ("doc_id", "<i8"), ("position", "<i4"), ("partial", "?")])
+    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, packets.PACKETS)
+    return packets.spans_per_document(sent.groupBy("target").applyInArrow(compare, packets.PACKETS))
 
 
-def _lots(found: Iterable[Places], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _lots(
+    found: Iterable[Places], kind: np.dtype, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     routes, records, held = [], [], 0
-    for places in found:
-        part = np.zeros(len(places.keys), _record_type(places.keys.dtype))
-        part["key"], part["doc_id"], part["position"] = places.keys, places.doc_ids, places.positions
-        routes.append(places.routes)
-        records.append(part)
-        held += len(part)
+    for part in found:
+        routes.append(part.routes)
+        records.append(packets.records_of(kind, part.keys, part.doc_ids, part.positions, False))
+        held += len(part.keys)
         if held >= size:
             yield np.concatenate(routes), np.concatenate(records)
             routes, records, held = [], [], 0
@@ -108,31 +116,6 @@ def _addressed(
     return targets, np.concatenate([records, records[heralds]])
 
 
-def _packed(targets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Records are stored byte plane by byte plane, which compresses well."""
-    ordered = np.sort(targets << 32 | np.arange(len(targets)))
-    targets = ordered >> 32
-    cells = records.view(np.uint8).reshape(len(records), -1).take(ordered & 0xFFFFFFFF, axis=0)
-    bounds = run_bounds(targets)
-    packets = [cells[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
-    return pa.record_batch(
-        {
-            "bucket": targets[bounds[:-1]].astype(np.int32),
-            "key_type": pa.repeat(records.dtype["key"].str, len(packets)),
-            "records": pa.array(packets, pa.binary()),
-        }
-    )
-
-
-def _unpacked(packets: pa.Table) -> np.ndarray:
-    kind = _record_type(packets["key_type"][0].as_py())
-    planes = [
-        np.frombuffer(packet, np.uint8).reshape(kind.itemsize, -1)
-        for packet in packets["records"].to_pylist()
-    ]
-    return np.frombuffer(b"".join(part.T.tobytes() for part in planes), kind)
-
-
 def _shared(records: np.ndarray) -> np.ndarray:
     keys = records["key"].astype(np.uint64)
     order = np.argsort(keys)

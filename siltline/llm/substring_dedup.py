@@ -10,9 +10,8 @@ by hash and not in pairs, so the work stays linear however many documents share
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, combinations
 
 import numpy as np
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from siltline.functions.names import named, unused_name
 from siltline.llm import arrays
 from siltline.llm.corpus import TextBlock, corpus_bytes, one_row_per_id, plain_texts, text_bytes
-from siltline.llm.shared_places import PLACES_PER_BUCKET, Places, shared_places
+from siltline.llm.packets import SPAN, records_of
+from siltline.llm.shared_places import PLACES_PER_BUCKET, Fingerprinting, Places, shared_spans
 
 # Periods of the form q² + q + 1, for which a cover of only q + 1 residues exists.
 _PERIODS = (1, 3, 7, 13, 21, 31)
@@ -32,7 +32,6 @@ _PERIODS = (1, 3, 7, 13, 21, 31)
 _BYTES_PER_WORD = 6
 _EXTENDED_SHARE = 0.5
 
-_PLACES = "doc_id long, positions array<int>"
 _REMOVAL = "text binary, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
@@ -104,27 +103,19 @@ def cut_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
 def _with_removal(docs: DataFrame, name: str, window: int, places_per_bucket: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has one word at least")
-    cover = DifferenceCover.for_window(window)
-    words = corpus_bytes(docs) / _BYTES_PER_WORD
-
-    def shared(texts: DataFrame, fingerprint: Callable, share: float) -> DataFrame:
-        places = partial(fingerprint, cover=cover, window=window)
-        found = shared_places(texts, places, words * share, _by_document, _PLACES, places_per_bucket)
-        return found.groupBy("doc_id").agg(F.flatten(F.collect_list("positions")).alias("positions"))
-
-    @F.arrow_udf(_REMOVAL)
-    def removal(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        return _without_windows(texts, starts, window)
-
-    documents = one_row_per_id(docs)
+    total, documents = corpus_bytes(docs), one_row_per_id(docs)
     identified = plain_texts(docs).dropna(subset="doc_id")
-    anchors = shared(identified, _anchors, len(cover.residues) / cover.period)
-    repeats = shared(plain_texts(documents).join(anchors, "doc_id"), _extensions, _EXTENDED_SHARE)
+    anchored = shared_spans(identified, _anchors(window), total, places_per_bucket)
+    extended = plain_texts(documents).join(anchored, "doc_id")
+    repeats = shared_spans(extended, _extensions(window), total, places_per_bucket)
+
     # Unless it is marked like this, Spark runs the function once more for a filter on its result.
-    once = removal.asNondeterministic()
+    removal = F.arrow_udf(_without_spans, _REMOVAL).asNondeterministic()
+    spans = repeats.select("doc_id", F.struct("starts", "ends").alias(name))
+    outcome = removal(text_bytes(), f"{name}.starts", f"{name}.ends").alias(name)
     return (
-        documents.join(repeats.withColumnRenamed("positions", name), "doc_id", "left")
-        .select(*map(named, docs.columns), once(text_bytes(), name).alias(name))
+        documents.join(spans, "doc_id", "left")
+        .select(*map(named, docs.columns), outcome)
         .withColumn("text", F.coalesce(F.col(name)["text"].cast("string"), "text"))
     )
 
@@ -146,48 +137,54 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _anchors(block: TextBlock, cover: DifferenceCover, window: int) -> Iterator[Places]:
-    """Short keys do here: an anchor that is shared by mistake is merely extended in vain."""
+def _anchors(window: int) -> Fingerprinting:
+    """Compares the short windows on the cover, and reports where full ones around them start.
+
+    Short keys do here: an anchor that is shared by mistake is merely extended in vain.
+    """
+    cover = DifferenceCover.for_window(window)
     width = window - cover.period + 1
-    hashes, sizes = _word_hashes(block)
-    fitting = np.maximum(sizes - width + 1, 0)
-    positions = arrays.ranges(np.zeros_like(fitting), fitting)
-    on_cover = cover.holds(positions)
-    rows, positions = arrays.part_numbers(fitting)[on_cover], positions[on_cover]
-    anchors = _window_hashes(hashes, width)[arrays.bounds_of(sizes)[rows] + positions]
-    yield Places(anchors, anchors.astype("<u4"), block.rows["doc_id"].to_numpy()[rows], positions)
-
-
-def _extensions(block: TextBlock, cover: DifferenceCover, window: int) -> Iterator[Places]:
-    """Each full window that holds a shared anchor, once, under two independent hashes."""
-    hashes, sizes = _word_hashes(block)
-    anchors, per_row = arrays.values_and_sizes(block.rows["positions"])
-    rows, firsts, ends = arrays.merge_spans(
-        arrays.part_numbers(per_row), np.maximum(anchors - cover.period + 1, 0), anchors + 1
-    )
-    counts = np.maximum(np.minimum(ends, sizes[rows] - window + 1) - firsts, 0)
-    rows, positions = np.repeat(rows, counts), arrays.ranges(firsts, counts)
-    places = arrays.bounds_of(sizes)[rows] + positions
-    yield Places(
-        _window_hashes(hashes, window)[places],
-        _window_hashes(arrays.combine(hashes, hashes), window)[places],
-        block.rows["doc_id"].to_numpy()[rows],
-        positions,
-    )
 
+    def places(block: TextBlock) -> Iterator[Places]:
+        hashes, sizes = _word_hashes(block)
+        fitting = np.maximum(sizes - width + 1, 0)
+        positions = arrays.ranges(np.zeros_like(fitting), fitting)
+        on_cover = cover.holds(positions)
+        rows, positions = arrays.part_numbers(fitting)[on_cover], positions[on_cover]
+        anchors = _window_hashes(hashes, width)[arrays.bounds_of(sizes)[rows] + positions]
+        yield Places(anchors, anchors, block.rows["doc_id"].to_numpy()[rows], positions)
+
+    def spans(shared: np.ndarray) -> np.ndarray:
+        ends = shared["position"] + 1
+        return records_of(SPAN, shared["doc_id"], 0, np.maximum(ends - cover.period, 0), ends)
+
+    return Fingerprinting(places, len(cover.residues) / cover.period / _BYTES_PER_WORD, 4, spans)
+
+
+def _extensions(window: int) -> Fingerprinting:
+    """Compares those full windows, under two independent hashes, and reports the words in them."""
+
+    def places(block: TextBlock) -> Iterator[Places]:
+        hashes, sizes = _word_hashes(block)
+        starts, per_row = arrays.values_and_sizes(block.rows["starts"])
+        rows, (ends, _) = arrays.part_numbers(per_row), arrays.values_and_sizes(block.rows["ends"])
+        counts = np.maximum(np.minimum(ends, sizes[rows] - window + 1) - starts, 0)
+        rows, positions = np.repeat(rows, counts), arrays.ranges(starts, counts)
+        in_block = arrays.bounds_of(sizes)[rows] + positions
+        routes = _window_hashes(hashes, window)[in_block]
+        keys = _window_hashes(arrays.combine(hashes, hashes), window)[in_block]
+        yield Places(routes, keys, block.rows["doc_id"].to_numpy()[rows], positions)
+
+    def spans(shared: np.ndarray) -> np.ndarray:
+        return records_of(SPAN, shared["doc_id"], 0, shared["position"], shared["position"] + window)
 
-def _by_document(shared: np.ndarray) -> pa.Table:
-    shared = shared[np.lexsort((shared["position"], shared["doc_id"]))]
-    bounds = arrays.run_bounds(shared["doc_id"])
-    positions = arrays.list_array(shared["position"].copy(), bounds)
-    return pa.table({"doc_id": shared["doc_id"][bounds[:-1]], "positions": positions})
+    return Fingerprinting(places, _EXTENDED_SHARE / _BYTES_PER_WORD, 8, spans)
 
 
-def _without_windows(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
+def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """The removal for each text; its ``text`` is null where nothing is cut."""
-    starts, per_row = arrays.values_and_sizes(starts)
-    rows, starts, ends = arrays.merge_spans(arrays.part_numbers(per_row), starts, starts + window)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    bounds = arrays.bounds_of(arrays.values_and_sizes(starts)[1])
+    starts, ends = (lists.flatten().to_numpy().astype(np.int64) for lists in (starts, ends))
     kept, n_words = [], []
     for text, first, last in zip(texts, bounds[:-1], bounds[1:], strict=True):
         text = text.as_py()

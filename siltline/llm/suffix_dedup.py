@@ -17,15 +17,15 @@ Hashes only decide where text goes. What is removed is decided on the bytes, so
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.llm import arrays
+from siltline.llm import arrays, packets
 from siltline.llm.corpus import (
     TextBlock,
     corpus_bytes,
@@ -34,7 +34,7 @@ from siltline.llm.corpus import (
     plain_texts,
     text_blocks,
 )
-from siltline.llm.shared_places import PLACES_PER_BUCKET, Places, shared_places
+from siltline.llm.shared_places import PLACES_PER_BUCKET, Fingerprinting, Places, shared_spans
 from siltline.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 
 MIN_LENGTH = 9
@@ -43,13 +43,7 @@ _SLICE_BYTES = 2**16
 _BLOCK_BYTES = 2**21
 _PAGE_BYTES = 2**12
 
-_HOMES = "doc_id long, homes array<long>, starts array<int>, ends array<int>"
 _PASSAGES = "home long, doc_id long, start long, size long, text binary"
-_FINDINGS = "slice long, settled boolean, records binary"
-_SPANS = "doc_id long, start long, end long"
-_REMOVAL = "spans array<struct<start: long, end: long>>, kept binary"
-
-_SPAN_FIELDS = [("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")]
 
 
 @dataclass(frozen=True)
@@ -76,6 +70,10 @@ class _Seeds:
     def width(self) -> int:
         return self.window - self.choices + 1
 
+    @property
+    def per_byte(self) -> float:
+        return 3 / (2 * self.choices + 1)
+
     def starts(self, words: np.ndarray) -> np.ndarray:
         """Where the seeds of all windows start, given the eight bytes from each position."""
         windows = np.arange(len(words) - self.window + 1)
@@ -102,7 +100,7 @@ class _Seeds:
             inside = starts + self.width <= block.bounds[rows + 1]
             rows, starts = rows[inside], starts[inside]
             hashes = _hashes(words, starts - offset, self.width)
-            yield Places(hashes, hashes.astype("<u4"), doc_ids[rows], starts - block.bounds[rows])
+            yield Places(hashes, hashes, doc_ids[rows], starts - block.bounds[rows])
 
 
 def remove_earlier_strings(
@@ -125,43 +123,29 @@ def remove_earlier_strings(
 
     def judge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.whole_groups(batches, "home", "size", sizes.shard_bytes):
-            yield _judge_shard(shard, length, slices)
+            yield from _judge_shard(shard, length, slices).to_batches()
 
     def judge_slice(findings: pa.Table) -> pa.Table:
-        return _judge_across_shards(findings, length)
-
-    texts = one_row_per_id(plain_texts(docs))
-    homes = shared_places(
-        plain_texts(docs).dropna(subset="doc_id"),
-        seeds.places,
-        total * 3 / (2 * seeds.choices + 1),
-        lambda shared: _homes(shared, seeds, sizes.places_per_seed),
-        _HOMES,
-        sizes.places_per_bucket,
-    )
-    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in homes.columns[1:]]
-    spans = (
-        texts.join(homes.groupBy("doc_id").agg(*gathered), "doc_id")
+        return packets.span_packets(_judge_across_shards(findings, length), slices)
+
+    texts, identified = one_row_per_id(plain_texts(docs)), plain_texts(docs).dropna(subset="doc_id")
+    homes = partial(_homes, seeds=seeds, places_per_seed=sizes.places_per_seed)
+    seeding = Fingerprinting(seeds.places, seeds.per_byte, 4, homes)
+    removed = (
+        texts.join(shared_spans(identified, seeding, total, sizes.places_per_bucket), "doc_id")
         .mapInArrow(lambda batches: _passages(batches, length), _PASSAGES)
         .repartition("home")
         .sortWithinPartitions("home", "doc_id", "start")
-        .mapInArrow(judge_shards, _FINDINGS)
-        .groupBy("slice")
-        .applyInArrow(judge_slice, _SPANS)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .mapInArrow(judge_shards, packets.PACKETS)
+        .groupBy("target")
+        .applyInArrow(judge_slice, packets.PACKETS)
     )
-    removal = F.arrow_udf(_without_spans, _REMOVAL)
-    touched = F.when(F.col("spans").isNotNull(), F.col("text"))
-    return (
-        texts.join(spans, "doc_id", "left")
-        .withColumn("removal", removal(touched, "spans"))
-        .select(
-            "doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            "removal.spans",
-            F.coalesce("removal.kept", "text").alias("kept"),
-        )
+    spans = F.arrays_zip("starts", "ends").cast("array<struct<start: long, end: long>>")
+    return texts.join(packets.spans_per_document(removed), "doc_id", "left").select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce(spans, F.array()).alias("spans"),
+        _kept_bytes().alias("kept"),
     )
 
 
@@ -172,8 +156,8 @@ def _hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _homes(shared: np.ndarray, seeds: _Seeds, places_per_seed: int) -> pa.Table:
-    """Per document, the text around its shared seeds and the home to which each stretch goes.
+def _homes(shared: np.ndarray, seeds: _Seeds, places_per_seed: int) -> np.ndarray:
+    """The text around each shared seed, labelled with the home to which it goes.
 
     A home stands for one page of the document that has the seed first. Its lowest bit is set if
     other homes get places of the same seed.
@@ -190,41 +174,15 @@ def _homes(shared: np.ndarray, seeds: _Seeds, places_per_seed: int) -> pa.Table:
     homes = homes.view(np.int64) & ~1 | (shared["partial"] | (parts > 1))
 
     needed = shared["partial"] | (doc_ids[first] != doc_ids[last])
-    positions = positions[needed]
-    doc_ids, homes, starts, ends = _merged_per_home(
-        doc_ids[needed],
-        homes[needed],
-        np.maximum(positions - seeds.choices + 1, 0),
-        positions + seeds.window,
-    )
-    bounds = arrays.run_bounds(doc_ids)
-    return pa.table(
-        {
-            "doc_id": doc_ids[bounds[:-1]],
-            "homes": arrays.list_array(homes, bounds),
-            "starts": arrays.list_array(starts.astype(np.int32), bounds),
-            "ends": arrays.list_array(ends.astype(np.int32), bounds),
-        }
-    )
-
-
-def _merged_per_home(
-    docs: np.ndarray, homes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((homes, docs))
-    bounds = arrays.run_bounds(docs[order], homes[order])
-    pairs = arrays.part_numbers(np.diff(bounds))
-    pairs, starts, ends = arrays.merge_spans(pairs, starts[order], ends[order])
-    return docs[order[bounds[pairs]]], homes[order[bounds[pairs]]], starts, ends
+    starts, ends = np.maximum(positions - seeds.choices + 1, 0), positions + seeds.window
+    return packets.records_of(packets.SPAN, doc_ids, homes, starts, ends)[needed]
 
 
 def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        homes, per_row = arrays.values_and_sizes(block.rows["homes"])
-        starts, ends = (arrays.values_and_sizes(block.rows[name])[0] for name in ("starts", "ends"))
-        rows, homes, starts, ends = _merged_per_home(
-            arrays.part_numbers(per_row), homes, starts, ends
-        )
+        homes, per_row = arrays.values_and_sizes(block.rows["labels"])
+        starts, ends = (block.rows[name].flatten().to_numpy() for name in ("starts", "ends"))
+        rows = arrays.part_numbers(per_row)
         sizes = np.minimum(ends, np.diff(block.bounds)[rows]) - starts
         rows, homes, starts, sizes = np.stack([rows, homes, starts, sizes])[:, sizes >= length]
         data = block.data[arrays.ranges(block.bounds[rows] + starts, sizes)]
@@ -239,12 +197,14 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         )
 
 
-def _survivor_type(length: int) -> np.dtype:
-    return np.dtype([("window", f"S{length}"), *_SPAN_FIELDS])
+def _finding_type(length: int) -> np.dtype:
+    """A span that is ``removed``, or one that survived in its shard and holds the ``window``."""
+    return np.dtype([*packets.SPAN.descr, ("removed", "?"), ("window", f"S{length}")])
 
 
-def _judge_shard(shard: pa.RecordBatch, length: int, slices: int) -> pa.RecordBatch:
+def _judge_shard(shard: pa.RecordBatch, length: int, slices: int) -> pa.Table:
     """The spans that a shard removes by itself, and per slice a sorted run of its survivors."""
+    kind = _finding_type(length)
     data, bounds = arrays.bytes_and_bounds(shard["text"])
     homes, doc_ids = shard["home"].to_numpy(), shard["doc_id"].to_numpy()
     shifts = shard["start"].to_numpy() - bounds[:-1]
@@ -258,59 +218,40 @@ def _judge_shard(shard: pa.RecordBatch, length: int, slices: int) -> pa.RecordBa
     later = docs > arrays.over_runs(np.minimum, docs, arrays.run_bounds(runs))
 
     owners, firsts, ends = arrays.merge_spans(passages[later], starts[later], starts[later] + length)
-    removed = np.rec.fromarrays([doc_ids[owners], firsts, ends], _SPAN_FIELDS)
+    removed = packets.records_of(kind, doc_ids[owners], 0, firsts, ends, True, b"")
 
     # A window that overlaps itself, as in a row of one letter, is sent once for the whole row.
     unsure = np.flatnonzero(~later & (homes & 1).astype(bool)[passages])
     owners, firsts, ends = arrays.merge_spans(runs[unsure], starts[unsure], starts[unsure] + length)
     unsure = unsure[np.searchsorted(runs[unsure], owners)]
     windows = sliding_window_view(data, length)[order[unsure]].view(f"S{length}").ravel()
-    survivors = np.rec.fromarrays([windows, docs[unsure], firsts, ends], _survivor_type(length))
+    survivors = packets.records_of(kind, docs[unsure], 0, firsts, ends, False, windows)
     targets = _hashes(arrays.words_at_every_byte(data, "<"), order[unsure], length) % slices
-    by_slice = np.argsort(targets, kind="stable")
-    survivors, targets = np.asarray(survivors)[by_slice], targets[by_slice]
-    cuts = arrays.run_bounds(targets).tolist()
-    return pa.record_batch(
-        {
-            "slice": [int(homes[0]) % slices, *targets[cuts[:-1]].tolist()],
-            "settled": [True] + [False] * (len(cuts) - 1),
-            "records": [removed.tobytes(), *(survivors[a:b].tobytes() for a, b in pairwise(cuts))],
-        }
-    )
+    anywhere = np.full(len(removed), homes[0] % slices)
+    return pa.concat_tables([packets.packed(anywhere, removed), packets.packed(targets, survivors)])
 
 
-def _judge_across_shards(findings: pa.Table, length: int) -> pa.Table:
-    """The spans that are settled already, and the survivors that another shard has earlier."""
-    packets = list(zip(findings["settled"].to_pylist(), findings["records"].to_pylist()))
-    removed = [np.frombuffer(records, _SPAN_FIELDS) for settled, records in packets if settled]
-    kind = _survivor_type(length)
-    if runs := [np.frombuffer(records, kind) for settled, records in packets if not settled]:
+def _judge_across_shards(received: pa.Table, length: int) -> np.ndarray:
+    """The spans that are removed already, and the survivors that another shard has earlier."""
+    findings, bounds = packets.unpacked(received, _finding_type(length))
+    removed = findings[findings["removed"]]
+    if runs := [run for run in np.split(findings, bounds[1:-1]) if not run["removed"][0]]:
         merged = merge_runs(runs, "window")
-        docs = merged["doc_id"]
-        first = arrays.over_runs(np.minimum, docs, arrays.run_bounds(merged["window"]))
-        removed.append(merged[docs > first])
-    doc_ids, starts, ends = (
-        np.concatenate([part[name] for part in removed]) for name, _ in _SPAN_FIELDS
-    )
-    doc_ids, owners = np.unique(doc_ids, return_inverse=True)
-    owners, starts, ends = arrays.merge_spans(owners, starts, ends)
-    return pa.table({"doc_id": doc_ids[owners], "start": starts, "end": ends})
-
-
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The maximal runs and the remaining bytes of each text; null stays null."""
-    rows = arrays.part_numbers(spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    rows, starts, ends = arrays.merge_spans(rows, starts, ends)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-
-    def kept(text: bytes, first: int, last: int) -> bytes:
-        gaps = zip([0, *ends[first:last]], [*starts[first:last], len(text)], strict=True)
-        return b"".join(text[start:end] for start, end in gaps)
-
-    remains = [
-        text and kept(text, first, last)
-        for text, (first, last) in zip(texts.to_pylist(), pairwise(bounds), strict=True)
-    ]
-    merged = arrays.list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds)
-    return pa.StructArray.from_arrays([merged, pa.array(remains, pa.binary())], ["spans", "kept"])
+        first = arrays.over_runs(np.minimum, merged["doc_id"], arrays.run_bounds(merged["window"]))
+        return np.concatenate([removed, merged[merged["doc_id"] > first]])
+    return removed
+
+
+def _kept_bytes() -> Column:
+    """The ``text`` without the spans from ``starts`` to ``ends``. Only texts with spans are sent."""
+
+    def between_spans(text: bytes, starts: list[int], ends: list[int]) -> bytes:
+        return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
+
+    @F.arrow_udf("binary")
+    def kept(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
+        return pa.array([row[0] and between_spans(*row) for row in rows], pa.binary())
+
+    touched = F.when(F.col("starts").isNotNull(), F.col("text"))
+    return F.coalesce(kept(touched, "starts", "ends"), "text")
