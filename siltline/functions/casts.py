@@ -1,12 +1,19 @@
 """Conversions between types that never fail a job on a bad value and never lose a good one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_PLAIN_NUMBER = r"\A[+-]?\d+(\.\d+)?\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _MAX_DECIMAL_DIGITS = 38
+_WIDE_DECIMAL = T.DecimalType(_MAX_DECIMAL_DIGITS, 19)
+_FLOATING = (T.FloatType(), T.DoubleType())
+_EXACT_AS_DOUBLE = (T.ByteType(), T.ShortType(), T.IntegerType(), T.FloatType())
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
@@ -48,16 +55,86 @@ def common_type(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def common_schema(left: T.StructType, right: T.StructType) -> T.StructType:
+def common_schema(
+    left: T.StructType,
+    right: T.StructType,
+    widening: Callable[[T.DataType, T.DataType], T.DataType] = common_type,
+) -> T.StructType:
     """The fields of ``left``, widened where needed, followed by those only ``right`` has."""
     fields = {field.name.lower(): field for field in left.toNullable()}
     for field in right.toNullable():
         known = fields.get(field.name.lower(), field)
-        widened = common_type(known.dataType, field.dataType)
+        widened = widening(known.dataType, field.dataType)
         fields[field.name.lower()] = T.StructField(known.name, widened, True, known.metadata)
     return T.StructType(list(fields.values()))
 
 
+def holding_type(stored: T.DataType, offered: T.DataType) -> T.DataType:
+    """The stored type, widened towards an offered one as far as that changes no value of either."""
+    if isinstance(stored, T.NullType):
+        return offered
+    if isinstance(stored, T.StructType) and isinstance(offered, T.StructType):
+        return common_schema(stored, offered, holding_type)
+    if isinstance(stored, T.ArrayType) and isinstance(offered, T.ArrayType):
+        return T.ArrayType(holding_type(stored.elementType, offered.elementType))
+    if isinstance(stored, T.MapType) and isinstance(offered, T.MapType):
+        return T.MapType(stored.keyType, holding_type(stored.valueType, offered.valueType))
+    wider = common_type(stored, offered)
+    return wider if holds(wider, stored) and holds(wider, offered) else stored
+
+
+def holds(target: T.DataType, source: T.DataType) -> bool:
+    """Whether :func:`widen` turns every value of ``source`` into an equal one of ``target``."""
+    if isinstance(target, T.StructType) and isinstance(source, T.StructType):
+        members = {field.name.lower(): field.dataType for field in target}
+        return all(holds(members.get(f.name.lower(), T.NullType()), f.dataType) for f in source)
+    if isinstance(target, T.ArrayType) and isinstance(source, T.ArrayType):
+        return holds(target.elementType, source.elementType)
+    if isinstance(target, T.MapType) and isinstance(source, T.MapType):
+        return holds(target.keyType, source.keyType) and holds(target.valueType, source.valueType)
+    if source in (target, T.NullType()):
+        return True
+    if target in _FLOATING:
+        return target == T.DoubleType() and source in _EXACT_AS_DOUBLE
+    are_numbers = isinstance(target, T.NumericType) and isinstance(source, T.NumericType)
+    return are_numbers and _common_number(target, source) == target
+
+
+def convert_exactly(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """A value in another type, or null if it does not fit.
+
+    A number fits a numeric type that holds it without rounding, also when it is text of an optional
+    sign, digits and perhaps decimals. Whole numbers fit text, and ``yyyy-MM-dd`` fits a date.
+    """
+    if holds(target, source):
+        return widen(value, source, target)
+    is_text = isinstance(source, T.StringType)
+    if is_text and isinstance(target, T.NumericType):
+        return _exact_number(value, target)
+    if is_text and isinstance(target, T.DateType):
+        return F.when(value.rlike(_DATE), value.try_cast(target))
+    if isinstance(source, T.IntegralType) and isinstance(target, T.StringType):
+        return value.cast(target)
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        number = value.try_cast(target)
+        comes_back = number.try_cast(source) == value
+        if source in _FLOATING and target == T.LongType():
+            # Spark takes 2**63 for the greatest bigint, which rounds back to it.
+            comes_back &= value < 2.0**63
+        return F.when(comes_back, number)
+    return F.lit(None).cast(target)
+
+
+def _exact_number(text: Column, target: T.NumericType) -> Column:
+    trimmed = F.regexp_replace(text, r"\.0+\z|(\.\d*[1-9])0+\z", "$1")
+    if target in _FLOATING:
+        number, exact = text.try_cast(target), _exact_number(text, _WIDE_DECIMAL)
+        return F.when(number.cast("string").try_cast(_WIDE_DECIMAL) == exact, number)
+    decimals = F.length(F.regexp_extract(trimmed, r"\.(\d+)", 1))
+    is_exact = text.rlike(_PLAIN_NUMBER) & (decimals <= getattr(target, "scale", 0))
+    return F.when(is_exact, trimmed.try_cast(target))
+
+
 def _common_number(left: T.NumericType, right: T.NumericType) -> T.DataType:
     if left in _INTEGER_DIGITS and right in _INTEGER_DIGITS:
         return max(left, right, key=_INTEGER_DIGITS.get)

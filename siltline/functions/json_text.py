@@ -6,6 +6,14 @@ from pyspark.sql import types as T
 
 # Spark accepts single quotes and NaN by default, which are not JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "_corrupt_record"
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_END_OF_VALUE = r"(?=\s*+[,\]}])"
+_PLAIN_INTEGER = r"(?!-0)-?\d++(?![.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Marks a string that stands in for a number. It is arbitrary, and too long to occur by chance.
+_SHIELD = "number-6f1d0c52a7e94b3b8c25d9e07a41f6b8:"
 
 
 def is_json_object(text: Column) -> Column:
@@ -28,6 +36,40 @@ def parse_members(text: Column, schema: T.StructType, **options: str) -> Column:
     return F.from_json(text, schema, _STRICT | options)
 
 
+def parse_object(text: Column, schema: T.StructType, **options: str) -> Column:
+    """:func:`parse_members` of a text for which :func:`is_json_object` holds, and else null.
+
+    One pass both checks and reads a sound text. Only where it meets a fault are the two done apart,
+    to tell a broken text from a member that does not fit.
+    """
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    wrapper = T.StructType().add("pair", T.ArrayType(schema)).add(_FAULT, "string")
+    at_once = parse_members(wrapped, wrapper, columnNameOfCorruptRecord=_FAULT, **options)
+    apart = F.when(is_json_object(text), parse_members(text, schema, **options))
+
+    def members(found: Column) -> Column:
+        is_sound = found[_FAULT].isNull() & (F.array_size(found["pair"]) == 2)
+        return F.when(is_sound, found["pair"][0]).otherwise(apart)
+
+    return F.transform(F.array(at_once), members)[0]
+
+
+def has_fragile_number(text: Column) -> Column:
+    """True at least for JSON with a number that Spark would write differently, like ``1.10``."""
+    return text.rlike(rf"[:,\[]\s*+(?!{_PLAIN_INTEGER}){_NUMBER}{_END_OF_VALUE}")
+
+
+def shield_numbers(text: Column) -> Column:
+    """Turn those numbers into marked strings, which parsing leaves alone."""
+    before = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)'
+    return F.regexp_replace(text, rf"{before}({_NUMBER}){_END_OF_VALUE}", f'$1"{_SHIELD}$2"')
+
+
+def unshield_numbers(member: Column) -> Column:
+    """Undo :func:`shield_numbers` in the text of a parsed member."""
+    return F.regexp_replace(member, rf'"?{_SHIELD}({_NUMBER})"?', "$1")
+
+
 def with_whole_characters(text: Column) -> Column:
     """Undo the escapes that Spark gives emoji and the like when it writes out an object or array.
 

@@ -21,6 +21,10 @@ LINEAGE_COLUMNS = (ROW_ID, FILE_NAME, FILE_DATE, INGESTED_AT, UPDATED_AT, CHANGE
 # Orders the rows of one file. It is stored only where a task asks for it.
 ROW_ORDER = "raw_roworder"
 
+# Tells apart files of one name: the folder below the landing folder, ending in a slash. It is
+# stored only by loads that enter subfolders.
+SUBFOLDER = "raw_subfolder"
+
 # The name under which later layers point back at a bronze row.
 RAW_ROW_ID = "raw_table_id"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.names import snake_case
-from siltline.lineage import LINEAGE_COLUMNS, RAW_ROW_ID, ROW_ID, ROW_ORDER
+from siltline.lineage import LINEAGE_COLUMNS, RAW_ROW_ID, ROW_ID, ROW_ORDER, SUBFOLDER
 from siltline.operators.schema import rename_columns, union_sources
 
 PRODUCT = "healthcare_product_name"
@@ -32,7 +32,7 @@ def conform(
     """
     renames = {ROW_ID: RAW_ROW_ID, **(renames or {})}
     lineage = [name for name in LINEAGE_COLUMNS if name != ROW_ID]
-    kept = raw.drop(*lineage, ROW_ORDER, _REEXPORTED_FILE_DATE)
+    kept = raw.drop(*lineage, ROW_ORDER, SUBFOLDER, _REEXPORTED_FILE_DATE)
     if drop_temporal:
         kept = kept.drop(*(name for name in kept.columns if _TEMPORAL in name))
     return rename_columns(rename_columns(kept, snake_case), lambda name: renames.get(name, name))

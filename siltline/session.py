@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,6 +49,11 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """A new, unused path below the :func:`shared_folder`."""
+    return f"{shared_folder(spark)}/siltline_work/{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in shared storage, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -59,7 +65,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: Spark then knows the size and can skip columns."""
-    folder = f"{shared_folder(rows.sparkSession)}/siltline_work/{uuid.uuid4().hex}"
+    folder = work_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,19 +1,22 @@
 """Unpacking zipped deliveries.
 
 Members are listed in tasks, named and chosen in Spark, and then streamed to their files by
-another set of tasks. Their bytes are never shuffled or held whole.
+another set of tasks, a large archive by several. Their bytes are never shuffled or held whole.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline import storage
-from siltline.functions.file_names import extension, stem
+from siltline.functions.file_names import extension, file_name, stem
 from siltline.operators.ranking import keep_latest
 from siltline.session import materialize
 from siltline.sources.per_file import map_files, spread
@@ -25,6 +28,10 @@ APPEND = "append"
 
 MAX_PATH_LENGTH = 256
 
+# A task takes members up to this size together, counting a small one as a thousandth of it.
+_LOT_BYTES = 2**28
+_MIN_MEMBER_BYTES = 2**18
+
 # What a damaged, encrypted or unusually compressed archive raises. A failing store is not among
 # them: its error fails the task, which Spark then retries.
 _DAMAGE = (BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
@@ -40,19 +47,15 @@ class ArchiveContents:
 
 def read_archives(archives: DataFrame) -> ArchiveContents:
     """Check listed archives from end to end, and describe each member that has no folder."""
-
-    def members(archive: dict) -> Iterator[dict]:
-        try:
-            yield from _describe_members(archive["path"])
-        except _DAMAGE as error:
-            yield {"error": str(error)}
-
     listed = spread(archives.select("path", F.col("file_name").alias("archive_name")))
-    columns = "member_name string, size_bytes bigint, content_sha256 string, error string"
-    found = materialize(map_files(listed, members, columns).hint("rebalance"))
-    is_sound = F.col("error").isNull()
+    lots = map_files(listed, _unless_damaged(_lots), "lot int, names array<string>, error string")
+    columns = "member_name string, size_bytes bigint, content_sha256 string"
+    described = map_files(spread(lots, "lot"), _unless_damaged(_members), columns)
+    found = materialize(described.drop("names"))
+    unreadable = keep_latest(found.where(F.col("error").isNotNull()), ["path"], ["error"])
     return ArchiveContents(
-        found.where(is_sound).drop("error"), found.where(~is_sound).select("archive_name", "error")
+        found.join(unreadable, "path", "left_anti").drop("error"),
+        unreadable.select("path", "archive_name", "error"),
     )
 
 
@@ -78,43 +81,79 @@ def name_members(members: DataFrame, naming: str, member_extension: str = "") ->
     return keep_latest(named, ["archive_name", "output_path"], ["member_name"])
 
 
-def unpack_members(members: DataFrame, folder: str, skip: DataFrame | None = None) -> int:
+def keep_archives_apart(members: DataFrame) -> DataFrame:
+    """Move named members to a folder of their archive's whole name, unless that is ``<stem>.zip``.
+
+    Archives that share a stem, such as ``scores.v1.zip`` and ``scores.v2.zip``, then never meet.
+    """
+    archive, path = F.col("archive_name"), F.col("output_path")
+    moved = F.concat_ws("/", archive, file_name(path))
+    is_plain = archive.rlike(r"\A[^.]+\.zip\z")
+    return members.withColumn("output_path", F.when(is_plain, path).otherwise(moved))
+
+
+def unpack_members(members: DataFrame, folder: str) -> int:
     """Write named members below a folder, and return how many files that gave.
 
-    Where archives that share a stem meet on one path, the last archive by name wins. ``skip``
-    lists the ``output_path`` and ``content_sha256`` of files that need not be written.
+    Where archives meet on one path, the last by name wins. A file that is already in place with
+    the same content is left alone, so it does not look like a redelivery to a load.
     """
 
-    def unpack(archive: dict) -> Iterator[dict]:
-        with storage.open_file(archive["path"]) as source, ZipFile(source) as opened:
-            for member in archive["members"]:
-                with opened.open(member["member_name"]) as content:
-                    write_stream(content, storage.join(folder, member["output_path"]))
-                yield {"members": None, "written": True}
-
-    winners = keep_latest(members, ["output_path"], ["archive_name"])
-    if skip is not None:
-        winners = winners.join(skip, ["output_path", "content_sha256"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("path").orderBy("member_name"))
-    lots = (
-        spread(winners)
-        .withColumn("lot", F.floor(place / 1000))
-        .groupBy("path", "lot")
-        .agg(F.collect_list(F.struct("member_name", "output_path")).alias("members"))
-    )
+    def unpack(lot: dict) -> Iterator[dict]:
+        with _opened(lot["path"]) as archive:
+            for member in lot["members"]:
+                target = storage.join(folder, member["output_path"])
+                if not _has_content(target, member["content_sha256"]):
+                    with archive.open(member["member_name"]) as content:
+                        write_stream(content, target)
+                    yield {"members": None, "written": True}
+
+    member = F.struct("member_name", "output_path", "content_sha256")
+    winners = spread(keep_latest(members, ["output_path"], ["archive_name"]), "lot")
+    lots = winners.groupBy("path", "lot").agg(F.collect_list(member).alias("members"))
     return map_files(lots, unpack, "written boolean").count()
 
 
-def _describe_members(path: str) -> list[dict]:
-    described = []
+@contextmanager
+def _opened(path: str) -> Iterator[ZipFile]:
     with storage.open_file(path) as source, ZipFile(source) as archive:
-        for name in set(archive.namelist()) - {"", ".", ".."}:
-            if "/" not in name:
-                with archive.open(name) as content:
-                    digest = sha256_of(content)
-                member = {"member_name": name, "size_bytes": archive.getinfo(name).file_size}
-                described.append(member | {"content_sha256": digest})
-    return described
+        yield archive
+
+
+def _unless_damaged(read: Callable[[ZipFile, dict], Iterator[dict]]) -> Callable:
+    """Give a row's open archive to ``read``, and turn damage into a row with an ``error``."""
+
+    def guarded(row: dict) -> Iterator[dict]:
+        try:
+            with _opened(row["path"]) as archive:
+                yield from read(archive, row)
+        except _DAMAGE as error:
+            yield {"error": str(error)}
+
+    return guarded
+
+
+def _lots(archive: ZipFile, _: dict) -> Iterator[dict]:
+    """The top-level members, in lots of limited number and size that tasks can take one by one."""
+    names = sorted(name for name in set(archive.namelist()) - {"", ".", ".."} if "/" not in name)
+    work = (max(archive.getinfo(name).file_size, _MIN_MEMBER_BYTES) for name in names)
+    lots = zip((done // _LOT_BYTES for done in accumulate(work, initial=0)), names)
+    for lot, members in groupby(lots, itemgetter(0)):
+        yield {"lot": lot, "names": [name for _, name in members]}
+
+
+def _members(archive: ZipFile, lot: dict) -> Iterator[dict]:
+    for name in lot["names"]:
+        with archive.open(name) as content:
+            digest, size = sha256_of(content), archive.getinfo(name).file_size
+        yield {"names": None, "member_name": name, "size_bytes": size, "content_sha256": digest}
+
+
+def _has_content(path: str, digest: str) -> bool:
+    if not storage.exists(path):
+        return False
+    with storage.open_file(path) as stored:
+        return sha256_of(stored) == digest
 
 
 def _shortened(path: Column, suffix: Column) -> Column:

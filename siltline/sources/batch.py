@@ -7,9 +7,11 @@ the rows themselves never leave the executors.
 
 import posixpath
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 from urllib.parse import unquote
@@ -17,25 +19,28 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siltline import storage
 from siltline.functions.names import cleaned
 from siltline.lineage import LINEAGE_COLUMNS, ROW_ORDER
-from siltline.session import local_rows
+from siltline.operators.schema import union_sources
+from siltline.session import local_rows, qualify, work_folder
 from siltline.sources.per_file import map_files, spread
+from siltline.sources.transfer import write_stream
 
 # A file's place in its batch. Rows carry this number instead of a long path.
 FILE_NO = "_file_no"
 MAX_BATCH_FILES = 20_000
 
-# Given more paths than this, Spark starts a task per path merely to find the files.
-_MAX_LISTED_PATHS = 32
 _BYTES_PER_TASK = 64 * 2**20
-_PROBED_COLUMNS = "header array<string>, layout string, error string"
+_PROBED_COLUMNS = "header array<string>, layout string, checksum bigint, copy string, error string"
+# Spark passes over names that start with an underscore or a dot, and cannot open one with a colon.
+_UNREACHABLE_NAME = r"[_.].*|.*:.*"
 
 
 class FaultyFileError(ValueError):
-    """A file is unreadable, or its column names collide."""
+    """A file is unreadable, its column names collide, or its values do not fit their columns."""
 
 
 class FileBatch:
@@ -53,9 +58,11 @@ class FileBatch:
         file_format: "FileFormat",
         order_by: Sequence[str],
         limit: int = MAX_BATCH_FILES,
+        thoroughly: bool = False,
     ) -> Self:
         """Inspect the first ``limit`` files of a listing. Callers come back for the others."""
-        inspected = file_format.inspect(listing.orderBy(*order_by).limit(limit)).toArrow()
+        first = listing.orderBy(*order_by).limit(limit)
+        inspected = file_format.inspect(first, thoroughly).toArrow()
         ordered = inspected.sort_by([(name, "ascending") for name in order_by])
         numbered = ordered.append_column(FILE_NO, pa.array(range(len(ordered)), pa.int32()))
         return cls(listing.sparkSession, numbered.to_pylist(), numbered.schema)
@@ -98,7 +105,8 @@ class FileBatch:
 
         The files must be all ordinary ones or all folders of parts.
         """
-        rows = self._load(reader)
+        paths = [_literal_glob(_scanned_path(file)) for file in self.files]
+        rows = reader.option("recursiveFileLookup", True).load(paths)
         if len(self.files) == 1:
             tagged = rows.select(*columns, F.lit(self.files[0][FILE_NO]).alias(FILE_NO))
         else:
@@ -109,14 +117,12 @@ class FileBatch:
         tasks = max(full_tasks, self.spark.sparkContext.defaultParallelism)
         return tagged.drop("_uri").coalesce(tasks)
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        paths = [file["path"] for file in self.files]
-        reader = reader.option("recursiveFileLookup", True)
-        if len(paths) <= _MAX_LISTED_PATHS or self.files[0]["first_part"]:
-            return reader.load([_literal_glob(path) for path in paths])
-        names = sorted({_literal_glob(posixpath.basename(path)) for path in paths})
-        folder = posixpath.commonprefix(paths).rpartition("/")[0]
-        return reader.option("pathGlobFilter", f"{{{','.join(names)}}}").load(_literal_glob(folder))
+    def scan_lines(self) -> DataFrame:
+        """The ``value`` of every line of these text files, with its order in its file."""
+        # The low bits count a task's rows, the same in every scan of these files.
+        arrival = F.monotonically_increasing_id() % 2**33
+        order = F.struct(F.col("_metadata.file_block_start").alias("block"), arrival.alias("line"))
+        return self.scan(self.spark.read.format("text"), "value", order.alias(ROW_ORDER))
 
     def _numbers_by_uri(self, rows: DataFrame) -> tuple[Column, DataFrame]:
         """A scanned row's URI, and the file number of each URI.
@@ -133,13 +139,39 @@ class FileBatch:
         by_path = {storage.split_uri(unquote(text))[2]: text for text in encoded}
         numbers = set()
         for file in self.files:
-            if not (text := by_path.get(storage.split_uri(file["path"])[2])):
+            if not (text := by_path.get(storage.split_uri(_scanned_path(file))[2])):
                 raise FileNotFoundError(f"Spark does not find {file['path']}")
             # Spark writes an empty authority with three slashes in places and one in others.
             numbers |= {(text, file[FILE_NO]), (text.replace(":///", ":/", 1), file[FILE_NO])}
         return uri, local_rows(self.spark, numbers, f"_uri string, {FILE_NO} int")
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Files that are read together, and their rows, each with its file's number and its order."""
+
+    files: list[dict]
+    rows: DataFrame
+
+    @cached_property
+    def schema(self) -> T.StructType:
+        """The columns that come from the files."""
+        return self.rows.drop(FILE_NO, ROW_ORDER).schema
+
+    def schema_of(self, file: dict) -> T.StructType:
+        """The columns that come from one of the files."""
+        return self.schema
+
+    def unread_values(self) -> DataFrame | None:
+        """The file number and ``column`` of values that could not be read in the column's type."""
+        return None
+
+
+class _GridScan(Scan):
+    def schema_of(self, file: dict) -> T.StructType:
+        return T.StructType([T.StructField(name, T.StringType()) for name in file["columns"]])
+
+
 class FileFormat(ABC):
     """How the files of one format are inspected and read."""
 
@@ -149,13 +181,21 @@ class FileFormat(ABC):
     def probe(self, path: str) -> dict:
         """Read the start of one file, inside a task.
 
-        Returns its ``header``, the raw column names, and a ``layout`` text for the format's own
-        use. A file without a header holds no data and changes no table.
+        Returns its ``header``, the raw column names, and for the format's own use a ``layout`` and
+        a ``checksum``. A file without a header holds no data and changes no table.
         """
 
     @abstractmethod
+    def read_alike(self, batch: FileBatch) -> list[Scan]:
+        """The rows of files that have a header, in one scan per set of typed columns."""
+
     def read(self, batch: FileBatch) -> DataFrame:
-        """The rows of files that have a header, with their file's number and their order in it."""
+        """The rows of all those scans together, in types that hold them all."""
+        return union_sources(scan.rows for scan in self.read_alike(batch))
+
+    def settled(self, batches: Iterable[FileBatch], stored: T.StructType) -> Self:
+        """The format with whatever it must learn from all of a run's files before it reads one."""
+        return self
 
     def probe_thoroughly(self, path: str) -> dict:
         """Like :meth:`probe`, but also raise for damage that only a full read would meet."""
@@ -170,22 +210,30 @@ class FileFormat(ABC):
         return cleaned(name)
 
     def inspect(self, files: DataFrame, thoroughly: bool = False) -> DataFrame:
-        """Add each file's ``header``, its clean ``columns``, and the ``error`` that bars it."""
+        """Add each file's ``header``, its clean ``columns``, and the ``error`` that bars it.
+
+        A file whose name Spark cannot read gets a ``copy`` under a plain one in shared storage.
+        """
         look_into = self.probe_thoroughly if thoroughly else self.probe
+        copies = qualify(files.sparkSession, work_folder(files.sparkSession))
 
         def probe(file: dict) -> Iterator[dict]:
+            path = file["first_part"] or file["path"]
             try:
-                yield look_into(file["first_part"] or file["path"]) if file["size_bytes"] else {}
+                found = look_into(path) if file["size_bytes"] else {}
             except Exception as error:
-                yield {"error": f"unreadable file: {error}"}
+                found = {"error": f"unreadable file: {error}"}
+            if self.read_by_spark and re.fullmatch(_UNREACHABLE_NAME, posixpath.basename(path)):
+                found["copy"] = f"{copies}/{uuid.uuid4().hex}"
+                with storage.open_file(path) as source:
+                    write_stream(source, found["copy"])
+            yield found
 
         def column_name(name: Column, place: Column) -> Column:
             unnamed = F.concat(F.lit("_c"), place.cast("string"))
             return self.stored_name(F.when(cleaned(name) != "", name).otherwise(unnamed))
 
         probed = map_files(spread(files), probe, _PROBED_COLUMNS)
-        is_hidden = F.lit(self.read_by_spark) & F.col("path").rlike(r"/[_.][^/]*\z")
-        hidden = F.when(is_hidden, "Spark passes over names that start with _ or a dot")
         names = F.concat(F.transform("columns", F.lower), F.lit(list(LINEAGE_COLUMNS)))
         collision = F.when(
             F.array_size(F.array_distinct(names)) < F.array_size(names),
@@ -194,7 +242,7 @@ class FileFormat(ABC):
         return (
             self.interpret(probed)
             .withColumn("columns", F.transform("header", column_name))
-            .withColumn("error", F.coalesce("error", hidden, collision))
+            .withColumn("error", F.coalesce("error", collision))
         )
 
 
@@ -212,7 +260,7 @@ class TextGridFormat(FileFormat):
         """The value to store for a cell."""
         return cell
 
-    def read(self, batch: FileBatch) -> DataFrame:
+    def read_alike(self, batch: FileBatch) -> list[Scan]:
         """Pick each column from where its own file has it, so one scan serves all headers."""
         names = list(dict.fromkeys(name for file in batch.files for name in file["columns"]))
         places = F.transform(
@@ -220,7 +268,8 @@ class TextGridFormat(FileFormat):
         )
         values = [self.cell_value(F.get("cells", F.col("places")[i])) for i in range(len(names))]
         rows = batch.attach(self.read_cells(batch), places.alias("places"))
-        return rows.select(*values, FILE_NO, ROW_ORDER).toDF(*names, FILE_NO, ROW_ORDER)
+        picked = rows.select(*values, FILE_NO, ROW_ORDER).toDF(*names, FILE_NO, ROW_ORDER)
+        return [_GridScan(batch.files, picked)]
 
 
 class DecodedGridFormat(TextGridFormat):
@@ -244,25 +293,38 @@ class DecodedGridFormat(TextGridFormat):
             try:
                 for place, cells in enumerate(self.decode(file["path"])):
                     if place > 0:
-                        yield {"path": None, ROW_ORDER: place, "cells": cells}
+                        yield {"path": None, ROW_ORDER: (0, place), "cells": cells}
             except Exception as error:
                 raise ValueError(f"unreadable file {file['path']}: {error}") from error
 
         files = batch.frame.select(FILE_NO, "path")
-        return map_files(files, rows, f"{ROW_ORDER} bigint, cells array<string>").drop("path")
+        columns = f"{ROW_ORDER} struct<block: bigint, line: bigint>, cells array<string>"
+        return map_files(files, rows, columns).drop("path")
 
 
 def in_batches(
-    listing: DataFrame, file_format: FileFormat, limit: int = MAX_BATCH_FILES
+    listing: DataFrame,
+    file_format: FileFormat,
+    limit: int = MAX_BATCH_FILES,
+    order_by: Sequence[str] = ("path",),
+    thoroughly: bool = False,
+    after: dict | None = None,
 ) -> Iterator[FileBatch]:
-    """All listed files in the order of their paths, a batch at a time. The last may be empty."""
-    rest = listing
+    """The listed files, or those ``after`` one of them, in batches. The last may be empty."""
     while True:
-        batch = FileBatch.first_of(rest, file_format, ["path"], limit)
+        rest = listing
+        if after:
+            last = F.struct(*(F.lit(after[name]).alias(name) for name in order_by))
+            rest = listing.where(F.struct(*order_by) > last)
+        batch = FileBatch.first_of(rest, file_format, order_by, limit, thoroughly)
         yield batch
         if len(batch.files) < limit:
             return
-        rest = listing.where(F.col("path") > batch.files[-1]["path"])
+        after = batch.files[-1]
+
+
+def _scanned_path(file: dict) -> str:
+    return file["copy"] or file["path"]
 
 
 def _literal_glob(text: str) -> str:

@@ -2,6 +2,7 @@
 
 import io
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,13 +18,13 @@ DELIMITER_NAMES = {",": "comma", ";": "semicolon", "|": "bar", "\t": "tab"}
 DEFAULT_DELIMITERS = tuple(DELIMITER_NAMES)
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_MAX_HEADER_LENGTH = 2**20
 
 
-def first_line(path: str) -> str | None:
+def first_line(path: str) -> bytes | None:
     """A UTF-8 file's first line that is not empty, without a byte-order mark."""
-    with io.TextIOWrapper(storage.open_file(path), "utf-8-sig", errors="replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line != "\n"), None)
+    with io.TextIOWrapper(storage.open_file(path), "utf-8-sig", "surrogateescape") as lines:
+        line = next((line.rstrip("\n") for line in lines if line != "\n"), None)
+    return line and line.encode(errors="surrogateescape")
 
 
 def split_fields(line: Column, delimiter: str) -> Column:
@@ -63,10 +64,9 @@ class DelimitedFormat(TextGridFormat):
     delimiters: Sequence[str] = DEFAULT_DELIMITERS
 
     def probe(self, path: str) -> dict:
-        header = first_line(path)
-        if header and len(header) > _MAX_HEADER_LENGTH:
-            raise ValueError("the first line is too long to be a header")
-        return {"layout": header}
+        if line := first_line(path):
+            return {"layout": line.decode(errors="replace"), "checksum": zlib.crc32(line)}
+        return {}
 
     def interpret(self, probed: DataFrame) -> DataFrame:
         line = F.col("layout")
@@ -74,23 +74,20 @@ class DelimitedFormat(TextGridFormat):
         return detected.withColumn("header", self._split(line))
 
     def read_lines(self, batch: FileBatch) -> DataFrame:
-        """Every ``line`` that is not empty, headers included, with its place in its block."""
-        lines = batch.scan(
-            batch.spark.read.format("text"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("arrival"),
-        )
-        return lines.where(F.col("line") != "")
+        """The ``value`` of every line that is not empty, headers included."""
+        return batch.scan_lines().where(F.col("value") != "")
 
     def read_cells(self, batch: FileBatch) -> DataFrame:
-        # Numbering per block keeps a huge file spread over tasks. A block has more bytes than
-        # lines, so adding its offset orders the lines of the whole file and leaves the header at 0.
-        in_block = Window.partitionBy(FILE_NO, "block").orderBy("arrival")
-        order = F.col("block") + F.row_number().over(in_block) - 1
-        lines = self.read_lines(batch).withColumn(ROW_ORDER, order).where(F.col(ROW_ORDER) > 0)
-        cells = self._split(F.col("line")).alias("cells")
-        return batch.attach(lines, "delimiter").select(FILE_NO, ROW_ORDER, cells)
+        """Data lines pass straight through. Only those that look like their header are shuffled.
+
+        A scan does not know a line's number, so these few are numbered to drop the first alone.
+        """
+        lines = batch.attach(self.read_lines(batch), "delimiter", "checksum")
+        like_header = (F.col(ROW_ORDER)["block"] == 0) & (F.crc32("value") == F.col("checksum"))
+        turn = F.row_number().over(Window.partitionBy(FILE_NO).orderBy(ROW_ORDER))
+        repeats = lines.where(like_header).withColumn("turn", turn).where("turn > 1").drop("turn")
+        data = lines.where(~like_header).union(repeats)
+        return data.select(FILE_NO, ROW_ORDER, self._split(F.col("value")).alias("cells"))
 
     def cell_value(self, cell: Column) -> Column:
         return blank_to_null(cell)

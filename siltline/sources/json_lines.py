@@ -1,44 +1,68 @@
 """Files with one JSON object per line."""
 
+import json
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siltline.functions.json_text import is_json_object, parse_members
+from siltline.functions.casts import common_schema, common_type, holding_type
+from siltline.functions.json_text import is_json_object, parse_members, parse_object
 from siltline.functions.names import clean_name, require_distinct
-from siltline.lineage import LINEAGE_COLUMNS, ROW_ORDER
-from siltline.sources.batch import FileBatch, FileFormat
+from siltline.lineage import LINEAGE_COLUMNS
+from siltline.sources.batch import FILE_NO, FileBatch, FileFormat, Scan
 from siltline.sources.delimited import first_line
 
 CORRUPT_RECORD = "corrupt_record"
 
 # Spark describes JSON in the types of its variant values; these are stored as other ones.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 _NAME_OR_TYPE = r"`[^`]*`|\w+:|(\w+)(?:\(\d+,\d+\))?"
 
 
 @dataclass(frozen=True)
 class JsonLinesFormat(FileFormat):
-    """JSON lines under a declared schema, or under one inferred from all lines of a batch.
+    """JSON lines under a declared schema, or under one inferred from all lines of a run.
 
     Every line that is not blank gives a row. One that is not a complete object gives nulls;
-    without a declared schema its text is also kept, in ``corrupt_record``.
+    without a declared schema its text is also kept, in ``corrupt_record``. ``members`` and
+    ``doubtful`` are filled by :meth:`settled`.
     """
 
     schema: str | None = None
     time_format: str = "yyyy-MM-dd'T'HH:mm:ss"
+    members: T.StructType | None = None
+    doubtful: tuple[T.StructField, ...] = ()
 
     def probe(self, path: str) -> dict:
         return {"header": None if first_line(path) is None else []}
 
-    def read(self, batch: FileBatch) -> DataFrame:
-        arrival = F.monotonically_increasing_id().alias("arrival")
-        order = F.struct("_metadata.file_block_start", arrival).alias(ROW_ORDER)
-        lines = batch.scan(batch.spark.read.format("text"), "value", order)
-        return self.parse(lines, self.declared_schema() if self.schema else infer_schema(lines))
+    def settled(self, batches: Iterable[FileBatch], stored: T.StructType) -> Self:
+        """Infer the members once for all batches. Those already stored keep their types."""
+        if self.schema:
+            return replace(self, members=self.declared_schema())
+        readable = (batch.with_data() for batch in batches)
+        inferred = (infer_schema(batch.scan_lines()) for batch in readable if batch.files)
+        known = {field.name.lower(): field.dataType for field in stored}
+        members, doubtful = T.StructType(), []
+        for found in sorted(reduce(common_schema, inferred, members), key=lambda field: field.name):
+            own = known.get(clean_name(found.name).lower(), T.NullType())
+            members.add(found.name, _storable(holding_type(own, found.dataType)))
+            if _storable(common_type(own, found.dataType)) != members[-1].dataType:
+                doubtful.append(members[-1])
+        return replace(self, members=members, doubtful=tuple(doubtful))
+
+    def read_alike(self, batch: FileBatch) -> list[Scan]:
+        if self.members is None:
+            return self.settled([batch], T.StructType()).read_alike(batch)
+        lines = batch.scan_lines()
+        return [_JsonScan(batch.files, self.parse(lines, self.members), lines, self.doubtful)]
 
     def declared_schema(self) -> T.StructType:
         """The declared schema. Its times carry no zone, like all times in the lakehouse."""
@@ -56,26 +80,83 @@ class JsonLinesFormat(FileFormat):
         names = [clean_name(name) for name in schema.names]
         kept_text = [] if self.schema else [CORRUPT_RECORD]
         require_distinct([*names, *kept_text, *LINEAGE_COLUMNS])
-        members = parse_members(line, schema, timestampNTZFormat=self.time_format)
         record = F.col("_record")
         columns: list[Column] = [record[raw].alias(name) for raw, name in zip(schema.names, names)]
         columns += [F.when(record.isNull(), line).alias(name) for name in kept_text]
         return (
             lines.where(line.rlike(r"\S"))
-            .withColumn("_record", F.when(is_json_object(line), members))
+            .withColumn("_record", parse_object(line, schema, timestampNTZFormat=self.time_format))
             .select(*columns, *lines.drop("value").columns)
         )
 
 
+@dataclass(frozen=True)
+class _JsonScan(Scan):
+    lines: DataFrame
+    doubtful: tuple[T.StructField, ...]
+
+    def unread_values(self) -> DataFrame | None:
+        def if_unread(member: T.StructField) -> Column:
+            schema = T.StructType([member]).add(CORRUPT_RECORD, "string")
+            parsed = parse_members(F.col("value"), schema, columnNameOfCorruptRecord=CORRUPT_RECORD)
+            return F.when(parsed[CORRUPT_RECORD].isNotNull(), clean_name(member.name))
+
+        if not self.doubtful:
+            return None
+        objects = self.lines.where(is_json_object(F.col("value")))
+        return objects.select(FILE_NO, F.coalesce(*map(if_unread, self.doubtful)).alias("column"))
+
+
 def infer_schema(lines: DataFrame) -> T.StructType:
     """The members of all JSON objects in the text column ``value``, found in one aggregation.
 
-    Whole numbers mixed with fractions become double, and any other mix becomes text.
+    Whole numbers mixed with fractions become double, and any other mix becomes text. A member that
+    is always null has no type yet.
     """
+
+    @F.arrow_udf("string")
+    def without_repeated_keys(texts: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(json.loads(text)) for text in texts.to_pylist()], pa.string())
+
     line = F.col("value")
-    objects = lines.where(is_json_object(line))
-    (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(line))).first()
+    schema, n_missed = _described(lines)
+    if not n_missed:
+        return schema
+    # Spark describes no object that repeats a key, although it reads one, taking the last value.
+    missed = lines.where(_paired(line).isNull() & is_json_object(line))
+    rewritten = missed.select(without_repeated_keys(F.make_valid_utf8(line)).alias("value"))
+    return common_schema(schema, _described(rewritten)[0])
+
+
+def _paired(line: Column) -> Column:
+    """As the first of exactly two array elements, a line has to be one whole value."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(",null]")))
+
+
+def _described(lines: DataFrame) -> tuple[T.StructType, int]:
+    """The members of the objects that Spark can describe, and the number of the others."""
+    line, pair = F.col("value"), F.col("pair")
+    first, second, third = (F.try_variant_get(pair, f"$[{n}]", "variant") for n in range(3))
+    found, n_missed = (
+        lines.where(line.rlike(r"\A\s*\{"))
+        .withColumn("pair", _paired(line))
+        .agg(
+            F.schema_of_variant_agg(F.when(second.isNotNull() & third.isNull(), first)),
+            F.count_if(pair.isNull() & is_json_object(line)),
+        )
+        .first()
+    )
     ddl = re.sub(_NAME_OR_TYPE, lambda word: _COLUMN_TYPES.get(word[1], word[0]), found)
-    # Parquet cannot store an object without members.
-    ddl = ddl.replace("STRUCT<>", "STRING")
-    return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType()
+    return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType(), n_missed
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    """Members in the order of their names, and text for what Parquet cannot store."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType))
+    if data_type in (T.NullType(), T.StructType()):
+        return T.StringType()
+    if isinstance(data_type, T.StructType):
+        members = sorted((field.name, _storable(field.dataType)) for field in data_type)
+        return T.StructType([T.StructField(*member) for member in members])
+    return data_type

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltline import storage
 from siltline.functions.file_names import extension, file_name, folder_path
 from siltline.operators.ranking import top_per_group
-from siltline.session import local_rows
+from siltline.session import local_rows, materialize
 from siltline.sources.per_file import map_files, spread
 
 SELECTED = "selected"
@@ -17,21 +17,37 @@ OTHER_EXTENSION = "other_extension"
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_LISTING = "path string, file_name string, size_bytes bigint, modified_ns bigint, first_part string"
+_DATASET_ENDING = ".parquet"
+_DETAILS = "file_name string, size_bytes bigint, modified_ns bigint, first_part string"
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The files of a folder, empty ones included. A missing folder has none.
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and subfolders directly in a folder, or the file itself if the path names one.
 
-    A subfolder ``<name>.parquet`` that a Spark job has finished writing counts as one file;
-    ``first_part`` is one of its data files, and null for ordinary files. Folders are listed in
-    tasks, subfolders side by side, each time the result is evaluated.
+    A store hands out the names of one folder as a single stream, so one task lists them. It does
+    no more than that; a subfolder has a null ``size_bytes``.
     """
-    folders = local_rows(spark, [(folder, False)], "folder string, deep boolean")
+    return map_files(local_rows(spark, [(folder,)], "path string"), _entries, _DETAILS)
+
+
+def list_files(
+    spark: SparkSession, folder: str, recursive: bool = False, wanted: Column | None = None
+) -> DataFrame:
+    """The files of a folder whose ``file_name`` is ``wanted``, empty ones included.
+
+    A missing folder has none. A subfolder ``<name>.parquet`` that a Spark job has finished writing
+    counts as one file; ``first_part`` is one of its data files, and null for ordinary files.
+    Looking into subfolders is spread over the cluster, level by level.
+    """
+    is_plain_folder = F.col("size_bytes").isNull() & ~F.lower("path").endswith(_DATASET_ENDING)
+    entries = level = list_entries(spark, folder)
     if recursive:
-        below = map_files(folders, _subfolders, "subfolder string").select("subfolder", F.lit(True))
-        folders = spread(folders.union(below), "folder")
-    return map_files(folders, _entries, _LISTING).drop(*folders.columns)
+        entries = level = materialize(level)
+        while not (below := level.where(is_plain_folder).select("path")).isEmpty():
+            level = materialize(map_files(spread(below), _entries, _DETAILS))
+            entries = entries.union(level)
+    chosen = entries.where(~is_plain_folder if wanted is None else ~is_plain_folder & wanted)
+    return map_files(spread(chosen.drop("first_part")), _finished, "first_part string")
 
 
 def verdict(name: Column, prefix: str, file_extension: str) -> Column:
@@ -44,9 +60,9 @@ def verdict(name: Column, prefix: str, file_extension: str) -> Column:
     )
 
 
-def select_files(files: DataFrame, prefix: str, file_extension: str) -> DataFrame:
-    """The listed files whose names have the prefix and the extension."""
-    return files.where(verdict(F.col("file_name"), prefix, file_extension) == SELECTED)
+def is_selected(prefix: str, file_extension: str) -> Column:
+    """True for the listed files whose names have the prefix and the extension."""
+    return verdict(F.col("file_name"), prefix, file_extension) == SELECTED
 
 
 def top_files_per_folder(
@@ -64,35 +80,28 @@ def top_files_per_folder(
     return top_per_group(found, ["folder_path"], [order_by, F.col("file_name")], limit, "list_no")
 
 
-def _subfolders(parent: dict) -> Iterator[dict]:
-    entries = storage.list_folder(parent["folder"])
-    folders = (path for path, info in entries if not info.is_file)
-    return ({"subfolder": path} for path in folders if not _is_dataset(path))
-
-
 def _entries(listed: dict) -> Iterator[dict]:
-    for path, info in storage.list_folder(listed["folder"], listed["deep"]):
-        between = path.removeprefix(listed["folder"]).split("/")[:-1]
-        if any(map(_is_dataset, between)):
-            continue
-        if info.is_file:
-            yield _entry(path, info.base_name, info.size, info.mtime_ns)
-        elif _is_dataset(path):
-            yield from _finished_dataset(path, info.base_name)
-
-
-def _is_dataset(folder: str) -> bool:
-    return folder.lower().endswith(".parquet")
-
-
-def _entry(path: str, name: str, size: int, modified: int | None) -> dict:
-    return {"path": path, "file_name": name, "size_bytes": size, "modified_ns": modified or 0}
+    path = listed["path"]
+    own = storage.details(path)
+    is_delivery = own.is_file or (
+        path.lower().endswith(_DATASET_ENDING) and storage.exists(f"{path}/{SUCCESS_MARKER}")
+    )
+    for path, info in [(path, own)] if is_delivery else storage.list_folder(path):
+        details = {"size_bytes": info.size, "modified_ns": info.mtime_ns or 0}
+        yield {"path": path, "file_name": info.base_name, **(details if info.is_file else {})}
 
 
-def _finished_dataset(path: str, name: str) -> Iterator[dict]:
+def _finished(entry: dict) -> Iterator[dict]:
+    """An ordinary file as it is, and a folder of parts with their size once it is complete."""
+    if entry["size_bytes"] is not None:
+        yield {}
+        return
+    path = entry["path"]
     members = {info.base_name: info for _, info in storage.list_folder(path) if info.is_file}
     parts = [part for part in members if not part.startswith(("_", "."))]
     if parts and SUCCESS_MARKER in members:
-        size = sum(members[part].size for part in parts)
-        entry = _entry(path, name, size, members[SUCCESS_MARKER].mtime_ns)
-        yield entry | {"first_part": f"{path}/{min(parts)}"}
+        yield {
+            "size_bytes": sum(members[part].size for part in parts),
+            "modified_ns": members[SUCCESS_MARKER].mtime_ns or 0,
+            "first_part": f"{path}/{min(parts)}",
+        }

@@ -2,16 +2,17 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline import storage
 from siltline.functions.names import clean_name
 from siltline.lineage import ROW_ORDER
-from siltline.operators.schema import rename_columns, union_sources
-from siltline.sources.batch import FileBatch, FileFormat
+from siltline.operators.schema import rename_columns
+from siltline.session import run_concurrently
+from siltline.sources.batch import FileBatch, FileFormat, Scan
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,21 @@ class ParquetFormat(FileFormat):
         fields = sorted(f"{field.name}: {field.type}" for field in schema)
         return {"header": schema.names or None, "layout": "\n".join(fields)}
 
-    def read(self, batch: FileBatch) -> DataFrame:
+    def read_alike(self, batch: FileBatch) -> list[Scan]:
         """One scan per distinct set of typed columns, however many files share it."""
         alike = defaultdict(list)
         for file in batch.files:
             alike[file["layout"], bool(file["first_part"])].append(file)
-        return union_sources(self._read_alike(batch.only(files)) for files in alike.values())
+        jobs = [partial(self._scan, batch.only(files)) for files in alike.values()]
+        return run_concurrently(batch.spark, jobs)
 
-    def _read_alike(self, batch: FileBatch) -> DataFrame:
-        part = F.col("_metadata.file_name") if batch.files[0]["first_part"] else F.lit("")
+    def _scan(self, batch: FileBatch) -> Scan:
+        """Single files are known to have equal footers. Of folders, those of all parts are read."""
+        has_parts = bool(batch.files[0]["first_part"])
+        part = F.col("_metadata.file_name") if has_parts else F.lit("")
         order = F.struct(part.alias("part"), "_metadata.row_index")
-        reader = batch.spark.read.format("parquet")
+        reader = batch.spark.read.format("parquet").option("mergeSchema", has_parts)
         if self.schema:
             reader = reader.schema(self.schema)
-        return rename_columns(batch.scan(reader, "*", order.alias(ROW_ORDER)), clean_name)
+        rows = batch.scan(reader, "*", order.alias(ROW_ORDER))
+        return Scan(batch.files, rename_columns(rows, clean_name))

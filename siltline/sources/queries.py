@@ -9,9 +9,10 @@ from siltline.functions.names import cleaned, snake_cased
 from siltline.functions.values import map_or_keep
 from siltline.operators.schema import union_sources
 from siltline.operators.sql import run_sql
+from siltline.session import materialize
 from siltline.sources.batch import FILE_NO, FileBatch, in_batches
 from siltline.sources.delimited import DELIMITER_NAMES, DelimitedFormat
-from siltline.sources.listing import list_files, select_files, top_files_per_folder, verdict
+from siltline.sources.listing import is_selected, list_files, top_files_per_folder, verdict
 
 # Each search is a folder, a prefix and an extension.
 SEARCHES = {
@@ -38,7 +39,8 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delimiter, width and length of every delimited score file."""
     lake = dataset.lake_with_folders(spark, data_dir, "raw/scores/unprocessed")
-    files = list_files(spark, lake.path("raw/scores/unprocessed"))
+    is_text = F.col("file_name").rlike(r"(?i)\.(csv|txt)\z")
+    files = materialize(list_files(spark, lake.path("raw/scores/unprocessed"), wanted=is_text))
     delimited = DelimitedFormat()
 
     def shapes(batch: FileBatch) -> DataFrame:
@@ -53,14 +55,14 @@ def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.col("count") - 1, F.lit(0)).alias("data_lines"),
         )
 
-    text_files = files.where(F.col("file_name").rlike(r"(?i)\.(csv|txt)\z"))
-    return union_sources(map(shapes, in_batches(text_files, delimited)))
+    # Each batch's rows are stored, so that its headers can be forgotten before the next is read.
+    return union_sources(materialize(shapes(batch)) for batch in in_batches(files, delimited))
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of the intake files, its column names, and whether it collides."""
     lake = dataset.lake_with_folders(spark, data_dir, "raw/intake/unprocessed")
-    files = select_files(list_files(spark, lake.path("raw/intake/unprocessed")), "", "csv")
+    files = list_files(spark, lake.path("raw/intake/unprocessed"), wanted=is_selected("", "csv"))
     fields = DelimitedFormat().inspect(files).select(
         "file_name", "header", F.posexplode("header").alias("place", "raw_name")
     )

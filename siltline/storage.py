@@ -9,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Marks a file that is still being written, or that a lost task left behind.
 _DRAFT_SUFFIX = ".siltline-draft"
 
+_CONCURRENT_MOVES = 64
+
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -41,8 +44,13 @@ def join(folder: str, relative: str) -> str:
 
 def exists(path: str) -> bool:
     """Whether there is a file or folder at the path."""
+    return details(path).type != fs.FileType.NotFound
+
+
+def details(path: str) -> fs.FileInfo:
+    """What lies at a path; its type tells if nothing does."""
     store, inner = _resolve(path)
-    return store.get_file_info(inner).type != fs.FileType.NotFound
+    return store.get_file_info(inner)
 
 
 def list_folder(folder: str, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
@@ -83,19 +91,25 @@ def create_folder(path: str) -> None:
 
 
 def move_files(source: str, target: str) -> None:
-    """Move the files below a folder into a new folder; one by one, as object stores need it.
+    """Move the files below a folder into a new folder; file by file, as object stores need it.
 
     Markers such as ``_SUCCESS`` go first, so that what is left never looks complete.
     """
     if exists(target):
         raise FileExistsError(target)
-    files = [path for path, info in list_folder(source, recursive=True) if info.is_file]
-    for path in sorted(files, key=lambda file: not posixpath.basename(file).startswith("_")):
+
+    def move(path: str) -> None:
         store, old = _resolve(path)
         _, new = _resolve(target + path.removeprefix(source))
         store.create_dir(posixpath.dirname(new))
         store.move(old, new)
 
+    files = {path for path, info in list_folder(source, recursive=True) if info.is_file}
+    markers = {path for path in files if posixpath.basename(path).startswith("_")}
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        for group in (markers, files - markers):
+            list(pool.map(move, group))
+
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, rest = split_uri(path)

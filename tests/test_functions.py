@@ -165,6 +165,20 @@ def test_common_type(spark, left, right, expected):
     assert common.simpleString() == expected
 
 
+def test_only_exact_values_are_converted(spark, check):
+    def converts(source, target, cases):
+        types = T.DataType.fromDDL(source), T.DataType.fromDDL(target)
+        check(lambda value: casts.convert_exactly(value, *types), cases, source)
+
+    converts("string", "int", {"+07.00": 7, "10": 10, " 7": None, "7.": None, "2147483648": None})
+    converts("string", "decimal(4,2)", {"1.250": 1.25, "1.251": None, "100": None, "1e1": None})
+    converts("string", "double", {"0.10": 0.1, "9007199254740993": None, "NaN": None})
+    converts("string", "date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None})
+    converts("double", "bigint", {7.0: 7, 2.5: None, float("inf"): None, 2.0**63: None})
+    converts("bigint", "string", {-7: "-7"})
+    converts("boolean", "int", {True: None})
+
+
 def test_row_sums(frame):
     terms = [F.col("b"), F.col("c")]
     sums = frame("b bigint, c bigint", (34, 6), (None, 12), (None, None)).select(

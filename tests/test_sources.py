@@ -97,11 +97,28 @@ def test_many_files_are_read_without_their_neighbours(put, read):
     assert_rows(read(DelimitedFormat()), [(str(number),) for number in range(40)])
 
 
-def test_a_file_that_spark_hides_is_not_lost_silently(put, read):
-    put("in/a.csv", "n\n1")
-    put("in/_b.csv", "n\n2")
-    with pytest.raises(FaultyFileError, match="_b.csv"):
-        read(DelimitedFormat())
+def test_files_with_names_that_spark_cannot_open_are_read(put, read):
+    names = ["a.csv", "_b.csv", ".c.csv", "12:30.csv"]
+    for name in names:
+        put(f"in/{name}", f"n\n{name}")
+    assert_rows(read(DelimitedFormat()), zip(names))
+
+
+def test_only_the_first_of_equal_lines_is_the_header(put, read):
+    put("in/a.csv", b"\n\xe9,b\n1,2\n\xe9,b\n3,4\n\xe9,b")
+    assert [row.B for row in read(DelimitedFormat()).collect()] == ["2", "b", "4", "b"]
+
+
+def test_members_of_lines_that_repeat_a_key_are_inferred(put, read):
+    put("in/1.json", '{"a": 1}\n{"a": 1, "a": 2, "only": {"x": 1, "x": 2.5}}\n{"junk": 1},{"a": 3}')
+    expected = [(1, None, None), (2, (2.5,), None), (None, None, '{"junk": 1},{"a": 3}')]
+    assert_rows(read(JsonLinesFormat()), expected)
+
+
+def test_a_parquet_folder_has_the_columns_of_all_its_parts(lake, frame, read):
+    for rows in (frame("a int", (1,)), frame("b int", (2,))):
+        rows.write.parquet(lake.path("in/_1.parquet"), mode="append")
+    assert_rows(read(ParquetFormat()).select("a", "b"), [(1, None), (None, 2)])
 
 
 def test_json_schema_is_inferred_from_all_files(put, read):
@@ -252,3 +269,12 @@ def test_nested_text_keeps_its_characters(frame):
     documents = frame("doc string", (f'{{"p": {payload}}}',), (r'{"p": "\\uD83D😀"}',))
     flat = flatten_documents(documents, "doc", [PathMapping("$.p", "p")])
     assert_rows(flat, [(payload,), (r"\uD83D😀",)])
+
+
+def test_numbers_land_as_they_were_written(frame):
+    payload = '{"a":1.10,"b":[1e2,-0,7,-1.5E+400],"c":12345678901234567.89,"d":":1.0,\\"2.50]"}'
+    texts = [f'{{"p": {payload}, "n": 1.50}}', '{"p" : 1.10 , "n": 2}', '{"p": 01.5}', '{"p": 1.}']
+    paths = [("$.p", "p"), ("$.n", "n", "double"), ("$.p.a", "a")]
+    mappings = [PathMapping(*path) for path in paths]
+    flat = flatten_documents(frame("doc string", *zip(texts)), "doc", mappings)
+    assert_rows(flat, [(payload, 1.5, "1.10"), ("1.10", 2, None)])
