@@ -32,7 +32,7 @@ def processed_folder(landing_folder: str) -> str:
 
 
 class FileLedger:
-    """Records, per target table, which deliveries were processed or set aside."""
+    """Records which deliveries were processed or set aside, in one segment per target."""
 
     def __init__(self, table: Table) -> None:
         self.table = table
@@ -45,7 +45,7 @@ class FileLedger:
 
     def unprocessed(self, table_name: str, files: DataFrame) -> DataFrame:
         """The listed files that have been neither loaded into the table nor set aside."""
-        known = self.table.read().where(F.col("table_name") == table_name)
+        known = self.table.read_owned(table_name).where(F.col("table_name") == table_name)
         return files.join(known, DELIVERY_KEY, "left_anti")
 
     def mark_processed(
@@ -60,6 +60,13 @@ class FileLedger:
         """Let later loads pass over these deliveries. A corrected file is picked up again."""
         self._record(table_name, folder, files.hint("rebalance"), SET_ASIDE, clock)
 
+    def record_outcomes(
+        self, table_name: str, folder: str, files: DataFrame, clock: datetime
+    ) -> None:
+        """Record files that are filed nowhere, such as archives. An ``error`` sets one aside."""
+        state = F.when(F.col("error").isNull(), PROCESSED).otherwise(SET_ASIDE)
+        self._record(table_name, folder, files.hint("rebalance"), state, clock)
+
     def reopen(self, condition: Column) -> None:
         """Forget the entries that match, so that the next load takes their files again."""
         stored = self.table.read_with_segments()
@@ -68,7 +75,7 @@ class FileLedger:
         self.table.append(others, replacing=touched)
 
     def _record(
-        self, table_name: str, folder: str, files: DataFrame, state: str, clock: datetime
+        self, table_name: str, folder: str, files: DataFrame, state: str | Column, clock: datetime
     ) -> None:
         entries = files.withColumns(
             {
@@ -78,4 +85,4 @@ class FileLedger:
                 "run_time": time_literal(clock),
             }
         )
-        self.table.append(widen_to(entries, self.schema))
+        self.table.append_owned(table_name, widen_to(entries, self.schema))

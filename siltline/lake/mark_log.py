@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siltline import storage
 from siltline.functions.casts import parse_as
 from siltline.functions.times import TIMESTAMP, format_time, parse_logged_time, time_literal
 from siltline.functions.values import all_of
 from siltline.lake.tables import Table
 from siltline.operators.ranking import number_rows
-from siltline.session import local_rows
+from siltline.operators.schema import widen_to
+from siltline.session import local_rows, materialize
 
 DATETIME = "datetime"
 MARK_KEY = ("source_system", "object_name", "incremental_column")
@@ -56,6 +58,11 @@ class MarkedColumn:
         top = F.max(self.typed(value))
         return format_time(top) if self.data_type == DATETIME else top.cast("string")
 
+    @property
+    def owner(self) -> str:
+        """The source object, whose entries are stored together."""
+        return f"{self.source_system}/{self.object_name}"
+
     def key(self) -> dict[str, Column]:
         """The values that tie a log row to this column."""
         return {name: F.lit(value) for name, value in asdict(self).items() if name in MARK_KEY}
@@ -88,13 +95,18 @@ def current_marks(entries: DataFrame, is_time: Column) -> DataFrame:
 
 
 class MarkLog:
-    """The stored log."""
+    """The stored log, with one segment per source object.
+
+    The last identity that was handed out is kept in a file beside it, so that adding an entry reads
+    no other. A stop can therefore leave a gap in the identities.
+    """
 
-    # Extracts that run side by side take turns to number their entries.
+    # Extracts that run side by side in one application take turns to number their entries.
     _numbering = threading.Lock()
 
     def __init__(self, table: Table) -> None:
         self.table = table
+        self._counter = f"{table.folder}.last_log_pk"
         table.create(T.StructType.fromDDL(MARK_LOG_SCHEMA), segmented=True)
 
     def read(self) -> DataFrame:
@@ -103,7 +115,14 @@ class MarkLog:
 
     def entries_of(self, column: MarkedColumn) -> DataFrame:
         """The entries of one source column."""
-        return self.read().where(all_of(F.col(name) == own for name, own in column.key().items()))
+        is_own = all_of(F.col(name) == value for name, value in column.key().items())
+        return self.table.read_owned(column.owner).where(is_own)
+
+    def adopt(self, entries: DataFrame) -> None:
+        """Take over the entries of another log, with their identities."""
+        with self._numbering:
+            self.table.append(entries.select(self.read().columns))
+            self._note_last_identity(self._greatest_identity())
 
     def position(self, column: MarkedColumn, file_name: str) -> Position:
         """Where the column's extract stands, as seen by the run that lands this name."""
@@ -115,20 +134,37 @@ class MarkLog:
     def append(self, column: MarkedColumn, file_name: str, mark: str, clock: datetime) -> None:
         """Log the mark of one landing."""
         ddl = "place bigint, file_name string, incremental_value string"
-        self._append(column, local_rows(self.table.spark, [(1, file_name, mark)], ddl), clock)
+        self._append(column, local_rows(self.table.spark, [(1, file_name, mark)], ddl), 1, clock)
 
     def append_per_file(self, column: MarkedColumn, landed: DataFrame, clock: datetime) -> None:
         """Log a mark for each ``file_name`` of the landed rows that has a ``value``."""
-        marks = (
+        marks = materialize(
             landed.groupBy("file_name")
             .agg(column.greatest(F.col("value")).alias("incremental_value"))
             .dropna()
         )
-        self._append(column, number_rows(marks, [], ["file_name"], "place"), clock)
+        self._append(column, number_rows(marks, [], ["file_name"], "place"), marks.count(), clock)
+
+    def _append(self, column: MarkedColumn, marks: DataFrame, count: int, clock: datetime) -> None:
+        log_pk = F.col("place") + self._reserve_identities(count)
+        fixed = {"log_pk": log_pk, "ingestion_dtc": time_literal(clock), **column.key()}
+        entries = widen_to(marks.withColumns(fixed), self.read().schema)
+        self.table.append_owned(column.owner, entries)
 
-    def _append(self, column: MarkedColumn, marks: DataFrame, clock: datetime) -> None:
-        entries = marks.withColumns({"ingestion_dtc": time_literal(clock), **column.key()})
+    def _reserve_identities(self, count: int) -> int:
+        """Hand out ``count`` identities, and return the one before them."""
         with self._numbering:
-            stored = self.read()
-            log_pk = stored.agg(F.coalesce(F.max("log_pk"), F.lit(0))).scalar() + F.col("place")
-            self.table.append(entries.withColumn("log_pk", log_pk).select(stored.columns))
+            if storage.exists(self._counter):
+                with storage.open_file(self._counter) as noted:
+                    last = int(noted.read())
+            else:
+                last = self._greatest_identity()
+            self._note_last_identity(last + count)
+        return last
+
+    def _greatest_identity(self) -> int:
+        return self.read().agg(F.max("log_pk")).first()[0] or 0
+
+    def _note_last_identity(self, identity: int) -> None:
+        with storage.create_file(self._counter) as noted:
+            noted.write(str(identity).encode())

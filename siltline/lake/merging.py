@@ -1,37 +1,60 @@
 """Merging into stored tables, rewriting as little of them as possible.
 
-Of a table with several segments only the key columns are scanned in full, and just the segments
-that the change concerns are rewritten. A smaller table has nothing to spare and is replaced.
+A merge first works out and stores the rows that change. It then rewrites just the segments that
+hold an old version of one. Inserted rows form new segments, each for a range of keys, so that
+changes to neighbouring keys meet in few segments and a scan for keys skips the others' data.
+
+Neither the stored rows nor the counts depend on how a table is divided, or on what is broadcast.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+import math
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siltline.functions.names import named
-from siltline.functions.values import row_uuid
-from siltline.lake.tables import SEGMENT, Table, in_segments, segments_of
+from siltline.functions.values import any_of, row_uuid
+from siltline.lake.tables import SEGMENT, Table, in_segments
 from siltline.operators.broadcast import checked_side
+from siltline.operators.changes import differs
 from siltline.operators.merge import (
     ACTION,
+    ACTIONS,
     DELETED,
+    INSERTED,
     KEPT,
+    UNCHANGED,
+    UPDATED,
     MergeRules,
     action_counts,
     mark_missing_keys,
     merge,
 )
+from siltline.operators.schema import missing_fields, pad_columns
+from siltline.session import materialize
 
 log = logging.getLogger(__name__)
 
+# The session setting for the rows of a new segment, and its default.
+SEGMENT_ROWS_SETTING = "spark.siltline.segmentRows"
+DEFAULT_SEGMENT_ROWS = 4_000_000
+
+_CHANGING = (INSERTED, UPDATED, DELETED)
+# Where a stored row lies. Unlike its key, that is never null or repeated.
+_PLACE = [SEGMENT, "_file", "_row"]
+# Stands for all rows of a table that has no segments yet.
+_WHOLE_TABLE = ""
+
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What a merge did. Rows of segments that it did not have to read are not among the kept."""
+    """What a merge did. ``kept`` counts all stored rows that the batch did not concern."""
 
     inserted: int = 0
     updated: int = 0
@@ -43,6 +66,24 @@ class MergeCounts:
         return type(self)(*map(sum, zip(astuple(self), astuple(other))))
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """The inserted, updated and deleted rows, and the segments that have to be rewritten."""
+
+    rows: DataFrame
+    counts: MergeCounts
+    segments: Collection[str]
+
+    @classmethod
+    def of(cls, merged: DataFrame, noted: Sequence[str] = _CHANGING) -> Self:
+        """Store the merged rows with the ``noted`` actions. All are counted on the way."""
+        action, seen = F.col(ACTION), Observation()
+        touched = F.collect_set(F.when(action.isin(*_CHANGING), F.col(SEGMENT))).alias("segments")
+        counted = merged.observe(seen, touched, *action_counts())
+        rows, found = materialize(counted.where(action.isin(*noted))), seen.get
+        return cls(rows, MergeCounts(*(found[action] for action in ACTIONS)), found["segments"])
+
+
 def merge_into(
     table: Table,
     batch: DataFrame,
@@ -52,69 +93,140 @@ def merge_into(
 ) -> MergeCounts:
     """Merge a batch into a table, which is created if it is absent.
 
+    Generated columns are brought up to date in all rows, whether the batch concerns them or not.
+
     Args:
         row_id: A column that gets a random UUID on insert and keeps it through updates.
         discard: Picks stored rows that are dropped before the merge.
     """
-    discard = F.lit(False) if discard is None else discard.eqNullSafe(True)
-    if len(table.segments()) > 1 and not rules.delete_missing:
-        return _merge_into_segments(table, batch, rules, row_id, discard)
-    target = table.read().where(~discard) if table.exists() else batch.limit(0)
-    return store_merged(table, merge(target, batch, rules), row_id)
+    return _merge(table, batch, rules, row_id, discard).counts
+
+
+def merge_and_explain(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
+    """:func:`merge_into` a table of unique keys; return its rows with their ``merge_action``."""
+    keys = list(rules.keys)
+    changes = _merge(table, batch, rules, noted=(*_CHANGING, UNCHANGED))
+    rows, actions = table.read(), changes.rows.select(*map(named, keys), ACTION)
+    explained = rows.join(actions, keys, "left").fillna(KEPT, ACTION)
+    return explained.select(*map(named, rows.columns), ACTION)
 
 
 def delete_missing_keys(table: Table, source: DataFrame, keys: Mapping[str, str]) -> MergeCounts:
     """Delete the rows whose key is not in the source. ``keys`` pairs table and source columns."""
-    marked = mark_missing_keys(table.read_with_segments(), source, keys)
-    if len(table.segments()) <= 1:
-        return store_merged(table, marked)
-    touched = segments_of(marked.where(F.col(ACTION) == DELETED))
-    concerned = marked.where(in_segments(touched)).hint("rebalance", SEGMENT)
-    return store_merged(table, concerned, segments=touched)
+    stored = _located(table)
+    stored_keys = stored.select(*_PLACE, *map(named, keys))
+    changes = _Changes.of(mark_missing_keys(stored_keys, source, keys))
+    _store(table, stored, changes, list(keys), table.segments(), lambda rows: rows)
+    return changes.counts
 
 
-def store_merged(
-    table: Table, merged: DataFrame, row_id: str | None = None, segments: list[str] | None = None
-) -> MergeCounts:
-    """Store the rows that survive a merge, in place of the whole table or of some segments.
-
-    The actions are counted while the rows are written, so the report costs no second pass.
+def _merge(
+    table: Table,
+    batch: DataFrame,
+    rules: MergeRules,
+    row_id: str | None = None,
+    discard: Column | None = None,
+    noted: Sequence[str] = _CHANGING,
+) -> _Changes:
+    ids = [T.StructField(row_id, T.StringType())] if row_id else []
+    before = table.read() if table.exists() else batch
+    schema = pad_columns(merge(before, batch, rules), ids).drop(ACTION).schema
+    table.evolve(T.StructType(missing_fields(before, schema)) if table.exists() else schema)
+
+    stored, segments = _located(table), table.segments()
+    is_discarded = F.lit(False) if discard is None else discard.eqNullSafe(True)
+    target = everything = stored.where(~is_discarded)
+    if len(segments) > 1 and not rules.delete_missing:
+        target = _with_keys_of(batch, everything, rules.keys)
+    changes = _Changes.of(merge(target, batch, rules), noted)
+
+    types = {field.name.lower(): field.dataType for field in stored.schema}
+    generated = {name: value.cast(types[name.lower()]) for name, value in rules.generated.items()}
+    if generated or discard is not None or target is not everything:
+        stale = (differs(named(name), generated[name], types[name.lower()]) for name in generated)
+        outdated = F.when(any_of([is_discarded, *stale]), F.col(SEGMENT))
+        size, others = stored.agg(F.count_if(~is_discarded), F.collect_set(outdated)).first()
+        counts = changes.counts
+        counts = replace(counts, kept=size - counts.updated - counts.unchanged - counts.deleted)
+        changes = _Changes(changes.rows, counts, {*changes.segments, *others})
+
+    def finish(rows: DataFrame) -> DataFrame:
+        if row_id:
+            is_new = F.col(ACTION) == INSERTED
+            rows = rows.withColumn(row_id, F.coalesce(named(row_id), F.when(is_new, row_uuid())))
+        return rows.withColumns(generated)
+
+    _store(table, everything, changes, rules.keys, segments, finish)
+    return changes
+
+
+def _located(table: Table) -> DataFrame:
+    rows = table.read_with_segments()
+    return rows.withColumns(
+        {
+            SEGMENT: F.col(SEGMENT) if SEGMENT in rows.columns else F.lit(_WHOLE_TABLE),
+            "_file": F.xxhash64("_metadata.file_path"),
+            "_row": F.col("_metadata.row_index"),
+        }
+    )
+
+
+def _with_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that the batch concerns. The others need not be shuffled.
+
+    The range of the batch's keys reaches the scan, and so do the keys if they fit a broadcast.
     """
-    observed = Observation()
-    rows = merged.observe(observed, *action_counts()).where(F.col(ACTION) != DELETED).drop(ACTION)
-    if row_id:
-        known_id = F.col(row_id) if row_id in rows.columns else F.lit(None)
-        rows = rows.withColumn(row_id, F.coalesce(known_id, row_uuid()))
-    if segments is None:
-        table.replace(rows)
-    else:
-        table.evolve(rows.drop(SEGMENT).schema)
-        table.append(rows, replacing=segments)
-    counts = MergeCounts(**observed.get)
-    log.info("%s: %s", table.name, counts)
-    return counts
+    batch_keys, are_few = checked_side(batch.select(*map(named, keys)).distinct())
+    key = named(keys[0])
+    low, high = (batch_keys.agg(end(key)).scalar() for end in (F.min, F.max))
+    in_range = stored.where(key.between(low, high))
+    return in_range.join(batch_keys, list(keys), "left_semi") if are_few else in_range
 
 
-def _merge_into_segments(
-    table: Table, batch: DataFrame, rules: MergeRules, row_id: str | None, discard: Column
-) -> MergeCounts:
-    """Merge into the segments that hold one of the batch's keys; inserts form new segments.
+def _store(
+    table: Table,
+    stored: DataFrame,
+    changes: _Changes,
+    keys: Sequence[str],
+    segments: list[str],
+    finish: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Rewrite the changed segments and add the inserted rows, in one job."""
+    counts, touched, is_segmented = changes.counts, changes.segments, table.is_segmented()
+    log.info("%s: %s", table.name, counts)
+    if not touched and not counts.inserted:
+        return
+    per_segment = int(table.spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    size = counts.inserted + counts.updated + counts.unchanged + counts.kept
+    # A table's only segment takes inserts until it is full, so small loads leave no crumbs.
+    has_room = len(segments) == 1 and size <= per_segment
+    if has_room or not is_segmented:
+        touched = segments or [_WHOLE_TABLE]
+
+    replaced = changes.rows.where(F.col(ACTION) != INSERTED).select(*_PLACE)
+    rows = (
+        stored.where(in_segments(touched))
+        .join(replaced, _PLACE, "left_anti")
+        .unionByName(changes.rows.where(F.col(ACTION) != DELETED), allowMissingColumns=True)
+    )
+    if has_room:
+        placed = rows.withColumn(SEGMENT, F.lit(segments[0])).hint("rebalance", SEGMENT)
+    elif not is_segmented:
+        placed = _in_new_segments(rows, keys, math.ceil(size / per_segment))
+    else:
+        is_new, count = F.col(SEGMENT).isNull(), math.ceil(counts.inserted / per_segment)
+        placed = _in_new_segments(rows.where(is_new), keys, count)
+        placed = placed.union(rows.where(~is_new).hint("rebalance", SEGMENT))
+    final = finish(placed).select(*map(named, stored.drop(*_PLACE).columns), SEGMENT)
+    if is_segmented:
+        table.append(final, replacing=touched)
+    else:
+        table.replace_with_segments(final)
 
-    If the keys fit a broadcast, as an increment's do, the segments' other rows are copied without
-    being shuffled.
-    """
-    stored, keys = table.read_with_segments(), list(rules.keys)
-    batch_keys, few_keys = checked_side(batch.select(*map(named, keys)).distinct())
-    matching = stored.join(batch_keys, keys, "left_semi")
-    touched = segments_of(matching.select(SEGMENT).union(stored.where(discard).select(SEGMENT)))
-
-    concerned = in_segments(touched) & ~discard
-    merged = merge((matching if few_keys else stored).where(concerned), batch, rules)
-    if touched:
-        merged = merged.hint("rebalance", SEGMENT)
-    if few_keys:
-        bystanders = stored.where(concerned).join(batch_keys, keys, "left_anti")
-        merged = merged.unionByName(
-            bystanders.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True
-        )
-    return store_merged(table, merged, row_id, touched)
+
+def _in_new_segments(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Divide rows evenly by ranges of their keys. A hash splits a frequent key, such as null."""
+    plain = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    ranged = rows.repartitionByRange(max(count, 1), *map(named, keys), F.xxhash64(*plain))
+    name = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.spark_partition_id())
+    return ranged.withColumn(SEGMENT, name)

@@ -5,6 +5,7 @@ A job can therefore read the table that it replaces, and a stop loses nothing. N
 ever deleted here; :meth:`Table.superseded_folders` names what a retention rule may clear.
 """
 
+import hashlib
 import json
 import logging
 import posixpath
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siltline import storage
-from siltline.functions.casts import common_schema
+from siltline.functions.casts import common_schema, holding_type, holds
 from siltline.functions.names import lowered
 from siltline.operators.schema import widen_to
 from siltline.operators.sql import is_one_of, sql_text
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 # bounded number of tasks of one load, and is the least that a later change has to rewrite.
 SEGMENT = "load_segment"
 TASKS_PER_SEGMENT = 64
+# Starts the name of a segment that has an owner. All others start with a hex digit, so sort lower.
+_OWNED = "own-"
 
 STAGED_SUFFIX = "__staged"
 PREVIOUS_SUFFIX = "__previous"
@@ -87,17 +90,26 @@ class Table:
         self._publish(rows.drop(SEGMENT).schema, location, segments)
         return self.read()
 
+    def replace_with_segments(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for rows that each name the segment that is to hold them."""
+        location = self._fresh_folder()
+        self._publish(rows.drop(SEGMENT).schema, location, self._write_segments(rows, location))
+
     def evolve(self, schema: T.StructType) -> T.StructType:
         """Make the table able to hold rows of this schema, and return the table's schema.
 
         An absent table is created with segments. New columns only change the catalog. A column
-        whose type has to widen, such as whole numbers that now have fractions, costs a rewrite.
+        whose type has to widen costs a rewrite, and one that could not without changing a value is
+        an error.
         """
         self.create(schema, segmented=True)
         current = self.read().schema
-        wanted = common_schema(current, schema)
+        wanted = common_schema(current, schema, holding_type)
+        for field in schema:
+            if not holds(wanted, T.StructType([field])):
+                raise TypeError(f"{self.name} cannot hold {field.simpleString()} without loss")
         if wanted[: len(current)].simpleString() != current.simpleString():
-            self.replace(widen_to(self.read(), wanted))
+            self._retype(wanted)
         elif added := wanted[len(current) :]:
             self._add_columns(added)
         return wanted
@@ -165,6 +177,26 @@ class Table:
         self._add_segments(self.name, written)
         return self.read_with_segments().where(is_written).drop(SEGMENT)
 
+    def append_owned(self, owner: str, rows: DataFrame) -> None:
+        """Add rows to the one segment of their owner, so that a log gains no segment per entry.
+
+        Different owners may do so at the same time.
+        """
+        segment = _segment_of(owner)
+        if self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition(segment)}").collect():
+            rows.write.parquet(self._details(_partition(segment))["location"], mode="append")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            location = f"{self._fresh_folder()}/{SEGMENT}={segment}"
+            rows.write.parquet(location)
+            self._add_segments(self.name, {segment: location})
+
+    def read_owned(self, owner: str) -> DataFrame:
+        """The rows in an owner's segment and in those of no owner, such as a compaction leaves."""
+        segment = F.col(SEGMENT)
+        is_relevant = (segment == _segment_of(owner)) | (segment < _OWNED)
+        return self.read_with_segments().where(is_relevant).drop(SEGMENT)
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the table no longer reads.
 
@@ -179,8 +211,17 @@ class Table:
     def _fresh_folder(self) -> str:
         return f"{self.folder}/{uuid.uuid4().hex}"
 
-    def _details(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+    def _details(self, partition: str = "") -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition} AS JSON")
+        return json.loads(described.first()[0])
+
+    def _retype(self, schema: T.StructType) -> None:
+        rows = self.read_with_segments()
+        if self.is_segmented():
+            with_segment = T.StructType([*schema, rows.schema[SEGMENT]])
+            self.replace_with_segments(widen_to(rows, with_segment))
+        else:
+            self.replace(widen_to(rows, schema))
 
     def _data_folders(self) -> set[str]:
         return {posixpath.dirname(unquote(path)) for path in self.read().inputFiles()}
@@ -266,6 +307,10 @@ def _new_segment(label: str) -> Column:
     return F.concat(F.lit(f"{label}-"), F.floor(F.spark_partition_id() / TASKS_PER_SEGMENT))
 
 
+def _segment_of(owner: str) -> str:
+    return _OWNED + hashlib.sha256(owner.encode()).hexdigest()[:32]
+
+
 def _by_segment(paths: Collection[str]) -> dict[str, str]:
     names = {posixpath.basename(path): path for path in paths}
     prefix = f"{SEGMENT}="

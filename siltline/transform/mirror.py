@@ -71,7 +71,7 @@ def _bring_in_step(
 ) -> MergeCounts:
     table = lake.table(mirror.table_name)
     if mirror.schema:
-        table.create(T.StructType.fromDDL(mirror.schema))
+        table.create(T.StructType.fromDDL(mirror.schema), segmented=True)
     if table.exists():
         wanted = T.StructType([*table.read().drop(RAW_ROW_ID).schema, rows.schema[RAW_ROW_ID]])
         rows = sync_columns(rows, wanted, AUDIT_COLUMNS).rows

@@ -25,7 +25,7 @@ from siltline.operators.conform import PRODUCT, conform_products, product_of
 from siltline.operators.merge import ACTION, DELETED, MergeRules, action_counts, merge
 from siltline.operators.ranking import keep_latest
 from siltline.operators.snapshots import latest_snapshot, loaded_before
-from siltline.session import local_rows, materialize, run_concurrently
+from siltline.session import local_rows, run_concurrently
 from siltline.transform.mirror import (
     AUDIT_COLUMNS,
     Mirror,
@@ -103,8 +103,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     mid_year = dataset.order_lines(spark, data_dir, JULY)
     merging.merge_into(table, mid_year, audited(ORDER_LINE_KEY, JULY))
     batch = dataset.order_lines(spark, data_dir, OCTOBER, changed_since=JULY)
-    merged = materialize(merge(table.read(), batch, audited(ORDER_LINE_KEY, OCTOBER)))
-    merging.store_merged(table, merged)
+    merged = merging.merge_and_explain(table, batch, audited(ORDER_LINE_KEY, OCTOBER))
     return merged.select(*dataset.ORDER_LINE_COLUMNS, *AUDIT_COLUMNS, ACTION)
 
 
@@ -114,11 +113,11 @@ def merge_excluded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*ORDER_LINE_KEY, "order_qty", "unit_price", *ignored]
     line_total = (F.col("order_qty") * F.col("unit_price")).cast("decimal(25,4)")
     rules = MergeRules(ORDER_LINE_KEY, ignored=ignored, generated={"line_total": line_total})
-    target = dataset.order_lines(spark, data_dir, JULY).select(columns)
+    table = Lakehouse.scratch(spark).table("transformed.line_totals")
+    mid_year = dataset.order_lines(spark, data_dir, JULY).select(columns)
+    merging.merge_into(table, mid_year, MergeRules(ORDER_LINE_KEY))
     batch = dataset.order_lines(spark, data_dir, OCTOBER, changed_since=JULY).select(columns)
-    merged = materialize(merge(target, batch, rules))
-    merging.store_merged(Lakehouse.scratch(spark).table("transformed.line_totals"), merged)
-    return merged
+    return merging.merge_and_explain(table, batch, rules)
 
 
 def merge_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +125,7 @@ def merge_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Lakehouse.scratch(spark).table("transformed.form_states")
     columns = [ROW_ID, *REPORTED_FORM_KEY, "visit_form_id", "form_status", "rater_email_address"]
     reports = dataset.read_table(spark, data_dir, "form_reports").select(*columns, INGESTED_AT)
-    table.create(reports.select(columns).schema)
+    table.create(reports.select(columns).schema, segmented=True)
     rules = MergeRules(
         REPORTED_FORM_KEY,
         latest_by=[INGESTED_AT, ROW_ID],

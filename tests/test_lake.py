@@ -1,6 +1,7 @@
 """Tables, paths and the control logs."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -58,6 +59,8 @@ def test_evolving_adds_columns_in_place_and_widens_by_rewrite(lake, frame):
     table.evolve(frame("a double").schema)
     assert table.read().dtypes == [("a", "double"), ("b", "date")] and table.is_segmented()
     assert_rows(table.read(), [(1.0, None)])
+    with pytest.raises(TypeError, match="cannot hold a:string"):
+        table.evolve(frame("a string").schema)
 
 
 @pytest.mark.parametrize("write", ["replace", "append"])
@@ -139,3 +142,15 @@ def test_marks_are_compared_as_values(lake):
     assert_rows(lake.marks.read().select("log_pk"), [(1,), (2,), (3,), (4,)])
     marks = current_marks(lake.marks.read(), F.col("incremental_column") == "Stamp")
     assert_rows(marks.select("mark", "valid_marks"), [("10", 2), ("", 0)])
+
+
+def test_a_mark_is_read_from_its_object_s_own_segment(lake):
+    orders, items = (MarkedColumn("shop", name, "id", "int") for name in ("orders", "items"))
+    lake.marks.append(items, "a", "7", NOON)
+    for path in lake.marks.read().inputFiles():
+        # Made-up damage, which a read of the other object's entries would meet.
+        Path(storage.split_uri(path)[2]).write_text("not Parquet")
+    for mark in "123":
+        lake.marks.append(orders, "a", mark, NOON)
+    assert lake.marks.position(orders, "a").mark == "3" and len(lake.marks.table.segments()) == 2
+    assert_rows(lake.marks.entries_of(orders).select("log_pk"), [(2,), (3,), (4,)])

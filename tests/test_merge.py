@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from siltline.lake.merging import MergeCounts, delete_missing_keys, merge_into
+from siltline.lake.merging import SEGMENT_ROWS_SETTING, MergeCounts, delete_missing_keys, merge_into
 from siltline.operators.broadcast import MAX_BYTES_SETTING
 from siltline.operators.changes import compare_states
 from siltline.operators.merge import MergeRules, mark_missing_keys, merge
@@ -146,6 +146,44 @@ def test_segmented_merges_equal_a_dictionary(spark, lake, frame, broadcast_limit
     assert_rows(table.read(), [*[(None, "keyless")] * 2, *expected.items()])
 
 
+@pytest.mark.parametrize("delete_missing", [False, True])
+def test_a_merge_rewrites_only_the_segment_of_a_changed_key(spark, lake, delete_missing):
+    table, rules = lake.table("test.keyed"), MergeRules(["id"], delete_missing=delete_missing)
+    rows = spark.range(1000).withColumn("v", F.lit("old"))
+
+    def segment_folders():
+        return {path.rpartition("/")[0] for path in table.read().inputFiles()}
+
+    with settings(spark, {SEGMENT_ROWS_SETTING: 250}):
+        merge_into(table, rows, rules)
+        files, folders = set(table.read().inputFiles()), segment_folders()
+        assert merge_into(table, rows, rules) == MergeCounts(unchanged=1000)
+        assert set(table.read().inputFiles()) == files and len(folders) == 4
+        changed = rows.withColumn("v", F.when(F.col("id").isin(10, 11), "new").otherwise("old"))
+        assert merge_into(table, changed, rules) == MergeCounts(updated=2, unchanged=998)
+    assert len(segment_folders() - folders) == 1 and len(table.segments()) == 4
+    assert_rows(table.read(), changed.collect())
+
+
+@pytest.mark.parametrize(("segment_rows", "broadcast_limit"), [(9, 2**20), (1, 2**20), (1, 0)])
+def test_rows_and_counts_depend_on_no_size(spark, lake, frame, segment_rows, broadcast_limit):
+    table, rules = lake.table("test.keyed"), MergeRules(["k"], generated={"g": F.col("v") * 2})
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows, MAX_BYTES_SETTING: broadcast_limit}):
+        merge_into(table, frame("k int, v int", (1, 1), (2, 2), (3, 3)), MergeRules(["k"]))
+        merged = merge_into(table, frame("k int, v int", (1, 9)), rules)
+        assert_rows(table.read(), [(1, 9, 18), (2, 2, 4), (3, 3, 6)])
+        deleted = delete_missing_keys(table, frame("k int", (1,), (2,)), {"k": "k"})
+    assert (merged, deleted) == (MergeCounts(updated=1, kept=2), MergeCounts(kept=2, deleted=1))
+
+
+def test_stored_rows_that_share_a_key_are_merged_one_by_one(lake, frame):
+    table = lake.table("test.keyed")
+    table.replace(frame(PAIR, (1, "new"), (1, "old"), (2, "other")))
+    counts = merge_into(table, frame(PAIR, (1, "new")), MergeRules(["k"]))
+    assert counts == MergeCounts(updated=1, unchanged=1, kept=1)
+    assert_rows(table.read(), [(1, "new"), (1, "new"), (2, "other")])
+
+
 def test_deleting_missing_keys(lake, frame):
     table = lake.table("test.rows")
     table.replace(frame(PAIR, (1, "a"), (1, "a"), (2, "b"), (None, "c")))

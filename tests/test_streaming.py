@@ -7,11 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siltline.curation.studies import StudyNames
 from siltline.extract.landing import land
 from siltline.lake.tables import Table
 from siltline.streaming.job import StreamTask, run_stream
 from siltline.streaming.loads import LandingStream
-from siltline.streaming.studies import stream_moves
+from siltline.streaming.studies import stream_delivery_sizes, stream_moves
 from tests.support import assert_rows
 
 LANDING = LandingStream("raw/in", "bronze.rows")
@@ -48,7 +49,7 @@ def test_an_older_version_never_overwrites_a_newer_one(lake, frame):
     ddl = "k int, version int, v string"
     task = StreamTask("versions", LANDING, ddl, ["k"], "version")
     land(frame(ddl, (1, 5, None), (2, 1, "a")), lake.path("raw/in/1.parquet"))
-    with stop_after("replace"), pytest.raises(StreamingQueryException, match="power cut"):
+    with stop_after("append"), pytest.raises(StreamingQueryException, match="power cut"):
         run_stream(lake, task, NOON)
     land(frame(ddl, (1, 4, "x"), (2, 2, "a"), (None, 3, "b")), lake.path("raw/in/2.parquet"))
     run_stream(lake, task, NOON)
@@ -66,3 +67,17 @@ def test_unreadable_documents_are_set_aside(lake, frame):
         lake.table("bronze.rows").read().select("seq", "move_no", "is_correct"), [(1, 3, None)]
     )
     assert_rows(lake.table(LANDING.reject_table).read().select("seq"), [(2,), (3,)])
+
+
+def test_delivery_sizes_survive_a_replay_and_late_rows(lake, frame):
+    ddl = "stdynm string, studynm string, raw_fileloaddate string"
+    mapping = "raw_pk string, source_name string, standardised_name string, raw_fileloaddate string"
+    names, schema = StudyNames(frame(mapping, ("p", "a-1", "A", "1"))), frame(ddl).schema
+    land(frame(ddl, ("A", None, "2"), (None, "a-1", "2")), lake.path("raw/in/1.parquet"))
+    with stop_after("replace"), pytest.raises(StreamingQueryException, match="power cut"):
+        stream_delivery_sizes(lake, LANDING, schema, names)
+    late = [("A", None, "1"), ("a-1", None, "2"), ("B", None, ""), (None, None, "9")]
+    land(frame(ddl, *late), lake.path("raw/in/2.parquet"))
+    for _ in range(2):
+        stream_delivery_sizes(lake, LANDING, schema, names)
+        assert_rows(lake.table("bronze.rows").read(), [("A", "2", 3, 1), ("B", "", 1, 0)])
