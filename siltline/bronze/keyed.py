@@ -24,6 +24,7 @@ from siltline.lineage import (
     ROW_ORDER,
     STATUS_INSERTED,
     STATUS_UPDATED,
+    SUBFOLDER,
     UPDATED_AT,
     add_row_lineage,
 )
@@ -54,7 +55,7 @@ def upsert_files(
     if not files_with_rows:
         return MergeCounts()
     data = [field for field in schema if field.name not in LINEAGE_COLUMNS]
-    uncompared = lowered([*task.keys, *task.uncompared])
+    uncompared = lowered([*task.keys, *task.uncompared, SUBFOLDER])
     compared = [field for field in data if field.name.lower() not in uncompared]
     in_file_order = [*task.latest_by, ROW_ORDER]
     last_change = partial(_last_change, keys=task.keys, order=in_file_order, compared=compared)
@@ -70,7 +71,7 @@ def upsert_files(
             CHANGE_STATUS: F.when(revised, STATUS_UPDATED).otherwise(STATUS_INSERTED),
         },
         on_update={UPDATED_AT: now, CHANGE_STATUS: F.lit(STATUS_UPDATED)},
-        carried=[FILE_NAME, FILE_DATE, *task.uncompared],
+        carried=[FILE_NAME, FILE_DATE, SUBFOLDER, *task.uncompared],
         update_if=lambda differs: differs | revised,
     )
     batch = pad_columns(rows, data).withColumn(_REVISED, F.lit(False))

@@ -1,14 +1,20 @@
 """The bronze load: from a landing folder to a table with lineage."""
 
 import logging
+import posixpath
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import takewhile
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from siltline import storage
+from siltline.bronze.fitting import Fit, fit_leading_files
 from siltline.bronze.keyed import upsert_files
 from siltline.bronze.stack import replace_files
 from siltline.bronze.task import FULL, BronzeTask
@@ -16,11 +22,19 @@ from siltline.functions.file_names import stamped_name
 from siltline.functions.values import is_complete
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.merging import MergeCounts
-from siltline.lineage import FILE_DATE, FILE_NAME, ROW_ORDER, file_lineage
-from siltline.operators.sql import is_one_of
+from siltline.lake.tables import Table
+from siltline.lineage import (
+    FILE_DATE,
+    FILE_NAME,
+    LINEAGE_COLUMNS,
+    ROW_ORDER,
+    SUBFOLDER,
+    file_lineage,
+)
+from siltline.operators.sql import is_one_of, sql_text
 from siltline.session import materialize
-from siltline.sources.batch import FILE_NO, FileBatch
-from siltline.sources.listing import list_files, select_files
+from siltline.sources.batch import FILE_NO, FileBatch, in_batches
+from siltline.sources.listing import is_selected, list_files
 from siltline.sources.parquet import ParquetFormat
 
 log = logging.getLogger(__name__)
@@ -31,90 +45,129 @@ _MAX_RESCANNED_FILES = 32
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many files a run processed, and what became of their rows."""
+    """How many files a run processed, what became of their rows, and why others were set aside."""
 
     files: int
     rows: MergeCounts
+    set_aside: dict[str, str] = field(default_factory=dict)
 
 
 def load_bronze(lake: Lakehouse, task: BronzeTask, clock: datetime) -> LoadReport:
     """Load a task's unprocessed files in the order of their dates.
 
     Files are marked processed only after their rows are stored, and loading one again doubles
-    nothing, so a stopped run is simply started again. A faulty file fails the run once the files
-    before it are loaded: later ones may build on it.
+    nothing, so a stopped run is simply started again. Unless the task skips them, a faulty file
+    fails the run once the files before it are loaded: later ones may build on it.
     """
     with lake.run_log.run(task.task_path, clock):
-        files, rows = 0, MergeCounts()
-        while True:
-            waiting = unprocessed_files(lake, task, clock)
-            batch = FileBatch.first_of(
-                waiting, task.file_format(), _LOADING_ORDER, task.max_batch_files
-            )
-            sound = batch.only(takewhile(lambda file: file["error"] is None, batch.files))
+        files, rows, errors = 0, MergeCounts(), {}
+        for batch, fit in _fitted_batches(lake, task, clock, task.skip_faulty_files):
+            sound = batch.where(lambda file: file["error"] is None)
             if sound.files:
-                rows += _load_batch(lake, task, sound, clock)
+                rows += _load_batch(lake, task, sound, fit, clock)
                 files += len(sound.files)
-            batch.require_sound()
-            if len(batch.files) < task.max_batch_files:
-                log.info("%s: %d files, %s", task.task_path, files, rows)
-                return LoadReport(files, rows)
+            if not task.skip_faulty_files:
+                batch.require_sound()
+            errors |= _set_aside(lake, task, batch, clock)
+        log.info("%s: %d files, %s", task.task_path, files, rows)
+        return LoadReport(files, rows, errors)
 
 
 def unprocessed_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -> DataFrame:
     """The files that a run at this time would take, under the names it would load them by."""
-    listed = list_files(lake.spark, lake.path(task.folder), task.recursive)
-    selected = select_files(listed, task.prefix, task.extension)
-    files = lake.ledger.unprocessed(task.table_name, selected)
+    source, wanted = lake.path(task.folder), is_selected(task.prefix, task.extension)
+    listed = list_files(lake.spark, source, task.recursive, wanted)
+    files = lake.ledger.unprocessed(task.table_name, listed)
     if task.stamp_names:
         files = files.withColumn("file_name", stamped_name(F.col("file_name"), clock))
-    return files.withColumns(file_lineage(F.col("file_name")))
+    subfolder = F.regexp_extract(F.substr("path", F.lit(len(source) + 2)), "(?s)^.*/", 0)
+    return files.withColumns({**file_lineage(F.col("file_name")), SUBFOLDER: subfolder})
 
 
 def set_aside_faulty_files(lake: Lakehouse, task: BronzeTask, clock: datetime) -> None:
     """Let the task's next run pass over all files that would fail it. The ledger keeps why."""
-    inspected = task.file_format().inspect(unprocessed_files(lake, task, clock), thoroughly=True)
-    faulty = inspected.where(F.col("error").isNotNull())
-    lake.ledger.set_aside(task.table_name, task.folder, faulty, clock)
+    for batch, _ in _fitted_batches(lake, task, clock, past_faults=True):
+        _set_aside(lake, task, batch, clock)
 
 
-def _load_batch(
+def _fitted_batches(
+    lake: Lakehouse, task: BronzeTask, clock: datetime, past_faults: bool
+) -> Iterator[tuple[FileBatch, Fit]]:
+    """The unprocessed files in order, in batches that each share a schema. They are listed once.
+
+    A batch ends with its first faulty file, unless the caller goes on ``past_faults``. Files are
+    then also read to their end beforehand, where only that shows damage.
+    """
+    manifest, limit = materialize(unprocessed_files(lake, task, clock)), task.max_batch_files
+    batches = partial(in_batches, manifest, task.file_format(), limit, _LOADING_ORDER, past_faults)
+    first = next(batches())
+
+    def all_batches() -> Iterator[FileBatch]:
+        return chain([first], batches(after=first.files[-1]) if len(first.files) == limit else ())
+
+    table, schema = lake.table(task.table_name), T.StructType()
+    if table.exists():
+        schema = table.read().drop(*LINEAGE_COLUMNS, ROW_ORDER, SUBFOLDER).schema
+    file_format = task.file_format().settled(all_batches(), schema)
+    for batch in all_batches():
+        readable = batch.with_data().where(lambda file: file["error"] is None)
+        scans, waiting = file_format.read_alike(readable) if readable.files else [], batch.files
+        while waiting:
+            fit = fit_leading_files(waiting, scans, schema, task.may_widen, past_faults)
+            yield batch.only(fit.files), fit
+            schema, waiting = fit.schema, waiting[len(fit.files) :]
+
+
+def _set_aside(
     lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
+) -> dict[str, str]:
+    faulty = batch.where(lambda file: file["error"] is not None)
+    if errors := {file["path"]: file["error"] for file in faulty.files}:
+        lake.ledger.set_aside(task.table_name, _landing_folder(lake, task), faulty.frame, clock)
+        log.warning("%s set aside %s", task.task_path, errors)
+    return errors
+
+
+def _load_batch(
+    lake: Lakehouse, task: BronzeTask, batch: FileBatch, fit: Fit, clock: datetime
 ) -> MergeCounts:
     with_data, rows_per_file, counts = batch.with_data(), Counter(), MergeCounts()
     if with_data.files:
         store = _store_snapshots if task.load_type == FULL else _store_increments
-        rows_per_file, counts = store(lake, task, with_data, clock)
-    lake.ledger.mark_processed(task.table_name, task.folder, batch.counted(rows_per_file), clock)
+        rows_per_file, counts = store(lake, task, with_data, fit, clock)
+    counted = batch.counted(rows_per_file)
+    lake.ledger.mark_processed(task.table_name, _landing_folder(lake, task), counted, clock)
     return counts
 
 
 def _store_snapshots(
-    lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
+    lake: Lakehouse, task: BronzeTask, batch: FileBatch, fit: Fit, clock: datetime
 ) -> tuple[Counter[int], MergeCounts]:
-    last_of_each_name = {file[FILE_NAME]: file for file in batch.files}
-    batch = batch.only(last_of_each_name.values())
-    rows = _read(task, batch).drop(FILE_NO)
+    # Stamping can give several files of a folder one name, and the last then replaces the others.
+    batch = batch.only({(file[SUBFOLDER], file[FILE_NAME]): file for file in batch.files}.values())
+    origin, table = _origin(task), lake.table(task.table_name)
+    rows = batch.attach(fit.rows(batch.files), *origin).drop(FILE_NO)
     if not task.keep_row_order:
         rows = rows.drop(ROW_ORDER)
-    written = replace_files(lake.table(task.table_name), rows, _came_from(batch), clock)
-    numbers = F.broadcast(batch.frame.select(FILE_NAME, FILE_NO))
-    rows_per_file = _count_per_file(written.join(numbers, FILE_NAME))
+    written = replace_files(table, rows, _came_from(batch, table), clock)
+    numbers = F.broadcast(batch.frame.select(*origin, FILE_NO))
+    rows_per_file = _count_per_file(written.join(numbers, origin))
     return rows_per_file, MergeCounts(inserted=rows_per_file.total())
 
 
 def _store_increments(
-    lake: Lakehouse, task: BronzeTask, batch: FileBatch, clock: datetime
+    lake: Lakehouse, task: BronzeTask, batch: FileBatch, fit: Fit, clock: datetime
 ) -> tuple[Counter[int], MergeCounts]:
-    rows, redelivered, table = _read(task, batch), _came_from(batch), lake.table(task.table_name)
+    rows, table = batch.attach(fit.rows(batch.files), *_origin(task)), lake.table(task.table_name)
     if not isinstance(task.file_format(), ParquetFormat) or len(batch.files) > _MAX_RESCANNED_FILES:
         # A merge also scans the keys alone, which is cheap only in a few columnar files.
         rows = materialize(rows)
     rows_per_file = _count_per_file(rows)
     if task.reject_table:
-        has_key = is_complete(task.keys)
+        has_key, rejects = is_complete(task.keys), lake.table(task.reject_table)
         rejected, rows = rows.where(~has_key).drop(FILE_NO, ROW_ORDER), rows.where(has_key)
-        replace_files(lake.table(task.reject_table), rejected, redelivered, clock)
+        replace_files(rejects, rejected, _came_from(batch, rejects), clock)
+    redelivered = _came_from(batch, table)
     return rows_per_file, upsert_files(table, rows, len(rows_per_file), task, redelivered, clock)
 
 
@@ -123,10 +176,19 @@ def _count_per_file(rows: DataFrame) -> Counter[int]:
     return Counter(dict(rows.groupBy(FILE_NO).count().collect()))
 
 
-def _read(task: BronzeTask, batch: FileBatch) -> DataFrame:
-    return batch.attach(task.file_format().read(batch), FILE_NAME, FILE_DATE)
+def _origin(task: BronzeTask) -> list[str]:
+    return [SUBFOLDER, FILE_NAME, FILE_DATE] if task.recursive else [FILE_NAME, FILE_DATE]
+
+
+def _came_from(batch: FileBatch, table: Table) -> Column:
+    """True for stored rows from the path of one of these files. Parquet can skip data by name."""
+    has_subfolders = table.exists() and SUBFOLDER in table.read().columns
+    path = f"concat_ws('', {SUBFOLDER}, {FILE_NAME})" if has_subfolders else FILE_NAME
+    paths = ", ".join(sql_text(file[SUBFOLDER] + file[FILE_NAME]) for file in batch.files)
+    has_name = is_one_of(FILE_NAME, (file[FILE_NAME] for file in batch.files))
+    return has_name & F.expr(f"{path} IN ({paths})")
 
 
-def _came_from(batch: FileBatch) -> Column:
-    """True for stored rows with the name of one of these files. Parquet can skip data by it."""
-    return is_one_of(FILE_NAME, (file[FILE_NAME] for file in batch.files))
+def _landing_folder(lake: Lakehouse, task: BronzeTask) -> str:
+    names_a_file = storage.details(lake.path(task.folder)).is_file
+    return posixpath.dirname(task.folder) if names_a_file else task.folder

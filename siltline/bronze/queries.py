@@ -1,12 +1,16 @@
 """The bronze loads of a study data set, one or more for each kind of landed file."""
 
+import re
+from collections import defaultdict
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siltline import dataset
 from siltline.bronze.drift import column_origins
@@ -14,12 +18,15 @@ from siltline.bronze.loader import load_bronze, set_aside_faulty_files
 from siltline.bronze.task import INCREMENTAL, BronzeTask
 from siltline.dataset import DAY_AFTER, JULY, LOAD_DAY, YEAR_END
 from siltline.functions.file_names import file_date, file_name
+from siltline.functions.names import unused_name
 from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.ledger import SET_ASIDE
 from siltline.lineage import FILE_NAME
+from siltline.operators.schema import union_sources
+from siltline.session import run_concurrently
 from siltline.sources.batch import FaultyFileError
-from siltline.sources.listing import list_files
+from siltline.sources.listing import is_selected, list_files
 from siltline.sources.transfer import copy_files
 
 NEXT_DAY = LOAD_DAY + timedelta(days=1)
@@ -50,6 +57,20 @@ FORMS = BronzeTask("bronze/forms", "raw/forms/unprocessed", "xlsx", "bronze.form
 RESPONSES = BronzeTask(
     "bronze/responses", "raw/responses/unprocessed", "sas7bdat", "bronze.responses"
 )
+STOCK = BronzeTask(
+    "bronze/stock",
+    "raw/stock/unprocessed",
+    "parquet",
+    "bronze.stock",
+    INCREMENTAL,
+    keys=["ItemID"],
+    fixed_types=True,
+    skip_faulty_files=True,
+)
+STOCK_COLUMNS = (
+    "ItemID bigint, Bin_Code string, Quantity int, Unit_Cost decimal(10,2), CountedOn date, "
+    "Remark string"
+)
 
 FILE_LINEAGE = "raw_filename string, raw_fileloaddate string"
 SCORE_COLUMNS = (
@@ -164,6 +185,48 @@ def load_bronze_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_bronze_retyped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stock counts and then their increments into a table whose types are fixed.
+
+    Values are converted where they fit, and a file with one that does not is set aside.
+    """
+    lake = _lake_with_stock(spark, data_dir)
+    table = lake.table(STOCK.table_name)
+    table.evolve(T.StructType.fromDDL(STOCK_COLUMNS))
+    for task in (replace(STOCK, extension="csv"), STOCK):
+        load_bronze(lake, task, LOAD_DAY)
+    columns = f"{STOCK_COLUMNS.lower()}, {FILE_LINEAGE}, raw_changestatus string"
+    return dataset.read_as(table, columns)
+
+
+def load_bronze_named_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each stock count by a task that names just its file, into a table for its stem.
+
+    One more task names a file that is not there, and so loads nothing.
+    """
+    lake = _lake_with_stock(spark, data_dir)
+    counts = list_files(spark, lake.path(STOCK.folder), wanted=is_selected("", "csv"))
+    # Each of these few names is a task of its own.
+    names_by_stem = defaultdict(list)
+    for name in sorted({"absent.csv", *(file.file_name for file in counts.collect())}):
+        names_by_stem[name.partition(".")[0]].append(name)
+    columns = T.StructType.fromDDL(STOCK_COLUMNS.lower()).names
+    as_text = ", ".join([*(f"{column} string" for column in columns), FILE_LINEAGE])
+
+    def load(stem: str, table_name: str) -> DataFrame:
+        for name in names_by_stem[stem]:
+            task = BronzeTask(f"bronze/{name}", f"{STOCK.folder}/{name}", "csv", table_name)
+            load_bronze(lake, task, LOAD_DAY)
+        rows = dataset.read_as(lake.table(table_name), as_text)
+        return rows.select(F.lit(stem).alias("table_stem"), "*")
+
+    tables = {}
+    for stem in names_by_stem:
+        usable = re.sub("[^A-Za-z0-9]+", "_", stem).lstrip("_") or "counts"
+        tables[stem] = unused_name(f"bronze.{usable}", tables.values())
+    return union_sources(run_concurrently(spark, [partial(load, *pair) for pair in tables.items()]))
+
+
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the score files in two halves of the year, and tell where each column came from."""
     lake = Lakehouse.scratch(spark)
@@ -187,6 +250,12 @@ def processed_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _lake_with_stock(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake = Lakehouse.scratch(spark)
+    dataset.restore_folders(lake, data_dir, STOCK.folder, stored_in="stock_files")
+    return lake
+
+
 def _load(spark: SparkSession, data_dir: str, task: BronzeTask, columns: str) -> DataFrame:
     lake = dataset.lake_with_folders(spark, data_dir, task.folder)
     load_bronze(lake, task, LOAD_DAY)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from siltline.functions.names import lowered
 from siltline.lake.lakehouse import split_table_name
 from siltline.sources.batch import MAX_BATCH_FILES, FileFormat
 from siltline.sources.delimited import DEFAULT_DELIMITERS, DelimitedFormat
@@ -21,7 +22,7 @@ class BronzeTask:
 
     Attributes:
         task_path: The task's name in the run log.
-        folder: The landing folder.
+        folder: The landing folder, or a single file.
         extension: Selects the files and their format: csv, txt, json, parquet, xlsx or sas7bdat.
         table_name: The target, as ``layer.table``.
         load_type: ``full`` keeps every file's rows, as a stack of snapshots. ``incremental``
@@ -36,7 +37,9 @@ class BronzeTask:
         latest_by: Picks among one file's rows with the same key. By default the last counts.
         uncompared: Columns whose change alone is no reason for an update.
         reject_table: Takes the rows with a null key, which are otherwise inserted.
-        max_batch_files: How many files are loaded by one Spark job.
+        fixed_types: Whether stored columns keep their types even where they could widen.
+        skip_faulty_files: Whether faulty files are set aside, instead of failing the run.
+        max_batch_files: How many files are loaded by one Spark job. No result depends on it.
     """
 
     task_path: str
@@ -54,6 +57,8 @@ class BronzeTask:
     latest_by: Sequence[str] = ()
     uncompared: Sequence[str] = ()
     reject_table: str | None = None
+    fixed_types: bool = False
+    skip_faulty_files: bool = False
     max_batch_files: int = MAX_BATCH_FILES
 
     def __post_init__(self) -> None:
@@ -68,6 +73,10 @@ class BronzeTask:
         split_table_name(self.table_name)
         self.file_format()
 
+    def may_widen(self, column: str) -> bool:
+        """Whether a stored column may take a wider type. A key never does."""
+        return not self.fixed_types and column.lower() not in lowered(self.keys)
+
     def file_format(self) -> FileFormat:
         """The reader for the task's files."""
         match self.extension.lower():

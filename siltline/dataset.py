@@ -79,11 +79,15 @@ def hub_events(spark: SparkSession, data_dir: str, moment: datetime) -> DataFram
 
 
 def restore_folders(
-    lake: Lakehouse, data_dir: str, *folders: str, only: Column | None = None
+    lake: Lakehouse,
+    data_dir: str,
+    *folders: str,
+    only: Column | None = None,
+    stored_in: str = "lake_files",
 ) -> None:
     """Write the data set's stored files below these folders to their paths in the lakehouse."""
     inside = any_of(F.col("file_path").startswith(f"{folder}/") for folder in folders)
-    files = read_table(lake.spark, data_dir, "lake_files").where(inside)
+    files = read_table(lake.spark, data_dir, stored_in).where(inside)
     write_files(files if only is None else files.where(only), lake.root)
 
 

@@ -3,16 +3,19 @@
 import io
 from dataclasses import replace
 from datetime import datetime
+from itertools import batched
 from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from siltline.bronze import loader
 from siltline.bronze.loader import load_bronze, set_aside_faulty_files
 from siltline.bronze.task import BronzeTask
 from siltline.lake.ledger import FileLedger
 from siltline.lineage import LINEAGE_COLUMNS
+from siltline.maintenance.layout import compact
 from siltline.sources.batch import FaultyFileError
 from tests.support import assert_rows, statuses
 
@@ -72,13 +75,92 @@ def test_new_files_leave_stored_files_alone(lake, put):
     assert files < set(stored(lake, "a").inputFiles())
 
 
-def test_types_widen_across_runs_instead_of_losing_values(lake, put):
+def test_later_json_keeps_the_stored_types_or_is_faulty(lake, put):
     task = replace(STACK, extension="json")
-    put("raw/unprocessed/1.json", '{"n": 1, "r": 2, "s": {"w": 1}}')
+    put("raw/unprocessed/1.json", '{"n": 1, "f": 0.5, "r": "many", "s": {"w": 1}}')
     load_bronze(lake, task, MONDAY)
-    put("raw/unprocessed/2.json", '{"n": 1.5, "r": "many", "s": {"h": 2}}')
-    load_bronze(lake, task, TUESDAY)
-    assert_rows(stored(lake, "n", "r", "s"), [(1.0, "2", (1, None)), (1.5, "many", (None, 2))])
+    put("raw/unprocessed/2.json", '{"n": 9007199254740993, "f": 2, "r": 3, "s": {"h": 2}}')
+    put("raw/unprocessed/3.json", '{"n": null, "f": null}')
+    put("raw/unprocessed/4.json", '{"n": 1.5}')
+    with pytest.raises(FaultyFileError, match="4.json: a value does not fit the column n"):
+        load_bronze(lake, task, TUESDAY)
+    expected = [(1, 0.5, "many", 1, None), (2**53 + 1, 2, "3", None, 2), (None,) * 5]
+    assert_rows(stored(lake, "n", "f", "r", "s.w", "s.h"), expected)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_json_types_are_settled_over_all_batches(lake, put, files_per_batch):
+    for number, line in enumerate(['{"v": 3, "n": null}', '{"v": 1.5, "n": 1}', '{"v": "x"}']):
+        put(f"raw/unprocessed/{number}.json", line)
+    load_bronze(lake, replace(STACK, extension="json", max_batch_files=files_per_batch), MONDAY)
+    assert_rows(stored(lake, "v", "n"), [("3", None), ("1.5", 1), ("x", None)])
+
+
+@pytest.mark.parametrize(("files_per_run", "files_per_batch"), [(1, 10), (7, 2), (7, 10)])
+def test_drifting_types_give_one_table_however_files_are_grouped(
+    lake, put, files_per_run, files_per_batch
+):
+    files = [
+        parquet(id=[1], n=pa.array([1], pa.int32())),
+        parquet(id=[2.0], n=["+02.0"]),
+        parquet(id=[3], n=["3000000000"], late=[True]),
+        parquet(id=["01"], n=[3_000_000_000], late=["text"]),
+        parquet(id=[4.5]),
+        parquet(id=[5], n=["3000000000"], late=[7]),
+        parquet(id=[6], n=pa.array([None], pa.bool_())),
+    ]
+    task = replace(KEYED, skip_faulty_files=True, max_batch_files=files_per_batch)
+    for run in batched(enumerate(files), files_per_run):
+        for number, content in run:
+            put(f"raw/unprocessed/{number}.parquet", content)
+        load_bronze(lake, task, MONDAY)
+    rows = stored(lake, "id", "n", "late", "raw_changestatus")
+    assert rows.dtypes[:3] == [("id", "bigint"), ("n", "bigint"), ("late", "string")]
+    expected = [(1, 3 * 10**9, "text", "U"), (2, 2, None, "I"), (5, 3 * 10**9, "7", "I")]
+    assert_rows(rows, [*expected, (6, None, None, "I")])
+    faults = lake.ledger.entries("set_aside").selectExpr("file_name", "split_part(error, ' ', -1)")
+    assert_rows(faults, [("2.parquet", "n"), ("4.parquet", "id")])
+
+
+@pytest.mark.parametrize("count", [32, 33])
+def test_namesakes_in_subfolders_take_no_column_away(lake, put, count):
+    for number in range(count):
+        put(f"raw/unprocessed/c{number}.parquet", parquet(id=[number], name=[f"n{number}"]))
+    put("raw/unprocessed/archive/c0.parquet", parquet(id=[0]))
+    put("raw/unprocessed/archive/c1.parquet", "not Parquet")
+    load_bronze(lake, KEYED, MONDAY)
+    assert_rows(stored(lake, "id", "name"), [(number, f"n{number}") for number in range(count)])
+
+
+def test_a_delivery_is_known_by_its_path_below_the_landing_folder(lake, put):
+    put("raw/unprocessed/scores.csv", "a\ntop")
+    load_bronze(lake, STACK, MONDAY)
+    for site in ("s1", "s2"):
+        put(f"raw/unprocessed/{site}/scores.csv", f"a\n{site}")
+    load_bronze(lake, replace(STACK, recursive=True), MONDAY)
+    put("raw/unprocessed/s1/scores.csv", "a\ncorrected")
+    load_bronze(lake, replace(STACK, recursive=True), TUESDAY)
+    expected = [(value, "scores.csv") for value in ("top", "corrected", "s2")]
+    assert_rows(stored(lake, "a", "raw_filename"), expected)
+
+
+def test_a_task_may_name_a_single_file(lake, put):
+    for name in ("one", "other"):
+        put(f"raw/unprocessed/{name}.csv", f"a\n{name}")
+    task = replace(STACK, folder="raw/unprocessed/one.csv")
+    assert [load_bronze(lake, task, day).files for day in (MONDAY, TUESDAY)] == [1, 0]
+    assert_rows(stored(lake, "a"), [("one",)])
+    assert lake.ledger.entries().first().processed_path == "raw/processed/2025/01/13/one.csv"
+
+
+def test_a_run_lists_once_and_its_ledger_entries_share_a_segment(lake, put):
+    for number in range(3):
+        put(f"raw/unprocessed/{number}.csv", "a\n1")
+    with patch.object(loader, "list_files", wraps=loader.list_files) as listing:
+        assert load_bronze(lake, replace(STACK, max_batch_files=1), MONDAY).files == 3
+    assert listing.call_count == len(lake.ledger.table.segments()) == 1
+    compact(lake.ledger.table)
+    assert load_bronze(lake, STACK, TUESDAY).files == 0
 
 
 @pytest.mark.parametrize("header", ["a b,A/B", "a,Raw_PK"])
