@@ -24,9 +24,11 @@ def lines_at(day: str) -> str:
     )"""
 
 
-def landings(source_at: Callable[[str], str], mark_column: str, object_name: str) -> str:
+def landings(
+    source_at: Callable[[str], str], mark_column: str, object_name: str, kind: str = "TIMESTAMP"
+) -> str:
     """What five incremental runs land, with ``run_time``, ``landed_name`` and ``mark_used``."""
-    steps = ["mark0 AS (SELECT NULL::TIMESTAMP AS mark)"]
+    steps = [f"mark0 AS (SELECT NULL::{kind} AS mark)"]
     for run, day in enumerate(RUN_DAYS, 1):
         mark = f"(SELECT mark FROM mark{run - 1})"
         steps.append(f"""
@@ -49,6 +51,16 @@ def events_at(day: str, *event_types: str) -> str:
     )"""
 
 
+def _events_to_check_at(day: str) -> str:
+    return f"""(
+        SELECT *, doc->>'$.Payload.Target' AS target FROM {FLAT_DOCUMENTS}
+        WHERE stored_at < TIMESTAMP '{day}' AND (
+            try_cast((doc->'SchemaVersion')::VARCHAR AS DOUBLE) = 2
+            OR event_type_name = 'AssessmentMoveCompleted'
+               AND (doc->'$.Payload.Correct')::VARCHAR = 'false')
+    )"""
+
+
 FLAT_DOCUMENTS = r"""(
     SELECT doc_seq, stored_at, doc,
            doc->>'EventTypeName' AS event_type_name,
@@ -92,6 +104,11 @@ INCREMENTAL_MOVE_LANDINGS = (
     f"SELECT landed_name, mark_used, {EVENT_COLUMNS}, id FROM {LANDED_MOVES}"
 )
 
+EVENTS_TO_CHECK = f"""
+    SELECT landed_name, mark_used, id, stream_name, target, doc_ts
+    FROM {landings(_events_to_check_at, "doc_ts", "EventsToCheck", "BIGINT")}
+"""
+
 FETCHED_FILES = """
     WITH library AS (
         SELECT substr(file_path, 17) AS file_name, octet_length(file_bytes) AS size_bytes,

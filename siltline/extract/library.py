@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.ledger import processed_folder
-from siltline.sources.archives import AS_IS, name_members, read_archives, unpack_members
-from siltline.sources.listing import list_files, select_files
-from siltline.sources.transfer import copy_files, with_content_hash
+from siltline.session import materialize
+from siltline.sources import archives
+from siltline.sources.listing import is_selected, list_files
+from siltline.sources.transfer import copy_files
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ class ArchiveTask:
     task_path: str
     library_folder: str
     landing_folder: str
-    naming: str = AS_IS
+    naming: str = archives.AS_IS
     member_extension: str = ""
 
 
@@ -66,28 +67,40 @@ def fetch_library(
 def expand_library(lake: Lakehouse, task: ArchiveTask, clock: datetime) -> int:
     """Unpack a library's archives, and return how many files were written.
 
-    A member that is already in place with the same content is not written again, so a repeated
-    run does not look like a redelivery to the load that follows.
+    The ledger knows an archive by its path, size and time, so a run opens only new or changed ones.
+    Of a changed one, only the members that differ are written again.
     """
     with lake.run_log.run(task.task_path, clock):
+        purpose = f"{task.landing_folder}#{task.naming}.{task.member_extension}"
+        waiting = materialize(lake.ledger.unprocessed(purpose, _zips(lake, task.library_folder)))
+        contents = _read_and_report(lake, task.library_folder, waiting, clock)
+        chosen = archives.name_members(contents.members, task.naming, task.member_extension)
         target = lake.path(task.landing_folder)
-        members = library_members(lake, task.library_folder, clock)
-        in_place = with_content_hash(list_files(lake.spark, target, recursive=True)).select(
-            F.substr("path", F.lit(len(target) + 2)).alias("output_path"), "content_sha256"
-        )
-        chosen = name_members(members, task.naming, task.member_extension)
-        return unpack_members(chosen, target, skip=in_place)
+        written = archives.unpack_members(archives.keep_archives_apart(chosen), target)
+        outcomes = waiting.join(contents.unreadable, "path", "left")
+        if not waiting.isEmpty():
+            lake.ledger.record_outcomes(purpose, task.library_folder, outcomes, clock)
+        return written
 
 
 def library_members(lake: Lakehouse, library_folder: str, clock: datetime) -> DataFrame:
     """The members of a library's zip files. A damaged one is recorded and stops no other."""
-    listed = list_files(lake.spark, lake.path(library_folder))
-    contents = read_archives(select_files(listed, "", "zip"))
+    return _read_and_report(lake, library_folder, _zips(lake, library_folder), clock).members
+
+
+def _zips(lake: Lakehouse, library_folder: str) -> DataFrame:
+    return list_files(lake.spark, lake.path(library_folder), wanted=is_selected("", "zip"))
+
+
+def _read_and_report(
+    lake: Lakehouse, library_folder: str, zips: DataFrame, clock: datetime
+) -> archives.ArchiveContents:
+    contents = archives.read_archives(zips)
     if not contents.unreadable.isEmpty():
         run = {"library_folder": F.lit(library_folder), "run_time": time_literal(clock)}
-        lake.table(UNREADABLE_ARCHIVES).append(contents.unreadable.withColumns(run))
+        lake.table(UNREADABLE_ARCHIVES).append(contents.unreadable.drop("path").withColumns(run))
         log.warning("%s has unreadable archives; see %s", library_folder, UNREADABLE_ARCHIVES)
-    return contents.members
+    return contents
 
 
 def _processed_names(lake: Lakehouse, landing_folder: str) -> DataFrame:

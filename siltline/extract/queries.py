@@ -56,18 +56,45 @@ STORE_MAPPINGS = (
     PathMapping("$['_ts']", "doc_ts", "bigint"),
 )
 EVENT_COLUMNS = tuple(mapping.name for mapping in EVENT_MAPPINGS)
-HUB_EVENTS = Collection("events", (*EVENT_MAPPINGS, *STORE_MAPPINGS), text_column="doc_json")
+EVENT_TYPE = PathMapping("$.EventTypeName", "EventTypeName")
+HUB_EVENTS = Collection(
+    "events", (*EVENT_MAPPINGS, *STORE_MAPPINGS), text_column="doc_json", tested=[EVENT_TYPE]
+)
 
 ALL_MOVES = ExtractTask(
     task_path="extract/hub/moves",
     system_name="hub",
     object_name="AssessmentMoveCompleted",
-    query="SELECT * FROM c WHERE c.event_type_name = 'AssessmentMoveCompleted'",
+    query="SELECT * FROM c",
     landing_folder="raw/hub/unprocessed",
-    collection=HUB_EVENTS,
+    collection=replace(HUB_EVENTS, condition="EventTypeName = 'AssessmentMoveCompleted'"),
 )
 NEW_MOVES = replace(ALL_MOVES, incremental_column="created_human_time")
 
+# Events in the new layout and wrong moves, chosen by members that are not landed.
+EVENTS_TO_CHECK = replace(
+    ALL_MOVES,
+    task_path="extract/hub/events_to_check",
+    object_name="EventsToCheck",
+    incremental_column="doc_ts",
+    incremental_type="bigint",
+    collection=replace(
+        HUB_EVENTS,
+        mappings=[
+            PathMapping("$.id", "id"),
+            PathMapping("$.StreamName", "stream_name"),
+            PathMapping("$.Payload.Target", "target"),
+            PathMapping("$._ts", "doc_ts", "bigint"),
+        ],
+        condition="SchemaVersion = 2 OR EventTypeName = 'AssessmentMoveCompleted' AND NOT Correct",
+        tested=[
+            EVENT_TYPE,
+            PathMapping("$.SchemaVersion", "SchemaVersion", "double"),
+            PathMapping("$.Payload.Correct", "Correct", "boolean"),
+        ],
+    ),
+)
+
 NEW_REPORTS = LibraryTask("extract/library/reports", "library/reports", "raw/forms/unprocessed")
 
 
@@ -85,7 +112,7 @@ def extract_table_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all order lines at the year's end, and return the landing."""
     shop = shop_at(spark, data_dir, YEAR_END)
     landing = extract(Lakehouse.scratch(spark), ALL_ORDER_LINES, YEAR_END, shop)
-    return _landed_rows(spark, [landing]).select(*ORDER_LINE_COLUMNS, "landed_name")
+    return landed_rows(spark, [landing]).select(*ORDER_LINE_COLUMNS, "landed_name")
 
 
 def extract_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +121,7 @@ def extract_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = [
         extract(lake, NEW_ORDER_LINES, run, shop_at(spark, data_dir, run)) for run in EXTRACT_RUNS
     ]
-    return _landed_rows(spark, landings).select("landed_name", "mark_used", *ORDER_LINE_COLUMNS)
+    return landed_rows(spark, landings).select("landed_name", "mark_used", *ORDER_LINE_COLUMNS)
 
 
 def extract_documents_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +135,14 @@ def extract_documents_incremental(spark: SparkSession, data_dir: str) -> DataFra
     """Land the completed moves past the mark in five runs, and return what each run landed."""
     lake = Lakehouse.scratch(spark)
     landings = [extract(lake, NEW_MOVES, run, hub_at(spark, data_dir, run)) for run in EXTRACT_RUNS]
-    return _landed_rows(spark, landings).select("landed_name", "mark_used", *EVENT_COLUMNS)
+    return landed_rows(spark, landings).select("landed_name", "mark_used", *EVENT_COLUMNS)
+
+
+def extract_documents_unmapped_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the events to check past the store's own counter in five runs; return each landing."""
+    lake, task = Lakehouse.scratch(spark), EVENTS_TO_CHECK
+    landings = [extract(lake, task, run, hub_at(spark, data_dir, run)) for run in EXTRACT_RUNS]
+    return landed_rows(spark, landings, task.incremental_type)
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +188,7 @@ def watermark_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the mark of each landed customer file to a copy of the log, and return the log."""
     lake = dataset.lake_with_folders(spark, data_dir, "raw/shop/unprocessed")
-    earlier = dataset.read_table(spark, data_dir, "load_marks")
-    lake.marks.table.append(earlier.select(lake.marks.read().columns))
+    lake.marks.adopt(dataset.read_table(spark, data_dir, "load_marks"))
     column = MarkedColumn("shop", "shop.customer", "ModifiedDate")
     log_landed_marks(lake, column, "raw/shop/unprocessed", LOAD_DAY)
     return lake.marks.read()
@@ -166,12 +199,18 @@ def approx_extract_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_points(dataset.order_lines(spark, data_dir, YEAR_END), "modified_date", 16)
 
 
-def _landed_rows(spark: SparkSession, landings: list[Landing]) -> DataFrame:
+def landed_rows(
+    spark: SparkSession, landings: list[Landing], mark_type: str = TIMESTAMP
+) -> DataFrame:
+    """What some runs landed, each row after its landing's name and the mark that its run read."""
     schema = spark.read.parquet(landings[0].path).schema
     return union_sources(
         spark.read.schema(schema)
         .parquet(landing.path)
-        .withColumn("landed_name", F.lit(landing.name))
-        .withColumn("mark_used", F.lit(landing.mark_used).cast(TIMESTAMP))
+        .select(
+            F.lit(landing.name).alias("landed_name"),
+            F.lit(landing.mark_used).cast(mark_type).alias("mark_used"),
+            "*",
+        )
         for landing in landings
     )

@@ -85,6 +85,8 @@ def _bronze_task(task_path: str, source: Settings, target: Settings) -> BronzeTa
         latest_by=_names(target.get("latest_by")),
         uncompared=_names(target.get("uncompared_columns")),
         reject_table=target.get("reject_table"),
+        fixed_types=bool(target.get("fixed_types")),
+        skip_faulty_files=bool(source.get("skip_faulty_files")),
     )
 
 
@@ -122,17 +124,23 @@ def _database(connection: Settings) -> JdbcSource:
 
 
 def _collection(source: Settings) -> Collection:
-    pairs = [(pair["source"]["path"], pair["sink"]) for pair in source["translator"]["mappings"]]
-    mappings = [PathMapping(path, sink["name"], sink.get("type", "string")) for path, sink in pairs]
+    pairs = source["translator"]["mappings"]
+    chosen = source.get("filter") or {"condition": None, "members": []}
     return Collection(
         source["collection_name"],
-        mappings,
+        [_mapping(pair["sink"] | {"path": pair["source"]["path"]}) for pair in pairs],
         source.get("document_column", Collection.text_column),
         _names(source.get("kept_columns")),
         source.get("file_path"),
+        chosen["condition"],
+        [_mapping(member) for member in chosen["members"]],
     )
 
 
+def _mapping(member: Settings) -> PathMapping:
+    return PathMapping(member["path"], member["name"], member.get("type", "string"))
+
+
 def _stream_task(task_path: str, settings: Settings) -> StreamTask:
     return StreamTask(
         task_path,

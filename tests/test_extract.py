@@ -1,5 +1,6 @@
 """Extracts from tables, databases, documents and libraries."""
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import datetime
@@ -119,6 +120,28 @@ def test_the_database_applies_the_mark_beside_the_query_s_own_filter(spark, lake
     assert lake.marks.position(column, "").mark == "2021-12-28 01:02:03.045000"
 
 
+def test_the_rows_past_the_mark_are_shared_among_all_connections(spark, database_url):
+    source = JdbcSource(database_url, partition_column="ID", partitions=2)
+    column, mark = MarkedColumn("shop", "orders", "stamp"), "2021-12-24 01:02:03.045000"
+    rows = after_mark(source.read(spark, "SELECT * FROM ORDERS", {"stamp": mark}), column, mark)
+    assert_rows(rows.selectExpr("ID", "spark_partition_id()"), [(5, 0), (6, 0), (7, 1), (8, 1)])
+
+
+def test_documents_are_chosen_by_members_that_are_not_landed(lake, put):
+    collection = Collection(
+        "events",
+        [PathMapping("$.id", "id", "int")],
+        folder="store",
+        condition="NOT correct",
+        tested=[PathMapping("$.Payload.Correct", "correct", "boolean")],
+    )
+    payloads = ['{"Correct": false}', '{"Correct": "false"}', '[{"Correct": false}]', "null"]
+    lines = [f'{{"id": {number}, "Payload": {text}}}' for number, text in enumerate(payloads)]
+    put("store/1.json", "\n".join(lines))
+    extract(lake, replace(NUMBERS, query="SELECT * FROM c", collection=collection), MONDAY)
+    assert_rows(landed(lake), [(0,)])
+
+
 def test_the_mark_binds_to_both_sides_of_an_or(lake, put):
     collection = Collection(
         "events", [PathMapping("$.Kind", "Kind"), PathMapping("$.id", "id", "int")], folder="store"
@@ -151,5 +174,29 @@ def test_only_changed_members_are_unpacked_again(lake, put):
     put("library/a.zip", zipped({"same.csv": "1", "changed.csv": "3"}))
     put("library/b.zip", "made up to look like a cut-off archive")
     assert expand_library(lake, task, TUESDAY) == 1
+    assert expand_library(lake, task, datetime(2025, 1, 15)) == 0
     unreadable = lake.table("control.unreadable_archives").read()
     assert_rows(unreadable.select("archive_name", "run_time"), [("b.zip", TUESDAY)])
+
+
+def test_a_repeated_run_opens_no_archive(lake, put):
+    task = ArchiveTask("unpack", "library", "raw/unprocessed")
+    archive = put("library/a.zip", zipped({"m.csv": "1"}))
+    expand_library(lake, task, MONDAY)
+    # Made-up damage under the old size and time, which only opening the archive would show.
+    before = archive.stat()
+    archive.write_bytes(bytes(before.st_size))
+    os.utime(archive, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert expand_library(lake, task, TUESDAY) == 0
+    assert not lake.table("control.unreadable_archives").exists()
+
+
+def test_members_of_archives_with_similar_names_all_reach_the_table(lake, put):
+    members = {"a.zip": "b_c.csv", "a_b.zip": "c.csv", "s.v1.zip": "m.csv", "s.v2.zip": "m.csv"}
+    for archive, member in members.items():
+        put(f"library/{archive}", zipped({member: f"origin\n{archive}"}))
+    expand_library(lake, ArchiveTask("unpack", "library", "raw/unprocessed", "append"), MONDAY)
+    task = BronzeTask("load", "raw/unprocessed", "csv", "bronze.t", recursive=True)
+    load_bronze(lake, task, MONDAY)
+    expected = zip(members, ["a_b_c.csv", "a_b_c.csv", "s_m.csv", "s_m.csv"])
+    assert_rows(lake.table("bronze.t").read().select("origin", "raw_filename"), expected)
