@@ -42,7 +42,8 @@ def latest_extracts(stack: DataFrame) -> DataFrame:
 def split_by_source(rows: DataFrame, known: DataFrame) -> dict[str, DataFrame]:
     """The rows of each source table that occurs in ``known``, under the table's name."""
     source = F.col("source_table")
-    return {name: rows.where(source == name) for name in discover_labels(known, source)}
+    names = known.select(source).dropna().distinct().collect()
+    return {name: rows.where(source == name) for (name,) in sorted(names)}
 
 
 def current_tests(stack: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def responses_loaded_before(day: str) -> str:
     """
 
 
+def scale_of(form_name: str) -> str:
+    """The first of the scales' names that a form's name holds."""
+    names = "['ADAS', 'ADL', 'CDR', 'MMSE', 'WAIS', 'ADCS', 'Mini-Mental']"
+    return f"[name FOR name IN {names} IF contains({form_name}, name)][1]"
+
+
 def _answer_to(label: str) -> str:
     return f"last(qsorres ORDER BY qstestcd) FILTER (qstest = $${label}$$)"
 
@@ -134,10 +140,9 @@ SCALE_HEADERS = f"""
 """
 
 STUDY_SCALES = f"""
-    SELECT internal_study_name, scale, count(DISTINCT form_name) AS form_names,
-           count(*) AS administrations
-    FROM ({SCALE_HEADERS}) JOIN {SCALES} ON contains(form_name, scale)
-    WHERE internal_study_name IS NOT NULL GROUP BY 1, 2
+    SELECT internal_study_name, {scale_of("form_name")} AS scale,
+           count(DISTINCT form_name) AS form_names, count(*) AS administrations
+    FROM ({SCALE_HEADERS}) WHERE internal_study_name IS NOT NULL GROUP BY 1, 2
 """
 
 MMSE_RESULTS = f"""
@@ -241,7 +246,7 @@ STUDY_PROGRESS = f"""
     GROUP BY 1, 2, 3
 """
 
-REVIEW_SUMMARIES = """
+REPORTED_REVIEWS = """
     WITH history AS (
         SELECT [protocol_number, site_number, screening_number, visit_name, form_name] AS form,
                raw_fileloaddate AS reported_on,
@@ -260,20 +265,55 @@ REVIEW_SUMMARIES = """
                last(state ORDER BY reported_on)[3] AS rater_email_address,
                min(reported_on) FILTER (reason IS NOT NULL) AS raised_on,
                min(reported_on) FILTER (state[1] IN ('Reviewed', 'Locked')) AS signed_off_on,
-               count(DISTINCT reason) AS review_items,
+               count(DISTINCT reason) AS review_reasons,
                sum(len([i FOR i IN [1, 2, 3] IF state[i] IS DISTINCT FROM previous[i]]))::BIGINT
-                   AS score_changes
+                   AS form_changes
         FROM (SELECT *, coalesce(lag(state) OVER (PARTITION BY form ORDER BY reported_on), state)
                             AS previous FROM history)
         GROUP BY form HAVING raised_on IS NOT NULL OR signed_off_on IS NOT NULL
-    ), leads AS (
+    ), raters AS (
         SELECT protocol_number, site_number,
                first(rater_email_address ORDER BY forms DESC, rater_email_address)
-                   AS lead_email_address
+                   AS busiest_rater
         FROM (SELECT protocol_number, site_number, rater_email_address, count(*) AS forms
               FROM reviews WHERE rater_email_address IS NOT NULL GROUP BY ALL)
         GROUP BY ALL
     )
-    SELECT reviews.*, lead_email_address
-    FROM reviews LEFT JOIN leads USING (protocol_number, site_number)
+    SELECT reviews.*, busiest_rater
+    FROM reviews LEFT JOIN raters USING (protocol_number, site_number)
+"""
+
+
+def _current(table: str, condition: str = "true") -> str:
+    return f"""(
+        SELECT * FROM {table} WHERE {condition}
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY raw_fileloaddate DESC, raw_pk DESC) = 1
+    )"""
+
+
+REVIEW_SUMMARIES = f"""
+    WITH reviews AS (
+        SELECT *, coalesce(standardised_name, protocol_number) AS study_name
+        FROM {_current("scale_reviews", "source_table = 'review'")}
+        LEFT JOIN {MAPPING} ON listed_source_name = protocol_number
+    ), raters AS (
+        SELECT {FORM_KEY}, max(rater_email_address) AS rater_email_address
+        FROM ({CURRENT_FORMS}) WHERE rater_email_address NOT IN ('', 'nan') GROUP BY ALL
+    )
+    SELECT r.id AS review_id, r.lead_id, r.study_name, r.site_number, r.screening_number,
+           r.visit_name, r.form_name, internal_study_name, rater_email_address,
+           upper(r.review_status[:1]) || lower(r.review_status[2:]) AS review_status, r.opened_at,
+           count(DISTINCT i.id) AS review_items,
+           count(DISTINCT i.id) FILTER (finding NOT IN ('', 'No issue')) AS issues,
+           count(c.id) AS requested_changes,
+           count(c.id) FILTER (request_status = 'Accepted') AS accepted_changes,
+           sum(new_score - old_score) FILTER (request_status = 'Accepted') AS score_shift,
+           nullif(nullif(l.lead_name, ''), 'nan') AS lead_name
+    FROM reviews r
+    LEFT JOIN raters USING ({FORM_KEY})
+    LEFT JOIN {STUDIES} ON listed_protocol_number = r.study_name
+    LEFT JOIN {_current("review_items")} i ON i.review_id = r.id
+    LEFT JOIN {_current("score_changes")} c ON c.item_id = i.id
+    LEFT JOIN {_current("scale_reviews", "source_table = 'lead'")} l ON l.id = r.lead_id
+    GROUP BY ALL
 """

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.curation.studies import STUDY_ATTRIBUTES, StudyDirectory
+from siltline.curation.studies import STUDY_ATTRIBUTES, StudyDirectory, StudyNames
 from siltline.lineage import RAW_ROW_ID, ROW_ID
 from siltline.operators.ranking import fill_surrogate_key
 from siltline.operators.schema import with_text_columns
@@ -17,6 +17,12 @@ EDITED_ON = "first_completed_edited_date"
 _DETAILS = ("form_status", "rater_name", "rater_email_address", EDITED_ON)
 
 
+def reported_forms(stack: DataFrame, names: StudyNames) -> DataFrame:
+    """All rows of each study's latest report, with their ``study_name`` and their ids as given."""
+    reports = with_text_columns(stack, ["visit_form_id", *REPORTED_FORM_KEY, *_DETAILS])
+    return names.latest_deliveries(reports, F.col("protocol_number"))
+
+
 def current_forms(
     stack: DataFrame,
     directory: StudyDirectory,
@@ -30,8 +36,8 @@ def current_forms(
     therefore changes no id. Columns that no report has brought yet are null; ``keep`` names
     further ones to pass through.
     """
-    reports = with_text_columns(stack, ["visit_form_id", *REPORTED_FORM_KEY, *_DETAILS])
-    latest = directory.latest_deliveries(reports, F.col("protocol_number"))
+    needed = [ROW_ID, "visit_form_id", "protocol_number", *FORM_KEY, *_DETAILS, *tiebreak, *keep]
+    latest = reported_forms(stack, directory).select(*dict.fromkeys(needed))
     forms = fill_surrogate_key(latest, "visit_form_id", REPORTED_FORM_KEY, [EDITED_ON, *tiebreak])
     return directory.describe(forms).select(
         F.col(ROW_ID).alias(RAW_ROW_ID),

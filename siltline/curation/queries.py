@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline import dataset
-from siltline.curation import assessments, scales
-from siltline.curation.forms import FORM_KEY, current_forms
+from siltline.curation import assessments, review_system, scales
+from siltline.curation.forms import FORM_KEY, current_forms, reported_forms
 from siltline.curation.masters import MASTER_KEYS, raters, store_master_tables
 from siltline.curation.reporting import (
     PRODUCT_SALES_SQL,
@@ -19,7 +19,7 @@ from siltline.curation.responses import (
     current_responses,
     store_responses,
 )
-from siltline.curation.reviews import store_review_tables
+from siltline.curation.reviews import store_reported_reviews
 from siltline.curation.studies import STUDY_ATTRIBUTES, publish_latest_upload
 from siltline.dataset import JULY, OCTOBER, YEAR_END
 from siltline.functions.names import named
@@ -47,6 +47,12 @@ def forms_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forms(stack, dataset.study_directory(spark, data_dir))
 
 
+def reported_forms_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data set's current forms for a reader that needs no ids, which are costly to fill."""
+    stack = dataset.read_table(spark, data_dir, "form_reports")
+    return reported_forms(stack, dataset.study_directory(spark, data_dir))
+
+
 def tests_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The data set's current computer tests, and its labelled outcomes."""
     stack, outcomes, labels = (
@@ -94,7 +100,7 @@ def curate_master_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of raters."""
     table = Lakehouse.scratch(spark).table("curated.raters")
-    return table.replace(raters(forms_of(spark, data_dir)))
+    return table.replace(raters(reported_forms_of(spark, data_dir)))
 
 
 def curate_scale_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,15 +195,27 @@ def load_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_review_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the review tables; return each review with its lead, items and changes."""
-    reports = dataset.read_table(spark, data_dir, "form_reports")
-    tables = store_review_tables(Lakehouse.scratch(spark), reports)
+    """Mirror the review system and build its tables; return each review with its lead's name."""
+    lake, directory = Lakehouse.scratch(spark), dataset.study_directory(spark, data_dir)
+    names = (*review_system.RAW_REVIEW_TABLES, "form_reports")
+    raw = {name: dataset.read_table(spark, data_dir, name) for name in names}
+    mirrored = review_system.mirror_review_system(lake, raw, YEAR_END)
+    forms = reported_forms(raw["form_reports"], directory)
+    tables = review_system.store_review_tables(lake, mirrored, forms, directory)
     reviews = tables["scale_reviews"]
-    for name in ("review_items", "score_changes"):
+    return reviews.join(tables["leads"], "lead_id", "left").select(*reviews.columns, "lead_name")
+
+
+def curate_reported_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that show in the form reports, with their reasons and their forms' changes."""
+    reports = dataset.read_table(spark, data_dir, "form_reports")
+    tables = store_reported_reviews(Lakehouse.scratch(spark), reports)
+    reviews = tables["reported_reviews"]
+    for name in ("review_reasons", "form_changes"):
         counts = tables[name].groupBy("review_id").agg(F.count("*").alias(name))
         reviews = reviews.join(counts, "review_id", "left").fillna({name: 0})
-    led = reviews.join(tables["leads"], ["protocol_number", "site_number"], "left")
-    return led.select(*reviews.columns, "lead_email_address")
+    rated = reviews.join(tables["busiest_raters"], ["protocol_number", "site_number"], "left")
+    return rated.select(*reviews.columns, "busiest_rater")
 
 
 def _mmse_results(spark: SparkSession, data_dir: str) -> DataFrame:

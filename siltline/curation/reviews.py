@@ -1,7 +1,7 @@
-"""The review tables: which forms went to central review, why, and what changed meanwhile.
+"""What the form reports alone tell of reviews: which forms went to one, why, and what changed.
 
-The review system shows only through the form reports, so its history is read from successive
-reports of the same form. Ids are digests of natural keys and stay the same from run to run.
+This is the sites' view, beside that of :mod:`siltline.curation.review_system`. It is read from
+successive reports of the same form. Ids are digests of natural keys, so they never change.
 """
 
 from functools import partial
@@ -23,17 +23,17 @@ _TRACKED = ("form_status", EDITED_ON, "rater_email_address")
 _SITE = list(REPORTED_FORM_KEY[:2])
 
 
-def store_review_tables(lake: Lakehouse, reports: DataFrame) -> dict[str, DataFrame]:
-    """Write the form history, and from it the four curated review tables."""
+def store_reported_reviews(lake: Lakehouse, reports: DataFrame) -> dict[str, DataFrame]:
+    """Write the form history, and from it the four curated tables of reported reviews."""
     history = lake.table("transformed.form_history").replace(form_history(reports))
-    reviews = lake.table("curated.scale_reviews").replace(scale_reviews(history))
+    reviews = lake.table("curated.reported_reviews").replace(reported_reviews(history))
     derived = {
-        "leads": site_leads(reviews),
-        "review_items": review_items(history),
-        "score_changes": score_changes(history.join(reviews, "review_id", "left_semi")),
+        "busiest_raters": busiest_raters(reviews),
+        "review_reasons": review_reasons(history),
+        "form_changes": form_changes(history.join(reviews, "review_id", "left_semi")),
     }
     jobs = [partial(lake.table(f"curated.{name}").replace, rows) for name, rows in derived.items()]
-    return {"scale_reviews": reviews, **dict(zip(derived, run_concurrently(lake.spark, jobs)))}
+    return {"reported_reviews": reviews, **dict(zip(derived, run_concurrently(lake.spark, jobs)))}
 
 
 def form_history(reports: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def form_history(reports: DataFrame) -> DataFrame:
     )
 
 
-def scale_reviews(history: DataFrame) -> DataFrame:
+def reported_reviews(history: DataFrame) -> DataFrame:
     """One row per form that was given a reason for review or was signed off."""
     reported_on = F.col("reported_on")
     is_raised = F.col("reason_for_review").isNotNull()
@@ -65,17 +65,17 @@ def scale_reviews(history: DataFrame) -> DataFrame:
     return forms.where(F.coalesce("raised_on", "signed_off_on").isNotNull())
 
 
-def review_items(history: DataFrame) -> DataFrame:
+def review_reasons(history: DataFrame) -> DataFrame:
     """One row per review and distinct reason, with the reports that first and last gave it."""
     return (
         history.where(F.col("reason_for_review").isNotNull())
         .groupBy("review_id", "reason_for_review")
         .agg(F.min("reported_on").alias("first_seen"), F.max("reported_on").alias("last_seen"))
-        .withColumn("item_id", _digest("review_id", "reason_for_review"))
+        .withColumn("reason_id", _digest("review_id", "reason_for_review"))
     )
 
 
-def score_changes(history: DataFrame) -> DataFrame:
+def form_changes(history: DataFrame) -> DataFrame:
     """One row per tracked field that differs from the form's previous report.
 
     A form has one row per report date here, so its history is short however often it is repeated.
@@ -98,14 +98,14 @@ def score_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def site_leads(reviews: DataFrame) -> DataFrame:
-    """Each site's lead: its rater with the most forms under review, ties going by address."""
+def busiest_raters(reviews: DataFrame) -> DataFrame:
+    """Each site's rater with the most forms under review, ties going by address."""
     per_rater = (
-        reviews.groupBy(*_SITE, F.col("rater_email_address").alias("lead_email_address"))
-        .agg(F.count("*").alias("lead_reviews"))
+        reviews.groupBy(*_SITE, F.col("rater_email_address").alias("busiest_rater"))
+        .agg(F.count("*").alias("rater_reviews"))
         .dropna()
     )
-    return keep_first(per_rater, _SITE, [F.desc("lead_reviews"), F.asc("lead_email_address")])
+    return keep_first(per_rater, _SITE, [F.desc("rater_reviews"), F.asc("busiest_rater")])
 
 
 def _digest(*columns: str) -> Column:

@@ -24,6 +24,8 @@ from siltline.session import checkpoint, run_concurrently
 # What the name of a form holds if it is a rating scale, and the scales that get a result table.
 SCALE_TERMS = ("ADAS", "ADCS", "CDR", "MMSE", "WAIS", "Mini-Mental")
 RESULT_SCALES = ("ADAS", "ADL", "CDR", "MMSE", "WAIS")
+# A form belongs to the first of these that its name holds, so every header has a scale.
+SCALES = (*RESULT_SCALES, *(term for term in SCALE_TERMS if term not in RESULT_SCALES))
 
 MMSE_QUESTIONS = (
     "Place (Town)",
@@ -57,12 +59,16 @@ def store_scale_headers(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     return lake.table("curated.scale_base").replace(headers)
 
 
-def study_scales(headers: DataFrame, scales: Sequence[str] = RESULT_SCALES) -> DataFrame:
+def scale_of(form_name: Column) -> Column:
+    """The scale that a form belongs to; null if none."""
+    return F.coalesce(*(F.when(form_name.contains(scale), scale) for scale in SCALES))
+
+
+def study_scales(headers: DataFrame) -> DataFrame:
     """Which scales each listed study uses, under how many form names and how often."""
     per_form = headers.groupBy("internal_study_name", "form_name").count().dropna()
-    named_in_form = F.filter(F.lit(list(scales)), lambda scale: F.col("form_name").contains(scale))
     return (
-        per_form.withColumn("scale", F.explode(named_in_form))
+        per_form.withColumn("scale", scale_of(F.col("form_name")))
         .groupBy("internal_study_name", "scale")
         .agg(F.count("*").alias("form_names"), F.sum("count").alias("administrations"))
     )

@@ -12,14 +12,11 @@ from siltline.operators.aggregates import distinct_estimate, distinct_sketch, su
 _NESTED = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
 
-def analyze(table: Table, per_column: bool = True) -> None:
-    """Store a table's size and row count in the catalog, which only takes its files' footers.
-
-    ``per_column`` scans the table to add statistics for all columns but nested ones.
-    """
+def analyze(table: Table) -> None:
+    """Store a table's size, its row count and statistics for all columns but nested ones."""
     schema = table.read().schema
     columns = [quoted(field.name) for field in schema if not isinstance(field.dataType, _NESTED)]
-    scope = f"FOR COLUMNS {', '.join(columns)}" if per_column and columns else ""
+    scope = f"FOR COLUMNS {', '.join(columns)}" if columns else ""
     table.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS {scope}")
 
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from siltline.functions.names import named
 
-MAX_PIVOT_COLUMNS = 10_000
+MAX_LABELS_SETTING = "spark.sql.pivotMaxValues"
 
 
-def discover_labels(rows: DataFrame, label: Column, limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
-    """The distinct non-null labels, sorted. More of them than a table can hold is an error."""
+def discover_labels(rows: DataFrame, label: Column) -> list[str]:
+    """The distinct non-null labels, sorted. More of them than Spark is set to pivot is an error."""
+    limit = int(rows.sparkSession.conf.get(MAX_LABELS_SETTING))
     found = rows.select(label.alias("label")).dropna().distinct().limit(limit + 1).collect()
     if len(found) > limit:
-        raise ValueError(f"more than {limit} labels would each need a column")
+        raise ValueError(f"more than {limit} labels each need a column; see {MAX_LABELS_SETTING}")
     return sorted(row.label for row in found)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.names import named
-from siltline.functions.values import blank_to_null, composite_key
+from siltline.functions.values import blank_to_null, composite_key, is_complete
+from siltline.session import materialize
 
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 4096
+_SLICE_BITS = 12
 # Only the lowest sixty-fourth of all hashes competes to become a cut point.
 _CANDIDATE_HASH_LIMIT = -(2**63) + 2**58
 
@@ -59,8 +60,7 @@ def number_rows(
         tagged = tagged.join(F.broadcast(cuts), "_group", "left")
     else:
         tagged = tagged.withColumn("_cuts", cuts.select("_cuts").scalar())
-    cuts_below = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("_order")))
-    sliced = tagged.withColumn("_slice", cuts_below)
+    sliced = tagged.withColumn("_slice", _count_below(F.col("_cuts"), F.col("_order")))
     shifted = sliced.join(F.broadcast(_slice_offsets(sliced)), ["_group", "_slice"], "left")
 
     in_slice = Window.partitionBy(*map(named, keys), "_slice").orderBy(*map(named, order_by))
@@ -75,13 +75,23 @@ def fill_surrogate_key(
 
     Rows that have an identifier count towards the ordinal too, and a null key leaves the
     identifier null. With an order that has no ties, every run gives the same identifiers.
+
+    Those rows pass straight through. One more pass stores just their keys and order, beside the
+    rows that need an identifier, and only the keys that have such a row are numbered.
     """
+    is_wanted = named(identifier).isNull() & is_complete(keys)
+    ranked_by = map(named, dict.fromkeys([*keys, *order_by]))
+    whole_row = F.when(is_wanted, F.struct("*")).alias("_row")
+    narrow = materialize(rows.where(is_complete(keys)).select(*ranked_by, whole_row))
+    wanting = narrow.where("_row IS NOT NULL").select(*map(named, keys)).distinct()
     digest = F.md5(composite_key([*map(named, keys), F.col("_ordinal")]))
-    return (
-        number_rows(rows, keys, order_by, "_ordinal")
-        .withColumn(identifier, F.coalesce(named(identifier), digest))
-        .drop("_ordinal")
+    filled = (
+        number_rows(materialize(narrow.join(wanting, list(keys))), keys, order_by, "_ordinal")
+        .where("_row IS NOT NULL")
+        .select("_row.*", "_ordinal")
+        .withColumn(identifier, digest)
     )
+    return rows.where(~is_wanted).union(filled.drop("_ordinal"))
 
 
 def _cut_points(tagged: DataFrame) -> DataFrame:
@@ -91,17 +101,27 @@ def _cut_points(tagged: DataFrame) -> DataFrame:
     n rows from every task to a single one.
     """
     partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    lots = min(_SLICES_PER_PARTITION * partitions, 2**_SLICE_BITS - 1)
     draw = F.xxhash64("_group", "_order")
     candidates = tagged.where(draw < _CANDIDATE_HASH_LIMIT).withColumn("_lot", F.pmod(draw, lots))
     return (
         keep_first(candidates, ["_lot"], [draw, F.col("_group"), F.col("_order")])
         .groupBy("_group")
-        .agg(F.collect_list("_order").alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
         .where(F.array_size("_cuts") > 1)
     )
 
 
+def _count_below(cuts: Column, value: Column) -> Column:
+    """How many of the sorted cut points lie below a value, by binary search; null without any."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = F.lit([2**bit for bit in reversed(range(_SLICE_BITS))])
+    return F.when(cuts.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+
+
 def _slice_offsets(sliced: DataFrame) -> DataFrame:
     """For each slice of a group that was cut, the number of rows in the slices before it."""
     sizes = sliced.where(F.col("_cuts").isNotNull()).groupBy("_group", "_slice").count()

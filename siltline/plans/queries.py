@@ -15,7 +15,6 @@ from siltline.curation.forms import EDITED_ON, FORM_KEY, current_forms
 from siltline.curation.responses import RESPONSE_KEY, current_responses, store_responses
 from siltline.dataset import DAY_AFTER, LOAD_DAY, ORDER_LINE_COLUMNS, ORDER_LINE_KEY, YEAR_END
 from siltline.extract import queries as extracts
-from siltline.extract.job import extract
 from siltline.extract.library import ArchiveTask, expand_library, fetch_library
 from siltline.functions.values import is_uuid
 from siltline.lake.lakehouse import Lakehouse
@@ -51,11 +50,11 @@ ORDER_LINES = BronzeTask(
 NEW_ASSESSMENT_EVENTS = replace(
     extracts.NEW_MOVES,
     object_name="AssessmentEvents",
-    query="""
-        SELECT * FROM c
-        WHERE c.event_type_name IN ('AssessmentMoveCompleted', 'AssessmentFinished')
-    """,
-    collection=replace(extracts.HUB_EVENTS, kept_columns=["doc_seq"]),
+    collection=replace(
+        extracts.HUB_EVENTS,
+        kept_columns=["doc_seq"],
+        condition="EventTypeName IN ('AssessmentMoveCompleted', 'AssessmentFinished')",
+    ),
 )
 ASSESSMENT_EVENTS = BronzeTask(
     "bronze/assessment_events",
@@ -109,14 +108,8 @@ def source_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What five incremental extracts missed: late rows, unstamped changes and deletes.
-
-    The landings are loaded in one run, which gives the same values as a load after each.
-    """
-    lake = Lakehouse.scratch(spark)
-    for clock in extracts.EXTRACT_RUNS:
-        extract(lake, extracts.NEW_ORDER_LINES, clock, extracts.shop_at(spark, data_dir, clock))
-    load_bronze(lake, ORDER_LINES, DAY_AFTER)
+    """What five cycles of extract and load missed: late rows, unstamped changes and deletes."""
+    lake = _run_order_cycles(spark, data_dir)
     source = dataset.order_lines(spark, data_dir, DAY_AFTER)
     bronze = lake.table(ORDER_LINES.table_name).read()
     return load_gaps(source, bronze, ORDER_LINE_KEY, "modified_date")

@@ -1,6 +1,6 @@
 """The transformation flow: from raw tables to checked reporting tables, stage by stage."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -8,19 +8,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.curation import assessments, scales
+from siltline.curation import assessments, review_system, scales
 from siltline.curation.forms import current_forms
 from siltline.curation.masters import raters, store_master_tables
 from siltline.curation.reporting import PRODUCT_SALES_SQL, publish_report, publish_study_reports
 from siltline.curation.responses import current_responses, store_responses
-from siltline.curation.reviews import store_review_tables
+from siltline.curation.reviews import store_reported_reviews
 from siltline.curation.studies import StudyDirectory, publish_latest_upload
 from siltline.lake.lakehouse import Lakehouse
 from siltline.lake.run_log import COMPLETED
 from siltline.maintenance.job import MaintenanceTask, Upkeep, maintain
 from siltline.operators.snapshots import loaded_before, state_at
-from siltline.quality.reconcile import CountCheck, require_reconciled
-from siltline.quality.study_checks import scale_result_check, study_checks
+from siltline.quality import study_checks
+from siltline.quality.reconcile import CountCheck, matches_distinct_keys, require_reconciled
 from siltline.session import run_concurrently
 from siltline.transform.mirror import mirror_products
 
@@ -36,6 +36,8 @@ STAGES = (
     "checks",
 )
 
+_RESULT_TEST = "Card Match"
+
 
 class StoppedError(RuntimeError):
     """An attempt was told to stop before its last stage."""
@@ -122,13 +124,19 @@ class _Stages:
         self.lake.table("curated.study_scales").replace(scales.study_scales(headers))
 
     def reviews(self) -> None:
-        """The review tables."""
-        store_review_tables(self.lake, self._raw("form_reports"))
+        """The tables of the review system, and the reviews that show in the form reports."""
+        raw = {name: self._raw(name) for name in review_system.RAW_REVIEW_TABLES}
+        mirrored = review_system.mirror_review_system(self.lake, raw, self.clock)
+        forms = self._stored("transformed.forms")
+        self._together(
+            lambda: review_system.store_review_tables(self.lake, mirrored, forms, self._directory),
+            lambda: store_reported_reviews(self.lake, self._raw("form_reports")),
+        )
 
     def reporting(self) -> None:
         """The sales report."""
-        lines = state_at(self._raw("order_details"), ["order_detail_id"], self.clock)
-        publish_report(self.lake, "product_sales", PRODUCT_SALES_SQL, {"order_lines": lines})
+        tables = {"order_lines": self._lines()}
+        publish_report(self.lake, "product_sales", PRODUCT_SALES_SQL, tables)
 
     def study_reports(self) -> None:
         """The reports on the studies' progress, completeness, scales and tests."""
@@ -136,9 +144,9 @@ class _Stages:
         publish_study_reports(self.lake, self._directory)
 
     def maintenance(self) -> None:
-        """The sizes that joins are planned by. Freshly written tables need no rewrite."""
+        """The statistics that joins are planned by. Freshly written tables need no rewrite."""
         tables = [
-            Upkeep(f"{layer}.{name}", statistics=True, statistics_per_column=False)
+            Upkeep(f"{layer}.{name}", statistics=True)
             for layer in ("transformed", "curated", "reporting")
             for name in self.lake.table_names(layer)
         ]
@@ -147,16 +155,38 @@ class _Stages:
             raise RuntimeError("\n".join(errors))
 
     def checks(self) -> None:
-        """The row counts between the layers; a mismatch fails the run."""
-        raw_responses, raw_forms = self._raw("scale_responses"), self._raw("form_reports")
-        tests = assessments.current_tests(self._tests())
-        checks = [
-            *study_checks(self.lake, raw_responses, raw_forms, self._directory),
-            scale_result_check(self.lake, "MMSE"),
-            CountCheck(assessments.TESTS_MIRROR.table_name, tests),
-        ]
+        """The row counts of what the task's stages store; a mismatch fails the run."""
+        answered = study_checks.answered_forms(self._stored("transformed.responses"))
+        raw = self._raw("scale_responses"), self._raw("form_reports")
+        checks = study_checks.study_checks(self.lake, *raw, self._directory, answered)
+        for stage in self.task.stages:
+            checks += self._further_checks(stage, study_checks.with_header(answered))
         require_reconciled(self.lake, checks)
 
+    def _further_checks(self, stage: str, rated: DataFrame) -> Iterator[CountCheck]:
+        match stage:
+            case "transformed":
+                tests = assessments.current_tests(self._tests())
+                yield CountCheck(assessments.TESTS_MIRROR.table_name, tests)
+            case "result":
+                tests, outcomes = self._tests_and_outcomes()
+                chosen = tests.where(F.col("test_name") == _RESULT_TEST)
+                measured = chosen.join(outcomes, assessments.TEST_KEY, "left_semi")
+                yield CountCheck("curated.result_card_match", measured)
+                yield study_checks.scale_result_check(rated, "MMSE")
+            case "scale_results":
+                yield from (study_checks.scale_result_check(rated, s) for s in scales.RESULT_SCALES)
+                yield study_checks.study_scales_check(rated)
+            case "reviews":
+                for name, kind in (("leads", "lead"), ("scale_reviews", "review")):
+                    records = self._raw("scale_reviews").where(F.col("source_table") == kind)
+                    yield matches_distinct_keys(f"curated.{name}", records, ["id"])
+                for name in ("review_items", "score_changes"):
+                    yield matches_distinct_keys(f"curated.{name}", self._raw(name), ["id"])
+            case "reporting":
+                products = self._lines().select("product_id").distinct()
+                yield CountCheck("reporting.product_sales", products)
+
     def _mmse_results(self) -> None:
         responses = self._stored("transformed.responses")
         headers = scales.store_scale_headers(self.lake, responses)
@@ -164,7 +194,7 @@ class _Stages:
         self.lake.table("curated.result_mmse").replace(scales.with_header_ids(results, headers))
 
     def _test_results(self) -> None:
-        results = assessments.wide_results(*self._tests_and_outcomes(), "Card Match")
+        results = assessments.wide_results(*self._tests_and_outcomes(), _RESULT_TEST)
         self.lake.table("curated.result_card_match").replace(results)
 
     def _tests_and_outcomes(self) -> tuple[DataFrame, DataFrame]:
@@ -179,6 +209,9 @@ class _Stages:
     def _tests(self) -> DataFrame:
         return loaded_before(self._raw("assessment_tests"), self.clock)
 
+    def _lines(self) -> DataFrame:
+        return state_at(self._raw("order_details"), ["order_detail_id"], self.clock)
+
     def _raw(self, name: str) -> DataFrame:
         return self._stored(f"{self.task.raw_layer}.{name}")
 

@@ -12,8 +12,10 @@ from siltline.curation.expected_sql import (
     NAMED_RESPONSES,
     RATERS,
     RESPONSE_KEY,
+    SCALES,
     STUDIES,
     responses_loaded_before,
+    scale_of,
 )
 
 COUNT_CHECKS = f"""
@@ -43,6 +45,30 @@ COUNT_CHECKS = f"""
     SELECT *, if(actual_count = expected_count, 'Pass', 'Fail') AS result FROM checks
 """
 
+RESULT_TABLE_CHECKS = f"""
+    WITH forms AS MATERIALIZED (
+        SELECT DISTINCT build, stdynm, sitenum, scrnum, visitnm, formnm, internal_study_name
+        FROM (SELECT 1 AS build, * FROM ({responses_loaded_before("2024-12-01")})
+              UNION ALL SELECT 2, * FROM ({CURRENT_RESPONSES}))
+    ), called_for AS (
+        SELECT build, 'result_' || lower(scale) AS table_name, {IS_SCALE} AS is_stored
+        FROM forms JOIN {SCALES} ON contains(formnm, scale)
+        UNION ALL
+        SELECT build, 'study_scales', true FROM forms
+        WHERE {IS_SCALE} AND internal_study_name IS NOT NULL
+        GROUP BY build, internal_study_name, {scale_of("formnm")}
+    ), targets AS (
+        SELECT unnest([1, 2]) AS check_no, table_name
+        FROM (SELECT 'result_' || lower(scale) AS table_name FROM {SCALES}
+              UNION ALL SELECT 'study_scales')
+    )
+    SELECT check_no, table_name,
+           count(*) FILTER (build = check_no AND is_stored) AS actual_count,
+           count(*) FILTER (build = 2) AS expected_count,
+           if(actual_count = expected_count, 'Pass', 'Fail') AS result
+    FROM targets LEFT JOIN called_for USING (table_name) GROUP BY 1, 2
+"""
+
 KEY_COUNTS_PER_FILE = """
     SELECT raw_filename, count(*) AS row_count,
            count(DISTINCT parts[:2]) FILTER (list_count(parts[:2]) = 2) AS subjects,

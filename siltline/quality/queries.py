@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltline import dataset
 from siltline.curation import scales
-from siltline.curation.forms import current_forms
+from siltline.curation.forms import current_forms, reported_forms
 from siltline.curation.masters import raters, store_master_tables
 from siltline.curation.queries import responses_of, tests_and_outcomes
 from siltline.curation.responses import (
@@ -17,7 +17,7 @@ from siltline.curation.responses import (
     delivered_study_name,
     store_responses,
 )
-from siltline.curation.studies import StudyNames, publish_latest_upload
+from siltline.curation.studies import STUDY_ATTRIBUTES, StudyNames, publish_latest_upload
 from siltline.dataset import OCTOBER
 from siltline.functions.times import time_literal
 from siltline.lake.lakehouse import Lakehouse
@@ -26,12 +26,19 @@ from siltline.operators.aggregates import count_keys, estimate_keys
 from siltline.operators.snapshots import loaded_before
 from siltline.quality import audits, thresholds
 from siltline.quality.preview import preview_layer
-from siltline.quality.reconcile import reconcile
-from siltline.quality.study_checks import scale_result_check, study_checks
+from siltline.quality.reconcile import CountCheck, reconcile
+from siltline.quality.study_checks import (
+    answered_forms,
+    scale_result_check,
+    study_checks,
+    study_scales_check,
+    with_header,
+)
 from siltline.session import materialize, run_concurrently
 
 RAW_STACKS = ("scale_responses", "form_reports", "study_list", "study_mapping", "assessment_tests")
 SUBJECT_KEY = KEY_WITHIN_STUDY[:2]
+DECEMBER = datetime(2024, 12, 1)
 
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, directory = Lakehouse.scratch(spark), dataset.study_directory(spark, data_dir)
     raw_responses = dataset.read_table(spark, data_dir, "scale_responses")
     raw_forms = dataset.read_table(spark, data_dir, "form_reports")
-    stale = current_responses(loaded_before(raw_responses, datetime(2024, 12, 1)), directory)
+    stale = current_responses(loaded_before(raw_responses, DECEMBER), directory)
     responses = store_responses(lake.table("transformed.responses"), stale)
 
     def form_tables() -> None:
@@ -57,9 +64,36 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_latest_upload(lake.table("curated.studies"), directory.list_stack, "study_pk")
         store_master_tables(lake, responses)
 
-    run_concurrently(spark, [form_tables, scale_tables, master_tables])
-    checks = study_checks(lake, raw_responses, raw_forms, directory)
-    return reconcile(lake, [*checks, scale_result_check(lake, "ADL")]).drop("check_no")
+    def expectations() -> list[CountCheck]:
+        answered = answered_forms(responses)
+        checks = study_checks(lake, raw_responses, raw_forms, directory, answered)
+        return [*checks, scale_result_check(answered, "ADL")]
+
+    *_, checks = run_concurrently(spark, [form_tables, scale_tables, master_tables, expectations])
+    return reconcile(lake, checks).drop("check_no")
+
+
+def reconcile_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the scale tables as built on 1 December, and again after rebuilding them.
+
+    Both checks expect what all deliveries call for, so the first shows which tables are stale.
+    """
+    lake, directory = Lakehouse.scratch(spark), dataset.study_directory(spark, data_dir)
+    stack = dataset.read_table(spark, data_dir, "scale_responses")
+    answered = answered_forms(current_responses(stack, directory))
+    checks = [scale_result_check(answered, scale) for scale in scales.RESULT_SCALES]
+    checks.append(study_scales_check(answered))
+
+    reports = []
+    for check_no, deliveries in enumerate([loaded_before(stack, DECEMBER), stack], 1):
+        rated = with_header(current_responses(deliveries, directory))
+        responses = materialize(rated.select(*RESPONSE_KEY, "qstest", "qsorres", *STUDY_ATTRIBUTES))
+        headers = scales.store_scale_headers(lake, responses)
+        scales.store_result_tables(lake, headers, responses)
+        lake.table("curated.study_scales").replace(scales.study_scales(headers))
+        report = reconcile(lake, checks).withColumn("check_no", F.lit(check_no))
+        reports.append(materialize(report.drop("layer")))
+    return reports[0].union(reports[1])
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +139,7 @@ def forms_responses_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that only one of the two feeds knows."""
     directory = dataset.study_directory(spark, data_dir)
     return audits.one_sided_forms(
-        current_forms(dataset.read_table(spark, data_dir, "form_reports"), directory),
+        reported_forms(dataset.read_table(spark, data_dir, "form_reports"), directory),
         current_responses(dataset.read_table(spark, data_dir, "scale_responses"), directory),
     )
 

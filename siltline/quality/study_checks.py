@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from siltline.curation.masters import MASTER_KEYS
 from siltline.curation.responses import KEY_WITHIN_STUDY, delivered_study_name
-from siltline.curation.scales import ANSWERED_FORM_KEY, SCALE_TERMS
+from siltline.curation.scales import ANSWERED_FORM_KEY, SCALE_TERMS, scale_of
 from siltline.curation.studies import StudyDirectory
+from siltline.functions.values import contains_any
 from siltline.lake.lakehouse import Lakehouse
 from siltline.quality.reconcile import (
     CountCheck,
@@ -15,13 +16,22 @@ from siltline.quality.reconcile import (
     matches_latest_snapshot,
     matches_valid_values,
 )
+from siltline.session import materialize
+
+
+def answered_forms(responses: DataFrame) -> DataFrame:
+    """The distinct forms among the responses. All checks on them share this one scan."""
+    return materialize(responses.select(*ANSWERED_FORM_KEY, "internal_study_name").distinct())
 
 
 def study_checks(
-    lake: Lakehouse, raw_responses: DataFrame, raw_forms: DataFrame, directory: StudyDirectory
+    lake: Lakehouse,
+    raw_responses: DataFrame,
+    raw_forms: DataFrame,
+    directory: StudyDirectory,
+    answered: DataFrame,
 ) -> list[CountCheck]:
     """Check each layer's study tables against the layer that they were built from."""
-    responses = lake.table("transformed.responses").read()
     forms = lake.table("transformed.forms").read()
     delivered = directory.latest_deliveries(raw_responses, delivered_study_name())
     reported = directory.latest_deliveries(raw_forms, F.col("protocol_number"))
@@ -31,18 +41,28 @@ def study_checks(
         CountCheck("transformed.forms", reported),
         matches_latest_snapshot("curated.studies", directory.list_stack),
         *(
-            matches_distinct_keys(f"curated.{level}", responses, key)
+            matches_distinct_keys(f"curated.{level}", answered, key)
             for level, key in MASTER_KEYS.items()
         ),
         matches_valid_values("curated.raters", forms, "rater_email_address"),
         matches_filtered_keys(
-            "curated.scale_base", responses, ANSWERED_FORM_KEY, "formnm", SCALE_TERMS
+            "curated.scale_base", answered, ANSWERED_FORM_KEY, "formnm", SCALE_TERMS
         ),
     ]
 
 
-def scale_result_check(lake: Lakehouse, scale: str) -> CountCheck:
+def scale_result_check(answered: DataFrame, scale: str) -> CountCheck:
     """Expect a row in a scale's result table for each answered form of that scale."""
-    responses = lake.table("transformed.responses").read()
     table_name = f"curated.result_{scale}"
-    return matches_filtered_keys(table_name, responses, ANSWERED_FORM_KEY, "formnm", [scale])
+    return matches_filtered_keys(table_name, answered, ANSWERED_FORM_KEY, "formnm", [scale])
+
+
+def study_scales_check(answered: DataFrame) -> CountCheck:
+    """Expect a row in the table of study scales for each listed study and scale that it uses."""
+    scaled = with_header(answered).withColumn("scale", scale_of(F.col("formnm")))
+    return matches_distinct_keys("curated.study_scales", scaled, ["internal_study_name", "scale"])
+
+
+def with_header(answered: DataFrame) -> DataFrame:
+    """The forms that count as rating scales, and so get a header."""
+    return answered.where(contains_any(F.col("formnm"), SCALE_TERMS))

@@ -1,6 +1,6 @@
 """Learning which scores are unusual, as a proposal for the hand-kept list of thresholds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltline.curation.assessments import SCORE_COLUMNS, TEST_KEY, with_measures
@@ -24,13 +24,31 @@ def learn_limits(training: DataFrame, tail_share: float = 0.01) -> DataFrame:
     """Per test and measure, the limits beyond which ``tail_share`` of the values lie at each end.
 
     Quantiles assume no distribution, and outliers cannot drag them along as they would a mean.
-    Each task summarises its values in a sketch, so a popular test costs no more than a rare one.
+    They are exact, so they depend on the values alone and not on their partitions. A sketch only
+    brackets each limit; the values beyond the bracket are counted, and the few within it sorted.
     """
-    value = F.col("value")
-    return training.groupBy(*LIMIT_KEY).agg(
+    value, tail = F.col("value"), [*LIMIT_KEY, "is_high"]
+    # The high limit is the low one of the negated values.
+    mirrored = F.posexplode(F.array(value, -value).cast("array<double>")).alias("is_high", "value")
+    tails, slack = training.select(*LIMIT_KEY, mirrored), 3 / QUANTILE_ACCURACY
+    shares = [max(tail_share - slack, 0.0), min(tail_share + slack, 1.0)]
+    brackets = tails.groupBy(*tail).agg(
         F.count("*").alias("train_count"),
-        F.percentile_approx(value, tail_share, QUANTILE_ACCURACY).alias("low_limit"),
-        (0.0 - F.percentile_approx(-value, tail_share, QUANTILE_ACCURACY)).alias("high_limit"),
+        F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("bracket"),
+    )
+    reached = F.sum("count").over(Window.partitionBy(*tail).orderBy("value"))
+    return (
+        tails.join(broadcast_if_small(brackets), tail)
+        .where(value <= F.col("bracket")[1])
+        .groupBy(*tail, "train_count", F.greatest(value, F.col("bracket")[0]).alias("value"))
+        .count()
+        .withColumn("reached", reached)
+        .where(F.col("reached") >= F.col("train_count") * tail_share)
+        .groupBy(*LIMIT_KEY, "train_count")
+        .agg(
+            F.min(F.when(F.col("is_high") == 0, value)).alias("low_limit"),
+            (0.0 - F.min(F.when(F.col("is_high") == 1, value))).alias("high_limit"),
+        )
     )
 
 

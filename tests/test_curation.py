@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from siltline.curation import assessments, reviews, scales
+from siltline.curation import assessments, review_system, reviews, scales
 from siltline.curation.reporting import publish_report
 from siltline.curation.responses import RESPONSE_KEY, answer_changes, store_responses
 from siltline.curation.studies import STUDY_ATTRIBUTES
@@ -13,7 +13,7 @@ from siltline.lake.merging import MergeCounts
 from siltline.quality import reconcile, thresholds
 from siltline.quality.preview import preview_layer
 from siltline.transform.mirror import Mirror, mirror_products, mirror_raw_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 MONDAY, TUESDAY = datetime(2025, 1, 13), datetime(2025, 1, 14)
 RAW = "ID int, TEST string, RAW_PK string, RAW_FILENAME string"
@@ -113,7 +113,7 @@ def test_measures_are_labelled_within_their_product(frame):
     assert_rows(wide.select("raw_table_id", "accuracy", "test_integrity", "accuracy_2"), expected)
 
 
-def test_review_tables(lake, frame):
+def test_reported_reviews(lake, frame):
     fixed = ("protocol_number", "site_number", "screening_number", "visit_name", "visit_form_id")
     fixed += ("raw_pk", "raw_ingestiondtc", "first_completed_edited_date", "rater_email_address")
     reports = frame(
@@ -123,16 +123,43 @@ def test_review_tables(lake, frame):
         ("plain", "1", "In Progress", "nan"),
         ("plain", "2", "Complete", None),
     ).withColumns({name: F.lit("x") for name in fixed})
-    tables = reviews.store_review_tables(lake, reports)
-    reviewed = tables["scale_reviews"].select(
+    tables = reviews.store_reported_reviews(lake, reports)
+    reviewed = tables["reported_reviews"].select(
         "form_name", "form_status", "raised_on", "signed_off_on"
     )
     assert_rows(reviewed, [("queried", "Reviewed", "1", "2")])
-    assert_rows(tables["review_items"].drop("review_id", "item_id"), [("odd score", "1", "2")])
+    assert_rows(tables["review_reasons"].drop("review_id", "reason_id"), [("odd score", "1", "2")])
     assert_rows(
-        tables["score_changes"].drop("review_id"), [("2", "form_status", "Complete", "Reviewed")]
+        tables["form_changes"].drop("review_id"), [("2", "form_status", "Complete", "Reviewed")]
     )
-    assert_rows(tables["leads"], [("x", "x", "x", 1)])
+    assert_rows(tables["busiest_raters"], [("x", "x", "x", 1)])
+
+
+def test_only_accepted_requests_shift_an_item_s_score(frame):
+    requests = frame(
+        "id int, item_id int, old_score int, new_score int, request_status string",
+        (1, 1, 2, 5, "Accepted"),
+        (2, 1, 5, 0, "Declined"),
+        (3, None, 0, 9, "Accepted"),
+    )
+    ddl = "id int, review_id int, question_code string, finding string, item_comment string"
+    findings = frame(ddl, (1, 1, "Q1", "Scoring", None), (2, None, "Q2", "", None))
+    items = review_system.review_items(findings, review_system.score_changes(requests))
+    shown = items.select("finding", "requested_changes", "accepted_changes", "score_shift")
+    assert_rows(shown, [("Scoring", 2, 1, 3), (None, 0, 0, None)])
+
+
+def test_every_header_has_exactly_one_scale(answers):
+    forms = ["Mini-Mental Recheck", "ADCS Change Sheet", "ADCS-ADL", "MMSE (Mini-Mental)", "Diary"]
+    headers = scales.scale_headers(answers(*((form, "1", "q", "a") for form in forms)))
+    used = scales.study_scales(headers).select("scale", "administrations")
+    assert_rows(used, [("Mini-Mental", 1), ("ADCS", 1), ("ADL", 1), ("MMSE", 1)])
+
+
+def test_sources_are_not_limited_like_pivot_labels(spark, frame):
+    rows = frame("source_table string", ("a",), ("b",), (None,))
+    with settings(spark, {"spark.sql.pivotMaxValues": 1}):
+        assert list(assessments.split_by_source(rows, rows)) == ["a", "b"]
 
 
 def test_a_report_is_redefined_from_sql_over_the_catalog(lake):
@@ -187,6 +214,13 @@ def test_limits_of_large_groups_stay_near_their_share(spark):
         assert [low, size + 1 - high] == pytest.approx([0.01 * size] * 2, rel=0.5)
 
 
+@pytest.mark.parametrize("partitions", [3, 4])
+def test_limits_are_exact_in_any_layout(spark, partitions):
+    values = spark.range(0, 200_000, 1, partitions).selectExpr("id * 7919 % 200000 AS value")
+    scores = values.withColumns({"test_name": F.lit("T"), "measure": F.lit("m")})
+    assert_rows(thresholds.learn_limits(scores), [("T", "m", 200_000, 1999, 198_000)])
+
+
 def test_preview_of_empty_tables_and_tables_without_row_ids(lake, frame):
     assert preview_layer(lake, "curated").isEmpty()
     lake.table("curated.empty").replace(frame("k int"))

@@ -56,6 +56,15 @@ def test_surrogate_keys_count_rows_that_have_an_id(frame):
     assert_rows(filled.select("id"), [("own",), (hashlib.md5(b"a2").hexdigest(),), (None,)])
 
 
+def test_surrogate_keys_of_a_hot_group_are_made_by_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("string(NULL) AS own", "'hot' AS k", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        filled = ranking.fill_surrogate_key(rows, "own", ["k"], ["id"])
+        found = filled.select(F.spark_partition_id().alias("task"), "own", "id").collect()
+    assert max(Counter(row.task for row in found).values()) < 10_000
+    assert all(row.own == hashlib.md5(b"hot%d" % (row.id + 1)).hexdigest() for row in found)
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, frame):
     rows = frame("text string, list array<int>", ("x" * 600, None), (None, list(range(200))))
     with settings(spark, {MAX_BYTES_SETTING: 1000}):
@@ -141,7 +150,7 @@ def test_conforming(frame):
         conform.conform(raw, {"test_name": "id"})
 
 
-def test_pivots(frame):
+def test_pivots(spark, frame):
     rows = frame(
         "k int, label string, value string, version int",
         (1, "a.b", "old", 1),
@@ -157,8 +166,8 @@ def test_pivots(frame):
     )
     assert_rows(pivot.pivot_latest(rows, ["k"], label, "value", "version", {}), [(1,), (2,)])
     assert pivot.discover_labels(rows, label) == ["a.b", "c"]
-    with pytest.raises(ValueError, match="more than 1"):
-        pivot.discover_labels(rows, label, limit=1)
+    with settings(spark, {pivot.MAX_LABELS_SETTING: 1}), pytest.raises(ValueError, match="than 1"):
+        pivot.discover_labels(rows, label)
 
 
 def test_keys_are_counted_with_and_without_nulls(frame):

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from siltline import dataset
 from siltline.curation.masters import raters
-from siltline.curation.queries import forms_of, responses_of
+from siltline.curation.queries import forms_of, reported_forms_of, responses_of
 from siltline.extract.job import after_mark
 from siltline.extract.queries import HUB_EVENTS
 from siltline.lake.mark_log import MarkedColumn
 from siltline.operators.ranking import number_rows
 from siltline.sources.batch import in_batches
 from siltline.sources.delimited import DelimitedFormat
-from siltline.sources.documents import flatten_documents
+from siltline.sources.documents import choose_documents, flatten_documents
 from siltline.sources.listing import list_files
 from tests.support import plan_of, settings
 
@@ -35,11 +35,18 @@ def test_responses_are_scanned_once_and_shuffled_once_on_their_whole_key(spark,
 
 def test_raters_read_three_columns_and_number_no_forms(spark, data_dir):
     with settings(spark, IN_FULL):
-        plan = plan_of(raters(forms_of(spark, data_dir)))
+        plan = plan_of(raters(reported_forms_of(spark, data_dir)))
     (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert columns.count(":") == 3 and "Window" not in plan
 
 
+def test_forms_with_an_id_come_from_one_scan_and_meet_no_shuffle(spark, data_dir):
+    with settings(spark, IN_FULL):
+        plan = plan_of(forms_of(spark, data_dir))
+    above_scan, _ = plan.split("form_reports.parquet")
+    assert not shuffles(above_scan)
+
+
 def test_the_mark_reaches_the_scan(spark, data_dir):
     lines = dataset.read_table(spark, data_dir, "order_details")
     column = MarkedColumn("shop", "lines", "modified_date")
@@ -54,15 +61,26 @@ def test_a_filter_on_documents_adds_no_parsing(spark, data_dir):
     filtered = flat.where("event_type_name = 'a' AND created_human_time IS NOT NULL")
     # The scan's own line only repeats the filter above it.
     above_scan = [plan_of(rows).partition("FileScan")[0] for rows in (flat, filtered)]
-    assert [plan.count("from_json(") for plan in above_scan] == [2, 2]
+    assert len({plan.count("from_json(") for plan in above_scan}) == 1
+
+
+def test_documents_are_chosen_before_their_payload_is_read(spark, data_dir):
+    documents = dataset.read_table(spark, data_dir, "hub_documents")
+    is_wanted = F.expr("EventTypeName = 'a'")
+    chosen = choose_documents(documents, "doc_json", HUB_EVENTS.tested, is_wanted)
+    flat = flatten_documents(chosen, "doc_json", HUB_EVENTS.mappings)
+    after_choice, before_choice = re.split(r"Filter .* = a\).*", plan_of(flat))
+    assert "Payload" in after_choice and "Payload" not in before_choice
 
 
-def test_files_with_different_headers_share_one_scan_inside_the_jvm(spark, lake, put):
+def test_data_lines_under_any_headers_share_a_scan_and_meet_no_shuffle(spark, lake, put):
     for number, header in enumerate(["a,b", "b;a", "c|a", "d"]):
         put(f"in/{number}.csv", f"{header}\n1")
     (batch,) = in_batches(list_files(spark, lake.path("in")), DelimitedFormat())
     plan = plan_of(DelimitedFormat().read(batch))
-    assert plan.count("FileScan") == len(shuffles(plan)) == 1
+    data_lines, header_lines, _ = plan.split("FileScan")
+    assert not shuffles(data_lines) and len(shuffles(header_lines)) == 1
+    assert "crc32" in header_lines.partition("Exchange hashpartitioning")[2]
     assert not re.search("Python|Arrow", plan)
 
 

@@ -9,11 +9,13 @@ import yaml
 
 from siltline import dataset
 from siltline.__main__ import main
+from siltline.curation.review_system import RAW_REVIEW_TABLES
 from siltline.plans import transformation
 from siltline.plans.dependencies import enabled_tasks
-from siltline.plans.queries import RAW_TABLES
+from siltline.plans.queries import RAW_TABLES, STAGE_TABLES
 from siltline.plans.runner import run_folder, run_task
 from siltline.plans.settings import parse_task
+from siltline.quality.reconcile import ReconciliationError, reconcile, require_reconciled
 from tests.support import assert_rows, statuses, zipped
 
 EXAMPLES = Path(__file__).parent.parent / "examples" / "tasks"
@@ -116,7 +118,7 @@ def test_all_stages_build_reports_that_add_up(lake, data_dir):
     def total(table_name, expression="count(*)"):
         return lake.table(table_name).read().selectExpr(expression).first()[0]
 
-    dataset.attach_raw_tables(lake, data_dir, *RAW_TABLES)
+    dataset.attach_raw_tables(lake, data_dir, *RAW_TABLES, *RAW_REVIEW_TABLES)
     task = example("transformation.yml")
     assert transformation.run_transformation(lake, task, NOON) == list(transformation.STAGES)
     assert total("reporting.study_progress", "sum(forms)") == total("transformed.forms")
@@ -124,3 +126,21 @@ def test_all_stages_build_reports_that_add_up(lake, data_dir):
     assert total("reporting.scale_usage", "sum(administrations)") == total("curated.scale_base")
     in_earnest = total("curated.test_scores", "count(*) - count_if(is_practice = 1)")
     assert total("reporting.test_performance", "sum(tests)") == in_earnest
+
+
+def test_the_gate_notices_a_fault_in_every_stored_table(spark, lake, data_dir):
+    dataset.attach_raw_tables(lake, data_dir, *RAW_TABLES)
+    task = transformation.TransformationTask("flow", [*STAGE_TABLES, "maintenance", "checks"])
+    with pytest.raises(transformation.StoppedError):
+        transformation.run_transformation(lake, task, NOON, stop_after="maintenance")
+    described = spark.sql(f"DESCRIBE EXTENDED {lake.table('curated.sites').name} sitenum")
+    assert int(dict(described.collect())["distinct_count"]) > 0
+
+    names = [name for stage in STAGE_TABLES.values() for own in stage.values() for name in own]
+    for table in map(lake.table, names):
+        table.replace(table.read().union(table.read().limit(1)))
+    gate = patch.object(transformation, "require_reconciled", wraps=require_reconciled)
+    with gate as watched, pytest.raises(ReconciliationError):
+        transformation.run_transformation(lake, task, NOON)
+    failed = reconcile(*watched.call_args.args).where("result = 'Fail'")
+    assert_rows(failed.selectExpr("concat_ws('.', layer, table_name)"), zip(names))
