@@ -7,22 +7,28 @@ import io
 import json
 import re
 import zipfile
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from fractions import Fraction
 from functools import cache
 
 import pandas as pd
 import pyarrow.parquet as pq
 
+_PLAIN_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+
 
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def files_in(data_dir: str, folder: str, prefix: str = "", ending: str = "") -> dict[str, bytes]:
+def files_in(
+    data_dir: str, folder: str, prefix: str = "", ending: str = "", stored_in: str = "lake_files"
+) -> dict[str, bytes]:
     """The chosen files directly in a folder, in loading order."""
     found = {}
-    for file in table(data_dir, "lake_files"):
+    for file in table(data_dir, stored_in):
         parent, _, name = file["file_path"].rpartition("/")
         if parent == folder and name.lower().startswith(prefix) and name.lower().endswith(ending):
             found[name] = file["file_bytes"]
@@ -79,6 +85,56 @@ def parquet_rows(content: bytes) -> list[dict]:
     return [record(row, row.values()) for row in pq.read_table(io.BytesIO(content)).to_pylist()]
 
 
+def typed_stock_rows(rows: list[dict]) -> list[dict]:
+    """A file's rows in the stock table's types; none if a value does not fit."""
+
+    def number(value, limit: int, decimals: int = 0) -> Decimal:
+        if type(value) is bool or type(value) is str and not re.fullmatch(_PLAIN_NUMBER, value):
+            raise ValueError(value)
+        scaled = Fraction(value) * 10**decimals
+        if scaled.denominator != 1 or not -limit <= scaled < limit:
+            raise ValueError(value)
+        return Decimal(scaled.numerator).scaleb(-decimals)
+
+    def text(value) -> str:
+        return value + "" if type(value) is not int else str(value)
+
+    def day(value) -> date:
+        if type(value) is not date and date.fromisoformat(value).isoformat() != value:
+            raise ValueError(value)
+        return date.fromisoformat(str(value))
+
+    readers = {
+        "itemid": lambda value: number(value, 2**63),
+        "bin_code": text,
+        "quantity": lambda value: number(value, 2**31),
+        "unit_cost": lambda value: number(value, 10**10, 2),
+        "countedon": day,
+        "remark": text,
+    }
+    try:
+        return [{k: readers[k](v) for k, v in row.items() if v is not None} for row in rows]
+    except (ValueError, TypeError, OverflowError):
+        return []
+
+
+def merged_singly(files: dict[str, list[dict]], key: str) -> list[dict]:
+    """The table that merging the files' rows one file after another leaves."""
+
+    def data(row):
+        return {k: v for k, v in row.items() if v is not None and not k.startswith("raw_")}
+
+    keyed, keyless = {}, []
+    for name, content in files.items():
+        rows = stack({name: content}, list)
+        keyless += [row for row in rows if row.get(key) is None]
+        last_per_key = {row[key]: row for row in rows if row.get(key) is not None}
+        for value, row in last_per_key.items():
+            if data(keyed.setdefault(value, row)) != data(row):
+                keyed[value] = row | {"raw_changestatus": "U"}
+    return [*keyed.values(), *keyless]
+
+
 def json_rows(content: bytes) -> list[dict]:
     rows = []
     for line in filter(str.strip, re.split("\r?\n", content.decode())):

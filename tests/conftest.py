@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from siltline import storage
 from siltline.lake.lakehouse import Lakehouse
 from siltline.session import RECOMMENDED_SETTINGS, local_rows
+from tests.result_columns import RESULT_COLUMNS
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,19 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
+@pytest.fixture
+def result_of(spark, data_dir):
+    """Runs a query on the data set, and makes sure of its columns and their types."""
+
+    def run(query):
+        rows = query(spark, data_dir)
+        promised = T.StructType.fromDDL(RESULT_COLUMNS[query.__name__])
+        assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in promised]
+        return rows
+
+    return run
+
+
 @pytest.fixture
 def lake(spark):
     return Lakehouse.scratch(spark)

@@ -23,6 +23,7 @@ CASES = [
     (extract.extract_table_incremental, extract_sql.INCREMENTAL_LINE_LANDINGS),
     (extract.extract_documents_full, extract_sql.FULL_MOVE_LANDING),
     (extract.extract_documents_incremental, extract_sql.INCREMENTAL_MOVE_LANDINGS),
+    (extract.extract_documents_unmapped_filter, extract_sql.EVENTS_TO_CHECK),
     (extract.ingest_new_files, extract_sql.FETCHED_FILES),
     (extract.watermark_read, extract_sql.CURRENT_MARKS),
     (sources.discover_files, sources_sql.FILE_VERDICTS),
@@ -57,7 +58,9 @@ CASES = [
     (curation.overwrite_report, curation_sql.PRODUCT_SALES),
     (curation.load_reporting_tables, curation_sql.STUDY_PROGRESS),
     (curation.curate_review_tables, curation_sql.REVIEW_SUMMARIES),
+    (curation.curate_reported_reviews, curation_sql.REPORTED_REVIEWS),
     (quality.reconciliation_report, quality_sql.COUNT_CHECKS),
+    (quality.reconcile_result_tables, quality_sql.RESULT_TABLE_CHECKS),
     (quality.count_distinct_keys, quality_sql.KEY_COUNTS_PER_FILE),
     (quality.reconcile_by_study, quality_sql.RESPONSE_COUNT_BREAKDOWN),
     (quality.unseen_deliveries, quality_sql.UNSEEN_DELIVERIES),
@@ -78,8 +81,8 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_sql(result_of, data_dir, query, sql):
+    assert_matches_sql(result_of(query), sql, data_dir)
 
 
 def test_results_need_neither_adaptive_execution_nor_ansi_mode(spark, data_dir):
