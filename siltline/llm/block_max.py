@@ -1,4 +1,4 @@
-"""Exact top-k search among sparse vectors without negative weights, by a block-max inverted index."""
+"""Exact top-k search among sparse, non-negative vectors, by a block-max inverted index."""
 
 from collections.abc import Sequence
 
@@ -35,7 +35,9 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
         self._term_bounds = np.searchsorted(terms[self._starts], np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors with the greatest positive inner products, ties to the earlier one."""
         per_term = self._term_bounds[terms + 1] - self._term_bounds[terms]
         segments = arrays.ranges(self._term_bounds[terms], per_term)

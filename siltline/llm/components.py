@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step is written to shared storage, and a lost executor costs one step at most.
     """
     a, b = (links[name] for name in links.columns)
-    downward = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    downward = links.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("node", "root")
     edges = materialize(downward.distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
@@ -29,7 +29,8 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    handed_on = F.coalesce("least", "root").alias("root")
+    return edges.join(onward, "root", "left").select("node", handed_on)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

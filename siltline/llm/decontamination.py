@@ -67,7 +67,7 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> D
         texts.join(suspects, "row_key", "left_semi")
         .select("doc_id", "row_key", _words().alias("words"))
         .select("doc_id", "row_key", "words", F.explode(_shingle_starts(width)).alias("start"))
-        .select("doc_id", "row_key", F.concat_ws(" ", *_shingle(F.col("start"), width)).alias("run"))
+        .withColumn("run", F.concat_ws(" ", *_shingle(F.col("start"), width)))
     )
     wanted = indexed.select("item", F.explode("shingles").alias("run"))
     return (

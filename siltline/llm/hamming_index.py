@@ -34,7 +34,7 @@ class _Level:
 
 
 class GrayIndex:
-    """One tree per cell, over its fingerprints in Gray order. Entries are numbered in that order."""
+    """One tree per cell, over its fingerprints in Gray order, in which entries are numbered."""
 
     def __init__(self, cells: np.ndarray, fingerprints: np.ndarray):
         order = np.lexsort((gray_rank(fingerprints), cells))
@@ -70,7 +70,7 @@ class GrayIndex:
     def _search(
         self, height: int, searchers: np.ndarray, nodes: np.ndarray, spare: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Descend from these nodes, dropping each as soon as it uses up the ``spare`` differences."""
+        """Descend from these nodes, dropping each once it exceeds the ``spare`` differences."""
         level = self._levels[height]
         differing = (self.fingerprints[searchers] ^ level.patterns[nodes]) & level.masks[nodes]
         spare = spare - np.bitwise_count(differing)

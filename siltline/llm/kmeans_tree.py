@@ -33,7 +33,8 @@ class KMeansTree:
         self.n_leaves = 0
         # Dividing by the greatest component keeps squared lengths finite.
         self._scale = float(np.abs(sample).max())
-        self._root = self._grow(sample / self._scale, branching, leaf_size, np.random.default_rng(seed))
+        random = np.random.default_rng(seed)
+        self._root = self._grow(sample / self._scale, branching, leaf_size, random)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest centre."""
@@ -45,7 +46,8 @@ class KMeansTree:
                 leaves[rows] = node
             else:
                 nearest = _nearest(vectors[rows], node.centres)
-                pending += [(node.children[child], rows[nearest == child]) for child in np.unique(nearest)]
+                for child in np.unique(nearest):
+                    pending.append((node.children[child], rows[nearest == child]))
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -57,7 +59,8 @@ class KMeansTree:
             if isinstance(node, int):
                 yield node
                 continue
-            for promise, child in zip((node.centres @ query + node.reaches).tolist(), node.children):
+            promises = (node.centres @ query + node.reaches).tolist()
+            for promise, child in zip(promises, node.children, strict=True):
                 heapq.heappush(queue, (-promise, pushed, child))
                 pushed += 1
 

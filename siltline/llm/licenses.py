@@ -1,8 +1,8 @@
 """Finding short license notices in documents, although they may be misspelt.
 
-A notice that may have ``k`` edits is split into ``k + 1`` seeds, one of which must then stand in the
-text unchanged. All seeds are found in one pass, and only the few characters around them are given
-to the ``regex`` library's bounded-error matching. Nothing is shuffled.
+A notice that may have ``k`` edits is split into ``k + 1`` seeds, one of which must then stand in
+the text unchanged. All seeds are found in one pass, and only the few characters around them are
+given to the ``regex`` library's bounded-error matching. Nothing is shuffled.
 """
 
 from collections import defaultdict

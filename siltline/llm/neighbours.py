@@ -195,10 +195,13 @@ class _Segment:
         products = np.full((len(queries), len(self.ids)), -np.inf)
         for start, end in pairwise(arrays.run_bounds(leaves)):
             members = slice(*np.searchsorted(self.leaves, [leaves[start], leaves[start] + 1]))
-            products[askers[start:end], members] = queries[askers[start:end]] @ self.vectors[members].T
+            own = askers[start:end]
+            products[own, members] = queries[own] @ self.vectors[members].T
         return self._best(visitors["vec_id"].to_numpy(), queries, products, k)
 
-    def _best(self, ids: np.ndarray, queries: np.ndarray, products: np.ndarray, k: int) -> pa.RecordBatch:
+    def _best(
+        self, ids: np.ndarray, queries: np.ndarray, products: np.ndarray, k: int
+    ) -> pa.RecordBatch:
         """Matrix products round by position, so those near the top are added up again in order."""
         products[ids[:, None] == self.ids] = -np.inf
         floor = np.full(len(ids), -np.finfo(float).max)

@@ -39,7 +39,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot, with its size and checksum. Shards have equally many rows."""
+    """Every document's size, checksum and place among shards of equally many rows."""
     manifest = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_bytes()).cast("long") + 1).alias("size"),
@@ -81,7 +81,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold four fifths of a benchmark item's five-word shingles, per item."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = read_table(spark, data_dir, "benchmark")
+    return find_leaks(read_table(spark, data_dir, "documents"), items)
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def cut_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     cut, removal = _with_removal(docs, name, window, PLACES_PER_BUCKET), F.col(name)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(removal.n_removed > 0, length).otherwise(cut.n_chars))
+        counted = F.when(removal.n_removed > 0, length).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", counted)
     return cut.where(removal.n_removed < F.greatest(removal.n_words, F.lit(1))).drop(name)
 
 
@@ -176,7 +177,8 @@ def _extensions(window: int) -> Fingerprinting:
         yield Places(routes, keys, block.rows["doc_id"].to_numpy()[rows], positions)
 
     def spans(shared: np.ndarray) -> np.ndarray:
-        return records_of(SPAN, shared["doc_id"], 0, shared["position"], shared["position"] + window)
+        starts = shared["position"]
+        return records_of(SPAN, shared["doc_id"], 0, starts, starts + window)
 
     return Fingerprinting(places, _EXTENDED_SHARE / _BYTES_PER_WORD, 8, spans)
 

@@ -123,7 +123,8 @@ def score_pretokens(words: pa.Array, model: UnigramModel) -> tuple[np.ndarray, n
         parents, depth = children >> 8, depth + 1
 
         per_child = match_bounds[parents + 1] - match_bounds[parents]
-        owners, matches = arrays.part_numbers(per_child), arrays.ranges(match_bounds[parents], per_child)
+        owners = arrays.part_numbers(per_child)
+        matches = arrays.ranges(match_bounds[parents], per_child)
         states, alive = model.step(states[matches], children[owners] & 0xFF)
         owners, states, matches = owners[alive], states[alive], matches[alive]
         scores, counts = scores[matches], counts[matches]

@@ -68,7 +68,7 @@ class WordSharingEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words that open with a space are encoded many at a time, and told apart by their sizes."""
+        """Words that open with a space are encoded many at a time, and told apart by size."""
         data, bounds = arrays.bytes_and_bounds(words)
         starts, sizes = bounds[:-1], np.diff(bounds)
         second = data[np.minimum(starts + 1, len(data) - 1)]
@@ -80,7 +80,8 @@ class WordSharingEncoder:
             for part in batched(runs.cast(pa.string()).to_pylist(), 16)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return arrays.list_array(ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds))
+        token_starts = arrays.bounds_of(self._token_bytes[ids])
+        return arrays.list_array(ids, np.searchsorted(token_starts, bounds))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:

@@ -79,12 +79,13 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def vote(self, profile: Profile, left_out: tuple[int, int] = (-1, 0)) -> tuple[float, list[dict]]:
+    def vote(self, profile: Profile, left_out: tuple[int, int] = (-1, 0)) -> tuple[float, list]:
         """The weighted toxic share of the nearest examples, and those examples.
 
         ``left_out`` takes one example away: the number of its entry, and its label.
         """
-        entries, cosines = self.index.nearest(*_vector(profile, self.term_weights), self.neighbours + 1)
+        vector = _vector(profile, self.term_weights)
+        entries, cosines = self.index.nearest(*vector, self.neighbours + 1)
         absent = entries == left_out[0]
         sizes, toxic = self.sizes[entries] - absent, self.toxic[entries] - absent * left_out[1]
         votes = np.diff(np.minimum(np.cumsum(sizes), self.neighbours), prepend=0)
@@ -123,7 +124,7 @@ def fit_toxicity(
     profile = _profiler(markers)
 
     frequencies = np.zeros(len(markers) + 1)
-    used = texts.select(profile("text").alias("profile")).select(F.explode_outer("profile.terms").alias("term"))
+    used = texts.select(F.explode_outer(profile("text")["terms"]).alias("term"))
     for term, documents in used.groupBy("term").count().collect():
         frequencies[term] = documents
     # Every text has the last term, so its frequency is the number of documents.
@@ -134,7 +135,7 @@ def fit_toxicity(
     entries = (
         examples.select("doc_id", "toxic", profile("text").alias("profile"))
         .groupBy("profile.terms", "profile.counts")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"), F.sum("toxic").alias("toxic"))
+        .agg(F.min("doc_id"), F.count("*"), F.sum("toxic"))
         .collect()
     )
     entries.sort()
@@ -143,7 +144,7 @@ def fit_toxicity(
         markers,
         term_weights,
         BlockMaxIndex([_vector(profile, term_weights) for profile in profiles], len(term_weights)),
-        *(np.array([entry[name] for entry in entries], np.int64) for name in ("first_id", "size", "toxic")),
+        *np.array([entry[2:] for entry in entries], np.int64).reshape(-1, 3).T,
         settings.neighbours,
     )
     return _calibrated(docs.sparkSession, model, profiles) if model.toxic.any() else model
@@ -220,7 +221,7 @@ def _verdicts(model: ToxicityModel) -> Column:
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts, one per id."""
     known = (
-        labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) != 0) AS toxic")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
@@ -240,9 +241,8 @@ def _markers(examples: DataFrame, settings: ToxicitySettings) -> list[bytes]:
                 seen[toxic].update(set(_words(text)))
             for toxic, words in enumerate(seen):
                 counts = np.fromiter(words.values(), np.int64)
-                yield pa.record_batch(
-                    {"word": pa.array(list(words), pa.binary()), "held": counts, "toxic": counts * toxic}
-                )
+                listed = pa.array(list(words), pa.binary())
+                yield pa.record_batch({"word": listed, "held": counts, "toxic": counts * toxic})
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         terms = (toxic, total - toxic, -total)
@@ -267,21 +267,24 @@ def _markers(examples: DataFrame, settings: ToxicitySettings) -> list[bytes]:
     return [bytes(row.word) for row in strongest.collect()]
 
 
-def _calibrated(spark: SparkSession, model: ToxicityModel, profiles: list[Profile]) -> ToxicityModel:
+def _calibrated(
+    spark: SparkSession, model: ToxicityModel, profiles: list[Profile]
+) -> ToxicityModel:
     """Fit the logistic curve to the vote that each example gets from the others."""
 
+    sizes = np.column_stack([model.sizes - model.toxic, model.toxic])
+
     def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [
-                {"vote": model.vote(profiles[entry], (entry, label))[0], "label": label, "size": size}
-                for entry in batch["id"].to_pylist()
-                for label, size in enumerate([model.sizes[entry] - model.toxic[entry], model.toxic[entry]])
-                if size
-            ]
-            yield pa.RecordBatch.from_pylist(outcomes)
-
-    outcomes = spark.range(len(profiles)).mapInArrow(leave_out, "vote double, label long, size long")
-    slope, intercept = _platt_scaling(*np.array(outcomes.collect()).T)
+            entries = batch["id"].to_numpy()
+            rows, labels = np.nonzero(sizes[entries])
+            cases = zip(entries[rows], labels, strict=True)
+            votes = [model.vote(profiles[entry], (entry, label))[0] for entry, label in cases]
+            counts = sizes[entries[rows], labels]
+            yield pa.record_batch({"vote": votes, "label": labels, "size": counts})
+
+    votes = spark.range(len(profiles)).mapInArrow(leave_out, "vote double, label long, size long")
+    slope, intercept = _platt_scaling(*np.array(votes.collect()).T)
     return replace(model, slope=slope, intercept=intercept)
 
 

@@ -18,14 +18,16 @@ def test_merged_spans_cover_the_same_places_and_never_touch(spans):
     owners, starts, sizes = np.array(spans, np.int64).reshape(-1, 3).T
     merged = list(zip(*arrays.merge_spans(owners, starts, starts + sizes)))
     covered = {(owner, start + step) for owner, start, size in spans for step in range(size)}
-    assert [(owner, at) for owner, start, end in merged for at in range(start, end)] == sorted(covered)
+    places = [(owner, place) for owner, start, end in merged for place in range(start, end)]
+    assert places == sorted(covered)
     assert all((owner, end) not in covered for owner, _, end in merged)
 
 
 @settings(deadline=None)
 @given(st.lists(SMALL).map(sorted), st.integers(1, 5), st.integers(1, 8))
 def test_batches_hold_whole_groups_and_end_as_soon_as_they_may(keys, batch_size, enough):
-    batches = [pa.record_batch({"key": part, "one": [1] * len(part)}) for part in batched(keys, batch_size)]
+    given = batched(keys, batch_size)
+    batches = [pa.record_batch({"key": part, "one": [1] * len(part)}) for part in given]
     parts = [part["key"].to_pylist() for part in arrays.whole_groups(batches, "key", "one", enough)]
     assert sum(parts, []) == keys
     assert all(a[-1] != b[0] and len(a) >= enough for a, b in zip(parts, parts[1:]))

@@ -10,8 +10,13 @@ from siltline.llm.licenses import COMMON_NOTICES, Notice, NoticeScanner, scan_li
 from tests.llm.plain import prose, stored_texts
 from tests.support import assert_rows, plan_of
 
-BASE = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
-EDITS = st.lists(st.tuples(st.integers(0, 22), st.integers(0, 1), st.sampled_from(["", "x", "e", " "])), max_size=4)
+BASE = {
+    ("mit", "license"): "mit",
+    ("apache", "license"): "apache",
+    ("general", "public", "license"): "gpl",
+}
+EDIT = st.tuples(st.integers(0, 22), st.integers(0, 1), st.sampled_from(["", "x", "e", " "]))
+EDITS = st.lists(EDIT, max_size=4)
 
 
 def distance(a: str, b: str) -> int:
@@ -53,7 +58,10 @@ def test_seeds_miss_nothing_within_the_allowed_edits(edits, max_edits):
 def test_spans_point_into_the_original_text():
     text = "Ünï çödé… (the GNU  Genral\nPublic Licence); admit licenses to all, right? Reserved."
     _, matches = NoticeScanner(COMMON_NOTICES).scan(text.encode())
-    found = [(m["label"], m["edits"], m["first_word"], text[m["start"] : m["end"]]) for m in matches]
+    found = [
+        (match["label"], match["edits"], match["first_word"], text[match["start"] : match["end"]])
+        for match in matches
+    ]
     assert found == [
         ("gpl", 2, 3, "GNU  Genral\nPublic Licence"),
         ("proprietary", 1, 10, "all, right? Reserved"),
@@ -79,13 +87,15 @@ def test_query_counts_mentions_that_touch(spark, corpus, tmp_path):
     corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.license_notices(spark, str(tmp_path))
     assert_rows(result.drop("labels", "score"), [base_report(*row) for row in texts.items()])
-    assert_rows(result.select("labels", "score"), [("apache,mit", 1), ("gpl", 1), ("apache", 1 - 1 / 14)])
+    scored = [("apache,mit", 1), ("gpl", 1), ("apache", 1 - 1 / 14)]
+    assert_rows(result.select("labels", "score"), scored)
 
 
 def test_odd_rows(corpus, cluttered):
     long = f"{prose(0, 200_000)} BSD license"
     rows = [(1, None), (2, ""), (None, "cc by-sa"), (3, "!"), (3, "!"), (4, long)]
-    result = scan_licenses(cluttered(corpus(rows))).select("doc_id", "n_words", "matches.first_word")
+    scans = scan_licenses(cluttered(corpus(rows)))
+    result = scans.select("doc_id", "n_words", "matches.first_word")
     expected = [(1, 0, []), (2, 0, []), (None, 3, [0]), (3, 0, []), (3, 0, [])]
     assert_rows(result, [*expected, (4, 200_002, [200_000])])
     assert scan_licenses(corpus([])).count() == 0

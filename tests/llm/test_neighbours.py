@@ -17,7 +17,8 @@ SMALL = IndexSettings(branching=4, leaf_size=16, sample_size=600, segment_values
 
 def recall_of(rows, vectors: dict, query_ids: list, k: int) -> float:
     """The share of true neighbours found, once ranks and scores have proved to be right."""
-    ids, matrix, found = np.array(list(vectors)), np.array(list(vectors.values())), defaultdict(list)
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    found = defaultdict(list)
     for row in sorted(rows):
         found[row.query_id].append(row)
         assert row.score == sum_in_order(vectors[row.query_id], vectors[row.vec_id])
@@ -71,7 +72,8 @@ def test_recall_with_uneven_lengths_and_a_very_common_vector(frame):
 def test_visits_widen_with_the_recall_and_skip_most_of_clustered_data(frame):
     table = frame(VECTORS, *enumerate(clusters(1500).tolist()))
     index, trial = build_index(table, SMALL), table.where("vec_id < 60")
-    assert calibrate(index, trial, 10, 0.5) < calibrate(index, trial, 10, 0.95) < index.tree.n_leaves / 3
+    few, more = (calibrate(index, trial, 10, recall) for recall in (0.5, 0.95))
+    assert few < more < index.tree.n_leaves / 3
 
 
 @pytest.mark.parametrize("k", [2, 20])
@@ -86,4 +88,5 @@ def test_odd_rows(frame, cluttered, k):
 def test_nothing_to_find(frame):
     one = frame(VECTORS, (1, [1.0]))
     assert nearest_neighbours(one, one, 3).count() == 0
-    assert nearest_neighbours(frame(VECTORS), one, 3).columns == ["query_id", "rank", "vec_id", "score"]
+    none = nearest_neighbours(frame(VECTORS), one, 3)
+    assert none.isEmpty() and none.columns == ["query_id", "rank", "vec_id", "score"]

@@ -69,7 +69,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
     draw, packer, gaps = random.Random(0), SumOfSquaresPacker(12), {}
     for length in (draw.choice([2, 3, 7, 7, 8, 9, 12]) for _ in range(400)):
-        options = [squares(gaps | {key: gap - length}) for key, gap in gaps.items() if gap >= length]
+        roomy = [key for key, gap in gaps.items() if gap >= length]
+        options = [squares(gaps | {key: gaps[key] - length}) for key in roomy]
         sequence, offset = packer.place(length)
         assert (sequence in gaps) == bool(options) and offset == 12 - gaps.get(sequence, 12)
         gaps[sequence] = 12 - offset - length
@@ -89,7 +90,8 @@ def test_query_packs_every_token_tightly(spark, data_dir, ids_of):
 
 
 def test_lots_share_no_sequence_and_ignore_the_layout(spark):
-    pieces = spark.range(3000).selectExpr("id div 9 AS doc_id", "id % 9 AS piece", "id % 64 + 1 AS length")
+    columns = "id div 9 AS doc_id", "id % 9 AS piece", "id % 64 + 1 AS length"
+    pieces = spark.range(3000).selectExpr(*columns)
     placed = pack_pieces(pieces.withColumn("offset", F.lit("old")), 64, lots=5).collect()
     assert len(placed) == 3000 and sequence_count(placed, 64) < 1.03 * 3000 * 32.5 / 64
     assert_rows(pack_pieces(pieces.repartition(7), 64, lots=5), placed)
@@ -105,7 +107,8 @@ def test_sequences_give_the_texts_back(corpus, path):
 
 
 def test_odd_rows(spark, corpus, cluttered, path, ids_of):
-    rows = [(1, None), (2, ""), (None, "a b"), (3, "c"), (3, "c"), (4, prose(0, 50_000)), (5, "z" * 10**5)]
+    rows = [(1, None), (2, ""), (None, "a b"), (3, "c"), (3, "c")]
+    rows += [(4, prose(0, 50_000)), (5, "z" * 10**5)]
     placed = pack_documents(cluttered(corpus(rows)), path, 1024, 2).collect()
     tokens, expected = Counter(), Counter()
     for row in placed:

@@ -30,7 +30,8 @@ def test_permutation_is_one_to_one_and_can_be_undone(spark, size):
 def test_permutation_scatters_and_works_beyond_32_bits(spark):
     permutation = FeistelPermutation(10**15 + 3)
     moved = spark.range(2000).withColumn("position", permutation.forward(F.col("id")))
-    ids, positions, back = np.array(moved.select("*", permutation.backward(moved.position)).collect()).T
+    rows = moved.select("*", permutation.backward(moved.position)).collect()
+    ids, positions, back = np.array(rows).T
     assert (back == ids).all() and abs(np.corrcoef(ids, positions)[0, 1]) < 0.1
     assert 0.45 < positions.mean() / 10**15 < 0.55
 

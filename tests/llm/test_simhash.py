@@ -56,7 +56,8 @@ def test_components_of_a_long_chain_and_a_hub(frame):
 
 def test_query_matches_brute_force(spark, data_dir):
     values = {doc_id: fingerprint_of(text) for doc_id, text in stored_texts(data_dir).items()}
-    expected = [(key, f"{values[key]:016x}", root) for key, root in least_reachable(values, 4).items()]
+    roots = least_reachable(values, 4)
+    expected = [(doc_id, f"{values[doc_id]:016x}", root) for doc_id, root in roots.items()]
     assert_rows(queries.simhash_classes(spark, data_dir), expected)
 
 

@@ -59,7 +59,8 @@ def test_odd_rows(corpus, cluttered):
     ending = " ".join(long.split()[-44:])
     docs = cluttered(corpus([*rows, (5, long), (6, f"a\n\nb {ending}")]))
     result = remove_repeated_windows(docs).select("doc_id", "n_words", "n_removed")
-    assert_rows(result, [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 50, 0), (5, 300_000, 44), (6, 46, 44)])
+    wordless = [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    assert_rows(result, [*wordless, (4, 50, 0), (5, 300_000, 44), (6, 46, 44)])
     assert remove_repeated_windows(corpus([])).count() == 0
 
 

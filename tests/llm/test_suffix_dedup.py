@@ -50,7 +50,8 @@ def test_query_matches_brute_force(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "length, vocabulary, sizes", [(50, 5000, TINY), (50, 2, ShardSizes()), (21, 3, TINY), (9, 99, TINY)]
+    "length, vocabulary, sizes",
+    [(50, 5000, TINY), (50, 2, ShardSizes()), (21, 3, TINY), (9, 99, TINY)],
 )
 def test_matches_brute_force_across_shards(corpus, length, vocabulary, sizes):
     texts = patchwork(length, 50, vocabulary)
@@ -64,7 +65,7 @@ def test_a_line_in_every_document_stays_only_in_the_first(corpus):
     texts = {doc_id: f"{prose(doc_id, 3)}\n{prose(-1000, 12)}\n{doc_id}" for doc_id in range(600)}
     result = remove_earlier_strings(corpus(texts), sizes=ShardSizes(shard_bytes=5000))
     expected = bytes_without_earlier(texts, 50)
-    assert_rows(result.select("doc_id", "kept"), [(key, kept) for key, (_, kept) in expected.items()])
+    assert_rows(result.drop("n_bytes"), [(key, *outcome) for key, outcome in expected.items()])
 
 
 def test_odd_rows(corpus, cluttered):

@@ -53,13 +53,15 @@ def test_query_matches_viterbi_over_whole_texts(spark, data_dir):
     assert_rows(result.drop("n_pretokens"), expected)
     assert "Exchange" not in plan_of(result)
 
-    merged = sentencepiece.SentencePieceProcessor(model_file=path).encode([*filter(None, texts.values())])
+    by_merging = sentencepiece.SentencePieceProcessor(model_file=path)
+    merged = by_merging.encode([*filter(None, texts.values())])
     assert sum(row[1] for row in expected) == pytest.approx(sum(map(len, merged)), rel=0.05)
 
 
 def test_odd_rows(corpus, cluttered):
     pieces = {b" ": -3, b"a": -3, b" a": -1, b"aa": -2}
-    rows = [(1, None), (2, ""), (None, "a"), (3, "a▁é"), (3, "a▁é"), (4, "a " * 10**6), (5, "a" * 4001)]
+    rows = [(1, None), (2, ""), (None, "a"), (3, "a▁é"), (3, "a▁é")]
+    rows += [(4, "a " * 10**6), (5, "a" * 4001)]
     expected = [(1, 0, 0, 0), (2, 0, 0, 0), (None, 1, 1, -1), (3, 4, 4, -30), (3, 4, 4, -30)]
     long = [(4, 10**6 + 1, 10**6 + 1, -(10**6) - 3), (5, 1, 2001, -4001)]
     assert_rows(count_tokens(cluttered(corpus(rows)), pieces), expected + long)

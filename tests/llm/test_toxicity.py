@@ -19,7 +19,8 @@ def examples(corpus, frame):
     texts = {key: prose(key, 20 + key) for key in range(80)}
     texts |= {key: f"{RUDE[key % 3]} {texts[key]} {RUDE[key % 3 - 1]}" for key in range(0, 80, 4)}
     labels = [(key, int(key % 4 == 0)) for key in texts]
-    return corpus(texts), frame("doc_id long, toxic int", *labels, (0, 1), (1, None), (None, 1), (99, 1))
+    labels += [(0, 1), (1, None), (None, 1), (99, 1)]
+    return corpus(texts), frame("doc_id long, toxic int", *labels)
 
 
 def test_block_max_search_equals_brute_force():
@@ -71,5 +72,6 @@ def test_odd_rows_and_evidence(corpus, cluttered, examples):
 
 def test_without_toxic_examples_nothing_is_toxic(corpus, examples):
     docs, labels = examples
-    assert_rows(score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).select("score"), [(0,)] * 80)
+    untaught = fit_toxicity(docs, labels.limit(0))
+    assert_rows(score_toxicity(docs, untaught).select("score"), [(0,)] * 80)
     assert score_toxicity(corpus([]), fit_toxicity(corpus([]), labels)).count() == 0
