@@ -9,6 +9,8 @@ document adds up those of its words. Nothing is shuffled.
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ _UNKNOWN_PENALTY = 10
 # Scores are whole multiples of this, so that sums are exact and ties are real.
 _SCORE_UNIT = 2.0**-20
 _BLOCK_BYTES = 2**23
+# Below this depth of the trie, so few words are quicker to finish one by one than as arrays.
+_TAIL_DEPTH = 64
+_TAIL_WORDS = 32
 
 _COUNTS = "doc_id long, n_pretokens long, n_tokens long, log_probability double"
 
@@ -65,6 +70,24 @@ class UnigramModel:
         found = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return found + 1, self.edges[found] == wanted
 
+    def finish(self, matches: list[tuple[int, int, int]], rest: bytes) -> tuple[int, int]:
+        """The count and the score after the ``rest`` of one word, from its open matches."""
+        moves = self._moves
+        for byte in rest:
+            stepped = ((moves.get(state << 8 | byte), *so_far) for state, *so_far in matches)
+            alive = [match for match in stepped if match[0]]
+            ends = ((score + own, count + 1) for (_, own), score, count in alive if own is not None)
+            matches = [(state, score, count) for (state, _), score, count in alive]
+            matches.append((0, *max(ends, key=itemgetter(0))))
+        _, score, count = matches[-1]
+        return count, score
+
+    @cached_property
+    def _moves(self) -> dict[int, tuple[int, int | None]]:
+        """By edge, the state that it leads to and that state's score if it is a piece."""
+        scores = np.where(self.is_piece, self.scores, None).tolist()
+        return {edge: (state, scores[state]) for state, edge in enumerate(self.edges.tolist(), 1)}
+
 
 def read_pieces(path: str) -> dict[bytes, float]:
     """The pieces of a SentencePiece model with their log probabilities.
@@ -90,8 +113,7 @@ def count_tokens(docs: DataFrame, pieces: Mapping[bytes, float]) -> DataFrame:
 
     As in SentencePiece, a text gets a leading space and is otherwise unchanged. Pre-tokens end
     between two bytes that no piece holds side by side, so the split is the likeliest of the whole
-    text. Of equally likely splits, that with the longer last piece wins. The time is linear in the
-    text, though a single pre-token of many kilobytes is slow, having nothing to share.
+    text. Of equally likely splits, that with the longer last piece wins.
 
     A null or empty text has no tokens. Every row is counted whole, also if it is repeated or lacks
     an id. Other columns are ignored, and no rows give no rows.
@@ -118,7 +140,7 @@ def score_pretokens(words: pa.Array, model: UnigramModel) -> tuple[np.ndarray, n
     growing, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
     states, scores, counts = np.zeros((3, 1), np.int64)
     match_bounds, depth = np.array([0, 1]), 0
-    while len(growing):
+    while len(growing) > (_TAIL_WORDS if depth >= _TAIL_DEPTH else 0):
         children, nodes = np.unique(nodes << 8 | data[bounds[growing] + depth], return_inverse=True)
         parents, depth = children >> 8, depth + 1
 
@@ -145,6 +167,12 @@ def score_pretokens(words: pa.Array, model: UnigramModel) -> tuple[np.ndarray, n
         terminal_counts[growing[ended]] = best_counts[nodes[ended]]
         terminal_scores[growing[ended]] = best[nodes[ended]]
         growing, nodes = growing[~ended], nodes[~ended]
+
+    for word, node in zip(growing, nodes, strict=True):
+        own = slice(match_bounds[node], match_bounds[node + 1])
+        matches = np.column_stack([states[own], scores[own], counts[own]]).tolist()
+        rest = data[bounds[word] + depth : bounds[word + 1]].tobytes()
+        terminal_counts[word], terminal_scores[word] = model.finish(matches, rest)
     return terminal_counts, terminal_scores
 
 

@@ -14,6 +14,7 @@ from tests.support import assert_rows, plan_of
 
 UNIT = 2**20
 WORDS = st.text("abé", min_size=1, max_size=9).map(str.encode)
+LONG = st.tuples(WORDS, WORDS).map(lambda pair: 30 * pair[0] + 30 * pair[1])
 
 
 def viterbi(pieces: dict[bytes, float]):
@@ -37,7 +38,7 @@ def viterbi(pieces: dict[bytes, float]):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(WORDS, st.integers(-4, -1)), st.lists(WORDS, unique=True))
+@given(st.dictionaries(WORDS, st.integers(-4, -1)), st.lists(WORDS | LONG, unique=True))
 def test_shared_scores_equal_those_of_each_word_alone(pieces, words):
     counts, scores = score_pretokens(pa.array(words, pa.binary()), UnigramModel.of(pieces))
     assert list(zip(counts, scores)) == list(map(viterbi(pieces), words))
@@ -61,9 +62,9 @@ def test_query_matches_viterbi_over_whole_texts(spark, data_dir):
 def test_odd_rows(corpus, cluttered):
     pieces = {b" ": -3, b"a": -3, b" a": -1, b"aa": -2}
     rows = [(1, None), (2, ""), (None, "a"), (3, "a▁é"), (3, "a▁é")]
-    rows += [(4, "a " * 10**6), (5, "a" * 4001)]
+    rows += [(4, "a " * 10**6), (5, "a" * 400_001)]
     expected = [(1, 0, 0, 0), (2, 0, 0, 0), (None, 1, 1, -1), (3, 4, 4, -30), (3, 4, 4, -30)]
-    long = [(4, 10**6 + 1, 10**6 + 1, -(10**6) - 3), (5, 1, 2001, -4001)]
+    long = [(4, 10**6 + 1, 10**6 + 1, -(10**6) - 3), (5, 1, 200_001, -400_001)]
     assert_rows(count_tokens(cluttered(corpus(rows)), pieces), expected + long)
     assert_rows(count_tokens(corpus({1: None}), pieces), expected[:1])
     assert count_tokens(corpus([]), pieces).count() == 0
