@@ -8,6 +8,7 @@ given to the ``regex`` library's bounded-error matching. Nothing is shuffled.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -24,6 +25,7 @@ from siltline.llm.corpus import WORD_FOLDING, plain_texts, text_blocks
 _CHARACTERS_PER_EDIT = 12
 _MAX_EDITS = 3
 _BLOCK_BYTES = 2**22
+_CACHED_CANDIDATES = 2**14
 
 _SCANS = """doc_id long, n_words long, matches array<struct<label: string, notice: string,
     edits: int, similarity: double, first_word: long, start: long, end: long>>"""
@@ -94,7 +96,7 @@ class NoticeScanner:
         self._notices = notices
         self._patterns = [
             regex.compile(
-                rf"(?<= )(?:{regex.escape(notice.phrase)}){{e<={notice.max_edits}}}(?= )",
+                rf"(?:{regex.escape(notice.phrase)}){{e<={notice.max_edits}}}(?= )",
                 regex.BESTMATCH,
             )
             for notice in notices
@@ -107,6 +109,7 @@ class NoticeScanner:
         for seed, notices_and_ends in uses.items():
             self._seeds.add_word(seed, notices_and_ends)
         self._seeds.make_automaton()
+        self._closest = lru_cache(_CACHED_CANDIDATES)(self._match)
 
     def scan(self, text: bytes) -> tuple[int, list[dict]]:
         """The number of words of a valid UTF-8 text, and its matches in order."""
@@ -115,44 +118,37 @@ class NoticeScanner:
         spaced = b" ".join([b"", *words, b""]).decode()
         found = sorted(
             (start, end, number, edits)
-            for number, regions in self._regions(spaced).items()
-            for region in regions
-            for start, end, edits in self._verified(number, spaced, *region)
+            for number, starts in self._candidates(spaced).items()
+            for start, end, edits in self._verified(number, spaced, sorted(starts))
         )
         return len(words), self._described(found, spaced, folded.decode()) if found else []
 
-    def _regions(self, spaced: str) -> dict[int, list[list[int]]]:
-        """Per notice, the stretches in which its seeds allow it to stand, without overlaps."""
-        expected = sorted(
-            (last + 1 - seed_end, number)
-            for last, uses in self._seeds.iter(spaced)
-            for number, seed_end in uses
-        )
-        regions = defaultdict(list)
-        for start, number in expected:
-            notice, own = self._notices[number], regions[number]
-            first = max(start - notice.max_edits, 0)
-            last = start + len(notice.phrase) + notice.max_edits + 1
-            if own and first <= own[-1][1]:
-                own[-1][1] = last
-            else:
-                own.append([first, last])
-        return regions
-
-    def _verified(self, number: int, spaced: str, first: int, last: int) -> Iterator[tuple]:
-        """From each word of a region, the closest match. Of two that overlap, the closer stays."""
-        held, blank = None, spaced.find(" ", max(first - 1, 0), last)
-        while blank >= 0:
-            if match := self._patterns[number].match(spaced, blank + 1, last):
-                found = (*match.span(), sum(match.fuzzy_counts))
-                if held and held[1] <= found[0]:
-                    yield held
-                    held = None
-                if not held or found[2] < held[2]:
-                    held = found
-            blank = spaced.find(" ", blank + 1, last)
-        if held:
-            yield held
+    def _candidates(self, spaced: str) -> dict[int, set[int]]:
+        """Per notice, the words at which one of its seeds allows it to start."""
+        starts = defaultdict(set)
+        for last, uses in self._seeds.iter(spaced):
+            for number, seed_end in uses:
+                expected, slack = last + 1 - seed_end, self._notices[number].max_edits
+                nearby = range(max(expected - slack, 1), min(expected + slack + 1, len(spaced)))
+                starts[number].update(start for start in nearby if spaced[start - 1] == " ")
+        return starts
+
+    def _verified(self, number: int, spaced: str, starts: list[int]) -> list[tuple[int, int, int]]:
+        """The start, end and edits of each match. Of two that overlap, the closer one stays."""
+        notice, found = self._notices[number], []
+        longest = len(notice.phrase) + notice.max_edits + 1
+        for start in starts:
+            if match := self._closest(number, spaced[start : start + longest]):
+                size, edits = match
+                if not found or found[-1][1] <= start:
+                    found.append((start, start + size, edits))
+                elif edits < found[-1][2]:
+                    found[-1] = (start, start + size, edits)
+        return found
+
+    def _match(self, number: int, text: str) -> tuple[int, int] | None:
+        match = self._patterns[number].match(text)
+        return match and (match.end(), sum(match.fuzzy_counts))
 
     def _described(self, found: list[tuple], spaced: str, folded: str) -> list[dict]:
         spaced_starts, _ = _word_spans(spaced)
