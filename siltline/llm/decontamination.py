@@ -6,25 +6,28 @@ fixed length. So the signatures are tuned to the items, which are partitioned by
 
 * An item's MinHash signature is its least shingle hashes. The partition's upper size fixes how
   many: a few more than an item of that size may lack, so that no leak can hide from it.
+  Stock phrases of the benchmark come last, or each use of one would meet all items that have it.
 * A document's signature for a partition is its hashes up to the greatest one that the partition's
   items use, so it grows with the document.
-* A document that has enough of an item's signature is a candidate, and the two are then compared
-  exactly, shingle by shingle, on their words.
+* A document is searched in the partitions whose items can fit into it. If it has enough of an
+  item's signature, the two are compared exactly, shingle by shingle, on their words.
 
 Everything is a Spark expression. With a benchmark small enough to broadcast, the corpus is only
 scanned; beyond that the joins shuffle, and adaptive execution splits their frequent hashes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.names import unused_name
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.session import materialize
 
-# A signature has this many hashes more than a leaked item may lack. With two, one stock phrase
+# A signature has this many hashes more than a leaked item may lack. With two, one common phrase
 # does not make candidates of all documents that use it.
 _SPARE_HASHES = 2
+# A shingle that more items than this have is a stock phrase.
+_STOCK_USES = 8
 
 
 def find_leaks(
@@ -58,66 +61,63 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> D
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold lies above 0 and up to 1, and a shingle has words")
     texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
-    indexed = materialize(_signed_items(items, threshold, width))
-    candidates = materialize(_candidates(texts, indexed, width))
+    shingles = materialize(_item_shingles(items, width))
+    candidates = materialize(_candidates(texts, _signatures(shingles, threshold), threshold, width))
     suspects = broadcast_if_small(candidates.select("row_key").distinct())
 
     # Shingles are compared as rows, so a text with many candidates is not copied for each.
-    held = (
-        texts.join(suspects, "row_key", "left_semi")
-        .select("doc_id", "row_key", _words().alias("words"))
-        .select("doc_id", "row_key", "words", F.explode(_shingle_starts(width)).alias("start"))
-        .withColumn("run", F.concat_ws(" ", *_shingle(F.col("start"), width)))
-    )
-    wanted = indexed.select("item", F.explode("shingles").alias("run"))
+    wanted = candidates.join(shingles, "item")
     return (
-        held.join(broadcast_if_small(wanted), "run")
-        .join(candidates, ["row_key", "item"], "left_semi")
-        .groupBy("doc_id", "row_key", "item")
-        .agg(F.count_distinct("run").alias("n_shared"))
-        .join(indexed.select("item", "item_id", "n_shingles"), "item")
+        _with_shingles(texts.join(suspects, "row_key", "left_semi"), width)
+        .join(broadcast_if_small(shingles.select("shingle").distinct()), "shingle")
+        .select("doc_id", "row_key", "shingle")
+        .distinct()
+        .join(wanted, ["row_key", "shingle"])
+        .groupBy("doc_id", "row_key", "item", "item_id", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
         .where(F.col("containment") >= threshold)
     )
 
 
-def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each distinct item with its shingles, its size partition and its signature."""
-    size, starts = F.col("n_shingles"), _shingle_starts(width)
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", *_shingle(start, width)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(*_shingle(start, width)))
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    """The distinct shingles of each distinct item, with their number."""
+    keyed = items.select("item_id", _row_key("item_id").alias("item"), "text")
+    distinct = _with_shingles(keyed, width).select("item_id", "item", "shingle", "hash").distinct()
+    size = F.count("*").over(Window.partitionBy("item"))
+    return distinct.where(F.col("shingle") != "").withColumn("n_shingles", size)
 
-    def may_lack(shingle_count: Column) -> Column:
-        return (shingle_count - F.floor(shingle_count * threshold)).cast("int")
 
-    length = may_lack(F.col("upper_size")) + _SPARE_HASHES
-    return (
-        items.select("item_id", "text")
-        .distinct()
-        .select("item_id", _row_key("item_id").alias("item"), _words().alias("words"))
-        .where(F.array_size("words") > 0)
-        .withColumn("shingles", F.array_distinct(shingles))
-        .withColumn("n_shingles", F.array_size("shingles").cast("long"))
-        .withColumn("upper_size", F.pow(2, F.length(F.bin(size - 1))).cast("long"))
-        .withColumn("signature", F.slice(F.sort_array(F.array_distinct(hashes)), 1, length))
-        .withColumn("required", F.array_size("signature") - may_lack(size))
-        .drop("words")
+def _signatures(shingles: DataFrame, threshold: float) -> DataFrame:
+    """A row per ``hash`` of an item's signature, with how many are ``required`` of a candidate.
+
+    A partition holds the items from half its ``upper_size`` up to that size.
+    """
+
+    def may_lack(size: str) -> Column:
+        return F.col(size) - F.floor(F.col(size) * threshold)
+
+    stock = shingles.groupBy("hash").count().where(F.col("count") > _STOCK_USES)
+    turn = F.row_number().over(Window.partitionBy("item").orderBy("count", "hash"))
+    length = F.least(may_lack("upper_size") + _SPARE_HASHES, "n_shingles")
+    return broadcast_if_small(
+        shingles.join(stock, "hash", "left")
+        .withColumn("upper_size", F.pow(2, F.length(F.bin("n_shingles"))).cast("long"))
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= length)
+        .select("item", "hash", "upper_size", (length - may_lack("n_shingles")).alias("required"))
     )
 
 
-def _candidates(texts: DataFrame, indexed: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, index: DataFrame, threshold: float, width: int) -> DataFrame:
     """The pairs of ``row_key`` and ``item`` whose signatures share the required hashes."""
     # The partitions' signatures of a document begin alike, so the longest one serves for all.
-    ceiling = indexed.agg(F.max(F.array_max("signature"))).first()[0]
-    signatures = (
-        texts.select("row_key", _words().alias("words"))
-        .select("row_key", "words", F.explode(_shingle_starts(width)).alias("start"))
-        .select("row_key", F.xxhash64(*_shingle(F.col("start"), width)).alias("hash"))
-        .where(F.col("hash") <= F.lit(ceiling).cast("long"))
-    )
-    index = indexed.select("item", "required", F.explode("signature").alias("hash"))
+    ceiling = F.lit(index.agg(F.max("hash")).first()[0]).cast("long")
     return (
-        signatures.join(broadcast_if_small(index), "hash")
+        _with_shingles(texts, width)
+        .where(F.col("hash") <= ceiling)
+        .join(index, "hash")
+        .where(F.col("n_places") >= F.floor(F.col("upper_size") / 2 * threshold))
         .groupBy("row_key", "item", "required")
         .agg(F.count_distinct("hash").alias("hits"))
         .where(F.col("hits") >= F.col("required"))
@@ -131,15 +131,14 @@ def _row_key(identifier: str = "doc_id") -> Column:
     return F.concat_ws(":", F.xxhash64(text), F.col(identifier).cast("string"))
 
 
-def _words() -> Column:
-    lowered = F.lower(F.col("text").cast("string"))
-    return F.array_remove(F.split(lowered, r"[^\p{L}\p{M}\p{N}]+"), "")
-
-
-def _shingle_starts(width: int) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.array_size("words") - width, F.lit(0)))
-
-
-def _shingle(start: Column, width: int) -> list[Column]:
-    """The words from a place on. Those past the end are null, which joining and hashing skip."""
-    return [F.get("words", start + offset) for offset in range(width)]
+def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """A row for each of a text's ``n_places``, with the ``shingle`` there and its ``hash``."""
+    words = F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{M}\p{N}]+")
+    # Words past the end of a short text are null, which joining and hashing skip.
+    run = [F.get("words", F.col("place") + offset) for offset in range(width)]
+    return (
+        texts.withColumn("words", F.array_remove(words, ""))
+        .withColumn("n_places", F.greatest(F.array_size("words") - width + 1, F.lit(1)))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_places") - 1)))
+        .withColumns({"shingle": F.concat_ws(" ", *run), "hash": F.xxhash64(*run)})
+    )

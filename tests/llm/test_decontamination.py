@@ -1,10 +1,13 @@
 """Finding benchmark items inside documents."""
 
+from unittest.mock import patch
+
 import pytest
 
-from siltline.llm import queries
+from siltline.llm import decontamination, queries
 from siltline.llm.decontamination import drop_contaminated, find_leaks
 from siltline.operators.broadcast import MAX_BYTES_SETTING
+from siltline.session import materialize
 from tests.llm.plain import leaks, prose, stored_texts
 from tests.support import assert_rows, plan_of, settings
 
@@ -37,6 +40,17 @@ def test_no_leak_near_the_threshold_is_missed(spark, corpus, benchmark_items, th
         assert_rows(found, leaks(texts, items, threshold))
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items(corpus, benchmark_items):
+    opening = prose(-1, 20)
+    items = {key: f"{opening} {prose(key, 20)}" for key in range(100, 130)}
+    texts = {key: f"{opening} {prose(key, 30)}" for key in range(40)} | {99: items[100]}
+    with patch.object(decontamination, "materialize", wraps=materialize) as storing:
+        found = find_leaks(corpus(texts), benchmark_items(*items.items()))
+    (candidates,) = storing.call_args.args
+    assert candidates.count() == 1
+    assert_rows(found, leaks(texts, items))
+
+
 def test_odd_rows(corpus, cluttered, benchmark_items):
     item = prose(1, 14)
     items = benchmark_items((1, item), (1, item), (2, None), (3, "..."), (None, "two words"))
