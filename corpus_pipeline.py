@@ -26,7 +26,7 @@ from siltline.session import materialize
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not, by the data set's labelled ones."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    return drop_toxic(docs, fit_toxicity(docs, labels))
+    return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to shared storage and read again."""
+    """Apply the stages to the documents, writing each result to shared storage for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
