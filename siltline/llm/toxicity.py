@@ -1,17 +1,16 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 A toxic text differs from a harmless one in a few words, so over all words the nearest example would
-merely share its topic. The terms are therefore the *markers*, words that the labels tie to
-toxicity, and one more that stands for all other words. Texts are TF-IDF vectors over these terms,
-and their nearest examples by cosine are found exactly through a block-max inverted index. Closer
-examples have more weight, and a logistic curve fitted on leave-one-out votes turns the vote into a
-probability.
+merely share its topic. The terms are therefore the *markers*, words and word stems that the labels
+tie to toxicity, and one more that stands for all other words. Texts are TF-IDF vectors over these
+terms, and their nearest examples by cosine are found exactly through a block-max inverted index.
+Closer examples have more weight, and a logistic curve fitted on leave-one-out votes turns the vote
+into a probability.
 
 The examples are bounded by ``max_examples``, so the model can be sent to every executor and the
 corpus is never shuffled. Document frequencies are counted over the whole corpus.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -24,19 +23,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from siltline.llm.block_max import BlockMaxIndex
-from siltline.llm.corpus import WORD_FOLDING, plain_texts, text_blocks, text_bytes
+from siltline.llm.corpus import plain_texts, text_bytes
+from siltline.llm.markers import MarkerRule, Profile, choose_markers, profiler, shown
 from siltline.llm.sampling import draw
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.ranking import keep_first
 from siltline.session import materialize
 
-# A text's terms in ascending order, and how often it has each.
-Profile = tuple[tuple[int, ...], tuple[int, ...]]
-
 # Keeps the weight of an example at distance zero finite.
 _DISTANCE_FLOOR = 0.01
 _CACHED_PROFILES = 2**14
-_BLOCK_BYTES = 2**23
 
 _PROFILE = "struct<terms: array<int>, counts: array<long>>"
 _VERDICT = """struct<score: double, markers: array<string>,
@@ -48,17 +44,13 @@ class ToxicitySettings:
     """How a model is fitted.
 
     ``max_examples`` bounds the labelled rows that are learned from; beyond it they are drawn by
-    the hash of their id. A word is a marker if ``min_precision`` of the examples that have it are
-    toxic and its G statistic reaches ``min_evidence``; the ``max_markers`` strongest are kept. The
-    term for all other words is scaled by ``other_weight``.
+    the hash of their id. The term for all other words is scaled by ``other_weight``.
     """
 
     neighbours: int = 10
     max_examples: int = 50_000
-    max_markers: int = 4096
-    min_precision: float = 0.75
-    min_evidence: float = 10.83
     other_weight: float = 0.4
+    markers: MarkerRule = MarkerRule()
 
 
 @dataclass(frozen=True)
@@ -105,7 +97,7 @@ class ToxicityModel:
         vote, evidence = self.vote(profile)
         return {
             "score": float(_logistic(self.slope * vote + self.intercept)),
-            "markers": [self.markers[term].decode() for term in profile[0][:-1]],
+            "markers": [shown(self.markers[term]) for term in profile[0][:-1]],
             "evidence": evidence,
         }
 
@@ -120,8 +112,8 @@ def fit_toxicity(
     """
     texts = plain_texts(docs)
     examples = materialize(_examples(texts, labels, settings.max_examples))
-    markers = _markers(examples, settings)
-    profile = _profiler(markers)
+    markers = choose_markers(examples, settings.markers)
+    profile = _profiles(markers)
 
     frequencies = np.zeros(len(markers) + 1)
     used = texts.select(F.explode_outer(profile("text")["terms"]).alias("term"))
@@ -169,38 +161,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_verdicts(model)["score"] < threshold)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.decode(errors="replace").lower().encode().translate(WORD_FOLDING).split()
-
-
-def _profile(text: bytes, terms: dict[bytes, int]) -> Profile:
-    """The last term counts the other words, and one more so that no vector is zero."""
-    words = _words(text)
-    found = Counter(map(terms.__getitem__, filter(terms.__contains__, words)))
-    found[len(terms)] = len(words) - found.total() + 1
-    return tuple(zip(*sorted(found.items()), strict=True))
-
-
 def _vector(profile: Profile, term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     terms = np.array(profile[0])
     weights = (1 + np.log(profile[1])) * term_weights[terms]
     return terms, weights / np.linalg.norm(weights)
 
 
-def _numbered(markers: Sequence[bytes]) -> dict[bytes, int]:
-    return {marker: term for term, marker in enumerate(markers)}
-
-
 def _arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(T.DataType.fromDDL(ddl))
 
 
-def _profiler(markers: Sequence[bytes]) -> Callable[[str], Column]:
-    terms, kind = _numbered(markers), _arrow_type(_PROFILE)
+def _profiles(markers: Sequence[bytes]) -> Callable[[str], Column]:
+    kind = _arrow_type(_PROFILE)
 
     @F.arrow_udf(_PROFILE)
     def profile(texts: pa.Array) -> pa.Array:
-        return pa.array([_profile(text.as_py(), terms) for text in texts], kind)
+        profile_of = profiler(markers)
+        return pa.array([profile_of(text.as_py()) for text in texts], kind)
 
     return profile
 
@@ -210,10 +187,10 @@ def _verdicts(model: ToxicityModel) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        terms = _numbered(model.markers)
+        profile_of = profiler(model.markers)
         verdict = lru_cache(_CACHED_PROFILES)(model.verdict)
         for texts in batches:
-            yield pa.array([verdict(_profile(text.as_py(), terms)) for text in texts], kind)
+            yield pa.array([verdict(profile_of(text.as_py())) for text in texts], kind)
 
     return verdicts(text_bytes())
 
@@ -231,42 +208,6 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return keep_first(texts.join(drawn, "doc_id"), ["doc_id"], [F.desc("text")])
 
 
-def _markers(examples: DataFrame, settings: ToxicitySettings) -> list[bytes]:
-    """The words that go with the toxic label, by a G test on the examples that have them."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            seen = [Counter(), Counter()]
-            for text, toxic in zip(block.texts(), block.rows["toxic"].to_pylist(), strict=True):
-                seen[toxic].update(set(_words(text)))
-            for toxic, words in enumerate(seen):
-                counts = np.fromiter(words.values(), np.int64)
-                listed = pa.array(list(words), pa.binary())
-                yield pa.record_batch({"word": listed, "held": counts, "toxic": counts * toxic})
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        terms = (toxic, total - toxic, -total)
-        return sum(count * F.log(F.greatest(F.abs(count), F.lit(1))) for count in terms)
-
-    n_examples, n_toxic = map(F.lit, examples.agg(F.count("*"), F.sum("toxic")).first())
-    held, toxic = F.col("held"), F.col("toxic")
-    evidence = 2 * (
-        log_likelihood(toxic, held)
-        + log_likelihood(n_toxic - toxic, n_examples - held)
-        - log_likelihood(n_toxic, n_examples)
-    )
-    strongest = (
-        examples.mapInArrow(tally, "word binary, held long, toxic long")
-        .groupBy("word")
-        .agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
-        .where((toxic >= held * settings.min_precision) & (toxic * n_examples > held * n_toxic))
-        .where(evidence >= settings.min_evidence)
-        .orderBy(evidence.desc(), "word")
-        .limit(settings.max_markers)
-    )
-    return [bytes(row.word) for row in strongest.collect()]
-
-
 def _calibrated(
     spark: SparkSession, model: ToxicityModel, profiles: list[Profile]
 ) -> ToxicityModel:

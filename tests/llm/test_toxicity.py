@@ -70,6 +70,13 @@ def test_odd_rows_and_evidence(corpus, cluttered, examples):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_stem_carries_over_to_forms_that_no_example_has(corpus, frame):
+    texts = {key: f"{prose(key, 30)} blor{'g' if key < 12 else 'b'}{key:x}" for key in range(60)}
+    labels = frame("doc_id long, toxic int", *((key, int(key < 12)) for key in texts))
+    scores = score_toxicity(corpus({1: "blorgs", 2: "blorbs"}), fit_toxicity(corpus(texts), labels))
+    assert_rows(scores.selectExpr("markers", "score > 0.5"), [(["blorg*"], True), ([], False)])
+
+
 def test_without_toxic_examples_nothing_is_toxic(corpus, examples):
     docs, labels = examples
     untaught = fit_toxicity(docs, labels.limit(0))
