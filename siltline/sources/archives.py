@@ -50,7 +50,7 @@ def read_archives(archives: DataFrame) -> ArchiveContents:
     listed = spread(archives.select("path", F.col("file_name").alias("archive_name")))
     lots = map_files(listed, _unless_damaged(_lots), "lot int, names array<string>, error string")
     columns = "member_name string, size_bytes bigint, content_sha256 string"
-    described = map_files(spread(lots, "lot"), _unless_damaged(_members), columns)
+    described = map_files(spread(lots, "path", "lot"), _unless_damaged(_members), columns)
     found = materialize(described.drop("names"))
     unreadable = keep_latest(found.where(F.col("error").isNotNull()), ["path"], ["error"])
     return ArchiveContents(
@@ -109,7 +109,7 @@ def unpack_members(members: DataFrame, folder: str) -> int:
                     yield {"members": None, "written": True}
 
     member = F.struct("member_name", "output_path", "content_sha256")
-    winners = spread(keep_latest(members, ["output_path"], ["archive_name"]), "lot")
+    winners = spread(keep_latest(members, ["output_path"], ["archive_name"]), "path", "lot")
     lots = winners.groupBy("path", "lot").agg(F.collect_list(member).alias("members"))
     return map_files(lots, unpack, "written boolean").count()
 

@@ -37,6 +37,6 @@ def map_files(
     return files.mapInArrow(run, schema)
 
 
-def spread(files: DataFrame, *also_by: str) -> DataFrame:
-    """Deal files out to all cores. A listing is small, but each row stands for much work."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path", *also_by)
+def spread(files: DataFrame, *by: str) -> DataFrame:
+    """Deal files out to all cores, by default by path. Each row stands for much work."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *(by or ["path"]))
