@@ -1,18 +1,69 @@
-"""Shuffling very many small records as packets: one row for all that a task sends to one target."""
+"""Shuffling very many small records as packets: one row for all that a task sends to one target.
 
+With a million targets a packet would hold a single record again. Beyond ``FAN_OUT`` targets,
+packets therefore go to a relay for a range of targets, which pools many tasks' records and deals
+them out.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltline.llm import arrays
 
 PACKETS = "target long, records binary"
 SPAN = np.dtype([("doc_id", "<i8"), ("label", "<i4"), ("start", "<i4"), ("end", "<i4")])
+FAN_OUT = 2**13
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records of one kind to numbered targets, each of which must fit into memory."""
+
+    kind: np.dtype
+    targets: int
+    fan_out: int = FAN_OUT
+
+    def pack(self, targets: np.ndarray, records: np.ndarray) -> pa.Table:
+        """Packets for :meth:`deliver`. Each target gets these records in their order."""
+        if self._per_relay == 1:
+            return _packed(targets, records)
+        return _packed(targets // self._per_relay, records_of(self._addressed, targets, records))
+
+    def deliver(
+        self, packets: DataFrame, handle: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Give all records of each target to a function that returns rows of ``schema``."""
+
+        def relay(received: pa.Table) -> pa.Table:
+            addressed = _unpacked(received, self._addressed)
+            return _packed(addressed["target"], addressed["record"].copy())
 
+        def receive(received: pa.Table) -> pa.Table:
+            return handle(_unpacked(received, self.kind))
 
-def records_of(kind: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
+        if self._per_relay > 1:
+            # A relay has as many lanes as targets, so a lane holds no more than a target does.
+            lane = F.pmod(F.xxhash64("records"), F.lit(self._per_relay)).alias("lane")
+            packets = packets.groupBy("target", lane).applyInArrow(relay, PACKETS)
+        return packets.groupBy("target").applyInArrow(receive, schema)
+
+    @property
+    def _per_relay(self) -> int:
+        return -(-self.targets // self.fan_out)
+
+    @property
+    def _addressed(self) -> np.dtype:
+        return np.dtype([("target", "<i4"), ("record", self.kind)])
+
+
+def records_of(kind: np.dtype, *columns: np.ndarray | int | bytes) -> np.ndarray:
     """Records from a value or an array per field. The first must be an array."""
     records = np.empty(len(columns[0]), kind)
     for name, column in zip(kind.names, columns, strict=True):
@@ -20,41 +71,49 @@ def records_of(kind: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def packed(targets: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Each target's records in their order, stored byte plane by byte plane to compress well."""
-    ordered = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets)))
-    cells = records.view(np.uint8).reshape(-1, records.itemsize).take(ordered & 0xFFFFFFFF, axis=0)
-    bounds = arrays.run_bounds(ordered >> 32)
-    packets = [cells[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
-    return pa.table({"target": ordered[bounds[:-1]] >> 32, "records": pa.array(packets, "binary")})
-
-
-def unpacked(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some packets end to end, and where those of each packet start."""
-    rows = [
-        np.frombuffer(packet, np.uint8).reshape(kind.itemsize, -1).T.tobytes()
-        for packet in packets["records"].to_pylist()
-    ]
-    return np.frombuffer(b"".join(rows), kind), arrays.bounds_of([*map(len, rows)]) // kind.itemsize
-
-
-def span_packets(spans: np.ndarray, targets: int) -> pa.Table:
+def span_packets(exchange: Exchange, spans: np.ndarray) -> pa.Table:
     """Packets for :func:`spans_per_document`, which bring the spans of a document together."""
     spans = _united(spans)
-    return packed(arrays.combine(spans["doc_id"], spans["doc_id"]) % targets, spans)
+    return exchange.pack(arrays.combine(spans["doc_id"], spans["doc_id"]) % exchange.targets, spans)
 
 
-def spans_per_document(packets: DataFrame) -> DataFrame:
+def spans_per_document(exchange: Exchange, packets: DataFrame) -> DataFrame:
     """One row per document, with spans of the same label united where they overlap or touch."""
 
-    def gather(received: pa.Table) -> pa.Table:
-        spans = _united(unpacked(received, SPAN)[0])
+    def gather(received: np.ndarray) -> pa.Table:
+        spans = _united(received)
         bounds = arrays.run_bounds(spans["doc_id"])
-        lists = {f"{name}s": arrays.list_array(spans[name].copy(), bounds) for name in SPAN.names[1:]}
-        return pa.table({"doc_id": spans["doc_id"][bounds[:-1]], **lists})
+        columns = {"doc_id": spans["doc_id"][bounds[:-1]]}
+        for name in SPAN.names[1:]:
+            columns[f"{name}s"] = arrays.list_array(spans[name].copy(), bounds)
+        return pa.table(columns)
 
     schema = "doc_id long, labels array<int>, starts array<int>, ends array<int>"
-    return packets.groupBy("target").applyInArrow(gather, schema)
+    return exchange.deliver(packets, gather, schema)
+
+
+def _packed(targets: np.ndarray, records: np.ndarray) -> pa.Table:
+    ordered = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets)))
+    cells = records.view(np.uint8).reshape(-1, records.itemsize).take(ordered & 0xFFFFFFFF, axis=0)
+    bounds, layout = arrays.run_bounds(ordered >> 32), _layout(records.dtype)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packets = [compress(cells[a:b].tobytes(layout)) for a, b in pairwise(bounds.tolist())]
+    return pa.table({"target": ordered[bounds[:-1]] >> 32, "records": pa.array(packets, "binary")})
+
+
+def _unpacked(packets: pa.Table, kind: np.dtype) -> np.ndarray:
+    layout, decompress = _layout(kind), zstandard.ZstdDecompressor().decompress
+    rows = (
+        np.frombuffer(cells, np.uint8).reshape(-1, kind.itemsize, order=layout).tobytes()
+        for cells in map(decompress, packets["records"].to_pylist())
+    )
+    return np.frombuffer(b"".join(rows), kind)
+
+
+def _layout(kind: np.dtype) -> str:
+    """Numbers compress best byte plane by byte plane, and text record by record."""
+    has_text = kind.kind == "S" or any(_layout(kind[name]) == "C" for name in kind.names or ())
+    return "C" if has_text else "F"
 
 
 def _united(spans: np.ndarray) -> np.ndarray:

@@ -19,12 +19,18 @@ from siltline.llm import packets
 from siltline.llm.arrays import combine, over_runs, run_bounds
 from siltline.llm.corpus import TextBlock, parts_for, text_blocks
 
-PLACES_PER_BUCKET = 2**20
-
 _BLOCK_BYTES = 2**20
 _MAX_UNSALTED = 64
 
 
+@dataclass(frozen=True)
+class BucketSizes:
+    """How much one task holds, and to how many others it sends. No result depends on these."""
+
+    places_per_bucket: int = 2**20
+    fan_out: int = packets.FAN_OUT
+
+
 @dataclass(frozen=True)
 class Places:
     """Fingerprinted places. Equal content must have an equal ``route`` and an equal ``key``.
@@ -58,28 +64,30 @@ class Fingerprinting:
 
 
 def shared_spans(
-    texts: DataFrame, method: Fingerprinting, corpus_bytes: int, places_per_bucket: int
+    texts: DataFrame, method: Fingerprinting, corpus_bytes: int, sizes: BucketSizes
 ) -> DataFrame:
     """The spans of the shared places, as :func:`~siltline.llm.packets.spans_per_document`."""
-    buckets = parts_for(corpus_bytes * method.per_byte, places_per_bucket)
+    buckets = parts_for(corpus_bytes * method.per_byte, sizes.places_per_bucket)
     # There are about as many lots as buckets, so one key fills an eighth of a bucket at most.
-    unsalted = max(1, min(_MAX_UNSALTED, places_per_bucket // (8 * buckets)))
+    unsalted = max(1, min(_MAX_UNSALTED, sizes.places_per_bucket // (8 * buckets)))
     key = ("key", f"<u{method.key_bytes}")
     kind = np.dtype([key, ("doc_id", "<i8"), ("position", "<i4"), ("partial", "?")])
+    to_buckets = packets.Exchange(kind, buckets, sizes.fan_out)
+    to_documents = packets.Exchange(packets.SPAN, buckets, sizes.fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, _BLOCK_BYTES)
         found = (places for block in blocks for places in method.places(block))
-        for routes, records in _lots(found, kind, places_per_bucket):
-            yield from packets.packed(*_addressed(routes, records, buckets, unsalted)).to_batches()
+        for routes, records in _lots(found, kind, sizes.places_per_bucket):
+            yield from to_buckets.pack(*_addressed(routes, records, buckets, unsalted)).to_batches()
 
-    def compare(received: pa.Table) -> pa.Table:
-        shared = _shared(packets.unpacked(received, kind)[0])
-        return packets.span_packets(method.spans(shared), buckets)
+    def compare(bucket: np.ndarray) -> pa.Table:
+        return packets.span_packets(to_documents, method.spans(_shared(bucket)))
 
     # In a fixed order, a task that is run again salts the same places in the same way.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, packets.PACKETS)
-    return packets.spans_per_document(sent.groupBy("target").applyInArrow(compare, packets.PACKETS))
+    spans = to_buckets.deliver(sent, compare, packets.PACKETS)
+    return packets.spans_per_document(to_documents, spans)
 
 
 def _lots(

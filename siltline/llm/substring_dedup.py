@@ -24,7 +24,7 @@ from siltline.functions.names import named, unused_name
 from siltline.llm import arrays
 from siltline.llm.corpus import TextBlock, corpus_bytes, one_row_per_id, plain_texts, text_bytes
 from siltline.llm.packets import SPAN, records_of
-from siltline.llm.shared_places import PLACES_PER_BUCKET, Fingerprinting, Places, shared_spans
+from siltline.llm.shared_places import BucketSizes, Fingerprinting, Places, shared_spans
 
 # Periods of the form q² + q + 1, for which a cover of only q + 1 residues exists.
 _PERIODS = (1, 3, 7, 13, 21, 31)
@@ -67,7 +67,7 @@ class DifferenceCover:
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 35, places_per_bucket: int = PLACES_PER_BUCKET
+    docs: DataFrame, window: int = 35, sizes: BucketSizes = BucketSizes()
 ) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also stand anywhere else.
 
@@ -84,7 +84,7 @@ def remove_repeated_windows(
     """
     name = unused_name("removal", docs.columns)
     counts = {field: F.col(name)[field] for field in ("n_words", "n_removed", "spans")}
-    return _with_removal(docs, name, window, places_per_bucket).withColumns(counts).drop(name)
+    return _with_removal(docs, name, window, sizes).withColumns(counts).drop(name)
 
 
 def cut_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -93,7 +93,7 @@ def cut_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     Those that lose every word are dropped. A column ``n_chars`` follows a text that was cut.
     """
     name = unused_name("removal", docs.columns)
-    cut, removal = _with_removal(docs, name, window, PLACES_PER_BUCKET), F.col(name)
+    cut, removal = _with_removal(docs, name, window, BucketSizes()), F.col(name)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         counted = F.when(removal.n_removed > 0, length).otherwise(F.col("n_chars"))
@@ -101,14 +101,14 @@ def cut_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     return cut.where(removal.n_removed < F.greatest(removal.n_words, F.lit(1))).drop(name)
 
 
-def _with_removal(docs: DataFrame, name: str, window: int, places_per_bucket: int) -> DataFrame:
+def _with_removal(docs: DataFrame, name: str, window: int, sizes: BucketSizes) -> DataFrame:
     if window < 1:
         raise ValueError("a window has one word at least")
     total, documents = corpus_bytes(docs), one_row_per_id(docs)
     identified = plain_texts(docs).dropna(subset="doc_id")
-    anchored = shared_spans(identified, _anchors(window), total, places_per_bucket)
+    anchored = shared_spans(identified, _anchors(window), total, sizes)
     extended = plain_texts(documents).join(anchored, "doc_id")
-    repeats = shared_spans(extended, _extensions(window), total, places_per_bucket)
+    repeats = shared_spans(extended, _extensions(window), total, sizes)
 
     # Unless it is marked like this, Spark runs the function once more for a filter on its result.
     removal = F.arrow_udf(_without_spans, _REMOVAL).asNondeterministic()

@@ -34,7 +34,7 @@ from siltline.llm.corpus import (
     plain_texts,
     text_blocks,
 )
-from siltline.llm.shared_places import PLACES_PER_BUCKET, Fingerprinting, Places, shared_spans
+from siltline.llm.shared_places import BucketSizes, Fingerprinting, Places, shared_spans
 from siltline.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 
 MIN_LENGTH = 9
@@ -47,12 +47,11 @@ _PASSAGES = "home long, doc_id long, start long, size long, text binary"
 
 
 @dataclass(frozen=True)
-class ShardSizes:
+class ShardSizes(BucketSizes):
     """How much one task holds at a time. No result depends on these."""
 
     shard_bytes: int = 2**19
     places_per_seed: int = 128
-    places_per_bucket: int = PLACES_PER_BUCKET
     corpus_bytes_per_merge: int = 2**22
 
 
@@ -74,8 +73,8 @@ class _Seeds:
     def per_byte(self) -> float:
         return 3 / (2 * self.choices + 1)
 
-    def starts(self, words: np.ndarray) -> np.ndarray:
-        """Where the seeds of all windows start, given the eight bytes from each position."""
+    def of_windows(self, words: np.ndarray) -> np.ndarray:
+        """Where the seed of each window starts, given the eight bytes from each position."""
         windows = np.arange(len(words) - self.window + 1)
         least = arrays.combine(words, words) >> np.uint64(33) << np.uint64(32)
         least = least.view(np.int64) | np.arange(len(words))
@@ -85,17 +84,22 @@ class _Seeds:
             least = np.minimum(least[:-step], least[step:])
             covered += step
         starts = least[: len(windows)] & 0xFFFFFFFF
-        chosen = np.zeros(len(words), bool)
-        chosen[starts - self.choices * (starts - windows >= self.choices)] = True
-        return np.flatnonzero(chosen)
+        return starts - self.choices * (starts - windows >= self.choices)
+
+    def in_slices(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The offset, words and seeds of one slice after another. A slice stays in the cache."""
+        for offset in range(0, len(data) - self.window + 1, _SLICE_BYTES):
+            part = data[offset : offset + _SLICE_BYTES + self.window - 1]
+            words = arrays.words_at_every_byte(part, "<").copy()
+            yield offset, words, self.of_windows(words)
 
     def places(self, block: TextBlock) -> Iterator[Places]:
-        """The seeds of a block, in slices that stay in the processor's cache."""
+        """The distinct seeds of a block."""
         doc_ids = block.rows["doc_id"].to_numpy()
-        for offset in range(0, len(block.data) - self.window + 1, _SLICE_BYTES):
-            data = block.data[offset : offset + _SLICE_BYTES + self.window - 1]
-            words = arrays.words_at_every_byte(data, "<").copy()
-            starts = self.starts(words) + offset
+        for offset, words, seeds in self.in_slices(block.data):
+            chosen = np.zeros(len(words), bool)
+            chosen[seeds] = True
+            starts = np.flatnonzero(chosen) + offset
             rows = np.searchsorted(block.bounds, starts, side="right") - 1
             inside = starts + self.width <= block.bounds[rows + 1]
             rows, starts = rows[inside], starts[inside]
@@ -120,28 +124,29 @@ def remove_earlier_strings(
         raise ValueError(f"strings of under {MIN_LENGTH} bytes are too short to be seeded")
     seeds, total = _Seeds(length), corpus_bytes(docs)
     slices = parts_for(total, sizes.corpus_bytes_per_merge)
+    to_slices = packets.Exchange(_finding_type(length), slices, sizes.fan_out)
+    to_documents = packets.Exchange(packets.SPAN, slices, sizes.fan_out)
 
     def judge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.whole_groups(batches, "home", "size", sizes.shard_bytes):
-            yield from _judge_shard(shard, length, slices).to_batches()
+            yield from _judge_shard(shard, length, to_slices).to_batches()
 
-    def judge_slice(findings: pa.Table) -> pa.Table:
-        return packets.span_packets(_judge_across_shards(findings, length), slices)
+    def judge_slice(findings: np.ndarray) -> pa.Table:
+        return packets.span_packets(to_documents, _judge_across_shards(findings))
 
     texts, identified = one_row_per_id(plain_texts(docs)), plain_texts(docs).dropna(subset="doc_id")
     homes = partial(_homes, seeds=seeds, places_per_seed=sizes.places_per_seed)
     seeding = Fingerprinting(seeds.places, seeds.per_byte, 4, homes)
-    removed = (
-        texts.join(shared_spans(identified, seeding, total, sizes.places_per_bucket), "doc_id")
-        .mapInArrow(lambda batches: _passages(batches, length), _PASSAGES)
+    findings = (
+        texts.join(shared_spans(identified, seeding, total, sizes), "doc_id")
+        .mapInArrow(lambda batches: _passages(batches, seeds), _PASSAGES)
         .repartition("home")
         .sortWithinPartitions("home", "doc_id", "start")
         .mapInArrow(judge_shards, packets.PACKETS)
-        .groupBy("target")
-        .applyInArrow(judge_slice, packets.PACKETS)
     )
+    removed = to_slices.deliver(findings, judge_slice, packets.PACKETS)
     spans = F.arrays_zip("starts", "ends").cast("array<struct<start: long, end: long>>")
-    return texts.join(packets.spans_per_document(removed), "doc_id", "left").select(
+    return texts.join(packets.spans_per_document(to_documents, removed), "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
@@ -157,7 +162,7 @@ def _hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _homes(shared: np.ndarray, seeds: _Seeds, places_per_seed: int) -> np.ndarray:
-    """The text around each shared seed, labelled with the home to which it goes.
+    """A window's length from each shared seed, labelled with the home to which it goes.
 
     A home stands for one page of the document that has the seed first. Its lowest bit is set if
     other homes get places of the same seed.
@@ -174,37 +179,55 @@ def _homes(shared: np.ndarray, seeds: _Seeds, places_per_seed: int) -> np.ndarra
     homes = homes.view(np.int64) & ~1 | (shared["partial"] | (parts > 1))
 
     needed = shared["partial"] | (doc_ids[first] != doc_ids[last])
-    starts, ends = np.maximum(positions - seeds.choices + 1, 0), positions + seeds.window
-    return packets.records_of(packets.SPAN, doc_ids, homes, starts, ends)[needed]
+    ends = positions + seeds.window
+    return packets.records_of(packets.SPAN, doc_ids, homes, positions, ends)[needed]
 
 
-def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], seeds: _Seeds) -> Iterator[pa.RecordBatch]:
+    """For each run of seeds with one home, the text of the windows that pick them."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         homes, per_row = arrays.values_and_sizes(block.rows["labels"])
-        starts, ends = (block.rows[name].flatten().to_numpy() for name in ("starts", "ends"))
         rows = arrays.part_numbers(per_row)
-        sizes = np.minimum(ends, np.diff(block.bounds)[rows]) - starts
-        rows, homes, starts, sizes = np.stack([rows, homes, starts, sizes])[:, sizes >= length]
-        data = block.data[arrays.ranges(block.bounds[rows] + starts, sizes)]
+        starts, sizes = _extents(block, rows, seeds)
+        rows, homes, starts, sizes = np.stack([rows, homes, starts, sizes])[:, sizes > 0]
+        data = block.data[arrays.ranges(starts, sizes)]
         yield pa.record_batch(
             {
                 "home": homes,
                 "doc_id": block.rows["doc_id"].take(rows),
-                "start": starts,
+                "start": starts - block.bounds[rows],
                 "size": sizes,
                 "text": arrays.binary_array(data, arrays.bounds_of(sizes)),
             }
         )
 
 
+def _extents(block: TextBlock, rows: np.ndarray, seeds: _Seeds) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the block each passage starts, and its size, which is negative if it is void.
+
+    A window starts less than ``choices`` before its seed, so only those at both ends are in doubt.
+    """
+    picked = np.full(len(block.data) + 1, -1)
+    for offset, _, chosen in seeds.in_slices(block.data):
+        picked[offset : offset + len(chosen)] = chosen + offset
+    begins, ends = block.bounds[rows, None], block.bounds[rows + 1, None]
+    first = begins + block.rows["starts"].flatten().to_numpy()[:, None]
+    last = begins + block.rows["ends"].flatten().to_numpy()[:, None] - seeds.window
+    windows = np.hstack([first - np.arange(seeds.choices), last - np.arange(seeds.choices)])
+    own = picked.take(windows, mode="clip")
+    needed = (begins <= windows) & (windows + seeds.window <= ends) & (first <= own) & (own <= last)
+    starts = windows.min(axis=1, where=needed, initial=len(picked) + seeds.window)
+    return starts, windows.max(axis=1, where=needed, initial=0) + seeds.window - starts
+
+
 def _finding_type(length: int) -> np.dtype:
     """A span that is ``removed``, or one that survived in its shard and holds the ``window``."""
     return np.dtype([*packets.SPAN.descr, ("removed", "?"), ("window", f"S{length}")])
 
 
-def _judge_shard(shard: pa.RecordBatch, length: int, slices: int) -> pa.Table:
+def _judge_shard(shard: pa.RecordBatch, length: int, exchange: packets.Exchange) -> pa.Table:
     """The spans that a shard removes by itself, and per slice a sorted run of its survivors."""
-    kind = _finding_type(length)
+    kind, slices = exchange.kind, exchange.targets
     data, bounds = arrays.bytes_and_bounds(shard["text"])
     homes, doc_ids = shard["home"].to_numpy(), shard["doc_id"].to_numpy()
     shifts = shard["start"].to_numpy() - bounds[:-1]
@@ -217,33 +240,32 @@ def _judge_shard(shard: pa.RecordBatch, length: int, slices: int) -> pa.Table:
     docs, starts = doc_ids[passages], order + shifts[passages]
     later = docs > arrays.over_runs(np.minimum, docs, arrays.run_bounds(runs))
 
-    owners, firsts, ends = arrays.merge_spans(passages[later], starts[later], starts[later] + length)
+    stops = starts + length
+    owners, firsts, ends = arrays.merge_spans(passages[later], starts[later], stops[later])
     removed = packets.records_of(kind, doc_ids[owners], 0, firsts, ends, True, b"")
 
     # A window that overlaps itself, as in a row of one letter, is sent once for the whole row.
     unsure = np.flatnonzero(~later & (homes & 1).astype(bool)[passages])
-    owners, firsts, ends = arrays.merge_spans(runs[unsure], starts[unsure], starts[unsure] + length)
+    owners, firsts, ends = arrays.merge_spans(runs[unsure], starts[unsure], stops[unsure])
     unsure = unsure[np.searchsorted(runs[unsure], owners)]
     windows = sliding_window_view(data, length)[order[unsure]].view(f"S{length}").ravel()
     survivors = packets.records_of(kind, docs[unsure], 0, firsts, ends, False, windows)
     targets = _hashes(arrays.words_at_every_byte(data, "<"), order[unsure], length) % slices
     anywhere = np.full(len(removed), homes[0] % slices)
-    return pa.concat_tables([packets.packed(anywhere, removed), packets.packed(targets, survivors)])
+    return pa.concat_tables([exchange.pack(anywhere, removed), exchange.pack(targets, survivors)])
 
 
-def _judge_across_shards(received: pa.Table, length: int) -> np.ndarray:
+def _judge_across_shards(findings: np.ndarray) -> np.ndarray:
     """The spans that are removed already, and the survivors that another shard has earlier."""
-    findings, bounds = packets.unpacked(received, _finding_type(length))
-    removed = findings[findings["removed"]]
-    if runs := [run for run in np.split(findings, bounds[1:-1]) if not run["removed"][0]]:
-        merged = merge_runs(runs, "window")
-        first = arrays.over_runs(np.minimum, merged["doc_id"], arrays.run_bounds(merged["window"]))
-        return np.concatenate([removed, merged[merged["doc_id"] > first]])
-    return removed
+    survivors = findings[~findings["removed"]]
+    run_starts = np.flatnonzero(survivors["window"][1:] < survivors["window"][:-1]) + 1
+    merged = merge_runs(np.split(survivors, run_starts), "window")
+    first = arrays.over_runs(np.minimum, merged["doc_id"], arrays.run_bounds(merged["window"]))
+    return np.concatenate([findings[findings["removed"]], merged[merged["doc_id"] > first]])
 
 
 def _kept_bytes() -> Column:
-    """The ``text`` without the spans from ``starts`` to ``ends``. Only texts with spans are sent."""
+    """The ``text`` without the spans from ``starts`` to ``ends``. Only texts with any are sent."""
 
     def between_spans(text: bytes, starts: list[int], ends: list[int]) -> bytes:
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))

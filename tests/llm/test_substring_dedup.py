@@ -3,6 +3,7 @@
 import pytest
 
 from siltline.llm import expected_sql, queries
+from siltline.llm.shared_places import BucketSizes
 from siltline.llm.substring_dedup import (
     DifferenceCover,
     cut_repeated_windows,
@@ -29,7 +30,7 @@ def test_query_matches_sql(spark, data_dir):
 @pytest.mark.parametrize("window, vocabulary", [(35, 5000), (35, 2), (8, 3), (1, 5000)])
 def test_matches_brute_force_over_many_buckets(corpus, window, vocabulary):
     texts = patchwork(window, 60, vocabulary)
-    rows = remove_repeated_windows(corpus(texts), window, places_per_bucket=200).collect()
+    rows = remove_repeated_windows(corpus(texts), window, BucketSizes(200, fan_out=4)).collect()
     assert {row.doc_id: words_of(row.text) for row in rows} == words_without_repeats(texts, window)
     for row in rows:
         assert row.n_words == len(words_of(texts[row.doc_id]))
@@ -49,7 +50,7 @@ def test_every_alignment_is_found_and_one_word_less_is_not(corpus):
 
 def test_a_passage_in_every_document_is_salted_and_still_found(corpus):
     texts = {doc_id: f"own{doc_id} {prose(0, 40)}" for doc_id in range(400)}
-    result = remove_repeated_windows(corpus(texts), places_per_bucket=500)
+    result = remove_repeated_windows(corpus(texts), sizes=BucketSizes(500))
     assert_rows(result.select("doc_id", "text"), [(doc_id, f"own{doc_id} ") for doc_id in texts])
 
 

@@ -16,7 +16,11 @@ from tests.llm.plain import bytes_without_earlier, patchwork, prose, stored_text
 from tests.support import assert_rows
 
 TINY = ShardSizes(
-    shard_bytes=2000, places_per_seed=2, places_per_bucket=400, corpus_bytes_per_merge=9000
+    places_per_bucket=400,
+    fan_out=3,
+    shard_bytes=2000,
+    places_per_seed=2,
+    corpus_bytes_per_merge=3000,
 )
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11])).map(b"".join)
 
