@@ -27,3 +27,25 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+LEAKED_ITEMS = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT * FROM benchmark)
+), words AS (
+    SELECT doc_id, item_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, item_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, item_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM words QUALIFY place <= greatest(n_words - 4, 1)
+), items AS (
+    SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS n_shingles
+    FROM shingles WHERE item_id IS NOT NULL
+)
+SELECT doc_id, items.item_id, count(*) / n_shingles AS containment, count(*) AS n_shared, n_shingles
+FROM shingles JOIN items USING (shingle) WHERE doc_id IS NOT NULL
+GROUP BY doc_id, items.item_id, n_shingles HAVING containment >= 0.8
+"""

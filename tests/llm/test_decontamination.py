@@ -4,12 +4,12 @@ from unittest.mock import patch
 
 import pytest
 
-from siltline.llm import decontamination, queries
+from siltline.llm import decontamination, expected_sql, queries
 from siltline.llm.decontamination import drop_contaminated, find_leaks
 from siltline.operators.broadcast import MAX_BYTES_SETTING
 from siltline.session import materialize
 from tests.llm.plain import leaks, prose, stored_texts
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings
 
 NO_BROADCASTS = {MAX_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -19,11 +19,12 @@ def benchmark_items(frame):
     return lambda *rows: frame("item_id long, text string", *rows)
 
 
-def test_query_matches_brute_force(spark, data_dir):
+def test_query_matches_brute_force_and_sql(spark, data_dir):
     expected = leaks(stored_texts(data_dir), stored_texts(data_dir, "benchmark", "item_id"))
     result = queries.benchmark_leaks(spark, data_dir)
     assert expected
     assert_rows(result, expected)
+    assert_matches_sql(result, expected_sql.LEAKED_ITEMS, data_dir)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
