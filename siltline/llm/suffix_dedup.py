@@ -213,6 +213,8 @@ def _extents(block: TextBlock, rows: np.ndarray, seeds: _Seeds) -> tuple[np.ndar
     begins, ends = block.bounds[rows, None], block.bounds[rows + 1, None]
     first = begins + block.rows["starts"].flatten().to_numpy()[:, None]
     last = begins + block.rows["ends"].flatten().to_numpy()[:, None] - seeds.window
+    # Seeds come from all rows, so one may stem from a longer text that shares the id.
+    last = np.minimum(last, ends - seeds.width)
     windows = np.hstack([first - np.arange(seeds.choices), last - np.arange(seeds.choices)])
     own = picked.take(windows, mode="clip")
     needed = (begins <= windows) & (windows + seeds.window <= ends) & (first <= own) & (own <= last)

@@ -72,6 +72,12 @@ def test_a_line_in_every_document_stays_only_in_the_first(corpus):
     assert_rows(result.drop("n_bytes"), [(key, *outcome) for key, outcome in expected.items()])
 
 
+def test_a_longer_row_under_the_same_id_changes_nothing(corpus):
+    text = prose(5, 200)
+    result = remove_earlier_strings(corpus([(1, text), (2, text), (2, f"{text[:300]}😀")]))
+    assert_rows(result.select("doc_id", "kept"), [(1, text.encode()), (2, "😀".encode())])
+
+
 def test_odd_rows(corpus, cluttered):
     twice, long = "x" * 60, prose(2, 300_000, 10**6)
     rows = [(1, None), (2, ""), (4, twice), (4, twice), (4, "less"), (None, twice), (5, long)]
