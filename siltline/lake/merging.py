@@ -36,7 +36,7 @@ from siltline.operators.merge import (
     mark_missing_keys,
     merge,
 )
-from siltline.operators.schema import missing_fields, pad_columns
+from siltline.operators.schema import missing_fields, pad_columns, widen_to
 from siltline.session import materialize
 
 log = logging.getLogger(__name__)
@@ -142,7 +142,8 @@ def _merge(
 
     types = {field.name.lower(): field.dataType for field in stored.schema}
     generated = {name: value.cast(types[name.lower()]) for name, value in rules.generated.items()}
-    if generated or discard is not None or target is not everything:
+    is_empty = not segments and table.is_segmented()
+    if not is_empty and (generated or discard is not None or target is not everything):
         stale = (differs(named(name), generated[name], types[name.lower()]) for name in generated)
         outdated = F.when(any_of([is_discarded, *stale]), F.col(SEGMENT))
         size, others = stored.agg(F.count_if(~is_discarded), F.collect_set(outdated)).first()
@@ -176,7 +177,8 @@ def _with_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
     The range of the batch's keys reaches the scan, and so do the keys if they fit a broadcast.
     """
-    batch_keys, are_few = checked_side(batch.select(*map(named, keys)).distinct())
+    in_stored_types = widen_to(batch, stored.select(*map(named, keys)).schema)
+    batch_keys, are_few = checked_side(in_stored_types.distinct())
     key = named(keys[0])
     low, high = (batch_keys.agg(end(key)).scalar() for end in (F.min, F.max))
     in_range = stored.where(key.between(low, high))
@@ -191,7 +193,7 @@ def _store(
     segments: list[str],
     finish: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the changed segments and add the inserted rows, in one job."""
+    """Rewrite the changed segments, copying their other rows unshuffled, and add the new ones."""
     counts, touched, is_segmented = changes.counts, changes.segments, table.is_segmented()
     log.info("%s: %s", table.name, counts)
     if not touched and not counts.inserted:
@@ -204,19 +206,16 @@ def _store(
         touched = segments or [_WHOLE_TABLE]
 
     replaced = changes.rows.where(F.col(ACTION) != INSERTED).select(*_PLACE)
-    rows = (
-        stored.where(in_segments(touched))
-        .join(replaced, _PLACE, "left_anti")
-        .unionByName(changes.rows.where(F.col(ACTION) != DELETED), allowMissingColumns=True)
-    )
+    copied = stored.where(in_segments(touched)).join(replaced, _PLACE, "left_anti")
+    fresh, is_new = changes.rows.where(F.col(ACTION) != DELETED), F.col(SEGMENT).isNull()
     if has_room:
-        placed = rows.withColumn(SEGMENT, F.lit(segments[0])).hint("rebalance", SEGMENT)
-    elif not is_segmented:
-        placed = _in_new_segments(rows, keys, math.ceil(size / per_segment))
-    else:
-        is_new, count = F.col(SEGMENT).isNull(), math.ceil(counts.inserted / per_segment)
-        placed = _in_new_segments(rows.where(is_new), keys, count)
-        placed = placed.union(rows.where(~is_new).hint("rebalance", SEGMENT))
+        fresh = fresh.withColumn(SEGMENT, F.lit(segments[0]))
+    elif is_segmented:
+        added = _in_new_segments(fresh.where(is_new), keys, counts.inserted / per_segment)
+        fresh = added.union(fresh.where(~is_new).hint("rebalance", SEGMENT)) if touched else added
+    placed = fresh.unionByName(copied, allowMissingColumns=True)
+    if not is_segmented:
+        placed = _in_new_segments(placed, keys, size / per_segment)
     final = finish(placed).select(*map(named, stored.drop(*_PLACE).columns), SEGMENT)
     if is_segmented:
         table.append(final, replacing=touched)
@@ -224,9 +223,10 @@ def _store(
         table.replace_with_segments(final)
 
 
-def _in_new_segments(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def _in_new_segments(rows: DataFrame, keys: Sequence[str], needed: float) -> DataFrame:
     """Divide rows evenly by ranges of their keys. A hash splits a frequent key, such as null."""
     plain = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    ranged = rows.repartitionByRange(max(count, 1), *map(named, keys), F.xxhash64(*plain))
+    count = max(math.ceil(needed), 1)
+    ranged = rows.repartitionByRange(count, *map(named, keys), F.xxhash64(*plain))
     name = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.spark_partition_id())
     return ranged.withColumn(SEGMENT, name)

@@ -176,6 +176,14 @@ def test_rows_and_counts_depend_on_no_size(spark, lake, frame, segment_rows, bro
     assert (merged, deleted) == (MergeCounts(updated=1, kept=2), MergeCounts(kept=2, deleted=1))
 
 
+def test_keys_are_pruned_in_their_stored_type(spark, lake, frame):
+    table = lake.table("test.keyed")
+    with settings(spark, {SEGMENT_ROWS_SETTING: 1}):
+        merge_into(table, frame(PAIR, (9, "old"), (10, "old")), MergeRules(["k"]))
+        merge_into(table, frame("k string, v string", ("9", "a"), ("10", "b")), MergeRules(["k"]))
+    assert_rows(table.read(), [(9, "a"), (10, "b")])
+
+
 def test_stored_rows_that_share_a_key_are_merged_one_by_one(lake, frame):
     table = lake.table("test.keyed")
     table.replace(frame(PAIR, (1, "new"), (1, "old"), (2, "other")))
