@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siltline.functions.casts import common_schema, common_type, holding_type
+from siltline.functions.casts import common_type, holding_type
 from siltline.functions.json_text import is_json_object, parse_members, parse_object
 from siltline.functions.names import clean_name, require_distinct
 from siltline.lineage import LINEAGE_COLUMNS
@@ -51,10 +51,11 @@ class JsonLinesFormat(FileFormat):
         inferred = (infer_schema(batch.scan_lines()) for batch in readable if batch.files)
         known = {field.name.lower(): field.dataType for field in stored}
         members, doubtful = T.StructType(), []
-        for found in sorted(reduce(common_schema, inferred, members), key=lambda field: field.name):
+        for found in reduce(_united, inferred, T.StructType()):
             own = known.get(clean_name(found.name).lower(), T.NullType())
-            members.add(found.name, _storable(holding_type(own, found.dataType)))
-            if _storable(common_type(own, found.dataType)) != members[-1].dataType:
+            kept = _beside(own, found.dataType, holding_type)
+            members.add(found.name, _storable(kept))
+            if kept != _beside(own, found.dataType, common_type):
                 doubtful.append(members[-1])
         return replace(self, members=members, doubtful=tuple(doubtful))
 
@@ -125,7 +126,7 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     # Spark describes no object that repeats a key, although it reads one, taking the last value.
     missed = lines.where(_paired(line).isNull() & is_json_object(line))
     rewritten = missed.select(without_repeated_keys(F.make_valid_utf8(line)).alias("value"))
-    return common_schema(schema, _described(rewritten)[0])
+    return _united(schema, _described(rewritten)[0])
 
 
 def _paired(line: Column) -> Column:
@@ -150,13 +151,38 @@ def _described(lines: DataFrame) -> tuple[T.StructType, int]:
     return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType(), n_missed
 
 
+def _united(left: T.DataType, right: T.DataType) -> T.DataType:
+    """The type of two sets of lines together. Members are told apart by case, as JSON does."""
+    if isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
+        return T.ArrayType(_united(left.elementType, right.elementType))
+    if isinstance(left, T.StructType) and isinstance(right, T.StructType):
+        members = {}
+        for field in [*left, *right]:
+            members[field.name] = _united(members.get(field.name, T.NullType()), field.dataType)
+        return T.StructType([T.StructField(name, members[name]) for name in sorted(members)])
+    return common_type(left, right)
+
+
+def _beside(stored: T.DataType, found: T.DataType, settle: Callable) -> T.DataType:
+    """The found members under their own names, each in the type settled with its stored one."""
+    if isinstance(stored, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_beside(stored.elementType, found.elementType, settle))
+    if isinstance(stored, T.StructType) and isinstance(found, T.StructType) and found:
+        known, members = {field.name.lower(): field.dataType for field in stored}, T.StructType()
+        for field in found:
+            own = known.get(field.name.lower(), T.NullType())
+            members.add(field.name, _beside(own, field.dataType, settle))
+        return members
+    return settle(stored, found)
+
+
 def _storable(data_type: T.DataType) -> T.DataType:
-    """Members in the order of their names, and text for what Parquet cannot store."""
+    """Text for what Parquet cannot store: no type yet, or an object without members."""
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_storable(data_type.elementType))
     if data_type in (T.NullType(), T.StructType()):
         return T.StringType()
     if isinstance(data_type, T.StructType):
-        members = sorted((field.name, _storable(field.dataType)) for field in data_type)
-        return T.StructType([T.StructField(*member) for member in members])
+        require_distinct(data_type.names)
+        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in data_type])
     return data_type

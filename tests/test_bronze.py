@@ -79,12 +79,12 @@ def test_later_json_keeps_the_stored_types_or_is_faulty(lake, put):
     task = replace(STACK, extension="json")
     put("raw/unprocessed/1.json", '{"n": 1, "f": 0.5, "r": "many", "s": {"w": 1}}')
     load_bronze(lake, task, MONDAY)
-    put("raw/unprocessed/2.json", '{"n": 9007199254740993, "f": 2, "r": 3, "s": {"h": 2}}')
+    put("raw/unprocessed/2.json", '{"n": 9007199254740993, "f": 2, "r": 3, "s": {"W": 5, "h": 2}}')
     put("raw/unprocessed/3.json", '{"n": null, "f": null}')
     put("raw/unprocessed/4.json", '{"n": 1.5}')
     with pytest.raises(FaultyFileError, match="4.json: a value does not fit the column n"):
         load_bronze(lake, task, TUESDAY)
-    expected = [(1, 0.5, "many", 1, None), (2**53 + 1, 2, "3", None, 2), (None,) * 5]
+    expected = [(1, 0.5, "many", 1, None), (2**53 + 1, 2, "3", 5, 2), (None,) * 5]
     assert_rows(stored(lake, "n", "f", "r", "s.w", "s.h"), expected)
 
 
@@ -96,6 +96,14 @@ def test_json_types_are_settled_over_all_batches(lake, put, files_per_batch):
     assert_rows(stored(lake, "v", "n"), [("3", None), ("1.5", 1), ("x", None)])
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_json_members_that_differ_only_in_case_fail_the_run(lake, put, files_per_batch):
+    for name in ("a", "A"):
+        put(f"raw/unprocessed/{ord(name)}.json", f'{{"{name}": 1}}')
+    with pytest.raises(ValueError, match="collide"):
+        load_bronze(lake, replace(STACK, extension="json", max_batch_files=files_per_batch), MONDAY)
+
+
 @pytest.mark.parametrize(("files_per_run", "files_per_batch"), [(1, 10), (7, 2), (7, 10)])
 def test_drifting_types_give_one_table_however_files_are_grouped(
     lake, put, files_per_run, files_per_batch
