@@ -1,13 +1,10 @@
 """Files with one JSON object per line."""
 
-import json
-import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,13 +15,10 @@ from siltline.functions.names import clean_name, require_distinct
 from siltline.lineage import LINEAGE_COLUMNS
 from siltline.sources.batch import FILE_NO, FileBatch, FileFormat, Scan
 from siltline.sources.delimited import first_line
+from siltline.sources.json_schema import infer_schema, united
 
 CORRUPT_RECORD = "corrupt_record"
 
-# Spark describes JSON in the types of its variant values; these are stored as other ones.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
-_NAME_OR_TYPE = r"`[^`]*`|\w+:|(\w+)(?:\(\d+,\d+\))?"
-
 
 @dataclass(frozen=True)
 class JsonLinesFormat(FileFormat):
@@ -51,7 +45,7 @@ class JsonLinesFormat(FileFormat):
         inferred = (infer_schema(batch.scan_lines()) for batch in readable if batch.files)
         known = {field.name.lower(): field.dataType for field in stored}
         members, doubtful = T.StructType(), []
-        for found in reduce(_united, inferred, T.StructType()):
+        for found in reduce(united, inferred, T.StructType()):
             own = known.get(clean_name(found.name).lower(), T.NullType())
             kept = _beside(own, found.dataType, holding_type)
             members.add(found.name, _storable(kept))
@@ -108,61 +102,6 @@ class _JsonScan(Scan):
         return objects.select(FILE_NO, F.coalesce(*map(if_unread, self.doubtful)).alias("column"))
 
 
-def infer_schema(lines: DataFrame) -> T.StructType:
-    """The members of all JSON objects in the text column ``value``, found in one aggregation.
-
-    Whole numbers mixed with fractions become double, and any other mix becomes text. A member that
-    is always null has no type yet.
-    """
-
-    @F.arrow_udf("string")
-    def without_repeated_keys(texts: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(json.loads(text)) for text in texts.to_pylist()], pa.string())
-
-    line = F.col("value")
-    schema, n_missed = _described(lines)
-    if not n_missed:
-        return schema
-    # Spark describes no object that repeats a key, although it reads one, taking the last value.
-    missed = lines.where(_paired(line).isNull() & is_json_object(line))
-    rewritten = missed.select(without_repeated_keys(F.make_valid_utf8(line)).alias("value"))
-    return _united(schema, _described(rewritten)[0])
-
-
-def _paired(line: Column) -> Column:
-    """As the first of exactly two array elements, a line has to be one whole value."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(",null]")))
-
-
-def _described(lines: DataFrame) -> tuple[T.StructType, int]:
-    """The members of the objects that Spark can describe, and the number of the others."""
-    line, pair = F.col("value"), F.col("pair")
-    first, second, third = (F.try_variant_get(pair, f"$[{n}]", "variant") for n in range(3))
-    found, n_missed = (
-        lines.where(line.rlike(r"\A\s*\{"))
-        .withColumn("pair", _paired(line))
-        .agg(
-            F.schema_of_variant_agg(F.when(second.isNotNull() & third.isNull(), first)),
-            F.count_if(pair.isNull() & is_json_object(line)),
-        )
-        .first()
-    )
-    ddl = re.sub(_NAME_OR_TYPE, lambda word: _COLUMN_TYPES.get(word[1], word[0]), found)
-    return T.StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else T.StructType(), n_missed
-
-
-def _united(left: T.DataType, right: T.DataType) -> T.DataType:
-    """The type of two sets of lines together. Members are told apart by case, as JSON does."""
-    if isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
-        return T.ArrayType(_united(left.elementType, right.elementType))
-    if isinstance(left, T.StructType) and isinstance(right, T.StructType):
-        members = {}
-        for field in [*left, *right]:
-            members[field.name] = _united(members.get(field.name, T.NullType()), field.dataType)
-        return T.StructType([T.StructField(name, members[name]) for name in sorted(members)])
-    return common_type(left, right)
-
-
 def _beside(stored: T.DataType, found: T.DataType, settle: Callable) -> T.DataType:
     """The found members under their own names, each in the type settled with its stored one."""
     if isinstance(stored, T.ArrayType) and isinstance(found, T.ArrayType):

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siltline.lineage import ROW_ORDER
 from siltline.sources import archives
@@ -12,6 +13,7 @@ from siltline.sources.batch import FILE_NO, FaultyFileError, in_batches
 from siltline.sources.delimited import DelimitedFormat
 from siltline.sources.documents import PathMapping, flatten_documents, unreadable_documents
 from siltline.sources.json_lines import JsonLinesFormat
+from siltline.sources.json_schema import infer_schema
 from siltline.sources.listing import list_files, top_files_per_folder
 from siltline.sources.parquet import ParquetFormat
 from siltline.sources.sas import SasFormat
@@ -135,6 +137,14 @@ def test_json_schema_is_inferred_from_all_files(put, read):
     assert_rows(rows, expected)
 
 
+def test_awkward_member_names_and_values_are_inferred(frame):
+    line = '{"": {"a`: >b": [[], [1, 2.50]], "é": [1, "x"]}, "ARRAY": 12345678901234567890}'
+    inner = T.StructType().add("a`: >b", T.ArrayType(T.ArrayType(T.DoubleType())))
+    inner.add("é", T.ArrayType(T.StringType()))
+    expected = T.StructType().add("", inner).add("ARRAY", "double")
+    assert infer_schema(frame("value string", (line,))) == expected
+
+
 def test_json_without_any_object_is_all_corrupt(put, read):
     put("in/1.json", "timeout")
     assert_rows(read(JsonLinesFormat()), [("timeout",)])
