@@ -26,6 +26,7 @@ from siltline.llm.block_max import BlockMaxIndex
 from siltline.llm.corpus import plain_texts, text_bytes
 from siltline.llm.markers import MarkerRule, Profile, choose_markers, profiler, shown
 from siltline.llm.sampling import draw
+from siltline.llm.shingles import shingle_hashes
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.operators.ranking import keep_first
 from siltline.session import materialize
@@ -33,6 +34,7 @@ from siltline.session import materialize
 # Keeps the weight of an example at distance zero finite.
 _DISTANCE_FLOOR = 0.01
 _CACHED_PROFILES = 2**14
+_FAMILY_WORDS = 5
 
 _PROFILE = "struct<terms: array<int>, counts: array<long>>"
 _VERDICT = """struct<score: double, markers: array<string>,
@@ -196,7 +198,10 @@ def _verdicts(model: ToxicityModel) -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` labelled texts, one per id."""
+    """At most ``limit`` labelled texts: one per id, and per label one of each family of copies.
+
+    Counted one by one, the copies of a toxic text would make markers of all its words.
+    """
     known = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) != 0) AS toxic")
         .dropna()
@@ -205,7 +210,15 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
     drawn = broadcast_if_small(draw(known, "doc_id", limit))
-    return keep_first(texts.join(drawn, "doc_id"), ["doc_id"], [F.desc("text")])
+    labelled = keep_first(texts.join(drawn, "doc_id"), ["doc_id"], [F.desc("text")])
+    related = labelled.withColumn("family", F.arrow_udf(_families, "long")("text"))
+    return keep_first(related, ["family", "toxic"], [F.col("text"), F.col("doc_id")]).drop("family")
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """The least hash of each text's shingles, which most of its near copies share."""
+    least = (min(shingle_hashes(text.as_py(), _FAMILY_WORDS), default=0) for text in texts)
+    return pa.array(np.fromiter(least, np.uint64).view(np.int64))
 
 
 def _calibrated(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from siltline.llm import queries
 from siltline.llm.block_max import BlockMaxIndex
+from siltline.llm.markers import shown
 from siltline.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.plain import prose
 from tests.support import assert_rows
@@ -77,6 +78,13 @@ def test_a_stem_carries_over_to_forms_that_no_example_has(corpus, frame):
     assert_rows(scores.selectExpr("markers", "score > 0.5"), [(["blorg*"], True), ([], False)])
 
 
+def test_many_copies_of_a_toxic_text_make_no_markers_of_its_other_words(corpus, frame, examples):
+    copies = {key: f"{prose(7, 200)} blorg {key}" for key in range(100, 140)}
+    labels = frame("doc_id long, toxic int", *((key, 1) for key in copies))
+    model = fit_toxicity(examples[0].union(corpus(copies)), examples[1].union(labels))
+    assert sorted(map(shown, model.markers)) == ["blorg", "grib", "snärf"]
+
+
 def test_without_toxic_examples_nothing_is_toxic(corpus, examples):
     docs, labels = examples
     untaught = fit_toxicity(docs, labels.limit(0))
