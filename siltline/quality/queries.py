@@ -64,12 +64,10 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_latest_upload(lake.table("curated.studies"), directory.list_stack, "study_pk")
         store_master_tables(lake, responses)
 
-    def expectations() -> list[CountCheck]:
-        answered = answered_forms(responses)
-        checks = study_checks(lake, raw_responses, raw_forms, directory, answered)
-        return [*checks, scale_result_check(answered, "ADL")]
-
-    *_, checks = run_concurrently(spark, [form_tables, scale_tables, master_tables, expectations])
+    jobs = [form_tables, scale_tables, master_tables, lambda: answered_forms(responses)]
+    *_, answered = run_concurrently(spark, jobs)
+    checks = study_checks(lake, raw_responses, raw_forms, directory, answered)
+    checks.append(scale_result_check(answered, "ADL"))
     return reconcile(lake, checks).drop("check_no")
 
 
