@@ -12,6 +12,7 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -37,7 +38,7 @@ from siltline.operators.merge import (
     merge,
 )
 from siltline.operators.schema import missing_fields, pad_columns, widen_to
-from siltline.session import materialize
+from siltline.session import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +84,12 @@ class _Changes:
         rows, found = materialize(counted.where(action.isin(*noted))), seen.get
         return cls(rows, MergeCounts(*(found[action] for action in ACTIONS)), found["segments"])
 
+    def within(self, stored_rows: int, outdated: Collection[str]) -> Self:
+        """The changes to a table of this size, with further segments that have to be rewritten."""
+        matched = self.counts.updated + self.counts.unchanged + self.counts.deleted
+        counts = replace(self.counts, kept=stored_rows - matched)
+        return replace(self, counts=counts, segments={*self.segments, *outdated})
+
 
 def merge_into(
     table: Table,
@@ -128,28 +135,26 @@ def _merge(
     discard: Column | None = None,
     noted: Sequence[str] = _CHANGING,
 ) -> _Changes:
-    ids = [T.StructField(row_id, T.StringType())] if row_id else []
-    before = table.read() if table.exists() else batch
-    schema = pad_columns(merge(before, batch, rules), ids).drop(ACTION).schema
-    table.evolve(T.StructType(missing_fields(before, schema)) if table.exists() else schema)
-
+    table.create(batch.schema, segmented=True)
     stored, segments = _located(table), table.segments()
     is_discarded = F.lit(False) if discard is None else discard.eqNullSafe(True)
-    target = everything = stored.where(~is_discarded)
-    if len(segments) > 1 and not rules.delete_missing:
-        target = _with_keys_of(batch, everything, rules.keys)
-    changes = _Changes.of(merge(target, batch, rules), noted)
-
+    is_pruned = len(segments) > 1 and not rules.delete_missing
+    target = _with_keys_of(batch, stored, rules.keys) if is_pruned else stored
+    merged = merge(target.where(~is_discarded), batch, rules)
+    merged = pad_columns(merged, [T.StructField(row_id, T.StringType())] if row_id else [])
+    added = missing_fields(stored, merged.drop(ACTION).schema)
+    stored = pad_columns(stored, added)
     types = {field.name.lower(): field.dataType for field in stored.schema}
     generated = {name: value.cast(types[name.lower()]) for name, value in rules.generated.items()}
-    is_empty = not segments and table.is_segmented()
-    if not is_empty and (generated or discard is not None or target is not everything):
+
+    jobs = [partial(_Changes.of, merged, noted)]
+    if is_pruned or generated or discard is not None:
         stale = (differs(named(name), generated[name], types[name.lower()]) for name in generated)
         outdated = F.when(any_of([is_discarded, *stale]), F.col(SEGMENT))
-        size, others = stored.agg(F.count_if(~is_discarded), F.collect_set(outdated)).first()
-        counts = changes.counts
-        counts = replace(counts, kept=size - counts.updated - counts.unchanged - counts.deleted)
-        changes = _Changes(changes.rows, counts, {*changes.segments, *others})
+        jobs.append(stored.agg(F.count_if(~is_discarded), F.collect_set(outdated)).first)
+    changes, *census = run_concurrently(table.spark, jobs)
+    if census:
+        changes = changes.within(*census[0])
 
     def finish(rows: DataFrame) -> DataFrame:
         if row_id:
@@ -157,7 +162,9 @@ def _merge(
             rows = rows.withColumn(row_id, F.coalesce(named(row_id), F.when(is_new, row_uuid())))
         return rows.withColumns(generated)
 
-    _store(table, everything, changes, rules.keys, segments, finish)
+    if added:
+        table.evolve(T.StructType(added))
+    _store(table, stored.where(~is_discarded), changes, rules.keys, segments, finish)
     return changes
 
 
