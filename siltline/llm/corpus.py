@@ -1,6 +1,8 @@
 """What the operators share about a corpus: a DataFrame with the columns ``doc_id`` and ``text``.
 
-Texts reach Python as UTF-8 bytes, so a damaged one cannot stop a task.
+Texts reach Python as UTF-8 bytes, so a damaged one cannot stop a task. Spark would send ten
+thousand at a time, however long, and the buffers for that lie outside an executor's heap. Unless
+the session limits the bytes of such a batch itself, :func:`plain_texts` therefore does.
 """
 
 import math
@@ -21,6 +23,9 @@ from siltline.operators.ranking import top_per_group
 # The operators travel with their tasks, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(siltline)
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**21
+
 # For bytes.translate: lowers A-Z, and turns ASCII other than letters and digits into spaces.
 WORD_FOLDING = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -50,6 +55,9 @@ def plain_texts(docs: DataFrame, repaired: bool = False) -> DataFrame:
 
     In a ``repaired`` text, U+FFFD stands for bytes that are not valid UTF-8.
     """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     if repaired:
         docs = docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     return docs.select(F.col("doc_id").cast("long"), text_bytes())
@@ -62,15 +70,19 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     the other columns break ties. The result is partitioned by id, so all joins to it in one query
     share a single shuffle of the texts.
     """
+    identified = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL")
+    return first_row_per_id(identified.repartition("doc_id"))
+
+
+def first_row_per_id(docs: DataFrame) -> DataFrame:
+    """Per id, the row with the greatest text, and then with the greatest other columns."""
     others = [
         named(name).desc()
         for name, kind in docs.dtypes
         if name not in ("doc_id", "text") and "map<" not in kind and "variant" not in kind
     ]
-    identified = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL")
-    place = unused_name("place", docs.columns)
-    order = [F.col("text").desc(), *others]
-    return top_per_group(identified.repartition("doc_id"), ["doc_id"], order, 1, place).drop(place)
+    place, order = unused_name("place", docs.columns), [F.desc("text"), *others]
+    return top_per_group(docs, ["doc_id"], order, 1, place).drop(place)
 
 
 def corpus_bytes(docs: DataFrame) -> int:
@@ -84,8 +96,8 @@ def parts_for(total: float, per_part: int) -> int:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[TextBlock]:
-    """Cut batches into blocks of whole rows with ``max_bytes`` of text, or one longer text."""
-    for batch in batches:
+    """Recut batches into blocks of whole rows with ``max_bytes`` of text, or one longer text."""
+    for batch in _joined(batches, max_bytes):
         data, bounds = bytes_and_bounds(batch["text"])
         first = 0
         while first < batch.num_rows:
@@ -97,3 +109,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[T
                 bounds[first : last + 1] - bounds[first],
             )
             first = last
+
+
+def _joined(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > max_bytes:
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siltline.llm import arrays
+from siltline.llm.corpus import text_blocks
 
 SMALL = st.integers(0, 9)
 
@@ -32,3 +33,14 @@ def test_batches_hold_whole_groups_and_end_as_soon_as_they_may(keys, batch_size,
     assert sum(parts, []) == keys
     assert all(a[-1] != b[0] and len(a) >= enough for a, b in zip(parts, parts[1:]))
     assert all(part.index(part[-1]) < enough for part in parts)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=60))), st.integers(1, 200))
+def test_blocks_hold_every_text_once_and_stay_within_their_size(batches, max_bytes):
+    given = [pa.record_batch({"text": pa.array(texts, pa.binary())}) for texts in batches]
+    blocks = list(text_blocks(given, max_bytes))
+    assert [text for block in blocks for text in block.texts()] == sum(batches, [])
+    for block in blocks:
+        assert block.data.tobytes() == b"".join(block.texts())
+        assert len(block.data) <= max_bytes or len(block.rows) == 1
