@@ -74,14 +74,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_row_per_id(identified.repartition("doc_id"))
 
 
-def first_row_per_id(docs: DataFrame) -> DataFrame:
-    """Per id, the row with the greatest text, and then with the greatest other columns."""
+def first_row_per_id(docs: DataFrame, *preferred: Column) -> DataFrame:
+    """Per id, the first row by the preferred order, the greatest text and the other columns."""
     others = [
         named(name).desc()
         for name, kind in docs.dtypes
         if name not in ("doc_id", "text") and "map<" not in kind and "variant" not in kind
     ]
-    place, order = unused_name("place", docs.columns), [F.desc("text"), *others]
+    place, order = unused_name("place", docs.columns), [*preferred, F.desc("text"), *others]
     return top_per_group(docs, ["doc_id"], order, 1, place).drop(place)
 
 

@@ -9,22 +9,22 @@ only a spanning forest of its links. No link is lost, and no cell is capped.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltline.functions.names import named, unused_name
 from siltline.llm import arrays
 from siltline.llm.components import connected_components
-from siltline.llm.corpus import one_row_per_id, plain_texts, text_blocks
+from siltline.llm.corpus import first_row_per_id, plain_texts, text_blocks, text_bytes
 from siltline.llm.hamming_index import GrayIndex
+from siltline.llm.shingles import shingle_hashes
 from siltline.operators.broadcast import broadcast_if_small
 from siltline.session import materialize
 
-HASH_SEED = 42
 MAX_CELL_SIZE = 2**13
 
 _BLOCK_BYTES = 2**22
@@ -34,11 +34,8 @@ _ENTRIES_PER_INDEX = 2**16
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit number whose bits are set in over half of the shingles' XXH64 hashes."""
-    words = text.lower().split()
-    shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
     votes, voters = np.zeros(64, np.int64), 0
-    for part in batched(hashes, _SHINGLES_PER_STEP):
+    for part in batched(shingle_hashes(text, shingle_words), _SHINGLES_PER_STEP):
         bits = np.unpackbits(np.array(part, ">u8").view(np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
         voters += len(part)
@@ -46,14 +43,17 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``doc_id`` and the ``fingerprint`` of every row."""
+    """The ``doc_id``, a ``text_hash`` and the ``fingerprint`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             values = pa.array([simhash(text, shingle_words) for text in block.texts()], pa.int64())
-            yield pa.record_batch({"doc_id": block.rows["doc_id"], "fingerprint": values})
+            yield block.rows.drop_columns("text").append_column("fingerprint", values)
 
-    return plain_texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    if shingle_words < 1:
+        raise ValueError("a shingle has one word at least")
+    hashed = plain_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    return hashed.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def near_duplicate_classes(
@@ -70,21 +70,30 @@ def near_duplicate_classes(
     class in which no row has an id has a null one. Other columns are ignored, and no rows give no
     rows.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle has one word at least")
-    return classify_fingerprints(materialize(fingerprint_documents(docs, shingle_words)), max_distance)
+    fingerprints = materialize(fingerprint_documents(docs, shingle_words).drop("text_hash"))
+    return classify_fingerprints(fingerprints, max_distance)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Of each of the :func:`near_duplicate_classes`, the row with the least id, unchanged.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
+    """For each ``component_id`` of the :func:`near_duplicate_classes`, its own row, unchanged.
 
-    Rows without an id are left out, and rows that share one count once (see
-    :func:`~siltline.llm.corpus.one_row_per_id`).
+    Rows without an id are left out. If several rows have that id and lead their class, one stays,
+    chosen by its content.
     """
-    documents = one_row_per_id(docs)
-    classes = near_duplicate_classes(documents, shingle_words, max_distance)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents["*"])
+    fingerprints = materialize(fingerprint_documents(docs, shingle_words))
+    chosen = unused_name("text_hash", docs.columns)
+    leaders = (
+        classify_fingerprints(fingerprints, max_distance)
+        .where(F.col("doc_id") == F.col("component_id"))
+        .groupBy("doc_id")
+        .agg(F.min("text_hash").alias(chosen))
+    )
+    led = docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(leaders, "doc_id")
+    # As a filter, this would join on the hash too, and the texts would be shuffled a second time.
+    is_leader = F.xxhash64(text_bytes()) == F.col(chosen)
+    return first_row_per_id(led, is_leader.desc()).select(*map(named, docs.columns))
 
 
 def classify_fingerprints(
@@ -93,16 +102,17 @@ def classify_fingerprints(
     """Add ``component_id`` to rows of ``doc_id`` and a 64-bit ``fingerprint``."""
     if not 0 <= max_distance < 64:
         raise ValueError("the distance lies between 0 and 63 bits")
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    first_id = F.min("doc_id").alias("first_id")
+    distinct = materialize(fingerprints.groupBy("fingerprint").agg(first_id))
     cells = _cells(distinct.select("fingerprint"), max_distance, max_cell_size)
-    roots = connected_components(_links(cells, max_distance)).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(_links(cells, max_distance)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Read from storage, both sides are shuffled, so Spark can split a fingerprint of many rows.
     classes = materialize(rooted.join(least, "root").select("fingerprint", "component_id"))
-    return fingerprints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return fingerprints.join(classes, "fingerprint").select(*fingerprints.columns, "component_id")
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
@@ -148,7 +158,8 @@ def _links(cells: DataFrame, max_distance: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in arrays.whole_groups(batches, "cell", "one", _ENTRIES_PER_INDEX):
-            index = GrayIndex(held["cell"].to_numpy(), held["fingerprint"].to_numpy().view(np.uint64))
+            unsigned = held["fingerprint"].to_numpy().view(np.uint64)
+            index = GrayIndex(held["cell"].to_numpy(), unsigned)
             members, labels = index.fingerprints.view(np.int64), index.classes(max_distance)
             least = members.copy()
             np.minimum.at(least, labels, members)
