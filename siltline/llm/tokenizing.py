@@ -2,19 +2,23 @@
 
 import os
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
 from siltline.llm import arrays
-from siltline.llm.corpus import TextBlock, plain_texts, text_blocks
+from siltline.llm.corpus import plain_texts, text_blocks
 
-_BLOCK_BYTES = 12 * 2**20
+_BLOCK_BYTES = 9 * 2**20
 _WORDS_PER_CALL = 256
+_PIECES_PER_BATCH = 1024
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -54,18 +58,35 @@ class WordSharingEncoder:
         for token_id, token in added.items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._opens_word[token.content.encode()[0]] = False
+        self._last_words = pa.array([], pa.binary())
+        self._last_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of valid UTF-8 texts that lie end to end, and where those of each text start."""
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of one text after another, from valid UTF-8 texts that lie end to end."""
+        cuts = self._cuts(data, bounds)
+        words = arrays.binary_array(data, cuts).dictionary_encode()
+        word_ids, used = self._ids_of(words.dictionary), words.indices
+        for first, last in pairwise(np.searchsorted(cuts, bounds.astype(cuts.dtype)).tolist()):
+            yield word_ids.take(used[first:last]).values.to_numpy()
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        is_cut[:-2] = data[:-1] == ord(" ")
+        is_cut[:-2] &= self._opens_word[data[1:]]
         # A space that ends a text opens no word.
         is_cut[bounds[bounds > 0] - 1] = False
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = arrays.binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return np.flatnonzero(is_cut).astype(np.int32)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of a block's distinct words. Those of the block before it are known already."""
+        places = pc.index_in(words, self._last_words).fill_null(-1).to_numpy().copy()
+        pa.default_memory_pool().release_unused()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._last_words) + np.arange(len(new))
+        known = pa.concat_arrays([self._last_ids, self._encode_words(words.take(new))])
+        self._last_words, self._last_ids = words, known.take(places)
+        return self._last_ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that open with a space are encoded many at a time, and told apart by size."""
@@ -98,6 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     if max_tokens < 1:
         raise ValueError("a piece holds one token at least")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    schema = to_arrow_schema(T.StructType.fromDDL(_PIECES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
@@ -105,27 +127,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
         encoder = None
         for block in text_blocks(batches, _BLOCK_BYTES):
             encoder = encoder or WordSharingEncoder(definition.value)
-            yield _pieces(block, encoder, max_tokens, end_id)
+            doc_ids = block.rows["doc_id"].to_pylist()
+            encoded = zip(doc_ids, encoder.encode(block.data, block.bounds), strict=True)
+            rows = (row for document in encoded for row in _pieces(*document, max_tokens, end_id))
+            for part in batched(rows, _PIECES_PER_BATCH):
+                yield pa.record_batch([*zip(*part, strict=True)], schema=schema)
 
     return plain_texts(docs, repaired=True).mapInArrow(encode, _PIECES)
 
 
-def _pieces(
-    block: TextBlock, encoder: WordSharingEncoder, max_tokens: int, end_id: int
-) -> pa.RecordBatch:
-    ids, bounds = encoder.encode(block.data, block.bounds)
-    ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-    sizes = np.diff(bounds).astype(np.int64) + 1
-    counts = -(-sizes // max_tokens)
-    rows, pieces = arrays.part_numbers(counts), arrays.ranges(np.zeros_like(counts), counts)
-    ends = sizes[rows] - (counts[rows] - 1 - pieces) * max_tokens
-    lengths = np.minimum(ends, max_tokens)
-    return pa.record_batch(
-        {
-            "doc_id": block.rows["doc_id"].take(rows),
-            "piece": pieces.astype(np.int32),
-            "start": ends - lengths,
-            "length": lengths,
-            "ids": arrays.binary_array(ids, arrays.bounds_of(lengths) * ids.itemsize),
-        }
-    )
+def _pieces(doc_id: int | None, ids: np.ndarray, max_tokens: int, end_id: int) -> Iterator[tuple]:
+    ids = np.append(ids, end_id).astype("<u4")
+    ends = range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)
+    for piece, (start, end) in enumerate(pairwise([0, *ends])):
+        yield doc_id, piece, start, end - start, ids[start:end].tobytes()

@@ -54,8 +54,8 @@ def sequence_count(rows, capacity):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_sharing_words_changes_no_id(encoder, ids_of, texts):
-    ids, bounds = encoder.encode(*bytes_and_bounds(pa.array(texts)))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+    encoded = encoder.encode(*bytes_and_bounds(pa.array(texts)))
+    assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
 def test_other_kinds_of_tokenizer_are_refused():
