@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from siltline import storage
 from siltline.functions.casts import common_schema, holding_type, holds
 from siltline.functions.names import lowered
+from siltline.functions.times import TIMESTAMP
 from siltline.operators.schema import widen_to
 from siltline.operators.sql import is_one_of, sql_text
 
@@ -138,10 +139,8 @@ class Table:
         if place == len(schema):
             self._add_columns(T.StructType([column]))
         else:
-            # Spark cannot place a column in a Parquet table, so the table is defined afresh.
-            segments = _by_segment(self._data_folders()) if self.is_segmented() else None
-            placed = T.StructType([*schema[:place], column, *schema[place:]])
-            self._publish(placed, self._details()["location"], segments)
+            # Spark cannot place a column in a Parquet table.
+            self._redefine(T.StructType([*schema[:place], column, *schema[place:]]))
         log.info("%s gained the column %s", self.name, name)
         return True
 
@@ -280,7 +279,18 @@ class Table:
         self._add_segments(name, segments or {})
 
     def _add_columns(self, columns: T.StructType) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns.toDDL()})")
+        current = self.read().schema
+        # A Hive catalog keeps tables with zoneless times in a form of Spark's own, and cannot move
+        # an existing table to that form.
+        if TIMESTAMP in columns.simpleString() and TIMESTAMP not in current.simpleString():
+            self._redefine(T.StructType([*current, *columns]))
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns.toDDL()})")
+
+    def _redefine(self, schema: T.StructType) -> None:
+        """Define the table afresh over the same files."""
+        segments = _by_segment(self._data_folders()) if self.is_segmented() else None
+        self._publish(schema, self._details()["location"], segments)
 
     def _point_segment(self, segment: str, location: str) -> None:
         self.spark.sql(

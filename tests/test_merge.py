@@ -1,10 +1,12 @@
 """The merge, as an operator and against stored tables."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from siltline.functions.times import time_literal
 from siltline.lake.merging import SEGMENT_ROWS_SETTING, MergeCounts, delete_missing_keys, merge_into
 from siltline.operators.broadcast import MAX_BYTES_SETTING
 from siltline.operators.changes import compare_states
@@ -184,6 +186,14 @@ def test_keys_are_pruned_in_their_stored_type(spark, lake, frame):
     assert_rows(table.read(), [(9, "a"), (10, "b")])
 
 
+def test_a_table_with_rows_gains_its_first_time_column(lake, frame):
+    table, noon = lake.table("test.keyed"), datetime(2025, 1, 15, 12)
+    merge_into(table, frame(PAIR, (1, "a")), MergeRules(["k"]))
+    rules = MergeRules(["k"], on_insert={"made": time_literal(noon)})
+    merge_into(table, frame(PAIR, (2, "b")), rules)
+    assert_rows(table.read(), [(1, "a", None), (2, "b", noon)])
+
+
 def test_stored_rows_that_share_a_key_are_merged_one_by_one(lake, frame):
     table = lake.table("test.keyed")
     table.replace(frame(PAIR, (1, "new"), (1, "old"), (2, "other")))
