@@ -50,3 +50,10 @@ def test_delimited_files_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_delimited, SCORES)
     expected = [(f"{n}", f"scores_{n}.csv") for n in NUMBERS]
     assert_rows(rows.select("subject_no", "raw_filename"), expected)
+
+
+def test_redelivered_files_share_a_lookup(run_on):
+    resent = {f"raw/scores/resent/scores_{n}.csv": f"Subject No\n-{n}" for n in NUMBERS if n % 2}
+    rows = run_on(bronze.load_bronze_redelivery, SCORES | resent)
+    expected = [(f"{-n if n % 2 else n}", f"scores_{n}.csv") for n in NUMBERS]
+    assert_rows(rows.select("subject_no", "raw_filename"), expected)
