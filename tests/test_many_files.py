@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from siltline.bronze import queries as bronze
+from siltline.plans import queries as plans
 from siltline.sources.batch import FileBatch
 from tests.support import assert_rows, plan_of, settings
 
@@ -57,3 +58,13 @@ def test_redelivered_files_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_redelivery, SCORES | resent)
     expected = [(f"{-n if n % 2 else n}", f"scores_{n}.csv") for n in NUMBERS]
     assert_rows(rows.select("subject_no", "raw_filename"), expected)
+
+
+def test_files_of_a_configured_task_share_a_lookup(run_on):
+    task = """
+        enabled: true
+        source: {file_format: csv, file_path: raw/scores/unprocessed}
+        target: {table_name: bronze.scores, load_type: full}
+    """
+    rows = run_on(plans.run_bronze_tasks, SCORES | {"config/bronze/scores.yml": task})
+    assert_rows(rows, [("config/bronze/scores.yml", "Completed", 24, 24, 24)])
