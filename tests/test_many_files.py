@@ -11,6 +11,7 @@ import pytest
 
 from siltline.bronze import queries as bronze
 from siltline.plans import queries as plans
+from siltline.sources import queries as sources
 from siltline.sources.batch import FileBatch
 from tests.support import assert_rows, plan_of, settings
 
@@ -68,3 +69,9 @@ def test_files_of_a_configured_task_share_a_lookup(run_on):
     """
     rows = run_on(plans.run_bronze_tasks, SCORES | {"config/bronze/scores.yml": task})
     assert_rows(rows, [("config/bronze/scores.yml", "Completed", 24, 24, 24)])
+
+
+def test_files_whose_lines_are_counted_share_a_lookup(run_on):
+    files = {f"raw/scores/unprocessed/{n}.csv": "a;b" + "\n1;2" * n for n in NUMBERS}
+    expected = [(f"{n}.csv", "semicolon", 2, n) for n in NUMBERS]
+    assert_rows(run_on(sources.detect_delimiters, files), expected)
