@@ -13,7 +13,7 @@ from siltline.bronze import queries as bronze
 from siltline.plans import queries as plans
 from siltline.sources import queries as sources
 from siltline.sources.batch import FileBatch
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of, settings, zipped
 
 NUMBERS = range(10, 34)
 SCORES = {f"raw/scores/unprocessed/scores_{n}.csv": f"Subject No\n{n}" for n in NUMBERS}
@@ -75,3 +75,10 @@ def test_files_whose_lines_are_counted_share_a_lookup(run_on):
     files = {f"raw/scores/unprocessed/{n}.csv": "a;b" + "\n1;2" * n for n in NUMBERS}
     expected = [(f"{n}.csv", "semicolon", 2, n) for n in NUMBERS]
     assert_rows(run_on(sources.detect_delimiters, files), expected)
+
+
+def test_members_of_archives_share_a_lookup(run_on):
+    files = {f"library/archives/{n}.zip": zipped({"a.csv": f"Subject No\n{n}"}) for n in NUMBERS}
+    rows = run_on(plans.archives_to_bronze, files)
+    expected = [(f"{n}", f"{n}_a.csv") for n in NUMBERS]
+    assert_rows(rows.select("subject_no", "raw_filename"), expected)
