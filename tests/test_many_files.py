@@ -17,6 +17,7 @@ from tests.support import assert_rows, plan_of, settings, zipped
 
 NUMBERS = range(10, 34)
 SCORES = {f"raw/scores/unprocessed/scores_{n}.csv": f"Subject No\n{n}" for n in NUMBERS}
+DEVICES = {f"raw/devices/unprocessed/{n}.json": f'{{"Session Id": {n}}}' for n in NUMBERS}
 
 
 @pytest.fixture
@@ -82,3 +83,8 @@ def test_members_of_archives_share_a_lookup(run_on):
     rows = run_on(plans.archives_to_bronze, files)
     expected = [(f"{n}", f"{n}_a.csv") for n in NUMBERS]
     assert_rows(rows.select("subject_no", "raw_filename"), expected)
+
+
+def test_json_files_under_an_inferred_schema_share_a_lookup(run_on):
+    rows = run_on(bronze.load_bronze_json_inferred, DEVICES)
+    assert_rows(rows.select("session_id", "raw_filename"), [(n, f"{n}.json") for n in NUMBERS])
