@@ -49,6 +49,12 @@ def run_on(spark, tmp_path, monkeypatch):
     return run
 
 
+def parquet_row(**values) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist([values]), content)
+    return content.getvalue().to_pybytes()
+
+
 def test_delimited_files_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_delimited, SCORES)
     expected = [(f"{n}", f"scores_{n}.csv") for n in NUMBERS]
@@ -88,3 +94,12 @@ def test_members_of_archives_share_a_lookup(run_on):
 def test_json_files_under_an_inferred_schema_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_json_inferred, DEVICES)
     assert_rows(rows.select("session_id", "raw_filename"), [(n, f"{n}.json") for n in NUMBERS])
+
+
+def test_files_whose_values_are_converted_share_a_lookup(run_on):
+    files = {
+        f"raw/stock/unprocessed/{n}.parquet": parquet_row(ItemID=n, Quantity=n / 2) for n in NUMBERS
+    }
+    rows = run_on(bronze.load_bronze_retyped, files, "stock_files")
+    expected = [(n, n // 2, f"{n}.parquet") for n in NUMBERS if n % 2 == 0]
+    assert_rows(rows.select("itemid", "quantity", "raw_filename"), expected)
