@@ -103,3 +103,11 @@ def test_files_whose_values_are_converted_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_retyped, files, "stock_files")
     expected = [(n, n // 2, f"{n}.parquet") for n in NUMBERS if n % 2 == 0]
     assert_rows(rows.select("itemid", "quantity", "raw_filename"), expected)
+
+
+def test_merged_increments_share_a_lookup(run_on):
+    stem = "raw/shop/unprocessed/shop.customer"
+    files = {f"{stem}_{n}.parquet": parquet_row(CustomerID=n % 2, Email=f"{n}") for n in NUMBERS}
+    rows = run_on(bronze.load_bronze_upsert, files)
+    expected = [(n % 2, f"{n}", f"shop.customer_{n}.parquet", "U") for n in NUMBERS[-2:]]
+    assert_rows(rows.select("customerid", "email", "raw_filename", "raw_changestatus"), expected)
