@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from siltline.bronze import queries as bronze
+from siltline.extract import queries as extract
 from siltline.plans import queries as plans
 from siltline.sources import queries as sources
 from siltline.sources.batch import FileBatch
@@ -111,3 +112,19 @@ def test_merged_increments_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_upsert, files)
     expected = [(n % 2, f"{n}", f"shop.customer_{n}.parquet", "U") for n in NUMBERS[-2:]]
     assert_rows(rows.select("customerid", "email", "raw_filename", "raw_changestatus"), expected)
+
+
+def test_landings_whose_marks_are_logged_share_a_lookup(run_on, frame, tmp_path):
+    empty_log = frame(
+        "log_pk bigint, source_system string, incremental_column string, object_name string, "
+        "file_name string, incremental_value string, ingestion_dtc timestamp_ntz"
+    )
+    empty_log.write.parquet(str(tmp_path / "load_marks.parquet"))
+    marks = {f"shop.customer_{n}.parquet": datetime(2024, 1, 1, 0, n) for n in NUMBERS}
+    files = {
+        f"raw/shop/unprocessed/{name}": parquet_row(ModifiedDate=mark)
+        for name, mark in marks.items()
+    }
+    rows = run_on(extract.watermark_append, files)
+    expected = [(name, f"{mark}.000000") for name, mark in marks.items()]
+    assert_rows(rows.select("file_name", "incremental_value"), expected)
