@@ -128,3 +128,16 @@ def test_landings_whose_marks_are_logged_share_a_lookup(run_on, frame, tmp_path)
     rows = run_on(extract.watermark_append, files)
     expected = [(name, f"{mark}.000000") for name, mark in marks.items()]
     assert_rows(rows.select("file_name", "incremental_value"), expected)
+
+
+def test_files_that_widen_a_table_share_a_lookup(run_on):
+    files = {
+        f"raw/scores/unprocessed/scores_{day}_b{n}.csv": text
+        for day, text in (("20240101", "a\n1"), ("20241001", "a,b\n1,2"))
+        for n in NUMBERS
+    }
+    expected = [
+        ("A", 1, "scores_20240101_b10.csv", 48, 0),
+        ("B", 2, "scores_20241001_b10.csv", 24, 24),
+    ]
+    assert_rows(run_on(bronze.evolve_schema, files), expected)
