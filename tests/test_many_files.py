@@ -141,3 +141,8 @@ def test_files_that_widen_a_table_share_a_lookup(run_on):
         ("B", 2, "scores_20241001_b10.csv", 24, 24),
     ]
     assert_rows(run_on(bronze.evolve_schema, files), expected)
+
+
+def test_json_files_under_a_declared_schema_share_a_lookup(run_on):
+    rows = run_on(bronze.load_bronze_json_declared, DEVICES)
+    assert_rows(rows.select("session_id", "raw_filename"), [(n, f"{n}.json") for n in NUMBERS])
