@@ -146,3 +146,9 @@ def test_files_that_widen_a_table_share_a_lookup(run_on):
 def test_json_files_under_a_declared_schema_share_a_lookup(run_on):
     rows = run_on(bronze.load_bronze_json_declared, DEVICES)
     assert_rows(rows.select("session_id", "raw_filename"), [(n, f"{n}.json") for n in NUMBERS])
+
+
+def test_files_of_successive_runs_share_a_lookup(run_on):
+    files = {f"raw/scores/unprocessed/scores_{n}.csv": "a" + "\n1" * n for n in NUMBERS}
+    rows = run_on(bronze.processed_file_ledger, files)
+    assert_rows(rows.select("file_name", "row_count"), [(f"scores_{n}.csv", n) for n in NUMBERS])
