@@ -167,6 +167,20 @@ def test_a_merge_rewrites_only_the_segment_of_a_changed_key(spark, lake, delete_
     assert_rows(table.read(), changed.collect())
 
 
+@pytest.mark.parametrize(
+    ("key", "segment_rows", "segments"),
+    [("id", 4_000_000, 1), ("id", 400_000, 2), ("nullif(id, id)", 4_000_000, 1)],
+)
+def test_several_tasks_share_a_large_new_segment(spark, lake, key, segment_rows, segments):
+    table, size = lake.table("test.keyed"), 700_000
+    rows = spark.range(size).selectExpr(f"{key} AS k", "id AS v")
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
+        assert merge_into(table, rows, MergeRules(["k"])) == MergeCounts(inserted=size)
+    per_file = dict(table.read().groupBy("_metadata.file_path").count().collect()).values()
+    assert max(per_file) < 330_000 and sum(per_file) == size
+    assert len(table.segments()) == segments and rows.exceptAll(table.read()).isEmpty()
+
+
 @pytest.mark.parametrize(("segment_rows", "broadcast_limit"), [(9, 2**20), (1, 2**20), (1, 0)])
 def test_rows_and_counts_depend_on_no_size(spark, lake, frame, segment_rows, broadcast_limit):
     table, rules = lake.table("test.keyed"), MergeRules(["k"], generated={"g": F.col("v") * 2})
